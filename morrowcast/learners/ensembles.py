@@ -7,7 +7,8 @@ from all rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -19,46 +20,42 @@ from morrowcast.learners.sample import Block, Sample
 from morrowcast.learners.trees import Ensemble, Trees
 
 BINS = 32
-_TREES_PER_TASK = 25
+_TREES_PER_TASK = 50
+_ENTRIES_PER_BATCH = 1 << 15
 _NO_GAIN = 1e-12
 _LEAST_CURVATURE = 1e-3
 
 
 class Limits(NamedTuple):
-    """How far each tree of a batch may grow."""
+    """How far each tree of a batch may grow, and how many inputs each of its splits may choose from."""
 
     depth: np.ndarray
     leaves: np.ndarray
     leaf_size: np.ndarray
+    inputs: np.ndarray
 
 
-class Binned:
-    """Inputs as quantile bins. A value is in bin b or lower exactly if it is at most ``edges[b]``."""
+def quantile_bins(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs' bins and their ``edges``. A value of input j is in bin b or lower if it is at most ``edges[b, j]``."""
+    edges = np.quantile(z, np.arange(1, BINS + 1) / BINS, axis=0, method="lower")
+    return np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, z.T)]).astype(np.uint8), edges
 
-    def __init__(self, z: np.ndarray) -> None:
-        self.edges = np.quantile(z, np.arange(1, BINS + 1) / BINS, axis=0, method="lower")
-        self.n_inputs = z.shape[1]
-        self._cells = np.column_stack([np.searchsorted(*pair) for pair in zip(self.edges.T, z.T)]).astype(np.uint8).ravel()
 
-    def of(self, row: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        return self._cells.take(row * self.n_inputs + feature)
-
-
-def _best_splits(
-    binned: Binned, node: np.ndarray, row: np.ndarray, target: np.ndarray, offered: np.ndarray, leaf_size: np.ndarray
+def _best_cuts(
+    bins: np.ndarray, node: np.ndarray, target: np.ndarray, leaf_size: np.ndarray, n_columns: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the gain, feature and bin of the cut that lowers the squared error most among ``offered`` features."""
-    shape = (*offered.shape, BINS)
-    first_cell = (np.arange(offered.size) * BINS).reshape(offered.shape)
-    cells = (first_cell.take(node, axis=0) + binned.of(row[:, None], offered.take(node, axis=0))).ravel()
-    n_left = np.bincount(cells, minlength=offered.size * BINS).reshape(shape).cumsum(axis=2, dtype=float)
-    sum_left = np.bincount(cells, np.repeat(target, shape[1]), offered.size * BINS).reshape(shape).cumsum(axis=2)
+    """Per node, the gain, column and bin of the cut that lowers the squared error most, among its first columns."""
+    shape = (len(leaf_size), bins.shape[1], BINS)
+    cells = (np.arange(shape[0] * shape[1]) * BINS).reshape(shape[:2]).take(node, axis=0)
+    cells += bins
+    n_left = np.bincount(cells.ravel(), minlength=math.prod(shape)).reshape(shape).cumsum(axis=2, dtype=float)
+    sum_left = np.bincount(cells.ravel(), target.repeat(shape[1]), math.prod(shape)).reshape(shape).cumsum(axis=2)
     n, total = n_left[:, :1, -1:], sum_left[:, :1, -1:]
     product, smallest = n_left * (n - n_left), leaf_size[:, None, None]
     gain = (sum_left - n_left * (total / n)) ** 2 * n / np.where(product >= smallest * (n - smallest), product, np.inf)
-    nodes = np.arange(len(offered))
-    choice, cut = np.divmod(gain.reshape(len(offered), -1).argmax(axis=1), BINS)
-    return gain[nodes, choice, cut], offered[nodes, choice], cut
+    gain[np.arange(shape[1]) >= n_columns[:, None]] = 0
+    column, cut = np.divmod(gain.reshape(shape[0], -1).argmax(axis=1), BINS)
+    return gain[np.arange(shape[0]), column, cut], column, cut
 
 
 def _narrowed(chosen: np.ndarray, node: np.ndarray, *per_entry: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -70,18 +67,20 @@ def _narrowed(chosen: np.ndarray, node: np.ndarray, *per_entry: np.ndarray) -> t
 
 
 def grow(
-    binned: Binned,
+    bins: np.ndarray,
+    edges: np.ndarray,
     tree: np.ndarray,
     row: np.ndarray,
     target: np.ndarray,
     limits: Limits,
-    offer: Callable[[np.ndarray], np.ndarray],
+    random: np.random.Generator | None = None,
 ) -> tuple[Trees, np.ndarray]:
     """Grow a batch of regression trees level by level; entry i puts ``row[i]`` into ``tree[i]``.
 
-    ``offer`` gets the trees of a level's nodes and names the features each may use. Where a tree's leaves run out,
-    its best splits go first. Returns the trees, valued by their mean target, and each node's tree.
+    With ``random``, every node draws the inputs it may use; without, it may use the first ones. Where a tree's leaves
+    run out, its best splits go first. Returns the trees, valued by their mean target, and each node's tree.
     """
+    n_inputs = bins.shape[1]
     owner, node = np.arange(len(limits.depth)), tree
     room, levels, first = limits.leaves - 1, [], 0
     while len(owner):
@@ -98,15 +97,21 @@ def grow(
 
         owner = owner[is_open]
         node, row, target = _narrowed(is_open, node, row, target)
-        gains, features, cuts = _best_splits(binned, node, row, target, offer(owner), limits.leaf_size[owner])
+        if random:
+            drawn = random.random((len(owner), n_inputs)).argsort(axis=1)[:, : limits.inputs.max()]
+            offered = bins.take(drawn.take(node, axis=0) + row[:, None] * n_inputs)
+        else:
+            offered = bins.take(row, axis=0)
+        gains, features, cuts = _best_cuts(offered, node, target, limits.leaf_size[owner], limits.inputs[owner])
+        features = drawn[np.arange(len(owner)), features] if random else features
         place = np.argsort(np.lexsort((-gains, owner))) - np.searchsorted(owner, owner)
         taken = (gains > _NO_GAIN) & (place < room[owner])
         parents, features, cuts = np.flatnonzero(is_open)[taken], features[taken], cuts[taken]
-        feature[parents], threshold[parents], gain[parents] = features, binned.edges[cuts, features], gains[taken]
+        feature[parents], threshold[parents], gain[parents] = features, edges[cuts, features], gains[taken]
         children[parents] = first + np.arange(2 * len(parents)).reshape(-1, 2)
 
         node, row, target = _narrowed(taken, node, row, target)
-        node = 2 * node + (binned.of(row, features.take(node)) > cuts.take(node))
+        node = 2 * node + (bins.take(row * n_inputs + features.take(node)) > cuts.take(node))
         room = room - np.bincount(owner[taken], minlength=len(room))
         owner = np.repeat(owner[taken], 2)
     *columns, owners = map(np.concatenate, zip(*levels))
@@ -115,14 +120,12 @@ def grow(
 
 def _bagged(part: Block, n_trees: int, depth: int, leaf_size: int, seed: Sequence[int]) -> Trees:
     """Trees on bootstrap draws of the rows, each split choosing among the square root of the inputs."""
-    random, n_inputs = np.random.default_rng(seed), part.x.shape[1]
-    row = np.sort(random.integers(len(part), size=(n_trees, len(part))), axis=1).ravel()
-    limits = Limits(np.full(n_trees, depth), np.full(n_trees, len(part)), np.full(n_trees, leaf_size))
-
-    def offer(owner: np.ndarray) -> np.ndarray:
-        return random.random((len(owner), n_inputs)).argsort(axis=1)[:, : int(n_inputs**0.5)].copy()
-
-    return grow(Binned(part.x), np.repeat(np.arange(n_trees), len(part)), row, part.label[row], limits, offer)[0]
+    random, (bins, edges), batches = np.random.default_rng(seed), quantile_bins(part.x), []
+    for batch in np.array_split(np.arange(n_trees), min(1 + n_trees * len(part) // _ENTRIES_PER_BATCH, n_trees)):
+        row = np.sort(random.integers(len(part), size=(len(batch), len(part))), axis=1).ravel()
+        limits = Limits(*(np.full(len(batch), limit) for limit in (depth, len(part), leaf_size, math.isqrt(bins.shape[1]))))
+        batches.append(grow(bins, edges, np.arange(len(batch)).repeat(len(part)), row, part.label[row], limits, random)[0])
+    return Trees.joined(batches)
 
 
 def _leaf_counts(trees: Trees, block: Block) -> np.ndarray:
@@ -157,17 +160,18 @@ def _newton_leaves(residual: np.ndarray, curvature: np.ndarray, rate: np.ndarray
 def _boosted(part: Block, settings: Sequence[Mapping], start: float, seed: int) -> list[Trees]:
     """Boost all settings side by side on the same random draws, so that none depends on its company."""
     given = {name: np.array([params[name] for params in settings]) for name in settings[0]}
-    random, binned = np.random.default_rng(seed), Binned(part.x)
-    n_columns = np.ceil(given["column_share"] * binned.n_inputs).astype(int)
+    random, (bins, edges) = np.random.default_rng(seed), quantile_bins(part.x)
+    given["inputs"] = np.ceil(given["column_share"] * bins.shape[1]).astype(int)
     log_odds = np.full((len(settings), len(part)), start)
     steps, setting_of_tree = [], []
     for step in range(given["trees"].max()):
         going = np.flatnonzero(given["trees"] > step)
         tree, row = np.nonzero(random.random(len(part)) < given["row_share"][going, None])
-        columns = random.permutation(binned.n_inputs)[np.arange(n_columns[going].max()) % n_columns[going, None]]
-        proba = sigmoid(log_odds[going[tree], row])
         limits = Limits(*(given[name][going] for name in Limits._fields))
-        trees, owner = grow(binned, tree, row, part.label[row] - proba, limits, columns.__getitem__)
+        columns = random.permutation(bins.shape[1])[: limits.inputs.max()]
+        proba = sigmoid(log_odds[going[tree], row])
+        trees, owner = grow(bins.take(columns, axis=1), edges[:, columns], tree, row, part.label[row] - proba, limits)
+        trees = replace(trees, feature=columns[trees.feature])
         leaves, setting = trees.leaves(part.x), going[owner]
         curvature = np.bincount(leaves[tree, row], proba * (1 - proba), len(owner))
         value = _newton_leaves(trees.value * trees.cover, curvature, given["rate"][setting], given["l2"][setting])
@@ -189,16 +193,27 @@ def _leaf_gradients(trees: Trees, params: Mapping, start: float, block: Block) -
     return sums
 
 
+def _apart_from_trees(params: Mapping) -> tuple:
+    return tuple(sorted((name, value) for name, value in params.items() if name != "trees"))
+
+
 def fit_boosted(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
-    """One gradient-boosted ensemble on log loss per setting (Friedman 2001, with Newton steps in the leaves)."""
+    """One gradient-boosted ensemble on log loss per setting (Friedman 2001, with Newton steps in the leaves).
+
+    Settings that differ only in their number of trees are views of the longest.
+    """
     start = float(np.log((sample.n_up + 0.5) / (sample.n_rows - sample.n_up + 0.5)))
-    batches = [[params] for params in settings] if sample.distributed else [settings]
+    longest = {_apart_from_trees(params): params for params in sorted(settings, key=lambda params: params["trees"])}
+    distinct = list(longest.values())[::-1]
+    batches = [[params] for params in distinct] if sample.distributed else [distinct]
     grown = sample.each([partial(_boosted, settings=batch, start=start, seed=seed) for batch in batches])
-    fits = list(zip((trees for batch in grown for trees in batch), settings))
+    fits = list(zip((trees for batch in grown for trees in batch), distinct))
     if sample.n_parts > 1:
         sums = sample.total(lambda block: [_leaf_gradients(trees, params, start, block) for trees, params in fits])
         fits = [
             (replace(trees, value=_newton_leaves(*own, params["rate"], params["l2"])), params)
             for (trees, params), own in zip(fits, sums)
         ]
-    return [Ensemble(trees, start) for trees, _ in fits]
+    found = {_apart_from_trees(params): trees for trees, params in fits}
+    ensembles = ((found[_apart_from_trees(params)], params["trees"]) for params in settings)
+    return [Ensemble(trees.limited(trees.roots[:count], trees.depth), start) for trees, count in ensembles]

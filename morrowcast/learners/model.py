@@ -54,6 +54,10 @@ class Model:
         """P(up) for rows of raw features."""
         return self.estimator.proba(self.preparation.apply(x))
 
+    def ranking(self, x: np.ndarray) -> np.ndarray:
+        """Scores to rank rows by: margins do not saturate as probabilities do, and rounding keeps true ties tied."""
+        return self.estimator.margin(self.preparation.apply(x)).round(10)
+
     def input_names(self, features: Sequence[str]) -> np.ndarray:
         return np.array(features, object)[self.preparation.kept]
 

@@ -22,6 +22,12 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 # Epochs between two averagings on a cluster. Each epoch is still judged, and may be kept, on its own.
 _EPOCHS_PER_PASS = 10
 
+# Averaging k blocks divides an epoch's progress by k, so the rate grows with k as far as is stable (Goyal et al. 2017).
+_MAX_RATE_FACTOR = 8
+
+# Descent is far noisier than single precision, which is about twice as fast.
+_SINGLE = np.float32
+
 
 @dataclass(frozen=True)
 class Network(Estimator):
@@ -59,8 +65,8 @@ def descend(layers: Layers, z: np.ndarray, label: np.ndarray, survivors: Sequenc
         summed = signals[-1] @ weights + bias
         gates.append((summed > 0) * factor)
         signals.append(summed * gates[-1])
-    log_odds = (signals[-1] @ layers[-1][0] + layers[-1][1])[:, 0]
-    blame = ((sigmoid(log_odds) - label) * (rate / len(label)))[:, None]
+    log_odds = (signals[-1] @ layers[-1][0] + layers[-1][1])[:, 0].astype(float)
+    blame = ((sigmoid(log_odds) - label) * (rate / len(label))).astype(z.dtype)[:, None]
     for (weights, bias), signal in zip(reversed(layers), reversed(signals)):
         passed_back = blame @ weights.T * gates.pop() if gates else None
         weights -= signal.T @ blame
@@ -92,7 +98,8 @@ class _Training:
         for depth, (weights, _) in enumerate(as_layers(flat, widths)):
             gain = 2 if depth < len(params["layers"]) else 1
             weights[:] = random.normal(0, np.sqrt(gain / len(weights)), weights.shape)
-        return cls(params, widths, seed, *holdout, flat, flat)
+        rate = params["rate"] * min(sample.n_blocks, _MAX_RATE_FACTOR)
+        return cls({**params, "rate": rate}, widths, seed, *holdout, flat, flat)
 
     @property
     def finished(self) -> bool:
@@ -101,18 +108,21 @@ class _Training:
 
     def train(self, block: Block, n_epochs: int) -> np.ndarray:
         """Per epoch, the block's weights times its number of rows, followed by its summed loss."""
-        rows, flat = block.between(-np.inf, self.held_from - 1), self.weights.copy()
-        layers, keep, size = as_layers(flat, self.widths), 1 - self.params["dropout"], self.params["batch_size"]
-        snapshots = []
+        rows, flat = block.between(-np.inf, self.held_from - 1), self.weights.astype(_SINGLE)
+        rows = rows.with_x(rows.x.astype(_SINGLE))
+        layers, size, rate = as_layers(flat, self.widths), self.params["batch_size"], self.params["rate"]
+        keep, snapshots = _SINGLE(1 - self.params["dropout"]), []
         for epoch in range(len(self.history), len(self.history) + n_epochs):
             random = np.random.default_rng([self.seed, epoch, block.number])
             shuffled, log_odds = rows[random.permutation(len(rows))], np.empty(len(rows))
-            alive = [random.random((len(rows), width), np.float32) < keep for width in self.widths[1:-1]]
+            factors = [(random.random((len(rows), width), _SINGLE) < keep) / keep for width in self.widths[1:-1]]
             for start in range(0, len(rows), size):
                 batch = slice(start, start + size)
-                survivors = [units[batch] / keep for units in alive]
-                log_odds[batch] = descend(layers, shuffled.x[batch], shuffled.label[batch], survivors, self.params["rate"])
-            snapshots.append(np.append(flat * len(rows), log_loss_sum(shuffled.label, log_odds)))
+                label, survivors = shuffled.label[batch], [units[batch] for units in factors]
+                # A short last batch takes a short step; otherwise a few rows could undo the epoch.
+                step = rate * len(label) / min(size, len(rows))
+                log_odds[batch] = descend(layers, shuffled.x[batch], label, survivors, step)
+            snapshots.append(np.append(flat.astype(float) * len(rows), log_loss_sum(shuffled.label, log_odds)))
         return np.stack(snapshots)
 
     def judge(self, block: Block, snapshots: np.ndarray) -> np.ndarray:

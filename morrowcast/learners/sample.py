@@ -46,11 +46,12 @@ class Sample(Protocol):
     n_rows: int
     n_up: int
     n_inputs: int
+    n_blocks: int
     n_parts: int
     distributed: bool
 
     def total(self, work: Callable[[Block], Sums]) -> Sums:
-        """The sum of ``work`` over all blocks. It returns an array or a list of arrays."""
+        """The sum of ``work`` over all ``n_blocks`` blocks. It returns an array or a list of arrays."""
 
     def each(self, works: Sequence[Callable[[Block], T]]) -> list[T]:
         """Run every work on one of ``n_parts`` random parts of the rows, taking the parts in turn."""
@@ -59,6 +60,7 @@ class Sample(Protocol):
 class LocalSample:
     """The sample of a task that already holds all of its rows."""
 
+    n_blocks = 1
     n_parts = 1
     distributed = False
 

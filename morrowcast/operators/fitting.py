@@ -32,9 +32,10 @@ from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.tables import MODEL_PARAMETERS, ddl
 
 _LANE = "_lane"
-_MAX_LANES = 32
+_MAX_LANES = 64
 
-# Fits differ a lot in cost, so each core gets several tasks to even them out.
+# Fits differ a lot in cost, so each core gets many small groups of them, in several tasks.
+_GROUPS_PER_CORE = 64
 _TASKS_PER_CORE = 4
 
 
@@ -74,7 +75,7 @@ class Fitter:
 
     def sized_for(self, spark: SparkSession, n_series: int) -> Fitter:
         """A fitter for costly fits that keeps the cluster busy even with fewer series than cores."""
-        lanes = -(-task_count(spark, _TASKS_PER_CORE) // max(n_series, 1))
+        lanes = -(-task_count(spark, _GROUPS_PER_CORE) // max(n_series, 1))
         return replace(self, lanes=min(lanes, _MAX_LANES), tasks_per_core=_TASKS_PER_CORE)
 
     def preparations(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ class Fitter:
             scores = np.empty(table.num_rows)
             for number, fit, model in self._fit(table, days, for_ranking=scoring == "auc"):
                 test = days[fit["test_start"] : fit["test_end"]]
-                scores[number] = metric(test.label, model.proba(test.x))
+                scores[number] = metric(test.label, model.ranking(test.x) if scoring == "auc" else model.proba(test.x))
             yield columns_of(table) | {"score": scores}
 
         return self._run(rows, fits, step, "score double")

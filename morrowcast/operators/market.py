@@ -133,7 +133,7 @@ def history_tails(history: DataFrame) -> DataFrame:
     recent = f"slice(sort_array(collect_list(struct({DAY}, price, peer_price)), false), 1, {DERIVATION_ROWS})"
     last_risk = f"max_by(risk_index, IF(risk_index IS NULL, NULL, {DAY}))"
     tails = named(last_date=f"max({DAY})", last_row_id="max(row_id)", last_risk=last_risk, recent=recent)
-    return history.repartition(SERIES).groupBy(SERIES).agg(*tails)
+    return spread(history, SERIES).groupBy(SERIES).agg(*tails)
 
 
 def new_days(tails: DataFrame, values: DataFrame, config: DataFrame, end: date | None = None) -> DataFrame:
@@ -147,7 +147,8 @@ def new_days(tails: DataFrame, values: DataFrame, config: DataFrame, end: date |
     fresh = align_feeds(values, config.join(tails.select(SERIES, "last_date"), SERIES), after="last_date")
     stored = tails.select(SERIES, "last_row_id", "last_risk", F.inline("recent"))
     series = Window.partitionBy(SERIES)
-    continued = with_market_columns(fresh.unionByName(stored, allowMissingColumns=True)).withColumns(
+    both = spread(fresh.unionByName(stored, allowMissingColumns=True), SERIES)
+    continued = with_market_columns(both).withColumns(
         {
             "risk_index": F.max("last_risk").over(series),
             "row_id": F.max("last_row_id").over(series) + F.count_if(F.isnull("last_row_id")).over(by_day()),

@@ -24,11 +24,14 @@ from morrowcast.learners.model import Model, read_trees
 from morrowcast.learners.preparation import Preparation
 from morrowcast.learners.trees import Ensemble
 from morrowcast.operators.features import with_features
-from morrowcast.operators.panel import Fold, Panel, PanelSample, calendar_folds
+from morrowcast.operators.panel import Fold, Layout, Panel, PanelSample, calendar_folds
 from morrowcast.operators.splits import Splits
 from morrowcast.runtime import scratch_folder, together
 from morrowcast.settings import DEFAULTS, Settings
 
+# MLlib shuffles one histogram per partition and tree node, so small partitions cost more than they save.
+TREE_LAYOUT = Layout(smallest_partition=16_384)
+
 
 def _input_formulas(preparation: Preparation, sources: Sequence[str]) -> list[str]:
     """A fitted preparation as one SQL expression per input; ``sources`` are those of the raw features."""

@@ -95,6 +95,7 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str], fractions: Sequenc
     Values outside the brackets move to a bracket's edge, which keeps the wanted order statistics and lets nearly
     all rows collapse before the shuffle. ``fractions`` must ascend.
     """
+    values = values.select(*keys, "value")
     edges = [min(max(fraction + side * _BRACKET, 0.0), 1.0) for fraction in fractions for side in (-1, 1)]
     brackets = values.groupBy(*keys).agg(
         F.count("*").alias("n"), F.percentile_approx("value", edges, _SKETCH_ACCURACY).alias("edge")

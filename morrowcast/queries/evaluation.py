@@ -120,6 +120,12 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five yes-or-no findings per model: significant, above chance, accurate, skilful and profitable."""
+    full = report.evaluate(_scored(spark, data_dir, report.MIN_DAYS_PER_LABEL))
+    return full.where(~is_baseline()).select(*SERIES_CANDIDATE, *report.FINDINGS, "no_skill")
+
+
 def export_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions as read back from their CSV and JSON Lines exports."""
     workspace = Workspace.scratch(spark, data_dir)

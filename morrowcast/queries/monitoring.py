@@ -41,6 +41,12 @@ def drift_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.select(SERIES, "feature", "method", "distance", "drifted")
 
 
+def drift_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature against its series' whole past, by a test if that past is short and by a distance if it is long."""
+    compared = _feature_drift(spark, data_dir, Monitoring(reference_rows=None, method="auto"))
+    return compared.select(SERIES, "feature", "reference_rows", "method", "p_value", "distance", "drifted")
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each champion's probabilities on the latest days are distributed as before; null without a champion."""
     windows, champions = _windows(spark, data_dir), current_models(read_table(spark, data_dir, "model_versions"))

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from morrowcast.columns import FEATURES, SERIES
 from morrowcast.functions.numeric import formulas
 from morrowcast.functions.text import iso_date, text_array
+from morrowcast.runtime import spread
 
 # Values stay variants, because a typed field would quietly turn "1.5" into a number. The body is parsed inside an
 # envelope, because Spark stops at the end of the first JSON value: `complete` shows that nothing followed it.
 REQUEST_SCHEMA = "request struct<features: map<string, variant>, as_of: variant>, complete boolean, _unreadable string"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "_unreadable", "allowSingleQuotes": "false"}
 
-_FINITE_NUMBER = """IF(substring_index(schema_of_variant(value), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
-    AND abs(try_cast(value AS double)) < double('inf'), try_cast(value AS double), NULL)"""
+# Written back as JSON, only a finite number is plain numeric text; strings, NaN and infinity come in quotes.
+_FINITE_NUMBER = "try_cast(to_json(value) AS double)"
 
 
 def _errors(names: str, error: str) -> str:
@@ -31,24 +32,19 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
     ``errors`` the faulty feature names and ``as_of`` the date they belong to. A repeated name counts by its last value.
     """
     envelope = F.concat(F.lit('{"request":'), F.coalesce("body", F.lit("{}")), F.lit(',"complete":true}'))
-    opened = requests.withColumns(
+    opened = spread(requests, "request_id").withColumns(
         {"json": F.from_json(envelope, REQUEST_SCHEMA, _STRICT_JSON), "expected": text_array(features)}
     ).withColumns(
         formulas(
             readable="json._unreadable IS NULL AND json.complete IS TRUE AND json.request IS NOT NULL",
-            names="reverse(map_keys(json.request.features))",
-            numbers=f"reverse(transform(map_values(json.request.features), value -> {_FINITE_NUMBER}))",
+            names="map_keys(json.request.features)",
+            numbers=f"transform(map_values(json.request.features), value -> {_FINITE_NUMBER})",
             as_of_text="try_cast(json.request.as_of AS string)",
         )
     )
-    ordered = opened.withColumns(
-        {
-            "x": F.expr(
-                "IF(names IS NULL, NULL, transform(expected, name -> get(numbers, int(array_position(names, name)) - 1)))"
-            ),
-            "as_of": iso_date(F.col("as_of_text")),
-        }
-    )
+    last_value = "get(numbers, size(names) - int(array_position(reverse(names), name)))"
+    x = f"CASE WHEN names = expected THEN numbers WHEN names != expected THEN transform(expected, name -> {last_value}) END"
+    ordered = opened.withColumns({"x": F.expr(x), "as_of": iso_date(F.col("as_of_text"))})
     errors = [
         _errors("array_except(expected, names)", "missing"),
         _errors("array_except(names, expected)", "unknown"),

@@ -1,4 +1,4 @@
-"""Comparing results whose row order means nothing."""
+"""Getting a result by another route, and comparing results whose row order means nothing."""
 
 from __future__ import annotations
 
@@ -10,7 +10,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from morrowcast.columns import FEATURES
+from morrowcast.learners.model import LEARNERS
+from morrowcast.learners.preparation import fit_preparation
+from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.sources.tables import LAYOUTS
+from tests.made_up import SMALL_MODELS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -19,10 +24,21 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in LAYOUTS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                # Parquet statistics leave out NaN, and DuckDB would otherwise trust them to skip comparisons.
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return pa.table(connection.sql(sql))
 
 
+def fit_and_predict(candidate: str, params: dict, train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
+    """What a small model predicts when it is handed its rows directly, with no Spark in between."""
+    x, later = (np.ascontiguousarray(rows[list(FEATURES)]) for rows in (train, test))
+    preparation = fit_preparation(x, FEATURES, SMALL_MODELS.preprocessing)
+    sample = LocalSample(Block(np.arange(len(x)), train.label.to_numpy(), preparation.apply(x)))
+    (estimator,) = LEARNERS[candidate](sample, [SMALL_MODELS.models[candidate].params | params], SMALL_MODELS.seed)
+    return estimator.proba(preparation.apply(later))
+
+
 def _as_arrow(rows: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     if isinstance(rows, pd.DataFrame):
         return pa.Table.from_pandas(rows, preserve_index=False)
