@@ -66,4 +66,5 @@ def _kolmogorov_smirnov(gap: pd.Series, first: pd.Series, second: pd.Series) ->
 
 def kolmogorov_smirnov_tail(gap: Column, first_size: Column, second_size: Column) -> Column:
     """The exact two-sided, two-sample p-value (Hodges 1958). ``gap`` is the statistic times both sizes."""
-    return F.pandas_udf(_kolmogorov_smirnov, "double")(gap, first_size, second_size)
+    # The mark keeps Spark from repeating the call wherever its result is used.
+    return F.pandas_udf(_kolmogorov_smirnov, "double").asNondeterministic()(gap, first_size, second_size)

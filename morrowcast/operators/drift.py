@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrowcast.columns import CALENDAR_FEATURES, DAY, FEATURES, SERIES
+from morrowcast.columns import DAY, FEATURES, SERIES
 from morrowcast.functions.numeric import formulas, named
 from morrowcast.functions.rolling import rows_from_end
 from morrowcast.functions.tails import chi_squared_tail, kolmogorov_smirnov_tail
@@ -50,9 +50,9 @@ def drift_windows(rows: DataFrame, rules: Monitoring = Monitoring(), features: S
     return kept.drop("age", "n_rows")
 
 
-def monitored(features: Sequence[str] = FEATURES) -> dict[str, str]:
-    """The features to watch, as SQL over ``x``. Calendar features always differ between a short and a long window."""
-    return {name: f"x[{place}]" for place, name in enumerate(features) if name not in CALENDAR_FEATURES}
+def monitored(rules: Monitoring = Monitoring(), features: Sequence[str] = FEATURES) -> dict[str, str]:
+    """The features to watch, as SQL over ``x``."""
+    return {name: f"x[{place}]" for place, name in enumerate(features) if name not in rules.exclude}
 
 
 def at_decimals(columns: Mapping[str, str], decimals: int = 9) -> dict[str, str]:

@@ -59,8 +59,11 @@ def _smooth(rows: DataFrame, averages: Sequence[Average]) -> DataFrame:
     return with_averages(rows, averages, [SERIES], "row_no")
 
 
-def with_indicators(history: DataFrame) -> DataFrame:
-    """Add RSI, MACD as a share of the price, and Bollinger figures; each is null during its warm-up."""
+def with_indicators(history: DataFrame, **alongside: Column) -> DataFrame:
+    """Add RSI, MACD as a share of the price, and Bollinger figures; each is null during its warm-up.
+
+    Other window columns given ``alongside`` share the first pass over each series.
+    """
     row_no = F.row_number().over(by_day())
     if REMEMBERED in history.columns:
         row_no += F.coalesce(F.first("row_no").over(by_day()) - 1, F.lit(0))
@@ -70,6 +73,7 @@ def with_indicators(history: DataFrame) -> DataFrame:
             "change": lag_difference("price", 1),
             "band_mean": rolling("avg", "price", BAND_ROWS),
             "band_reach": rolling("stddev_samp", "price", BAND_ROWS) * BAND_DEVIATIONS,
+            **alongside,
         }
     )
     lined = _smooth(based, _PRICE_AVERAGES).withColumns(
@@ -102,7 +106,7 @@ def with_features(days: DataFrame) -> DataFrame:
         vol_ratio="try_divide(price_volatility_7d, price_volatility_30d + 1e-10)",
     )
     calendar = cyclical("dow", f"weekday({DAY})", 5) | cyclical("month", f"month({DAY}) - 1", 12)
-    return with_indicators(days.withColumns(past)).withColumns(today | calendar)
+    return with_indicators(days, **past).withColumns(today | calendar)
 
 
 def feature_memory(featured: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from morrowcast.functions.rolling import by_day, rows_from_end
 from morrowcast.operators.contracts import EVENT_CHECKS, PRICE_CHECKS, passes
 from morrowcast.operators.dedupe import top
 from morrowcast.operators.market import DERIVATION_ROWS, event_keys, with_market_columns
+from morrowcast.operators.ordered import with_neighbours
 from morrowcast.settings import Coverage
 
 _RECOMPUTED = ("price_return", "price_lag_1", "price_volatility_7d", "spread")
@@ -51,6 +52,12 @@ def validation_summary(prices: DataFrame, events: DataFrame, coverage: Coverage
     return summary.withColumn("coverage_ok", covered).withColumn("passed", passed)
 
 
+def order_breaks(prices: DataFrame) -> DataFrame:
+    """The dated rows whose day is not later than that of the row their series was sent just before."""
+    dated = prices.select(SERIES, "row_id", DAY).dropna(subset=DAY)
+    return with_neighbours(dated, [SERIES], ["row_id"], {"previous_date": DAY}, {}).where(f"{DAY} <= previous_date")
+
+
 def profile(prices: DataFrame, commonest: int = 5) -> DataFrame:
     """Size, span and flagged days of each series, and its commonest event types as ``type=count|...``."""
     dated = prices.where(f"{DAY} IS NOT NULL")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, SERIES
+from morrowcast.functions.numeric import finite
 from morrowcast.learners.model import stored_models
 from morrowcast.operators.dedupe import latest
 from morrowcast.operators.groups import Chunk, columns_of, matrix, packed, per_pair
 from morrowcast.operators.skew import ROWS_PER_PART, SALT, salt_hot_keys
-from morrowcast.sources.tables import MODEL_PARAMETERS
+from morrowcast.sources.tables import MODEL_PARAMETERS, require_columns
 
 
 def parameters_of(models: DataFrame, *others: str) -> DataFrame:
@@ -67,8 +68,9 @@ def score_by_model_id(
 
 
 def latest_features(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
-    """The newest complete day of each series, with its features as ``x``."""
-    return latest(packed(features, names), [SERIES], DAY)
+    """The newest day of each series whose features are all present and finite, with them as ``x``."""
+    checked = require_columns(features, names, "The rows to score").where(finite(*names))
+    return latest(packed(checked, names), [SERIES], DAY)
 
 
 def next_day_forecasts(features: DataFrame, models: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -58,15 +58,15 @@ def with_averages(rows: DataFrame, averages: Sequence[Average], keys: Sequence[s
         rows = with_averages(rows, slow, keys, row_no)
         averages = [average for average in averages if average not in slow]
 
-    group, running = ", ".join(keys), "ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    in_block = f"OVER (PARTITION BY {group}, _block ORDER BY {row_no} {running} CURRENT ROW)"
-    so_far = f"OVER (PARTITION BY {group} ORDER BY _block, {row_no} {running} CURRENT ROW)"
-    before = f"OVER (PARTITION BY {group} ORDER BY _block, {row_no} {running} 1 PRECEDING)"
+    group = ", ".join(keys)
+    in_block = f"OVER (PARTITION BY {group}, _block ORDER BY {row_no} ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY {group} ORDER BY _block, {row_no} ROWS UNBOUNDED PRECEDING)"
     own_block, whole = {}, {}
     for average in averages:
         name, source, scale = average.name, f"({average.source})", average.decay("_step")
         own_block[name] = f"{average.alpha!r}D * {scale} * sum({source} / {scale}) {in_block}"
-        last_block = f"coalesce(last(IF(_step = {size - 1}, {name}, NULL), true) {before}, 0)"
+        block_end = f"last(IF(_step = {size - 1}, {name}, NULL), true) {so_far}"
+        last_block = f"IF(_step = {size - 1}, 0, coalesce({block_end}, 0))"
         start = f"first({source}, true) {so_far} * {average.decay(f'count({source}) {so_far}')}"
         whole[name] = f"{name} + {last_block} * {average.decay('_step + 1')} + {start}"
     blocks = rows.withColumns(formulas(_block=f"{row_no} DIV {size}", _step=f"{row_no} % {size}"))

@@ -53,8 +53,8 @@ def has_both_labels(start: str, end: str) -> str:
 class Splits:
     """Test blocks of ``size`` rows from row ``first`` up to row ``stop``, numbered in the column ``number``.
 
-    The three are SQL over a series' ``n_rows`` and ``n_development``. A series whose first block would have no
-    training row has no blocks.
+    The three are SQL over a series' ``n_rows`` and ``n_development``. A series whose first block would have too few
+    training rows has no blocks.
     """
 
     validation: Validation
@@ -65,7 +65,8 @@ class Splits:
 
     @property
     def _possible(self) -> str:
-        return f"{self.size} > 0 AND {self.stop} > {self.first} AND {self.first} > {self.validation.gap}"
+        needed = self.validation.gap + self.validation.min_train_rows
+        return f"{self.size} > 0 AND {self.stop} > {self.first} AND {self.first} >= {needed}"
 
     @property
     def _ranges(self) -> str:
@@ -123,9 +124,10 @@ class Splits:
 
 
 def tuning_folds(validation: Validation = Validation()) -> Splits:
-    """The development period in equal blocks, of which all but the first are tested."""
-    size = f"int(n_development DIV {validation.tuning_folds + 1})"
-    return Splits(validation, "fold_no", f"(n_development - {validation.tuning_folds} * {size})", size, "n_development")
+    """Equal blocks at the end of the development period, on which settings are compared."""
+    size = str(validation.fold_rows or f"int(n_development DIV {validation.tuning_folds + 1})")
+    first = f"(n_development - {validation.tuning_folds} * {size})"
+    return Splits(validation, "fold_no", first, size, "n_development")
 
 
 def refit_windows(validation: Validation = Validation()) -> Splits:

@@ -60,7 +60,7 @@ def monitor(
 
     def check() -> DataFrame:
         windows = score(drift.drift_windows(features, rules), current_models(workspace.registry()))
-        columns = drift.at_decimals(drift.monitored() | {drift.PREDICTION: "proba_up"})
+        columns = drift.at_decimals(drift.monitored(rules) | {drift.PREDICTION: "proba_up"})
         tests = workspace.table("drift/tests").replace(drift.compare_windows(windows, columns, rules))
         verdicts = workspace.table("drift/summary.json").replace(drift.drift_summary(tests, rules))
         record_verdicts(workspace, verdicts)

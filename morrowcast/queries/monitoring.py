@@ -20,7 +20,7 @@ def _windows(spark: SparkSession, data_dir: str, rules: Monitoring = Monitoring(
 
 
 def _feature_drift(spark: SparkSession, data_dir: str, rules: Monitoring = Monitoring()) -> DataFrame:
-    return drift.compare_windows(_windows(spark, data_dir, rules), drift.monitored(), rules)
+    return drift.compare_windows(_windows(spark, data_dir, rules), drift.monitored(rules), rules)
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:

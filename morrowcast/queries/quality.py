@@ -21,6 +21,11 @@ def validate_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.validate(workspace, prices, events, strict=False).drop("failed_checks")
 
 
+def arrival_order_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where a series' dates fail to increase as they arrive: repeats, corrections and late days."""
+    return quality.order_breaks(read_table(spark, data_dir, "price_days"))
+
+
 def _price_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "price_days")
     return contracts.record_violations(prices, contracts.PRICE_CHECKS, "row_id", DAY, [SERIES])

@@ -21,6 +21,10 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -73,7 +77,8 @@ def task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows or computes a lot per row.
 
-    Adaptive execution sizes partitions by their bytes and would merge these; a stated count keeps them apart.
+    Adaptive execution sizes partitions by their bytes and would merge these; a stated count keeps them apart. The
+    keys must differ from those of a shuffle just before, or Spark drops this one and merges that one's partitions.
     """
     return rows.repartition(task_count(rows.sparkSession, tasks_per_core), *keys)
 

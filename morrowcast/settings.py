@@ -10,6 +10,8 @@ from datetime import date
 from typing import Any
 
 from morrowcast import __version__
+from morrowcast.columns import CALENDAR_FEATURES
+from morrowcast.learners.scores import SCORES
 
 
 def _require(holds: bool, message: str) -> None:
@@ -28,20 +30,27 @@ class Coverage:
 
 @dataclass(frozen=True)
 class Validation:
-    """The walk-forward protocol. Sizes count rows of a series, never calendar days."""
+    """The walk-forward protocol. Sizes count rows of a series, never calendar days.
+
+    Without ``fold_rows``, the development period is cut into ``tuning_folds + 1`` equal blocks.
+    """
 
     test_start: date = date(2024, 1, 1)
     purge: int = 1
     embargo: int = 5
     tuning_folds: int = 5
+    fold_rows: int | None = None
     test_window: int = 63
+    min_train_rows: int = 1
     train_mode: str = "expanding"
     rolling_rows: int = 1260
     scoring: str = "auc"
 
     def __post_init__(self) -> None:
         _require(self.purge >= 0 and self.embargo >= 0, "purge and embargo must not be negative")
-        _require(min(self.tuning_folds, self.test_window, self.rolling_rows) > 0, "fold sizes must be positive")
+        sizes = (self.tuning_folds, self.fold_rows, self.test_window, self.min_train_rows, self.rolling_rows)
+        _require(all(size is None or size > 0 for size in sizes), "fold sizes must be positive")
+        _require(self.scoring in SCORES, f"scoring must be one of {', '.join(SCORES)}")
         _require(self.train_mode in ("expanding", "rolling"), "train_mode must be 'expanding' or 'rolling'")
 
     @property
@@ -104,10 +113,14 @@ class Backtest:
 
 @dataclass(frozen=True)
 class Monitoring:
-    """Drift compares the last ``current_rows`` with up to ``reference_rows`` before them (all if None)."""
+    """Drift compares the last ``current_rows`` with up to ``reference_rows`` before them (all if None).
+
+    Calendar features always differ between a short and a long window, so they are excluded.
+    """
 
     current_rows: int = 60
     reference_rows: int | None = 756
+    exclude: tuple[str, ...] = CALENDAR_FEATURES
     method: str = "test"
     few_values: int = 5
     p_threshold: float = 0.05

@@ -68,7 +68,7 @@ def _with_observations(payloads: DataFrame) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload with its ``points``, or with the ``reason`` why none of it can be trusted."""
-    parsed = _with_observations(_with_charts(spread(payloads.dropDuplicates(["payload_id"]), "payload_id")))
+    parsed = _with_observations(_with_charts(spread(payloads.dropDuplicates(["payload_id"]), "payload_id", "symbol")))
     reason = f"""CASE
         WHEN provider NOT IN ('chart', 'observations') THEN 'unknown provider'
         WHEN body IS NULL OR body = '' THEN 'no body'

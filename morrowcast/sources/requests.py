@@ -32,7 +32,7 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
     ``errors`` the faulty feature names and ``as_of`` the date they belong to. A repeated name counts by its last value.
     """
     envelope = F.concat(F.lit('{"request":'), F.coalesce("body", F.lit("{}")), F.lit(',"complete":true}'))
-    opened = spread(requests, "request_id").withColumns(
+    opened = spread(requests, "request_id", "received_at").withColumns(
         {"json": F.from_json(envelope, REQUEST_SCHEMA, _STRICT_JSON), "expected": text_array(features)}
     ).withColumns(
         formulas(

@@ -41,7 +41,8 @@ def watch_drift(workspace: Workspace, rows: DataFrame, settings: Settings = DEFA
     def handle(batch: DataFrame, tag: str) -> None:
         memory.upsert(batch, newest_days, tag)
         changed = memory.read_near(batch).join(batch.select(SERIES).distinct(), SERIES, "left_semi")
-        verdicts = materialize(drift_summary(compare_windows(drift_windows(changed, rules), monitored(), rules), rules))
+        tests = compare_windows(drift_windows(changed, rules), monitored(rules), rules)
+        verdicts = materialize(drift_summary(tests, rules))
         together(
             workspace.spark,
             lambda: current_verdicts(workspace).upsert(verdicts, replace_series, tag),
