@@ -189,8 +189,10 @@ def _parser() -> ArgumentParser:
     landing_options.add_argument("target")
     for run in (verify, load):
         command(run).add_argument("folder")
-    for run in (validate, featurize, predict, score):
-        command(run).add_argument("--snapshot", dest="live", action="store_false", help="ignore ingested days")
+    predict_options = command(predict)
+    predict_options.add_argument("--alias", default=CHAMPION)
+    for own in (command(validate), command(featurize), predict_options, command(score)):
+        own.add_argument("--snapshot", dest="live", action="store_false", help="ignore ingested days")
     for run in (train, report, promote, export):
         command(run)
     command(explain).add_argument("--models", nargs="+", choices=MODELS)

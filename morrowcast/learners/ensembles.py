@@ -36,7 +36,7 @@ class Limits(NamedTuple):
 
 
 def quantile_bins(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs' bins and their ``edges``. A value of input j is in bin b or lower if it is at most ``edges[b, j]``."""
+    """The inputs' bins and their edges. Input j is in bin b or lower if it is at most ``edges[b, j]``."""
     edges = np.quantile(z, np.arange(1, BINS + 1) / BINS, axis=0, method="lower")
     return np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, z.T)]).astype(np.uint8), edges
 
@@ -121,16 +121,20 @@ def grow(
 def _bagged(part: Block, n_trees: int, depth: int, leaf_size: int, seed: Sequence[int]) -> Trees:
     """Trees on bootstrap draws of the rows, each split choosing among the square root of the inputs."""
     random, (bins, edges), batches = np.random.default_rng(seed), quantile_bins(part.x), []
+    bounds = Limits(depth, len(part), leaf_size, math.isqrt(bins.shape[1]))
     for batch in np.array_split(np.arange(n_trees), min(1 + n_trees * len(part) // _ENTRIES_PER_BATCH, n_trees)):
+        tree = np.arange(len(batch)).repeat(len(part))
         row = np.sort(random.integers(len(part), size=(len(batch), len(part))), axis=1).ravel()
-        limits = Limits(*(np.full(len(batch), limit) for limit in (depth, len(part), leaf_size, math.isqrt(bins.shape[1]))))
-        batches.append(grow(bins, edges, np.arange(len(batch)).repeat(len(part)), row, part.label[row], limits, random)[0])
+        limits = Limits(*(np.full(len(batch), bound) for bound in bounds))
+        batches.append(grow(bins, edges, tree, row, part.label[row], limits, random)[0])
     return Trees.joined(batches)
 
 
 def _leaf_counts(trees: Trees, block: Block) -> np.ndarray:
+    """The block's rows and up days per leaf."""
     leaves = trees.leaves(block.x)
-    return np.stack([np.bincount(some.ravel(), minlength=len(trees.value)) for some in (leaves, leaves[:, block.label == 1])])
+    of_ups = leaves[:, block.label == 1]
+    return np.stack([np.bincount(reached.ravel(), minlength=len(trees.value)) for reached in (leaves, of_ups)])
 
 
 def fit_forest(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:

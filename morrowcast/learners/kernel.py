@@ -69,7 +69,9 @@ def _hinge_sums(design: np.ndarray, label: np.ndarray, weights: np.ndarray) -> n
     return newton_sums(design, pull @ (shortfall - pull / 2), -sign * pull, (pull == shortfall).astype(float))
 
 
-def _solve(sample: Sample, landmarks: np.ndarray, problems: Sequence[tuple[float, float, int, int]]) -> list[KernelMachine]:
+def _solve(
+    sample: Sample, landmarks: np.ndarray, problems: Sequence[tuple[float, float, int, int]]
+) -> list[KernelMachine]:
     """One machine per ``(c, gamma, number of folds, fold to leave out)``."""
     bases = {gamma: _whitening(landmarks, gamma) for gamma in {problem[1] for problem in problems}}
 

@@ -75,7 +75,9 @@ class Model:
 
 
 def _one_list(columns: Mapping[str, np.ndarray | pa.Array]) -> pa.ListArray:
-    arrays = [pa.array(values, from_pandas=True) if isinstance(values, np.ndarray) else values for values in columns.values()]
+    arrays = [
+        pa.array(values, from_pandas=True) if isinstance(values, np.ndarray) else values for values in columns.values()
+    ]
     return pa.ListArray.from_arrays([0, len(arrays[0])], pa.StructArray.from_arrays(arrays, list(columns)))
 
 
@@ -132,7 +134,9 @@ def read_trees(nodes: pa.StructArray, input_names: pa.Array) -> Trees:
     by_address = np.argsort(address)
     feature = pc.index_in(nodes.field("feature"), input_names)
     splits = feature.is_valid().to_numpy(zero_copy_only=False)
-    links = np.column_stack([np.where(splits, _filled(nodes, side, 0).astype(int), own) for side in ("left_no", "right_no")])
+    links = np.column_stack(
+        [np.where(splits, _filled(nodes, side, 0).astype(int), own) for side in ("left_no", "right_no")]
+    )
     trees = Trees(
         np.flatnonzero(own == 0),
         len(nodes),
@@ -144,7 +148,9 @@ def read_trees(nodes: pa.StructArray, input_names: pa.Array) -> Trees:
     return trees.limited(trees.roots, trees.depth)
 
 
-def _estimator(candidate: str, intercept: float, inputs: pa.StructArray, nodes: pa.StructArray, layers: list) -> Estimator:
+def _estimator(
+    candidate: str, intercept: float, inputs: pa.StructArray, nodes: pa.StructArray, layers: list
+) -> Estimator:
     if candidate == "logistic":
         return Linear(intercept, _filled(inputs, "weight", 0))
     if candidate in TREE_MODELS:

@@ -55,7 +55,9 @@ def as_layers(flat: np.ndarray, widths: Sequence[int]) -> Layers:
     return layers
 
 
-def descend(layers: Layers, z: np.ndarray, label: np.ndarray, survivors: Sequence[np.ndarray], rate: float) -> np.ndarray:
+def descend(
+    layers: Layers, z: np.ndarray, label: np.ndarray, survivors: Sequence[np.ndarray], rate: float
+) -> np.ndarray:
     """One step down a batch's mean cross-entropy, in place. ``survivors`` are the dropout factors per hidden layer.
 
     Returns the batch's log-odds from before the step.
@@ -173,4 +175,6 @@ def fit_network(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[
     runs = [_Training.start(sample, params, seed, holdouts[params["holdout_share"]]) for params in settings]
     while running := [run for run in runs if not run.finished]:
         _advance(sample, running)
-    return [Network(as_layers(run.best_weights, run.widths), run.history, run.best_epoch, run.n_holdout) for run in runs]
+    return [
+        Network(as_layers(run.best_weights, run.widths), run.history, run.best_epoch, run.n_holdout) for run in runs
+    ]

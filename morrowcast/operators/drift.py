@@ -64,7 +64,10 @@ def _distribution_gaps(windows: DataFrame, columns: Mapping[str, str], current_r
     """Every statistic of every column, from one walk over its distinct values."""
     keys = [SERIES, "feature_no", *WINDOW_COLUMNS]
     values = spread(windows, SERIES).selectExpr(
-        SERIES, *WINDOW_COLUMNS, "is_current", f"posexplode(array({', '.join(columns.values())})) AS (feature_no, value)"
+        SERIES,
+        *WINDOW_COLUMNS,
+        "is_current",
+        f"posexplode(array({', '.join(columns.values())})) AS (feature_no, value)",
     )
     counts = values.groupBy(*keys, "value").agg(*named(new="count_if(is_current)", old="count_if(NOT is_current)"))
     rising = f"PARTITION BY {SERIES}, feature_no ORDER BY value"
@@ -124,7 +127,9 @@ def compare_windows(windows: DataFrame, columns: Mapping[str, str], rules: Monit
         {
             "feature": text_array(list(columns))[F.col("feature_no")],
             "p_value": p_value,
-            "distance": F.expr("CASE method WHEN 'wasserstein' THEN wasserstein WHEN 'jensen_shannon' THEN jensen_shannon END"),
+            "distance": F.expr(
+                "CASE method WHEN 'wasserstein' THEN wasserstein WHEN 'jensen_shannon' THEN jensen_shannon END"
+            ),
         }
     )
     return judged.selectExpr(

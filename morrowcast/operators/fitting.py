@@ -146,7 +146,7 @@ class Fitter:
         ``lines`` are timelines with a ``candidate`` and optionally ``params``. Sizes are percentages of the first
         fold's training rows, so every fold can supply them.
         """
-        folds = tuning_folds(self.settings.validation)
+        folds, scoring = tuning_folds(self.settings.validation), self.settings.validation.scoring
         percents = ", ".join(map(str, self.settings.evaluation.curve_percents))
         model = [name for name in (SERIES, "candidate", "params") if name in lines.columns]
         fits = (
@@ -157,14 +157,16 @@ class Fitter:
             .withColumn("train_end", F.expr("int(train_start + n_train)"))
             .withColumn("in_sample", F.expr("explode(array(true, false))"))
             .withColumns(
-                formulas(test_start="IF(in_sample, train_start, test_start)", test_end="IF(in_sample, train_end, test_end)")
+                formulas(
+                    test_start="IF(in_sample, train_start, test_start)", test_end="IF(in_sample, train_end, test_end)"
+                )
             )
             .drop("most")
         )
         point = [SERIES, "candidate", "size_pct", "n_train"]
         sides = named(train="max(IF(in_sample, score, NULL))", test="max(IF(in_sample, NULL, score))")
         figures = {
-            f"{side}_{self.settings.validation.scoring}_{name}": f"{function}(IF(isnotnull(train + test), {side}, NULL))"
+            f"{side}_{scoring}_{name}": f"{function}(IF(isnotnull(train + test), {side}, NULL))"
             for side in ("train", "test")
             for name, function in (("mean", "avg"), ("std", "stddev_pop"))
         }

@@ -24,7 +24,12 @@ VOLATILITY_ROWS = (7, 30)
 DERIVATION_ROWS = max(VOLATILITY_ROWS) + 1
 
 # The series setting that names the feed symbol of each market column.
-FEED_SYMBOLS = {"price": "price_symbol", "peer_price": "peer_symbol", "fx_index": "fx_symbol", "fear_index": "fear_symbol"}
+FEED_SYMBOLS = {
+    "price": "price_symbol",
+    "peer_price": "peer_symbol",
+    "fx_index": "fx_symbol",
+    "fear_index": "fear_symbol",
+}
 
 # What a day without an event carries.
 QUIET_DAY = {"event_type": "none", "event_description": "none", "event_severity": 0}
@@ -67,7 +72,7 @@ def event_history(events: DataFrame) -> DataFrame:
 
 def set_aside(raw: DataFrame, kept: DataFrame, checks: Sequence[Check], record_id: str, date_column: str) -> DataFrame:
     """The raw rows that did not make it into ``kept``, each with its ``reason`` and the checks it failed."""
-    reason = f"CASE WHEN {date_column} IS NULL THEN 'undated' WHEN size(failed) > 0 THEN 'invalid' ELSE 'superseded' END"
+    reason = f"IF({date_column} IS NULL, 'undated', IF(size(failed) > 0, 'invalid', 'superseded'))"
     dropped = raw.join(kept.select(record_id), record_id, "left_anti")
     return dropped.withColumn("failed", failed_checks(checks)).withColumn("reason", F.expr(reason))
 

@@ -42,7 +42,9 @@ def with_ranks(scored: DataFrame, keys: Sequence[str] = SERIES_CANDIDATE) -> Dat
 
     def below(label: int) -> str:
         count = f"count_if(label = {label})"
-        through, tied = (f"{count} OVER ({by_proba} {start} AND CURRENT ROW)" for start in ("UNBOUNDED PRECEDING", "CURRENT ROW"))
+        through, tied = (
+            f"{count} OVER ({by_proba} {start} AND CURRENT ROW)" for start in ("UNBOUNDED PRECEDING", "CURRENT ROW")
+        )
         return f"{through} - {tied} / 2"
 
     return scored.withColumns(formulas(ups_below=below(1), downs_below=below(0)))
@@ -102,7 +104,8 @@ def roc_points(scored: DataFrame, keys: Sequence[str] = SERIES_CANDIDATE) -> Dat
     falling = f"PARTITION BY {', '.join(keys)} ORDER BY proba DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
 
     def rate(count: str) -> str:
-        return f"try_divide(sum({count}) OVER ({falling} CURRENT ROW), sum({count}) OVER ({falling} UNBOUNDED FOLLOWING))"
+        reached, total = (f"sum({count}) OVER ({falling} {end})" for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
+        return f"try_divide({reached}, {total})"
 
     return _score_counts(scored, keys).select(*keys, *named(threshold="proba", fpr=rate("n_down"), tpr=rate("n_up")))
 
@@ -132,6 +135,8 @@ def reliability(scored: DataFrame, bins: int = 10, keys: Sequence[str] = SERIES_
     Edge k is the value at sorted position ``k * (n - 1) // bins``, so a row's bin follows from its rank alone.
     """
     group = f"PARTITION BY {', '.join(keys)}"
-    ranked = scored.withColumns(formulas(lower=f"rank() OVER ({group} ORDER BY proba) - 1", n=f"count(*) OVER ({group})"))
+    ranked = scored.withColumns(
+        formulas(lower=f"rank() OVER ({group} ORDER BY proba) - 1", n=f"count(*) OVER ({group})")
+    )
     bin_no = F.expr(f"IF(lower = 0, 0, int(({bins} * lower - 1) DIV (n - 1))) AS bin_no")
     return ranked.groupBy(*keys, bin_no).agg(*named(n_days="count(*)", mean_proba="avg(proba)", up_share="avg(label)"))

@@ -32,10 +32,11 @@ from morrowcast.settings import DEFAULTS, Settings
 
 def _input_formulas(preparation: Preparation, sources: Sequence[str]) -> list[str]:
     """A fitted preparation as one SQL expression per input; ``sources`` are those of the raw features."""
-    numbers = zip(preparation.low, preparation.high, preparation.center, preparation.divisor)
+    constants = (preparation.low, preparation.high, preparation.center, preparation.divisor)
+    literals = ([f"double('{value}')" for value in values] for values in constants)
     return [
-        "(least(greatest({}, double('{}')), double('{}')) - double('{}')) / double('{}')".format(sources[feature], *values)
-        for feature, values in zip(preparation.kept, numbers)
+        f"(least(greatest({sources[feature]}, {low}), {high}) - {center}) / {divisor}"
+        for feature, low, high, center, divisor in zip(preparation.kept, *literals)
     ]
 
 
@@ -43,7 +44,9 @@ def _tree_learner(candidate: str, params: Mapping, seed: int) -> Estimator:
     shared = {"minInstancesPerNode": params["leaf_size"], "seed": seed}
     if candidate == "forest":
         # On 0/1 labels the regressor splits like the classifier, but it keeps sibling leaves that lean the same way.
-        return RandomForestRegressor(numTrees=params["trees"], maxDepth=params["depth"], featureSubsetStrategy="sqrt", **shared)
+        return RandomForestRegressor(
+            numTrees=params["trees"], maxDepth=params["depth"], featureSubsetStrategy="sqrt", **shared
+        )
     return GBTClassifier(
         maxIter=params["trees"],
         stepSize=params["rate"],
@@ -103,12 +106,16 @@ class InputPreparer(Estimator):
         self._settings, self._features = settings, features
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        span = named(first=f"min(unix_date({DAY}))", last=f"max(unix_date({DAY}))", n="count(*)", ups="count_if(label = 1)")
+        span = named(
+            first=f"min(unix_date({DAY}))", last=f"max(unix_date({DAY}))", n="count(*)", ups="count_if(label = 1)"
+        )
         first, last, n_rows, n_up = dataset.agg(*span).first()
         everything = Fold(0, np.array([first, last]), n_rows, n_up, (first, last))
         (preparation,) = Panel(dataset, [everything], self._settings, self._features).preparations
         names = [f"input_{self._features[number]}" for number in preparation.kept]
-        columns = ", ".join(f"{sql} AS {name}" for sql, name in zip(_input_formulas(preparation, self._features), names))
+        columns = ", ".join(
+            f"{sql} AS {name}" for sql, name in zip(_input_formulas(preparation, self._features), names)
+        )
         scaler = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
         return PipelineModel([scaler, VectorAssembler(inputCols=names, outputCol="features")])
 
@@ -123,4 +130,5 @@ def walk_forward(rows: DataFrame, estimator: Estimator, splits: Splits) -> DataF
 
     folds = [fold for fold in calendar_folds(rows, splits) if fold.has_both_labels]
     nothing = rows.select(*SERIES_DAY, F.lit(0).alias(splits.number), "label", F.lit(0.0).alias("proba")).limit(0)
-    return reduce(DataFrame.unionByName, together(rows.sparkSession, *(partial(forecast, fold) for fold in folds)), nothing)
+    forecasts = together(rows.sparkSession, *(partial(forecast, fold) for fold in folds))
+    return reduce(DataFrame.unionByName, forecasts, nothing)

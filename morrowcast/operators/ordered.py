@@ -15,6 +15,7 @@ from morrowcast.runtime import materialize, task_count
 
 SEGMENT = "_segment"
 
+# A bracket reaches ten times the sketch's error to either side of a wanted rank.
 _SKETCH_ACCURACY = 10_000
 _BRACKET = 10 / _SKETCH_ACCURACY
 

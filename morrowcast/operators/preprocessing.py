@@ -38,15 +38,21 @@ def clipped_features(rules: Preprocessing = Preprocessing(), features: Sequence[
     return [name for name in features if rules.clips(name)]
 
 
-def _bounds(rows: DataFrame, keys: Sequence[str], percentiles: str, rules: Preprocessing, features: Sequence[str]) -> DataFrame:
+def _bounds(
+    rows: DataFrame, keys: Sequence[str], percentiles: str, rules: Preprocessing, features: Sequence[str]
+) -> DataFrame:
     fractions = f"array({rules.clip_lower}D, {rules.clip_upper}D)"
     names = clipped_features(rules, features)
-    fitted = rows.groupBy(*keys).agg(*named(n_rows="count(*)", **{name: percentiles.format(name, fractions) for name in names}))
+    fitted = rows.groupBy(*keys).agg(
+        *named(n_rows="count(*)", **{name: percentiles.format(name, fractions) for name in names})
+    )
     cells = ", ".join(f"'{name}', {name}[0], {name}[1]" for name in names)
     return fitted.selectExpr(*keys, "n_rows", f"stack({len(names)}, {cells}) AS (feature, clip_low, clip_high)")
 
 
-def clip_bounds(rows: DataFrame, rules: Preprocessing = Preprocessing(), features: Sequence[str] = FEATURES) -> DataFrame:
+def clip_bounds(
+    rows: DataFrame, rules: Preprocessing = Preprocessing(), features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The exact clipping percentiles of each series' return features."""
     return _bounds(rows, [SERIES], "percentile({}, {})", rules, features)
 
@@ -61,7 +67,9 @@ def panel_clip_bounds(
 def winsorize(rows: DataFrame, bounds: DataFrame, names: Sequence[str]) -> DataFrame:
     """Clip the named features to their series' ``bounds``. Series without bounds are left out."""
     sides = {
-        f"{name}_{side}": f"max(IF(feature = '{name}', {side}, NULL))" for name in names for side in ("clip_low", "clip_high")
+        f"{name}_{side}": f"max(IF(feature = '{name}', {side}, NULL))"
+        for name in names
+        for side in ("clip_low", "clip_high")
     }
     clipped = {name: clip(F.col(name), F.col(f"{name}_clip_low"), F.col(f"{name}_clip_high")) for name in names}
     return rows.join(bounds.groupBy(SERIES).agg(*named(**sides)), SERIES).withColumns(clipped).drop(*sides)
@@ -84,4 +92,6 @@ def platt_sigmoids(scored: DataFrame) -> DataFrame:
         fittable="min(label) < max(label) AND min(proba) < max(proba)",
     )
     fittable = scored.groupBy(*SERIES_CANDIDATE).agg(*summary).where("fittable")
-    return per_group(fittable, [SERIES], step, "slope double, intercept double, brier_after double", ["candidate", "n_days"])
+    return per_group(
+        fittable, [SERIES], step, "slope double, intercept double, brier_after double", ["candidate", "n_days"]
+    )

@@ -84,7 +84,9 @@ def derivation_gaps(history: DataFrame, tail_rows: int = 250) -> DataFrame:
     return (
         both.withColumn("checked", F.row_number().over(by_day()) > DERIVATION_ROWS)
         .groupBy(SERIES)
-        .agg(*named(n_checked="count_if(checked)", max_gap=f"max(IF(checked AND {gap} >= {_ROUNDING_NOISE}, {gap}, 0))"))
+        .agg(
+            *named(n_checked="count_if(checked)", max_gap=f"max(IF(checked AND {gap} >= {_ROUNDING_NOISE}, {gap}, 0))")
+        )
         .withColumn("warn", F.col("max_gap") > _WARN_ABOVE)
     )
 

@@ -19,8 +19,8 @@ from morrowcast.sources.tables import MODEL_PARAMETERS, require_columns
 
 def parameters_of(models: DataFrame, *others: str) -> DataFrame:
     """Just the columns that a task needs to rebuild the models."""
-    present = set(models.columns)
-    return models.select(*dict.fromkeys([*others, "candidate", *(name for name in MODEL_PARAMETERS if name in present)]))
+    parameters = [name for name in models.columns if name in MODEL_PARAMETERS]
+    return models.select(*dict.fromkeys([*others, "candidate", *parameters]))
 
 
 def direction(threshold: float) -> Column:
@@ -77,5 +77,10 @@ def next_day_forecasts(features: DataFrame, models: DataFrame, threshold: float
     """Each series' forecast from its newest complete day, for the series that have a model."""
     scored = score(latest_features(features), models, describe=["version_no", "candidate"]).dropna(subset="proba_up")
     return scored.select(
-        SERIES, F.col(DAY).alias("as_of"), "version_no", "candidate", "proba_up", direction(threshold).alias("direction")
+        SERIES,
+        F.col(DAY).alias("as_of"),
+        "version_no",
+        "candidate",
+        "proba_up",
+        direction(threshold).alias("direction"),
     )

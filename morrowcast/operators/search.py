@@ -115,7 +115,10 @@ def run_trials(
 
 
 def rank_trials(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per trial with its ``state``, mean and deviation. ``rank_no`` 1 is the best unpruned trial, the first on ties."""
+    """One row per trial with its ``state``, mean and deviation.
+
+    ``rank_no`` 1 is the best unpruned trial, the first one on ties.
+    """
     figures = named(
         n_folds="count(score)",
         score_mean=f"round(avg(score), {_DECIMALS})",

@@ -84,8 +84,10 @@ def with_long_average(rows: DataFrame, average: Average, keys: Sequence[str], or
     numbered = numbered.withColumn("_row", F.row_number().over(Window.partitionBy(*segment).orderBy(*order)))
     segments = materialize(with_averages(numbered, [average], segment, "_row"))
 
-    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {SEGMENT})"
-    in_reach = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY through RANGE {average.rows_until(_DECAY_PER_BLOCK)} PRECEDING)"
+    # `own` is what a segment adds to the average at its end; the true end sums these, decayed, over the segments.
+    group, reach = ", ".join(keys), average.rows_until(_DECAY_PER_BLOCK)
+    in_order = f"OVER (PARTITION BY {group} ORDER BY {SEGMENT})"
+    in_reach = f"OVER (PARTITION BY {group} ORDER BY through RANGE {reach} PRECEDING)"
     ends = f"aggregate(parts, 0D, (total, part) -> total + part.own * {average.decay('through - part.through')})"
     carries = (
         segments.groupBy(*segment)

@@ -34,8 +34,10 @@ def validate(
     summary = validation_summary(prices, events, settings.coverage)
     summary = summary.withColumn("failed_checks", F.expr(f"array_compact(array({failed}))"))
     summary = workspace.table("validation.json").replace(summary)
-    if strict and (counts := summary.select(F.explode("failed_checks").alias("check")).groupBy("check").count().collect()):
-        raise ContractError("Raw data failed: " + "; ".join(f"{check} ({n} series)" for check, n in sorted(counts)))
+    if strict:
+        counts = summary.select(F.explode("failed_checks").alias("check")).groupBy("check").count()
+        if failures := [f"{check} ({n} series)" for check, n in sorted(counts.collect())]:
+            raise ContractError(f"Raw data failed: {'; '.join(failures)}")
     return summary
 
 

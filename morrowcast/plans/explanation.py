@@ -17,7 +17,9 @@ from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.workspace import Workspace
 
 
-def explain(workspace: Workspace, stored: DataFrame, settings: Settings = DEFAULTS, tuned: DataFrame | None = None) -> DataFrame:
+def explain(
+    workspace: Workspace, stored: DataFrame, settings: Settings = DEFAULTS, tuned: DataFrame | None = None
+) -> DataFrame:
     """Refit the models named in ``settings.explanation`` on the development period and explain all later days.
 
     ``tuned`` may supply each series' and candidate's ``params``; otherwise the defaults apply. Under ``explain/`` go
@@ -45,7 +47,9 @@ def explain(workspace: Workspace, stored: DataFrame, settings: Settings = DEFAUL
         return ranked
 
     def by_shuffling() -> DataFrame:
-        return workspace.table("explain/shuffle_importance").replace(shuffle_importance(explained, models, settings, features))
+        return workspace.table("explain/shuffle_importance").replace(
+            shuffle_importance(explained, models, settings, features)
+        )
 
     contributions, shuffled = together(workspace.spark, by_shapley, by_shuffling)
     return (
@@ -53,6 +57,7 @@ def explain(workspace: Workspace, stored: DataFrame, settings: Settings = DEFAUL
         .withColumn("unit", F.max("unit").over(Window.partitionBy(*SERIES_CANDIDATE)))
         .fillna({"mean_abs_shap": 0.0})
         .select(
-            *SERIES_CANDIDATE, "feature", "n_days", "unit", "is_kept", "importance_mean", "importance_std", "mean_abs_shap"
+            *SERIES_CANDIDATE, "feature", "n_days", "unit",
+            "is_kept", "importance_mean", "importance_std", "mean_abs_shap",
         )
     )

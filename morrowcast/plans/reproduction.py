@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,9 @@ class Stage:
     fingerprint: str
 
 
-def _stage(workspace: Workspace, name: str, depends_on: Sequence[str], work: Callable[[Workspace], DataFrame]) -> Stage:
+def _stage(workspace: Workspace, work: Callable[[Workspace], DataFrame], *depends_on: str) -> Stage:
+    """Run ``work``, which returns the stage's main result, unless it is done for these dependencies."""
+    name = work.__name__
     own = workspace.within(f"stages/{name}/{hashlib.sha256(' '.join(depends_on).encode()).hexdigest()[:20]}")
     folder = Folder(workspace.spark, own.work_dir)
     due = not folder.count(_NOTE)
@@ -52,14 +54,17 @@ def _stage(workspace: Workspace, name: str, depends_on: Sequence[str], work: Cal
 
 def _file_digests(workspace: Workspace, folder: str) -> DataFrame:
     files = scan_files(workspace.spark, folder)
-    return files.select(SERIES, F.substring_index("path", "/", -1).alias("name"), F.sha2("content", 256).alias("sha256"))
+    return files.select(
+        SERIES, F.substring_index("path", "/", -1).alias("name"), F.sha2("content", 256).alias("sha256")
+    )
 
 
 def _raw_tables(loaded: Workspace) -> tuple[DataFrame, DataFrame]:
     """Loaded files in the layout of the price and event tables. Ids follow the order of the records in their file."""
     record_id = F.expr(f"shiftleft({SERIES}, 24) + record_no")
     events = loaded.table("loaded/events").read().withColumnsRenamed({f"geo_{name}": name for name in EVENT_VALUES})
-    return loaded.table("loaded/prices").read().withColumn("row_id", record_id), events.withColumn("event_id", record_id)
+    prices = loaded.table("loaded/prices").read()
+    return prices.withColumn("row_id", record_id), events.withColumn("event_id", record_id)
 
 
 def reproduce(workspace: Workspace, landing_folder: str, settings: Settings = DEFAULTS) -> list[Stage]:
@@ -93,10 +98,11 @@ def reproduce(workspace: Workspace, landing_folder: str, settings: Settings = DE
         lambda: table_fingerprint(configured_digests(workspace.source("series_config"))),
     )
     fitting = settings.digest("seed", "validation", "preprocessing", "models", "tuning")
-    landed = _stage(workspace, "land", [*deliveries, settings.digest()], land)
-    validated = _stage(workspace, "validate", [landed.fingerprint, settings.digest("coverage")], validate)
-    featurized = _stage(workspace, "featurize", [landed.fingerprint, settings.digest()], featurize)
-    trained = _stage(workspace, "train", [featurized.fingerprint, fitting, str(settings.evaluation.curve_percents)], train)
-    reported = _stage(workspace, "report", [trained.fingerprint, settings.digest("seed", "evaluation", "backtest")], report)
-    explained = _stage(workspace, "explain", [featurized.fingerprint, fitting, settings.digest("explanation")], explain)
+    curves, judging = str(settings.evaluation.curve_percents), settings.digest("seed", "evaluation", "backtest")
+    landed = _stage(workspace, land, *deliveries, settings.digest())
+    validated = _stage(workspace, validate, landed.fingerprint, settings.digest("coverage"))
+    featurized = _stage(workspace, featurize, landed.fingerprint, settings.digest())
+    trained = _stage(workspace, train, featurized.fingerprint, fitting, curves)
+    reported = _stage(workspace, report, trained.fingerprint, judging)
+    explained = _stage(workspace, explain, featurized.fingerprint, fitting, settings.digest("explanation"))
     return [landed, validated, featurized, trained, reported, explained]

@@ -37,7 +37,9 @@ def raw_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     of_events = contracts.record_violations(events, contracts.EVENT_CHECKS, "event_id", "event_date")
 
     def listed(violations: DataFrame, table: str, record_id: str) -> DataFrame:
-        return violations.selectExpr(f"'{table}' AS table_name", f"{record_id} AS record_id", "column_name", "check_name")
+        return violations.selectExpr(
+            f"'{table}' AS table_name", f"{record_id} AS record_id", "column_name", "check_name"
+        )
 
     of_prices = listed(_price_violations(spark, data_dir), "price_days", "row_id")
     return of_prices.unionByName(listed(of_events, "event_timeline", "event_id"))

@@ -42,7 +42,8 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' drift verdict after all of its rows."""
     workspace = _replayed(spark, data_dir, "feature_rows", DAY, drift.watch_drift)
-    return drift.current_verdicts(workspace).read().select(SERIES, *WINDOW_COLUMNS, "n_drifted", "drifted_share", "alert")
+    verdicts = drift.current_verdicts(workspace).read()
+    return verdicts.select(SERIES, *WINDOW_COLUMNS, "n_drifted", "drifted_share", "alert")
 
 
 def stream_serving_counts(spark: SparkSession, data_dir: str) -> DataFrame:

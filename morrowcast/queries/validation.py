@@ -38,7 +38,10 @@ def tuning_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' out-of-sample refit windows, with expanding and with rolling training rows."""
     modes = [
-        F.struct(F.lit(mode).alias("train_mode"), splits.refit_windows(Validation(train_mode=mode)).describe().alias("blocks"))
+        F.struct(
+            F.lit(mode).alias("train_mode"),
+            splits.refit_windows(Validation(train_mode=mode)).describe().alias("blocks"),
+        )
         for mode in ("expanding", "rolling")
     ]
     lines = splits.timelines(labelled_rows(spark, data_dir))

@@ -43,7 +43,7 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
         )
     )
     last_value = "get(numbers, size(names) - int(array_position(reverse(names), name)))"
-    x = f"CASE WHEN names = expected THEN numbers WHEN names != expected THEN transform(expected, name -> {last_value}) END"
+    x = f"IF(names != expected, transform(expected, name -> {last_value}), numbers)"
     ordered = opened.withColumns({"x": F.expr(x), "as_of": iso_date(F.col("as_of_text"))})
     errors = [
         _errors("array_except(expected, names)", "missing"),

@@ -100,7 +100,8 @@ def append_features(workspace: Workspace, prices: DataFrame) -> DataStreamWriter
     """
 
     def compute(rows: DataFrame) -> DataFrame:
-        return with_features(market.with_events(market.advancing_days(rows, "row_id", DAY), workspace.source("event_timeline")))
+        events = workspace.source("event_timeline")
+        return with_features(market.with_events(market.advancing_days(rows, "row_id", DAY), events))
 
     def emit(fresh: DataFrame) -> DataFrame:
         return fresh.select(*SERIES_DAY, *FEATURES).where(finite(*FEATURES))

@@ -25,10 +25,16 @@ def answer_requests(workspace: Workspace, requests: DataFrame, settings: Setting
 
     def answer(parsed: DataFrame) -> DataFrame:
         versions = workspace.registry()
-        asking = parsed.where("reason IS NULL AND x IS NOT NULL").select("request_id", *SERIES_ALIAS, "received_at", "x")
+        asking = parsed.where("reason IS NULL AND x IS NOT NULL").select(
+            "request_id", *SERIES_ALIAS, "received_at", "x"
+        )
         resolved = materialize(with_version_at(asking, versions, "received_at", "request_id"))
         return score_by_model_id(resolved, versions, "request_id").select(
-            "request_id", "version_no", "candidate", "proba_up", direction(settings.backtest.threshold).alias("direction")
+            "request_id",
+            "version_no",
+            "candidate",
+            "proba_up",
+            direction(settings.backtest.threshold).alias("direction"),
         )
 
     def handle(batch: DataFrame, tag: str) -> None:

@@ -28,7 +28,9 @@ def auc(label, score) -> float:
 def _blocks(rows: pd.DataFrame, starts: range, size: int, longest: int) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
     days = sorted(set(rows.trade_date))
     for start in starts if len(starts) and starts[0] > 6 else ():
-        yield rows[rows.trade_date.isin(days[: start - 6][-longest:])], rows[rows.trade_date.isin(days[start : start + size])]
+        yield rows[rows.trade_date.isin(days[: start - 6][-longest:])], rows[
+            rows.trade_date.isin(days[start : start + size])
+        ]
 
 
 def windows(rows: pd.DataFrame, longest: int = 10**9) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
@@ -73,13 +75,20 @@ def _preparation(values: bytes) -> list[dict]:
         low, high = rows[name].quantile([0.01, 0.99]) if "ret" in name else (None, None)
         values = rows[name].clip(low, high)
         divisor = values.std(ddof=0) if values.nunique() > 1 else 1.0
-        inputs.append({"feature": name, "clip_low": low, "clip_high": high, "center": values.mean(), "divisor": divisor})
+        inputs.append(
+            {"feature": name, "clip_low": low, "clip_high": high, "center": values.mean(), "divisor": divisor}
+        )
     return inputs
 
 
 def prepared(inputs: list[dict], rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
-        {one["feature"]: (rows[one["feature"]].clip(one["clip_low"], one["clip_high"]) - one["center"]) / one["divisor"] for one in inputs}
+        {
+            one["feature"]: (
+                rows[one["feature"]].clip(one["clip_low"], one["clip_high"]) - one["center"]
+            ) / one["divisor"]
+            for one in inputs
+        }
     )
 
 
@@ -104,7 +113,11 @@ def logistic(rows: pd.DataFrame, c: float = 1.0) -> dict:
     inputs = preparation(rows)
     design = prepared(inputs, rows).assign(ones=1.0).to_numpy()
     *weights, intercept = penalised_fit(design, rows.label.to_numpy(), np.array([1 / c] * len(inputs) + [0]))
-    return {"candidate": "logistic", "intercept": intercept, "inputs": [one | {"weight": w} for one, w in zip(inputs, weights)]}
+    return {
+        "candidate": "logistic",
+        "intercept": intercept,
+        "inputs": [one | {"weight": w} for one, w in zip(inputs, weights)],
+    }
 
 
 def expected_margin(model: dict, known: dict[str, float]) -> float:
@@ -134,9 +147,17 @@ def proba(model: dict, rows: pd.DataFrame) -> np.ndarray:
 def shapley(players: list[str], worth: Callable[[frozenset], float]) -> dict[str, float]:
     """Shapley values by their definition, over all coalitions."""
     n = len(players)
-    worths = {frozenset(team): worth(frozenset(team)) for size in range(n + 1) for team in itertools.combinations(players, size)}
+    worths = {
+        frozenset(team): worth(frozenset(team))
+        for size in range(n + 1)
+        for team in itertools.combinations(players, size)
+    }
     return {
-        player: sum((worths[team | {player}] - value) / (n * math.comb(n - 1, len(team))) for team, value in worths.items() if player not in team)
+        player: sum(
+            (worths[team | {player}] - value) / (n * math.comb(n - 1, len(team)))
+            for team, value in worths.items()
+            if player not in team
+        )
         for player in players
     }
 
@@ -144,4 +165,6 @@ def shapley(players: list[str], worth: Callable[[frozenset], float]) -> dict[str
 def block_resamples(n: int, count: int, length: int = 21) -> Iterator[np.ndarray]:
     random, length = np.random.default_rng(7), min(length, n)
     for _ in range(count):
-        yield np.concatenate([np.arange(start, start + length) % n for start in random.integers(n, size=math.ceil(n / length))])[:n]
+        yield np.concatenate(
+            [np.arange(start, start + length) % n for start in random.integers(n, size=math.ceil(n / length))]
+        )[:n]

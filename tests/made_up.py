@@ -51,7 +51,9 @@ def write_tables(folder: str, **tables: pd.DataFrame | list[dict]) -> None:
 
 def days(n_before: int, n_after: int) -> list[date]:
     """Consecutive weekdays, so many before the out-of-sample period and so many in it."""
-    return list(pd.bdate_range(end="2023-12-29", periods=n_before).date) + list(pd.bdate_range(TEST_START, periods=n_after).date)
+    return list(pd.bdate_range(end="2023-12-29", periods=n_before).date) + list(
+        pd.bdate_range(TEST_START, periods=n_after).date
+    )
 
 
 def price_days(series_id: int, n_before: int, n_after: int, momentum: float = 0.0) -> pd.DataFrame:
@@ -60,7 +62,9 @@ def price_days(series_id: int, n_before: int, n_after: int, momentum: float = 0.
     moves = random.normal(0, 0.01, n)
     for day in range(1, n):
         moves[day] += momentum * moves[day - 1]
-    rows = pd.DataFrame({"row_id": series_id * 100_000 + np.arange(n), "series_id": series_id, "trade_date": days(n_before, n_after)})
+    rows = pd.DataFrame(
+        {"row_id": series_id * 100_000 + np.arange(n), "series_id": series_id, "trade_date": days(n_before, n_after)}
+    )
     rows["price"] = (70 * np.exp(moves.cumsum())).round(2)
     rows["peer_price"] = (rows.price * 0.96 + random.normal(0, 0.3, n)).round(2)
     rows["fx_index"] = (95 + random.normal(0, 0.2, n).cumsum()).round(2)
@@ -72,12 +76,20 @@ def price_days(series_id: int, n_before: int, n_after: int, momentum: float = 0.
             rows[f"{prefix}_lag_{back}"] = level.shift(back)
         for span in (7, 30):
             rows[f"{prefix}_volatility_{span}d"] = rows[f"{prefix}_return"].rolling(span).std()
-    return rows.assign(spread=rows.price - rows.peer_price, event_flag=0, event_severity=0, event_type="none", event_description="none")
+    return rows.assign(
+        spread=rows.price - rows.peer_price, event_flag=0, event_severity=0, event_type="none", event_description="none"
+    )
 
 
 def events(*dated_severities: tuple[date, float]) -> list[dict]:
     return [
-        {"event_id": number, "event_date": day, "event_type": "outage", "event_description": "invented", "event_severity": severity}
+        {
+            "event_id": number,
+            "event_date": day,
+            "event_type": "outage",
+            "event_description": "invented",
+            "event_severity": severity,
+        }
         for number, (day, severity) in enumerate(dated_severities)
     ]
 
@@ -98,7 +110,9 @@ def feature_rows(series_id: int, n_before: int, n_after: int, signal: float = 1.
 def with_odd_rows(clean: pd.DataFrame) -> pd.DataFrame:
     """Feature rows shuffled among copies of themselves and among unusable rows on days of their own."""
     broken = clean.head(4).assign(trade_date=[date(2023, 12, day) for day in (2, 9, 16, 23)])
-    for row, (column, value) in enumerate([("label", 2.0), ("macd", np.inf), ("rsi_14", np.nan), ("next_return", np.nan)]):
+    for row, (column, value) in enumerate(
+        [("label", 2.0), ("macd", np.inf), ("rsi_14", np.nan), ("next_return", np.nan)]
+    ):
         broken.iloc[row, broken.columns.get_loc(column)] = value
     return pd.concat([clean, clean.iloc[::7], broken]).sample(frac=1, random_state=0)
 
@@ -108,24 +122,43 @@ def forecasts(series_id: int, n: int, **skill: float) -> pd.DataFrame:
     random = np.random.default_rng(series_id)
     label = (random.random(n) < 0.52).astype(int)
     sign = 2 * label - 1
-    rows = pd.DataFrame({"series_id": series_id, "trade_date": days(0, n), "window_no": np.arange(n) // 63, "label": label})
+    rows = pd.DataFrame(
+        {"series_id": series_id, "trade_date": days(0, n), "window_no": np.arange(n) // 63, "label": label}
+    )
     rows["next_return"] = sign * random.uniform(0.001, 0.02, n)
     for candidate in CANDIDATES:
-        rows[f"proba_{candidate}"] = (1 / (1 + np.exp(-skill.get(candidate, 0) * sign - random.normal(size=n)))).round(2)
+        rows[f"proba_{candidate}"] = (
+            1 / (1 + np.exp(-skill.get(candidate, 0) * sign - random.normal(size=n)))
+        ).round(2)
     hard = {f"proba_{name}": rows[f"proba_{name}"].round() for name in ("persistence", "stratified")}
     return rows.assign(proba_majority=0.52, proba_buy_and_hold=1.0, **hard)
 
 
 def model_version(series_id: int, version_no: int, alias: str | None, candidate: str, **more) -> dict:
     return {
-        "model_id": 1000 * series_id + version_no, "series_id": series_id, "version_no": version_no, "model_alias": alias,
-        "candidate": candidate, "registered_at": datetime(2025, 1, version_no), "intercept": 0.25, "inputs": [], "nodes": [],
+        "model_id": 1000 * series_id + version_no,
+        "series_id": series_id,
+        "version_no": version_no,
+        "model_alias": alias,
+        "candidate": candidate,
+        "registered_at": datetime(2025, 1, version_no),
+        "intercept": 0.25,
+        "inputs": [],
+        "nodes": [],
     } | more
 
 
-def request(request_id: int, body: dict | str | None, series_id: int | None = 1, day: int = 20, alias: str = "champion") -> dict:
+def request(
+    request_id: int, body: dict | str | None, series_id: int | None = 1, day: int = 20, alias: str = "champion"
+) -> dict:
     text = json.dumps(body) if isinstance(body, dict) else body
-    return {"request_id": request_id, "series_id": series_id, "model_alias": alias, "received_at": datetime(2025, 1, day), "body": text}
+    return {
+        "request_id": request_id,
+        "series_id": series_id,
+        "model_alias": alias,
+        "received_at": datetime(2025, 1, day),
+        "body": text,
+    }
 
 
 def feed_for(prices: pd.DataFrame) -> dict[str, list[dict]]:

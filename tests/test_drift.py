@@ -23,7 +23,8 @@ from tests.compare import assert_same, run_sql
 def test_kolmogorov_smirnov_tail_counts_all_orderings(spark):
     ship_package(spark)
     largest = [
-        np.abs(np.cumsum([7 if place in first else -4 for place in range(11)])).max() for first in itertools.combinations(range(11), 4)
+        np.abs(np.cumsum([7 if place in first else -4 for place in range(11)])).max()
+        for first in itertools.combinations(range(11), 4)
     ]
     tails = spark.range(29).select("id", kolmogorov_smirnov_tail(F.col("id"), F.lit(4), F.lit(7))).collect()
     assert dict(tails) == pytest.approx({gap: np.mean(np.array(largest) >= gap) for gap in range(29)})
@@ -46,15 +47,21 @@ def test_few_valued_features_are_tested_by_their_counts(spark, workspace_with):
 def test_a_planted_shift_raises_an_alert_and_a_steady_series_does_not(spark):
     shifted = made_up.feature_rows(2, 900, 60)
     shifted.loc[900:, list(FEATURES[:12])] += 3
-    rows = made_up.table(spark, "feature_rows", pd.concat([made_up.feature_rows(1, 120, 60), shifted, made_up.feature_rows(3, 179, 0)]))
-    steady, moved = drift.drift_summary(drift.compare_windows(drift.drift_windows(rows), drift.monitored())).orderBy("series_id").collect()
+    rows = made_up.table(
+        spark, "feature_rows", pd.concat([made_up.feature_rows(1, 120, 60), shifted, made_up.feature_rows(3, 179, 0)])
+    )
+    steady, moved = drift.drift_summary(
+        drift.compare_windows(drift.drift_windows(rows), drift.monitored())
+    ).orderBy("series_id").collect()
     assert (steady.reference_rows, steady.alert, steady.prediction_drift) == (120, False, None)
     assert (moved.reference_rows, moved.alert, moved.current_start) == (756, True, made_up.TEST_START)
     assert moved.drifted_features.startswith(",".join(FEATURES[:12]))
 
 
 def test_long_pasts_are_measured_and_short_ones_tested(spark, workspace_with):
-    data_dir = workspace_with(feature_rows=pd.concat([made_up.feature_rows(1, 1001, 60), made_up.feature_rows(2, 300, 60)])).data_dir
+    data_dir = workspace_with(
+        feature_rows=pd.concat([made_up.feature_rows(1, 1001, 60), made_up.feature_rows(2, 300, 60)])
+    ).data_dir
     compared = queries.drift_against_history(spark, data_dir)
     distances, tests = queries.drift_distance(spark, data_dir), queries.drift_ks(spark, data_dir).drop("statistic")
     assert_same(compared.where("series_id = 1").select(distances.columns), distances.where("series_id = 1"))
@@ -65,7 +72,9 @@ def test_the_monitor_keeps_a_history_and_can_fail_on_an_alert(workspace_with):
     prices = pd.concat([made_up.price_days(1, 200, 60), made_up.price_days(2, 70, 0), made_up.price_days(3, 5, 0)])
     workspace = workspace_with(price_days=prices, event_timeline=[])
     calm, touchy = (DEFAULTS.changed({"monitoring": {"alert_share": share}}) for share in (1.0, 0.01))
-    assert monitoring.monitor(workspace, calm, fail_on_alert=True).select("series_id", "alert").collect() == [(1, False)]
+    assert monitoring.monitor(workspace, calm, fail_on_alert=True).select("series_id", "alert").collect() == [
+        (1, False)
+    ]
     with pytest.raises(monitoring.DriftAlert):
         monitoring.monitor(workspace, touchy, fail_on_alert=True)
     assert monitoring.drift_log(workspace).read().count() == 2
@@ -77,7 +86,11 @@ def test_the_monitor_keeps_a_history_and_can_fail_on_an_alert(workspace_with):
 def test_latency_quantiles_are_within_their_rank_error(spark, workspace_with):
     latencies = np.random.default_rng(0).lognormal(-4, 1, 30_000)
     entries = [(1, value) for value in latencies] + [(2, -0.5), (2, np.nan), (3, np.inf), (3, None)]
-    log = [{"log_id": n, "series_id": series_id, "latency_seconds": value} for n, (series_id, value) in enumerate(entries)]
-    busy, quiet = sorted(queries.latency_quantiles_approx(spark, workspace_with(serving_log=log + log[:1] * 9000).data_dir).collect())
+    log = [
+        {"log_id": n, "series_id": series_id, "latency_seconds": value} for n, (series_id, value) in enumerate(entries)
+    ]
+    busy, quiet = sorted(
+        queries.latency_quantiles_approx(spark, workspace_with(serving_log=log + log[:1] * 9000).data_dir).collect()
+    )
     assert quiet == (2, 1, -0.5, -0.5, -0.5) and busy.n_predictions == 30_000
     assert [(latencies <= value).mean() for value in busy[2:]] == pytest.approx([0.5, 0.95, 0.99], abs=0.0005)

@@ -19,7 +19,13 @@ from tests.compare import assert_same
 
 
 def scored(spark, label, proba, next_return=0.0):
-    rows = {"series_id": 1, "candidate": "logistic", "trade_date": made_up.days(0, len(proba)), "label": label, "proba": proba}
+    rows = {
+        "series_id": 1,
+        "candidate": "logistic",
+        "trade_date": made_up.days(0, len(proba)),
+        "label": label,
+        "proba": proba,
+    }
     return spark.createDataFrame(pd.DataFrame(rows | {"next_return": next_return}))
 
 
@@ -32,20 +38,28 @@ def test_macro_scores_count_an_unpredicted_class_as_zero(spark):
 
 def test_tails_are_accurate_far_out(spark):
     tails = spark.range(1).select(
-        normal_two_sided(F.lit(-9.0)), chi_squared_tail(F.lit(80.0), F.lit(2)), binomial_tail(F.lit(90), F.lit(100), F.lit(0.5))
+        normal_two_sided(F.lit(-9.0)),
+        chi_squared_tail(F.lit(80.0), F.lit(2)),
+        binomial_tail(F.lit(90), F.lit(100), F.lit(0.5)),
     )
     exact = [math.erfc(9 / 2**0.5), math.exp(-40), sum(math.comb(100, k) for k in range(90, 101)) / 2**100]
     assert list(tails.first()) == pytest.approx(exact, rel=1e-10, abs=0)
 
 
 def test_holm_correction(spark):
-    tests = spark.createDataFrame([(1, n, p) for n, p in enumerate([0.01, 0.04, None, 0.03, 0.5])], "series_id int, n int, p_value double")
-    assert [row.p_holm for row in significance.with_holm(tests).orderBy("n").collect()] == pytest.approx([0.04, 0.09, None, 0.09, 0.5])
+    tests = spark.createDataFrame(
+        [(1, n, p) for n, p in enumerate([0.01, 0.04, None, 0.03, 0.5])], "series_id int, n int, p_value double"
+    )
+    assert [
+        row.p_holm for row in significance.with_holm(tests).orderBy("n").collect()
+    ] == pytest.approx([0.04, 0.09, None, 0.09, 0.5])
 
 
 def test_a_flip_costs_twice(spark):
     rules = Backtest(cost_bps=10, threshold=0.6, allow_short=True)
-    ledger = backtest.with_ledger(scored(spark, 0, [0.8, 0.6, 0.5], [-0.2, 0.1, 0.03]), rules).orderBy("trade_date").toPandas()
+    ledger = backtest.with_ledger(
+        scored(spark, 0, [0.8, 0.6, 0.5], [-0.2, 0.1, 0.03]), rules
+    ).orderBy("trade_date").toPandas()
     assert list(ledger.held) == [1, 1, -1]
     assert list(ledger.net) == pytest.approx([-0.201, 0.1, -0.032])
     assert ledger.drawdown[0] == pytest.approx(-0.201)
@@ -53,7 +67,9 @@ def test_a_flip_costs_twice(spark):
 
 def test_performance_of_always_and_never_trading(spark):
     rules = Backtest(cost_bps=0, periods_per_year=4)
-    always, never = (report.scorecard(scored(spark, 0, [proba] * 4, [0.1, -0.5, 0.2, 0]), rules).first() for proba in (1.0, 0.0))
+    always, never = (
+        report.scorecard(scored(spark, 0, [proba] * 4, [0.1, -0.5, 0.2, 0]), rules).first() for proba in (1.0, 0.0)
+    )
     assert (always.total_return, always.cagr, always.max_drawdown) == pytest.approx((-0.34, -0.34, -0.5))
     assert (always.hit_ratio, always.n_trades) == (0.5, 1)
     assert (never.hit_ratio, never.sharpe, never.exposure, never.n_trades) == (None, 0, 0, 0)
@@ -72,8 +88,12 @@ def predictions():
     one_label = made_up.forecasts(4, 30).assign(label=1)
     # Among five noise models one often looks skilled by chance. Here each forecast meets both outcomes instead.
     half = made_up.forecasts(2, 75)
-    no_skill = pd.concat([half, half.assign(label=1 - half.label, next_return=-half.next_return)]).assign(trade_date=made_up.days(0, 150))
-    parts = [made_up.forecasts(1, 150, logistic=1.0), no_skill, made_up.forecasts(3, 12), one_label, made_up.forecasts(5, 1)]
+    no_skill = pd.concat([half, half.assign(label=1 - half.label, next_return=-half.next_return)]).assign(
+        trade_date=made_up.days(0, 150)
+    )
+    parts = [
+        made_up.forecasts(1, 150, logistic=1.0), no_skill, made_up.forecasts(3, 12), one_label, made_up.forecasts(5, 1)
+    ]
     return pd.concat(parts)
 
 
@@ -96,7 +116,9 @@ def sharpe(net):
 
 def assert_interval(low, high, figure, n_days):
     """The ends lie where resampling row by row puts the 1% to 5% and the 95% to 99% quantiles."""
-    quantiles = np.nanquantile([figure(rows) for rows in brute_force.block_resamples(n_days, 4000)], [0.01, 0.05, 0.95, 0.99])
+    quantiles = np.nanquantile(
+        [figure(rows) for rows in brute_force.block_resamples(n_days, 4000)], [0.01, 0.05, 0.95, 0.99]
+    )
     assert quantiles[0] - 1e-9 <= low <= quantiles[1] + 1e-9 and quantiles[2] - 1e-9 <= high <= quantiles[3] + 1e-9
 
 
@@ -112,12 +134,16 @@ def test_intervals_of_auc_and_accuracy(workspace, predictions):
         label, proba = days.label.to_numpy(), days.proba_logistic.to_numpy()
         assert row.auc == pytest.approx(brute_force.auc(label, proba))
         assert_interval(row.auc_low, row.auc_high, lambda i: brute_force.auc(label[i], proba[i]), len(days))
-        assert_interval(row.accuracy_low, row.accuracy_high, lambda i: np.mean((proba[i] >= 0.5) == label[i]), len(days))
+        assert_interval(
+            row.accuracy_low, row.accuracy_high, lambda i: np.mean((proba[i] >= 0.5) == label[i]), len(days)
+        )
 
 
 def test_paired_interval_of_the_auc_gain(workspace, predictions):
     for row, days in logistic_rows(evaluation.compare_to_baseline, workspace, predictions):
-        label, own, other = (days[name].to_numpy() for name in ("label", "proba_logistic", f"proba_{row.best_baseline}"))
+        label, own, other = (
+            days[name].to_numpy() for name in ("label", "proba_logistic", f"proba_{row.best_baseline}")
+        )
 
         def gain(rows):
             return brute_force.auc(label[rows], own[rows]) - brute_force.auc(label[rows], other[rows])
@@ -129,7 +155,9 @@ def test_paired_interval_of_the_auc_gain(workspace, predictions):
 def test_a_model_that_ranks_like_the_baseline_gains_exactly_nothing(spark, workspace_with):
     rows = made_up.forecasts(1, 60, persistence=2.0)
     data_dir = workspace_with(forecasts=rows.assign(proba_svm=0.1 + rows.proba_persistence / 3)).data_dir
-    assert evaluation.compare_to_baseline(spark, data_dir).where("candidate = 'svm'").first()[2:] == ("persistence", 0, 0, 0)
+    assert evaluation.compare_to_baseline(spark, data_dir).where("candidate = 'svm'").first()[2:] == (
+        "persistence", 0, 0, 0
+    )
     assert evaluation.delong_holm_tests(spark, data_dir).where("candidate = 'svm'").first().p_value == 1
 
 
@@ -148,7 +176,9 @@ def test_platt_sigmoids_are_optimal(workspace, predictions):
     for row, days in found:
         ups, downs = days.label.sum(), (1 - days.label).sum()
         design = np.column_stack([days.proba_logistic, np.ones(len(days))])
-        fit = brute_force.penalised_fit(design, np.where(days.label, (ups + 1) / (ups + 2), 1 / (downs + 2)), np.zeros(2))
+        fit = brute_force.penalised_fit(
+            design, np.where(days.label, (ups + 1) / (ups + 2), 1 / (downs + 2)), np.zeros(2)
+        )
         brier = np.mean((brute_force.sigmoid(design @ fit) - days.label) ** 2)
         assert (row.n_days, row.slope, row.intercept, row.brier_after) == pytest.approx((len(days), *fit, brier))
 
@@ -175,12 +205,17 @@ def test_the_report_agrees_with_its_parts(spark, workspace):
         (evaluation.leaderboard, "sharpe", "sharpe"),
     ]
     for query, theirs, ours in parts:
-        part = query(spark, workspace.data_dir).where("series_id < 4").selectExpr("series_id", "candidate", f"{theirs} AS {ours}")
+        part = query(spark, workspace.data_dir).where("series_id < 4").selectExpr(
+            "series_id", "candidate", f"{theirs} AS {ours}"
+        )
         assert_same(brief.select("series_id", "candidate", ours).dropna(), part)
 
 
 def test_a_significant_runner_up_is_not_promoted(spark):
-    rows = [(1, "model", "logistic", 0.53, "majority", 0.01, 0.01, True), (1, "model", "svm", 0.55, "majority", 0.2, -0.01, False)]
+    rows = [
+        (1, "model", "logistic", 0.53, "majority", 0.01, 0.01, True),
+        (1, "model", "svm", 0.55, "majority", 0.2, -0.01, False),
+    ]
     names = ["series_id", "kind", "candidate", "auc", "best_baseline", "p_holm", "delta_low", "significant"]
     decision = report.choose_champions(spark.createDataFrame(rows, names)).first()
     assert (decision.champion, decision.challenger) == ("majority", "svm")

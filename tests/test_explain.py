@@ -31,7 +31,9 @@ def stored(spark, workspace_with):
         for model in fitter.models(frame, fits).orderBy("series_id").toArrow().to_pylist()
     ]
     data_dir = workspace_with(feature_rows=pd.concat([rows, rows.iloc[::9]]), model_versions=models).data_dir
-    return data_dir, [(model, *np.split(rows[rows.series_id == n].to_records(index=False), [130])) for n, model in enumerate(models)]
+    return data_dir, [
+        (model, *np.split(rows[rows.series_id == n].to_records(index=False), [130])) for n, model in enumerate(models)
+    ]
 
 
 def assert_exact_tree_values(values, model, day):
@@ -41,7 +43,9 @@ def assert_exact_tree_values(values, model, day):
     trees = pd.Series(model["nodes"]).groupby([node["tree_no"] for node in model["nodes"]]).apply(list)
     for nodes in trees:
         tree, used = model | {"nodes": nodes}, list({node["feature"] for node in nodes} - {None})
-        for name, value in brute_force.shapley(used, lambda team: brute_force.expected_margin(tree, {n: z[n] for n in team})).items():
+        for name, value in brute_force.shapley(
+            used, lambda team: brute_force.expected_margin(tree, {n: z[n] for n in team})
+        ).items():
             expected[name] += value / (len(trees) if model["candidate"] == "forest" else 1)
     assert dict(zip(values.feature, values.shap)) == pytest.approx(expected, abs=1e-12)
     assert values.base_value.to_numpy() == pytest.approx(brute_force.expected_margin(model, {}), abs=1e-12)
@@ -50,7 +54,9 @@ def assert_exact_tree_values(values, model, day):
 def test_tree_values_equal_their_definition(spark, stored, data_dir):
     for folder in (stored[0], data_dir):
         rows = pd.read_parquet(f"{folder}/feature_rows.parquet")
-        versions = sorted(pq.read_table(f"{folder}/model_versions.parquet").to_pylist(), key=lambda one: one["version_no"])
+        versions = sorted(
+            pq.read_table(f"{folder}/model_versions.parquet").to_pylist(), key=lambda one: one["version_no"]
+        )
         newest = {(one["series_id"], one["candidate"]): one for one in versions}
         result = explanation.shap_tree(spark, folder).toPandas()
         assert set(zip(result.candidate, result.unit)) == {("forest", "probability"), ("boosted", "log-odds")}
@@ -64,11 +70,15 @@ def test_sampled_values_add_up_and_approach_their_definition(spark, stored):
     data_dir, series = stored
     result = explanation.shap_sampled(spark, data_dir).toPandas()
     days = result.groupby(["series_id", "trade_date"]).agg({"shap": "sum", "base_value": "first", "proba": "first"})
-    assert len(days) == 180 and (days.shap + days.base_value).to_numpy() == pytest.approx(days.proba.to_numpy(), abs=1e-12)
+    assert len(days) == 180 and (days.shap + days.base_value).to_numpy() == pytest.approx(
+        days.proba.to_numpy(), abs=1e-12
+    )
     for model, earlier, later in series:
         earlier, error, size = pd.DataFrame(earlier), 0.0, 0.0
         for day in later[:4]:
-            exact = brute_force.shapley(INPUTS, lambda team: brute_force.proba(model, earlier.assign(**{n: day[n] for n in team})).mean())
+            exact = brute_force.shapley(
+                INPUTS, lambda team: brute_force.proba(model, earlier.assign(**{n: day[n] for n in team})).mean()
+            )
             found = result[(result.series_id == model["series_id"]) & (result.trade_date == day["trade_date"])]
             error += sum(abs(row.shap - exact[row.feature]) for row in found.itertuples())
             size += sum(map(abs, exact.values()))
@@ -94,9 +104,13 @@ def test_shuffling_measures_what_plain_shuffles_lose(spark, stored):
 
 
 def test_every_kind_of_model_is_explained_out_of_sample(workspace_with):
-    rows = pd.concat([made_up.feature_rows(1, 400, 40, signal=3), made_up.feature_rows(2, 50, 0), made_up.feature_rows(3, 0, 50)])
+    rows = pd.concat(
+        [made_up.feature_rows(1, 400, 40, signal=3), made_up.feature_rows(2, 50, 0), made_up.feature_rows(3, 0, 50)]
+    )
     workspace = workspace_with(feature_rows=made_up.with_odd_rows(rows))
-    settings = made_up.SMALL_MODELS.changed({"explanation": {"models": MODELS}, "models": {"network": {"params": {"rate": 0.2}}}})
+    settings = made_up.SMALL_MODELS.changed(
+        {"explanation": {"models": MODELS}, "models": {"network": {"params": {"rate": 0.2}}}}
+    )
     summary = explain(workspace, workspace.source("feature_rows"), settings).toPandas()
 
     assert set(zip(summary.series_id, summary.n_days)) == {(1, 40)} and len(summary) == len(MODELS) * len(FEATURES)
@@ -109,5 +123,9 @@ def test_every_kind_of_model_is_explained_out_of_sample(workspace_with):
     daily = workspace.table("explain/daily_shapley").read().groupBy("candidate", "trade_date")
     misses = daily.agg(F.expr("abs(sum(shap) + first(base_value) - first(output)) AS miss")).toPandas()
     assert len(misses) == 200 and misses.miss.max() < 1e-10
-    latest = workspace.table("explain/latest_day").read().where("candidate = 'forest'").orderBy("latest_rank").toPandas()
-    assert latest.latest_shap.abs().round(9).is_monotonic_decreasing and set(latest.latest_date) == {made_up.days(0, 40)[-1]}
+    latest = workspace.table("explain/latest_day").read().where(
+        "candidate = 'forest'"
+    ).orderBy("latest_rank").toPandas()
+    assert latest.latest_shap.abs().round(9).is_monotonic_decreasing and set(latest.latest_date) == {
+        made_up.days(0, 40)[-1]
+    }

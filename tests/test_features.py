@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import numpy as np
@@ -22,7 +23,9 @@ def series(spark, **columns):
     """One series with the given columns of doubles."""
     values = [[None if value is None else float(value) for value in column] for column in columns.values()]
     rows = [(1, day, *row) for day, *row in zip(made_up.days(0, len(values[0])), *values)]
-    return spark.createDataFrame(rows, "series_id bigint, trade_date date, " + ", ".join(f"{name} double" for name in columns))
+    return spark.createDataFrame(
+        rows, "series_id bigint, trade_date date, " + ", ".join(f"{name} double" for name in columns)
+    )
 
 
 def column(rows, value):
@@ -57,7 +60,9 @@ def test_averages_follow_the_recursion_across_many_blocks(spark):
     alphas = {"fast": 0.99, "usual": 0.2, "slow": 0.001}
     rows = spark.createDataFrame(pd.DataFrame({"key": 1, "n": np.arange(1, 9001), "x": values}))
     averages = [Average(name, "nanvl(x, NULL)", alpha) for name, alpha in alphas.items()]
-    expected = pd.DataFrame({"n": np.arange(1, 9001)} | {name: values.ewm(alpha=a, adjust=False).mean() for name, a in alphas.items()})
+    expected = pd.DataFrame(
+        {"n": np.arange(1, 9001)} | {name: values.ewm(alpha=a, adjust=False).mean() for name, a in alphas.items()}
+    )
     assert_same(with_averages(rows, averages, ["key"], "n").select("n", *alphas), expected)
 
 
@@ -81,7 +86,9 @@ def test_event_flags(spark):
 
 def test_no_feature_sees_a_later_day_or_another_series(spark):
     own = made_up.price_days(1, 100, 30)
-    rewritten = pd.concat([own[:100], made_up.price_days(2, 100, 30)[100:].assign(series_id=1), made_up.price_days(3, 90, 9)])
+    rewritten = pd.concat(
+        [own[:100], made_up.price_days(2, 100, 30)[100:].assign(series_id=1), made_up.price_days(3, 90, 9)]
+    )
     before, after = (
         features_of(spark, prices.sample(frac=1, random_state=0), build_dataset)
         .where("series_id = 1 AND trade_date < '2024-01-01'")
@@ -101,20 +108,24 @@ def test_every_broken_price_rule_is_reported(spark):
         ("price_return", -100.0, "in_range"), ("fear_index", 0.0, "in_range"), ("fx_index", np.inf, "in_range"),
         ("price_volatility_7d", -0.1, "in_range"),
     ]
-    allowed = [("price", 1000.0, None), ("fx_index", 50.0, None), ("fear_index", np.nan, None), ("peer_price", -37.0, None)]
+    allowed = [
+        ("price", 1000.0, None), ("fx_index", 50.0, None), ("fear_index", np.nan, None), ("peer_price", -37.0, None)
+    ]
     prices = made_up.price_days(0, 14, 0)
     for row, (name, value, _) in enumerate(broken + allowed):
         prices.loc[row, name] = value
     prices.loc[13, "trade_date"] = prices.trade_date[12]
-    found = contracts.record_violations(made_up.table(spark, "price_days", prices), contracts.PRICE_CHECKS, "row_id", "trade_date")
+    found = contracts.record_violations(
+        made_up.table(spark, "price_days", prices), contracts.PRICE_CHECKS, "row_id", "trade_date"
+    )
     expected = [(row, name, check) for row, (name, _, check) in enumerate(broken)]
     assert sorted(found.collect()) == expected + [(12, "trade_date", "unique"), (13, "trade_date", "unique")]
 
 
 def test_a_broken_feature_table_fails_with_all_its_faults(spark):
     rows = made_up.table(spark, "feature_rows", made_up.with_odd_rows(made_up.feature_rows(1, 14, 0)))
-    faults = r"label binary \(1\); macd finite \(1\); next_return not_null \(1\); rsi_14 not_null \(1\); trade_date unique \(2\)"
-    with pytest.raises(contracts.ContractError, match=faults):
+    faults = "label binary (1); macd finite (1); next_return not_null (1); rsi_14 not_null (1); trade_date unique (2)"
+    with pytest.raises(contracts.ContractError, match=re.escape(faults)):
         contracts.enforce(contracts.feature_violations(rows), "features")
     with pytest.raises(contracts.ContractError, match="label"):
         contracts.feature_violations(rows.drop("label"))

@@ -42,7 +42,9 @@ def test_nonlinear_models_find_an_interaction(candidate):
 
 
 @pytest.mark.parametrize("candidate", MODELS)
-@pytest.mark.parametrize("block", [rows(1), rows(3), rows(40, signal=lambda x: 0 * x[:, 0] + 50), rows(50).with_x(np.zeros((50, 5)))])
+@pytest.mark.parametrize(
+    "block", [rows(1), rows(3), rows(40, signal=lambda x: 0 * x[:, 0] + 50), rows(50).with_x(np.zeros((50, 5)))]
+)
 def test_degenerate_training_sets_still_give_probabilities(candidate, block):
     proba = fit(candidate, block)[0].proba(rows(10, 1).x)
     assert proba.shape == (10,) and ((proba >= 0) & (proba <= 1)).all()

@@ -78,7 +78,12 @@ def parsed_requests(spark, *bodies):
 def test_well_formed_requests(spark):
     repeated = json.dumps({"features": SENT}).replace('{"fx_index"', '{"macd": "replaced below", "fx_index"')
     rows = parsed_requests(
-        spark, None, {}, {"features": None, "as_of": None}, {"as_of": "2024-02-29", "features": dict(reversed(SENT.items()))}, repeated
+        spark,
+        None,
+        {},
+        {"features": None, "as_of": None},
+        {"as_of": "2024-02-29", "features": dict(reversed(SENT.items()))},
+        repeated,
     )
     assert [row.reason for row in rows] == [None] * 5
     assert [row.x for row in rows] == [None] * 3 + [list(SENT.values())] * 2

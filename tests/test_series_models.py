@@ -27,7 +27,9 @@ def panel(request, data_dir, workspace_with):
         parts = [made_up.feature_rows(series_id, *size) for series_id, size in enumerate(sizes)]
         rows = pd.concat([*parts, made_up.feature_rows(9, 60, 10).assign(label=1.0)])
         data_dir = workspace_with(feature_rows=made_up.with_odd_rows(rows)).data_dir
-    return data_dir, dict(list(brute_force.usable(pd.read_parquet(f"{data_dir}/feature_rows.parquet")).groupby("series_id")))
+    return data_dir, dict(
+        list(brute_force.usable(pd.read_parquet(f"{data_dir}/feature_rows.parquet")).groupby("series_id"))
+    )
 
 
 def check(query, spark, data_dir, expected, **tolerance):
@@ -59,7 +61,10 @@ def test_fit_preprocessing(spark, panel):
     check(series_models.fit_preprocessing, spark, data_dir, expected)
 
 
-@pytest.mark.parametrize("query, longest", [(series_models.logistic_walk_forward, 10**9), (series_models.rolling_logistic_walk_forward, 1260)])
+@pytest.mark.parametrize(
+    "query, longest",
+    [(series_models.logistic_walk_forward, 10**9), (series_models.rolling_logistic_walk_forward, 1260)],
+)
 def test_logistic_walk_forward(spark, panel, query, longest):
     data_dir, series = panel
     expected = [
@@ -78,7 +83,13 @@ def test_logistic_grid_search(spark, panel):
     for series_id, rows in series.items():
         folds = brute_force.folds(rows)
         if folds and all(part.label.nunique() == 2 for fold in folds for part in fold):
-            aucs = [[brute_force.auc(test.label, brute_force.proba(brute_force.logistic(train, c), test)) for train, test in folds] for c in strengths]
+            aucs = [
+                [
+                    brute_force.auc(test.label, brute_force.proba(brute_force.logistic(train, c), test))
+                    for train, test in folds
+                ]
+                for c in strengths
+            ]
             best = np.argmax(np.mean(aucs, axis=1).round(12))
             expected += [(series_id, c, np.mean(aucs[n]), np.std(aucs[n]), n == best) for n, c in enumerate(strengths)]
     check(series_models.logistic_grid_search, spark, data_dir, expected)
@@ -106,7 +117,9 @@ def test_learning_curve(spark, panel):
             figures = [None] * 4
             if tests:
                 model = brute_force.logistic(train)
-                own, *others = (brute_force.auc(part.label, brute_force.proba(model, part).round(13)) for part in [train, *tests])
+                own, *others = (
+                    brute_force.auc(part.label, brute_force.proba(model, part).round(13)) for part in [train, *tests]
+                )
                 figures = [own, 0.0, np.mean(others), np.std(others)]
             expected.append((series_id, percent, len(train), len(tests), *figures))
     check(series_models.learning_curve, spark, data_dir, expected)
@@ -121,7 +134,9 @@ def test_network_curves_follow_the_stopping_rule(spark, panel):
         held_out = tenth if series[series_id].label.tail(tenth).nunique() == 2 else 0
         best = curve.holdout_loss.argmin() + 1 if held_out else 100
         assert set(curve.n_holdout) == {held_out} and curve.holdout_auc.notna().all() == bool(held_out)
-        assert list(curve.epoch) == list(range(1, min(best + 10, 100) + 1)) and list(curve.epoch[curve.is_best]) == [best]
+        assert list(curve.epoch) == list(
+            range(1, min(best + 10, 100) + 1)
+        ) and list(curve.epoch[curve.is_best]) == [best]
     assert_same(series_models.network_early_stopping(spark, data_dir), curves, 0, 0)
 
 
@@ -132,18 +147,27 @@ def test_saved_models_give_the_probabilities_they_gave_when_fitted(spark, worksp
     saved = workspace_with().table("models").replace(fitter.models(rows, fits))
     asked = packed(rows.where("trade_date >= '2024-01-01'"), FEATURES).join(fits.select(*keys), "series_id")
     reloaded = score(asked, saved, keys).selectExpr(*keys, "trade_date", "proba_up AS proba")
-    assert_same(reloaded, Fitter(made_up.SMALL_MODELS, lanes=3).predictions(rows, fits).select(*keys, "trade_date", "proba"), 1e-12, 0)
+    assert_same(
+        reloaded,
+        Fitter(made_up.SMALL_MODELS, lanes=3).predictions(rows, fits).select(*keys, "trade_date", "proba"),
+        1e-12,
+        0,
+    )
 
 
 def test_a_learner_of_ones_own_sees_only_the_training_rows(spark):
     rows = made_up.table(spark, "feature_rows", made_up.feature_rows(1, 180, 130))
     fitter = Fitter(learners={"counter": lambda sample, settings, seed: [Naive(sample.n_rows)]}, features=["mom_21"])
     fits = refit_windows().table(timelines(rows)).withColumn("candidate", F.lit("counter"))
-    assert sorted(fitter.models(rows, fits).select("window_no", "intercept").collect()) == [(0, 174), (1, 237), (2, 300)]
+    assert sorted(fitter.models(rows, fits).select("window_no", "intercept").collect()) == [
+        (0, 174), (1, 237), (2, 300)
+    ]
 
 
 def test_training_stores_everything_and_tunes_on_the_past_only(workspace_with):
-    rows = pd.concat([made_up.feature_rows(1, 420, 100), made_up.feature_rows(2, 8, 30), made_up.feature_rows(3, 90, 0)])
+    rows = pd.concat(
+        [made_up.feature_rows(1, 420, 100), made_up.feature_rows(2, 8, 30), made_up.feature_rows(3, 90, 0)]
+    )
     workspace = workspace_with(feature_rows=made_up.with_odd_rows(rows))
     trained = training.train(workspace, workspace.source("feature_rows"), made_up.SMALL_MODELS)
     metrics, predictions = trained.metrics.toPandas().set_index("candidate"), trained.predictions.toPandas()
@@ -158,12 +182,16 @@ def test_training_stores_everything_and_tunes_on_the_past_only(workspace_with):
         expected = np.concatenate([fit_and_predict(candidate, params, *window) for window in brute_force.windows(own)])
         assert predictions.sort_values("trade_date")[f"proba_{candidate}"].to_numpy() == pytest.approx(expected)
     for candidate in CANDIDATES:
-        assert metrics.auc[candidate] == pytest.approx(brute_force.auc(predictions.label, predictions[f"proba_{candidate}"]))
+        assert metrics.auc[candidate] == pytest.approx(
+            brute_force.auc(predictions.label, predictions[f"proba_{candidate}"])
+        )
     left_out = workspace.table("training/untrained.json").read().select("series_id", "obstacle")
     assert dict(left_out.collect()) == {2: "too few development rows", 3: "no out-of-sample rows"}
     assert workspace.table("training/learning_curves").read().count() == 25
 
-    flipped = workspace_with(feature_rows=rows.assign(label=rows.label.where(rows.trade_date < made_up.TEST_START, 1 - rows.label)))
+    flipped = workspace_with(
+        feature_rows=rows.assign(label=rows.label.where(rows.trade_date < made_up.TEST_START, 1 - rows.label))
+    )
     other = training.train(flipped, flipped.source("feature_rows"), made_up.SMALL_MODELS)
     assert_same(*(run.metrics.select("candidate", "params", "cv_auc") for run in (trained, other)))
     assert_same(*(run.predictions.where("window_no = 0").drop("label") for run in (trained, other)), 0, 0)

@@ -37,8 +37,12 @@ def workspace(workspace_with, rows):
 def test_pooled_logistic_walk_forward(spark, workspace, data_dir):
     for folder in (workspace.data_dir, data_dir):
         expected = [
-            test.assign(window_no=number, n_train=len(train), proba=brute_force.proba(brute_force.logistic(train), test))
-            for number, (train, test) in enumerate(brute_force.windows(brute_force.usable(pd.read_parquet(f"{folder}/feature_rows.parquet"))))
+            test.assign(
+                window_no=number, n_train=len(train), proba=brute_force.proba(brute_force.logistic(train), test)
+            )
+            for number, (train, test) in enumerate(
+                brute_force.windows(brute_force.usable(pd.read_parquet(f"{folder}/feature_rows.parquet")))
+            )
         ]
         actual = pooled_logistic_walk_forward(spark, folder)
         assert_same(actual, pd.concat(expected)[actual.columns], rtol=1e-8)
@@ -65,7 +69,9 @@ def test_a_finely_cut_panel_gives_the_exact_preparation_and_fit(finely_cut, rows
     assert finely_cut.n_parts > 5
     assert_same(pd.DataFrame(finely_cut.preparation.described(FEATURES)), pd.DataFrame(brute_force.preparation(train)))
     (model,) = finely_cut.fit("logistic", [{"c": 0.1}])
-    assert model.proba(rows[list(FEATURES)].to_numpy()) == pytest.approx(brute_force.proba(brute_force.logistic(train, 0.1), rows))
+    assert model.proba(rows[list(FEATURES)].to_numpy()) == pytest.approx(
+        brute_force.proba(brute_force.logistic(train, 0.1), rows)
+    )
 
 
 def test_forest_leaves_come_from_all_rows_of_a_finely_cut_panel(finely_cut, rows):
@@ -98,20 +104,31 @@ def test_forecasts_find_the_signal_and_ignore_later_rows(spark, workspace, rows,
 
 
 def test_a_search_scores_each_trial_on_the_calendar_folds(workspace, rows):
-    log = shared_models.search(workspace, workspace.source("feature_rows"), ["logistic", "forest"], made_up.SMALL_MODELS).toPandas()
+    log = shared_models.search(
+        workspace, workspace.source("feature_rows"), ["logistic", "forest"], made_up.SMALL_MODELS
+    ).toPandas()
     assert len(log) == (4 + 2) * 5
     for fold_no, (train, test) in enumerate(brute_force.folds(rows.sort_values(["trade_date", "series_id"]))):
         (forest,) = log[(log.params == '{"depth": 4}') & (log.fold_no == fold_no)].score
-        assert forest == pytest.approx(brute_force.auc(test.label, fit_and_predict("forest", {"depth": 4}, train, test)))
+        assert forest == pytest.approx(
+            brute_force.auc(test.label, fit_and_predict("forest", {"depth": 4}, train, test))
+        )
         for trial in log[(log.candidate == "logistic") & (log.fold_no == fold_no)].itertuples():
             model = brute_force.logistic(train, json.loads(trial.params)["c"])
             assert trial.score == pytest.approx(brute_force.auc(test.label, brute_force.proba(model, test)))
     best = dict(workspace.table("search/best.json").read().select("candidate", "score_mean").collect())
-    assert best == pytest.approx(log.groupby(["candidate", "trial_no"]).score.mean().groupby("candidate").max().to_dict())
+    assert best == pytest.approx(
+        log.groupby(["candidate", "trial_no"]).score.mean().groupby("candidate").max().to_dict()
+    )
 
 
 def test_spaces_are_sampled_on_their_own_scale():
-    space = {"whole": {"low": 2, "high": 4}, "real": {"low": 0.5, "high": 1.0}, "log": {"low": 1e-4, "high": 1.0, "log": True}, "pick": ["a", "b"]}
+    space = {
+        "whole": {"low": 2, "high": 4},
+        "real": {"low": 0.5, "high": 1.0},
+        "log": {"low": 1e-4, "high": 1.0, "log": True},
+        "pick": ["a", "b"],
+    }
     points = pd.DataFrame(sampled_points(space, 2000, 1))
     assert set(points.whole) == {2, 3, 4} and set(points.pick) == {"a", "b"}
     assert points.real.between(0.5, 1).all() and np.log10(points.log).median() == pytest.approx(-2, abs=0.15)
@@ -151,7 +168,9 @@ def test_any_ml_pipeline_can_be_walked_forward(spark, rows):
     train, _ = brute_force.windows(rows)[0]
     later = rows[rows.trade_date >= made_up.TEST_START]
     learner = LogisticRegression(regParam=1 / len(train), standardization=False, tol=1e-12)
-    actual = mllib.walk_forward(made_up.table(spark, "feature_rows", rows), Pipeline(stages=[mllib.InputPreparer(), learner]), single_holdout())
+    actual = mllib.walk_forward(
+        made_up.table(spark, "feature_rows", rows), Pipeline(stages=[mllib.InputPreparer(), learner]), single_holdout()
+    )
     expected = later.assign(window_no=0, proba=brute_force.proba(brute_force.logistic(train), later))
     assert_same(actual, expected[actual.columns], atol=1e-5)
 

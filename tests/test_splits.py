@@ -24,7 +24,9 @@ def test_known_layouts(spark):
     folds = tuning_folds(Validation(tuning_folds=2, purge=1, embargo=2))
     assert ranges(spark, folds, (17, 30), (2, 30), (9, 9)) == [[(0, 4, 7, 12), (0, 9, 12, 17)], [], []]
     windows = refit_windows(Validation(test_window=4, purge=1, embargo=0))
-    assert ranges(spark, windows, (10, 20), (1, 20), (20, 20)) == [[(0, 9, 10, 14), (0, 13, 14, 18), (0, 17, 18, 20)], [], []]
+    assert ranges(spark, windows, (10, 20), (1, 20), (20, 20)) == [
+        [(0, 9, 10, 14), (0, 13, 14, 18), (0, 17, 18, 20)], [], []
+    ]
     rolling = refit_windows(Validation(test_window=5, purge=1, embargo=0, train_mode="rolling", rolling_rows=4))
     assert ranges(spark, rolling, (10, 20)) == [[(5, 9, 10, 15), (10, 14, 15, 20)]]
 
@@ -42,7 +44,9 @@ def test_windows_tile_the_period_and_keep_their_distance(spark, n_development, n
 def test_rolling_training_share(spark):
     rows = made_up.feature_rows(1, 50, 140)
     splits = refit_windows(Validation(train_mode="rolling", rolling_rows=60))
-    shares = with_train_share(made_up.table(spark, "feature_rows", rows), splits).select("window_no", "train_share").distinct()
+    shares = with_train_share(
+        made_up.table(spark, "feature_rows", rows), splits
+    ).select("window_no", "train_share").distinct()
     expected = [train.label.mean() for train, _ in brute_force.windows(rows, longest=60)]
     assert [share for _, share in sorted(shares.collect())] == pytest.approx(expected)
 
@@ -51,7 +55,9 @@ def test_coin_flips_follow_the_training_share_whatever_the_row_order(spark, work
     rows = pd.concat([made_up.feature_rows(series_id, 40, 300) for series_id in range(8)])
     rows["label"] = (np.random.default_rng(0).random(len(rows)) < (rows.series_id + 1) / 9).astype(float)
     flips = stratified_baseline(spark, workspace_with(feature_rows=rows).data_dir).toPandas()
-    assert_same(stratified_baseline(spark, workspace_with(feature_rows=made_up.with_odd_rows(rows)).data_dir), flips, 0, 0)
+    assert_same(
+        stratified_baseline(spark, workspace_with(feature_rows=made_up.with_odd_rows(rows)).data_dir), flips, 0, 0
+    )
     assert len(flips) == 2400 and set(flips.proba) == {0, 1}
     surplus = (flips.proba - flips.train_share).groupby(flips.series_id).sum()
     assert surplus.abs().max() < 2 * np.sqrt(300) and abs(surplus.sum()) < 2 * np.sqrt(2400)

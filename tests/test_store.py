@@ -76,7 +76,9 @@ def test_values_survive_every_format(spark, tmp_path, file_format):
 
 
 def test_an_input_without_its_columns_is_refused(spark, tmp_path):
-    spark.range(1).selectExpr("id AS event_id", "'x' AS event_type").write.parquet(str(tmp_path / "event_timeline.parquet"))
+    spark.range(1).selectExpr("id AS event_id", "'x' AS event_type").write.parquet(
+        str(tmp_path / "event_timeline.parquet")
+    )
     with pytest.raises(ContractError, match="event_date, event_description, event_severity"):
         read_table(spark, str(tmp_path), "event_timeline")
 
@@ -88,11 +90,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
 
 
 def test_settings_are_overridden_checked_and_digested():
-    changed = DEFAULTS.changed({"validation": {"test_start": "2023-01-01"}, "models": {"forest": {"params": {"trees": 5}}}})
+    changed = DEFAULTS.changed(
+        {"validation": {"test_start": "2023-01-01"}, "models": {"forest": {"params": {"trees": 5}}}}
+    )
     assert changed.validation.test_start == date(2023, 1, 1)
     assert changed.models.forest.params == {"trees": 5, "depth": 10, "leaf_size": 20}
     assert changed.digest(*TRAINING_SECTIONS) != DEFAULTS.digest(*TRAINING_SECTIONS)
     assert changed.digest("backtest") == DEFAULTS.digest("backtest")
-    for wrong in ({"backtest": {"cost": 1}}, {"backtest": {"threshold": 1.5}}, {"validation": {"train_mode": "sliding"}}):
+    for wrong in (
+        {"backtest": {"cost": 1}}, {"backtest": {"threshold": 1.5}}, {"validation": {"train_mode": "sliding"}}
+    ):
         with pytest.raises(ValueError):
             DEFAULTS.changed(wrong)

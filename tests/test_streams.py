@@ -24,8 +24,11 @@ def quotes():
     random, days = np.random.default_rng(0), made_up.days(0, 60)
     return [
         {
-            "quote_id": n, "symbol": random.choice(["A", "a", None]), "trade_date": days[max(n // 5 - random.integers(3), 0)],
-            "quote_value": random.choice([np.nan, 0.0, *random.uniform(50, 60, 8)]), "received_at": datetime(2024, 6, 1, n // 60, n % 60),
+            "quote_id": n,
+            "symbol": random.choice(["A", "a", None]),
+            "trade_date": days[max(n // 5 - random.integers(3), 0)],
+            "quote_value": random.choice([np.nan, 0.0, *random.uniform(50, 60, 8)]),
+            "received_at": datetime(2024, 6, 1, n // 60, n % 60),
         }
         for n in range(300)
     ]
@@ -48,7 +51,15 @@ def feature_rows():
 
 
 def served():
-    return [{"log_id": n % 9, "series_id": 1, "served_at": datetime(2025, 1, 9 - n % 9), "direction": ["up", None][n % 9 % 2]} for n in range(14)]
+    return [
+        {
+            "log_id": n % 9,
+            "series_id": 1,
+            "served_at": datetime(2025, 1, 9 - n % 9),
+            "direction": ["up", None][n % 9 % 2],
+        }
+        for n in range(14)
+    ]
 
 
 CASES = {
@@ -78,7 +89,9 @@ def test_a_batch_that_crashes_after_writing_is_neither_lost_nor_repeated(spark,
             raise InterruptedError("stopped by the test")
 
     def drain():
-        job(workspace, read_inbox(spark, workspace.path("inbox"), table)).trigger(availableNow=True).start().awaitTermination()
+        job(
+            workspace, read_inbox(spark, workspace.path("inbox"), table)
+        ).trigger(availableNow=True).start().awaitTermination()
 
     deliver(workspace, table, rows[: len(rows) // 2])
     drain()
@@ -100,7 +113,9 @@ def test_a_version_registered_while_running_is_taken_up(spark, workspace_with):
     running = serving.answer_requests(workspace, read_inbox(spark, workspace.path("inbox"), "score_requests")).start()
     try:
         running.processAllAvailable()
-        workspace.registry_log.append(made_up.table(spark, "model_versions", [made_up.model_version(1, 5, "champion", "persistence")]))
+        workspace.registry_log.append(
+            made_up.table(spark, "model_versions", [made_up.model_version(1, 5, "champion", "persistence")])
+        )
         deliver(workspace, "score_requests", [made_up.request(n, SENT, day=n) for n in (1, 4, 5)])
         running.processAllAvailable()
     finally:
