@@ -25,6 +25,7 @@ from morrowcast.learners.sample import Block, Sample
 
 _NO_FOLD = -1
 _TOLERANCE = 1e-2
+_LEAST_SLOPE = 1e-3
 
 
 def rbf(z: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -96,7 +97,11 @@ def _solve(
 
 
 def _calibrated(sample: Sample, final: KernelMachine, by_fold: Sequence[KernelMachine]) -> KernelMachine:
-    """Fit the sigmoid to each row's margin under the machine that did not see it."""
+    """Fit the sigmoid to each row's margin under the machine that did not see it.
+
+    On noise the best slope may be negative, which would turn the machine's ranking upside down. The sigmoid is then
+    held just rising, at the share of up days.
+    """
     n_up, n_rows = sample.n_up, sample.n_rows
 
     def sums(_: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -109,6 +114,8 @@ def _calibrated(sample: Sample, final: KernelMachine, by_fold: Sequence[KernelMa
         return sample.total(work)
 
     slope, offset = minimise(sums, np.array([[1e-6, 0.0]]), _TOLERANCE)[0]
+    if slope < _LEAST_SLOPE:
+        slope, offset = _LEAST_SLOPE, np.log((n_up + 1) / (n_rows - n_up + 1))
     return replace(final, slope=slope, offset=offset)
 
 

@@ -19,9 +19,8 @@ def _latencies(log: DataFrame, key: str) -> DataFrame:
     return log.where(finite("latency_seconds")).select("log_id", key, "latency_seconds").distinct()
 
 
-def traffic_counts(log: DataFrame) -> DataFrame:
-    """Predictions per alias, direction and feature source, each entry counted once. ``log`` may be a stream."""
-    entries = log.select("log_id", "served_at", *TRAFFIC_KEYS).dropDuplicates(["log_id"])
+def traffic_counts(entries: DataFrame) -> DataFrame:
+    """Predictions per alias, direction and feature source. The distinct log ``entries`` may be a stream."""
     return entries.groupBy(*TRAFFIC_KEYS).agg(*named(n_predictions="count(*)", last_served_at="max(served_at)"))
 
 

@@ -41,6 +41,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``.
 
@@ -49,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="morrowcast-")
     if not context.getCheckpointDir():
@@ -69,9 +73,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
-    """The session's shuffle partitions, but no fewer than keep every core busy."""
-    for_cores = tasks_per_core * spark.sparkContext.defaultParallelism
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), for_cores)
+    """The session's shuffle partitions, but no fewer than keep every core busy.
+
+    Spark's default of 200 is meant for a cluster, so a local session that sets none gets just the latter.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
+    return max(int(partitions), tasks_per_core * spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from morrowcast.runtime import ship_package
 from morrowcast.sources.tables import LAYOUTS, ddl
 from morrowcast.sources.workspace import Workspace
 
@@ -20,6 +23,21 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(ddl(LAYOUTS[table])).parquet(folder)
 
 
+def first_sightings(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each id once, however late it is repeated. There is no watermark, so the state store keeps every id.
+
+    Spark sends all copies of an id to one task. They are thinned out where they are read, so a flood of retries
+    does not reach it.
+    """
+    ship_package(stream.sparkSession)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([row_id])
+
+
 def for_each_batch(
     workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:

@@ -7,20 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from morrowcast.operators.registry import SERIES_ALIAS, with_version_at
 from morrowcast.operators.scoring import direction, score_by_model_id
-from morrowcast.operators.serving_log import traffic_counts
+from morrowcast.operators.serving_log import TRAFFIC_KEYS, traffic_counts
 from morrowcast.runtime import materialize, together
 from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.requests import parse_requests
 from morrowcast.sources.workspace import Workspace
-from morrowcast.streaming.inbox import for_each_batch
+from morrowcast.streaming.inbox import first_sightings, for_each_batch
 
 
 def answer_requests(workspace: Workspace, requests: DataFrame, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Answer each request that carries features once, with the version registered when it was received.
 
     The registry is read anew for each batch, so new versions need no restart. Responses go to ``stream/responses``
-    and malformed requests to ``stream/quarantine``. A retry may come however late, so request ids are kept without
-    a watermark.
+    and malformed requests to ``stream/quarantine``.
     """
 
     def answer(parsed: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def answer_requests(workspace: Workspace, requests: DataFrame, settings: Setting
             lambda: workspace.table("stream/quarantine").append(parsed.dropna(subset="reason").drop("x", "as_of"), tag),
         )
 
-    return for_each_batch(workspace, "responses", requests.dropDuplicates(["request_id"]), handle)
+    return for_each_batch(workspace, "responses", first_sightings(requests, "request_id"), handle)
 
 
 def count_traffic(workspace: Workspace, log: DataFrame) -> DataStreamWriter:
@@ -55,4 +54,5 @@ def count_traffic(workspace: Workspace, log: DataFrame) -> DataStreamWriter:
         # Each batch holds the complete counts, so writing it again after a replay does no harm.
         workspace.table("stream/traffic").replace(batch)
 
-    return for_each_batch(workspace, "traffic", traffic_counts(log), handle).outputMode("complete")
+    entries = first_sightings(log.select("log_id", "served_at", *TRAFFIC_KEYS), "log_id")
+    return for_each_batch(workspace, "traffic", traffic_counts(entries), handle).outputMode("complete")

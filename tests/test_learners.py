@@ -60,6 +60,12 @@ def test_the_kernel_machine_is_optimal_when_every_row_is_a_landmark():
     assert machine.weights.sum() == pytest.approx(0, abs=1e-3)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_calibration_never_reverses_the_ranking(seed):
+    (machine,) = fit("svm", rows(80, seed, lambda x: 0 * x[:, 0]))
+    assert (np.diff(machine.link(np.linspace(-2, 2, 9))) > 0).all()
+
+
 def test_network_steps_follow_the_numerical_gradient():
     random, widths, block = np.random.default_rng(0), (5, 4, 3, 1), rows(8)
     flat = random.normal(size=6 * 4 + 5 * 3 + 4)
