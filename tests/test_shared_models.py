@@ -122,6 +122,19 @@ def test_a_search_scores_each_trial_on_the_calendar_folds(workspace, rows):
     )
 
 
+def test_a_search_with_exact_splits_scores_the_models_that_would_be_deployed(workspace):
+    settings = made_up.SMALL_MODELS.changed(
+        {"validation": {"tuning_folds": 1}, "models": {"forest": {"grid": {"depth": [3]}}}}
+    )
+    (trial,) = shared_models.search(
+        workspace, workspace.source("feature_rows"), ["forest"], settings, exact_splits=True
+    ).collect()
+    halfway = {"validation": {"test_start": made_up.days(195, 0)[0]}, "models": {"forest": {"params": {"depth": 3}}}}
+    development = workspace.source("feature_rows").where("trade_date < '2024-01-01'")
+    deployed = shared_models.forecast(workspace, development, "forest", settings.changed(halfway)).toPandas()
+    assert trial.score == pytest.approx(brute_force.auc(deployed.label, deployed.proba))
+
+
 def test_spaces_are_sampled_on_their_own_scale():
     space = {
         "whole": {"low": 2, "high": 4},
