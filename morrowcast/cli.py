@@ -216,6 +216,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     settings = COMPACT_SEARCH if options.compact_search else DEFAULTS
     if options.settings:

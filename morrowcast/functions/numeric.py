@@ -35,18 +35,3 @@ def vector(names: Sequence[str]) -> Column:
 def hashed_uniform(seed: int, *keys: str) -> Column:
     """A draw from [0, 1) that depends on the seed and keys alone. ``rand`` would change with the partitioning."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
-
-
-def utc_now() -> Column:
-    """The current UTC time without a zone, like every stored timestamp."""
-    return F.expr("timestamp_ntz'1970-01-01' + unix_micros(current_timestamp()) * INTERVAL '0.000001' SECOND")
-
-
-def formulas(**expressions: str) -> dict[str, Column]:
-    """Named SQL expressions in the form that ``DataFrame.withColumns`` takes."""
-    return {name: F.expr(expression) for name, expression in expressions.items()}
-
-
-def named(**expressions: str) -> list[Column]:
-    """Named SQL expressions in the form that ``select`` and ``agg`` take."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

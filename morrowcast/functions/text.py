@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +14,6 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A constant array of names."""
-    return F.split(F.lit("\n".join(values)), "\n")
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it anew for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 

@@ -29,12 +29,15 @@ _LEAST_SLOPE = 1e-3
 
 
 def rbf(z: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """The kernel value of every row with every landmark."""
     distance = (z * z).sum(axis=1)[:, None] - 2 * z @ landmarks.T + (landmarks * landmarks).sum(axis=1)
     return np.exp(-gamma * distance)
 
 
 @dataclass(frozen=True)
 class KernelMachine(Estimator):
+    """A weighted sum of kernel values, and the sigmoid that turns it into a probability."""
+
     landmarks: np.ndarray
     gamma: float
     weights: np.ndarray

@@ -44,6 +44,8 @@ class Estimator:
 
 @dataclass(frozen=True)
 class Linear(Estimator):
+    """Log-odds that are a weighted sum of the inputs."""
+
     intercept: float
     weights: np.ndarray
 
@@ -53,6 +55,7 @@ class Linear(Estimator):
 
 
 def with_ones(z: np.ndarray) -> np.ndarray:
+    """The inputs with a last column for the intercept."""
     return np.column_stack([z, np.ones(len(z))])
 
 
@@ -63,6 +66,7 @@ def newton_sums(design: np.ndarray, loss: float, slope: np.ndarray, curvature: n
 
 
 def logistic_sums(design: np.ndarray, target: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The :func:`newton_sums` of the log loss."""
     log_odds = design @ weights
     proba = sigmoid(log_odds)
     return newton_sums(design, log_loss_sum(target, log_odds), proba - target, proba * (1 - proba))

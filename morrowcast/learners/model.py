@@ -46,6 +46,8 @@ class Naive(Estimator):
 
 @dataclass(frozen=True)
 class Model:
+    """An estimator together with the preparation of its inputs."""
+
     candidate: str
     preparation: Preparation
     estimator: Estimator

@@ -127,7 +127,7 @@ class _Training:
             snapshots.append(np.append(flat.astype(float) * len(rows), log_loss_sum(shuffled.label, log_odds)))
         return np.stack(snapshots)
 
-    def judge(self, block: Block, snapshots: np.ndarray) -> np.ndarray:
+    def assess(self, block: Block, snapshots: np.ndarray) -> np.ndarray:
         """Per epoch, the summed loss on the block's hold-out rows, their AUC times their number, and that number."""
         held, verdicts = block.between(self.held_from, np.inf), []
         for snapshot in snapshots:
@@ -164,7 +164,7 @@ def _advance(sample: Sample, running: Sequence[_Training]) -> None:
     n_epochs = _EPOCHS_PER_PASS if sample.distributed else 1
     sums = sample.total(lambda block: [run.train(block, n_epochs) for run in running])
     averaged = [total / (sample.n_rows - run.n_holdout) for run, total in zip(running, sums)]
-    verdicts = sample.total(lambda block: [run.judge(block, snapshots) for run, snapshots in zip(running, averaged)])
+    verdicts = sample.total(lambda block: [run.assess(block, snapshots) for run, snapshots in zip(running, averaged)])
     for run, snapshots, judged in zip(running, averaged, verdicts):
         run.record(snapshots, judged)
 

@@ -81,6 +81,7 @@ def select_features(x: np.ndarray, rules: Preprocessing) -> tuple[np.ndarray, np
 
 
 def fit_preparation(x: np.ndarray, features: Sequence[str], rules: Preprocessing) -> Preparation:
+    """Selection, clipping and scaling fitted on the rows of one block. A constant input gets divisor 1."""
     kept = np.flatnonzero(select_features(x, rules)[0] == 0)
     clipped = [feature for feature in kept if rules.clips(features[feature])]
     bounds = np.quantile(x[:, clipped], [rules.clip_lower, rules.clip_upper], axis=0).T

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import SERIES
-from morrowcast.functions.numeric import formulas, named
-from morrowcast.functions.text import text_array
+from morrowcast.functions.expressions import formulas, named, text_array
 from morrowcast.sources.deliveries import SIGNATURES, dataset_of
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, OUTCOMES, SERIES_DAY
-from morrowcast.functions.numeric import named
+from morrowcast.functions.expressions import named
 from morrowcast.operators.dedupe import top
 from morrowcast.sources.tables import ContractError, require_columns
 
@@ -58,6 +58,7 @@ EVENT_CHECKS = (not_null("event_type", numeric=False), not_null("event_severity"
 
 
 def feature_checks(features: Sequence[str] = FEATURES) -> tuple[Check, ...]:
+    """Everything is present, the features are finite and the label is 0 or 1."""
     return (*map(not_null, (*OUTCOMES, *features)), *map(is_finite, features), is_binary("label"))
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, SERIES
-from morrowcast.functions.numeric import formulas, named
+from morrowcast.functions.expressions import formulas, named, text_array
 from morrowcast.functions.rolling import rows_from_end
 from morrowcast.functions.tails import chi_squared_tail, kolmogorov_smirnov_tail
-from morrowcast.functions.text import text_array
 from morrowcast.operators.dedupe import latest
 from morrowcast.operators.groups import packed
 from morrowcast.runtime import ship_package, spread

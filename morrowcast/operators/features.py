@@ -6,23 +6,16 @@ All of it is window expressions over one partitioning by series: one shuffle and
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, OUTCOMES, SERIES, SERIES_DAY
-from morrowcast.functions.numeric import finite, formulas
-from morrowcast.functions.rolling import (
-    ahead,
-    by_day,
-    cyclical,
-    forward_fill,
-    lag_difference,
-    log_return,
-    rolling,
-    rows_from_end,
-)
+from morrowcast.functions.expressions import formulas
+from morrowcast.functions.numeric import finite
+from morrowcast.functions.rolling import ahead, by_day, cyclical, forward_fill, lag_difference, log_return, rolling
 from morrowcast.operators.market import LAGS, with_events
 from morrowcast.operators.smoothing import Average, span_alpha, with_averages
 from morrowcast.runtime import spread
@@ -49,34 +42,33 @@ _PRICE_AVERAGES = (
 )
 _SIGNAL = Average("macd_signal", "macd", span_alpha(MACD_SIGNAL))
 
-# Marks rows that come from :func:`feature_memory` and only stand in for the past.
-REMEMBERED = "remembered"
-
-
-def _smooth(rows: DataFrame, averages: Sequence[Average]) -> DataFrame:
-    if REMEMBERED in rows.columns:
-        averages = [replace(one, source=f"IF({REMEMBERED}, last_{one.name}, {one.source})") for one in averages]
-    return with_averages(rows, averages, [SERIES], "row_no")
+# The price columns that the features are made from, and those of them and of the averages that reach back in time.
+_SUPPLIED = ("price_volatility_7d", "price_volatility_30d", "spread", *(f"price_lag_{rows}" for rows in LAGS))
+_LEVELS = ("price", "risk_index", *_FILLED_LEVELS)
+INPUT_COLUMNS = (*_LEVELS, *_SUPPLIED)
+CARRIED_COLUMNS = (*_LEVELS, "row_no", *(average.name for average in (*_PRICE_AVERAGES, _SIGNAL)))
 
 
-def with_indicators(history: DataFrame, **alongside: Column) -> DataFrame:
+def with_indicators(history: DataFrame, carried: bool = False, **alongside: Column) -> DataFrame:
     """Add RSI, MACD as a share of the price, and Bollinger figures; each is null during its warm-up.
 
-    Other window columns given ``alongside`` share the first pass over each series.
+    ``carried`` rows have been through :func:`carry_on` and bring their row numbers and averages along. Other window
+    columns given ``alongside`` share the first pass over each series.
     """
-    row_no = F.row_number().over(by_day())
-    if REMEMBERED in history.columns:
-        row_no += F.coalesce(F.first("row_no").over(by_day()) - 1, F.lit(0))
+
+    def smooth(rows: DataFrame, averages: Sequence[Average]) -> DataFrame:
+        return rows if carried else with_averages(rows, averages, [SERIES], "row_no")
+
     based = history.withColumns(
         {
-            "row_no": row_no,
+            "row_no": F.col("row_no") if carried else F.row_number().over(by_day()),
             "change": lag_difference("price", 1),
             "band_mean": rolling("avg", "price", BAND_ROWS),
             "band_reach": rolling("stddev_samp", "price", BAND_ROWS) * BAND_DEVIATIONS,
             **alongside,
         }
     )
-    lined = _smooth(based, _PRICE_AVERAGES).withColumns(
+    lined = smooth(based, _PRICE_AVERAGES).withColumns(
         formulas(
             rsi_14=f"IF(row_no > {RSI_ROWS}, try_divide(100 * mean_gain, mean_gain + mean_loss), NULL)",
             macd=f"IF(row_no >= {MACD_SLOW}, try_divide(fast_mean - slow_mean, price), NULL)",
@@ -85,10 +77,10 @@ def with_indicators(history: DataFrame, **alongside: Column) -> DataFrame:
         )
     )
     histogram = f"IF(row_no >= {MACD_SLOW + MACD_SIGNAL - 1}, macd - macd_signal, NULL)"
-    return _smooth(lined, [_SIGNAL]).withColumn("macd_hist", F.expr(histogram))
+    return smooth(lined, [_SIGNAL]).withColumn("macd_hist", F.expr(histogram))
 
 
-def with_features(days: DataFrame) -> DataFrame:
+def with_features(days: DataFrame, carried: bool = False) -> DataFrame:
     """Add the 27 features to a price history that carries each day's ``event_severity``.
 
     Price levels enter only as ratios, so that a model can outlive the range it was trained in.
@@ -106,19 +98,29 @@ def with_features(days: DataFrame) -> DataFrame:
         vol_ratio="try_divide(price_volatility_7d, price_volatility_30d + 1e-10)",
     )
     calendar = cyclical("dow", f"weekday({DAY})", 5) | cyclical("month", f"month({DAY}) - 1", 12)
-    return with_indicators(days, **past).withColumns(today | calendar)
+    return with_indicators(days, carried, **past).withColumns(today | calendar)
 
 
-def feature_memory(featured: DataFrame) -> DataFrame:
-    """The bounded part of each series' past from which :func:`with_features` can go on exactly.
+def carry_on(days: pd.DataFrame, n_known: int) -> pd.DataFrame:
+    """Extend what depends on a series' whole past, from its first ``n_known`` rows to the rest.
 
-    It is the last rows' levels, and on the very last row the exponential averages. Put it before new rows that
-    have ``remembered`` false.
+    That is the row number, the filled levels and the exponential averages. A stream keeps them as state, and then
+    needs only the last ``WARM_UP_ROWS`` rows to go on exactly.
     """
-    tail = featured.withColumn("age", rows_from_end()).where(f"age <= {WARM_UP_ROWS}")
-    averages = [f"IF(age = 1, {one.name}, NULL) AS last_{one.name}" for one in (*_PRICE_AVERAGES, _SIGNAL)]
-    levels = ["price", "risk_index", *_FILLED_LEVELS]
-    return tail.selectExpr(*SERIES_DAY, "row_no", *levels, *averages, f"true AS {REMEMBERED}")
+    carried = {"row_no": (days.row_no.iloc[0] if n_known else 1.0) + np.arange(len(days))}
+
+    def extend(average: Average, source: pd.Series) -> pd.Series:
+        values = np.where(np.arange(len(days)) < n_known, np.nan, source)
+        if n_known:
+            values[n_known - 1] = days[average.name].iloc[n_known - 1]
+        carried[average.name] = pd.Series(values, days.index).ewm(alpha=average.alpha, adjust=False).mean()
+        return carried[average.name]
+
+    change = days.price.diff()
+    sources = (np.maximum(change, 0), np.maximum(-change, 0), days.price, days.price)
+    _, _, fast, slow = map(extend, _PRICE_AVERAGES, sources)
+    extend(_SIGNAL, ((fast - slow) / days.price).where(carried["row_no"] >= MACD_SLOW))
+    return days.assign(**carried, **{level: days[level].ffill() for level in _FILLED_LEVELS})
 
 
 def with_outcomes(history: DataFrame) -> DataFrame:

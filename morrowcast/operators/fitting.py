@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, MODELS, SERIES
-from morrowcast.functions.numeric import formulas, named
+from morrowcast.functions.expressions import formulas, named
 from morrowcast.learners.model import LEARNERS, Learner, Model
 from morrowcast.learners.preparation import Preparation, fit_preparation
 from morrowcast.learners.sample import Block, LocalSample

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import BASELINES, CANDIDATES, OUTCOMES, SERIES, SERIES_DAY
-from morrowcast.functions.numeric import named, present
-from morrowcast.functions.text import text_array
+from morrowcast.functions.expressions import named, text_array
+from morrowcast.functions.numeric import present
 from morrowcast.runtime import spread
 
 SERIES_CANDIDATE = [SERIES, "candidate"]
@@ -22,6 +22,7 @@ def is_baseline() -> Column:
 
 
 def kind() -> Column:
+    """'model' or 'baseline', by the row's candidate."""
     return F.when(is_baseline(), "baseline").otherwise("model").alias("kind")
 
 

@@ -43,6 +43,7 @@ def as_block(table: pa.Table, number: int = 0) -> Block:
 
 
 def columns_of(table: pa.Table) -> dict[str, pa.ChunkedArray]:
+    """A table as a chunk."""
     return dict(zip(table.column_names, table.columns))
 
 
@@ -52,6 +53,8 @@ def generator_for(seed: int, table: pa.Table) -> np.random.Generator:
 
 
 def as_table(chunks: Iterable[Chunk], schema: pa.Schema) -> pa.Table:
+    """The chunks, one after the other, cast to ``schema``."""
+
     def column(value: Any, data_type: pa.DataType, length: int) -> pa.Array | pa.ChunkedArray:
         if isinstance(value, np.ndarray):
             value = pa.array(value, from_pandas=True)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, SERIES, SERIES_DAY
-from morrowcast.functions.numeric import finite, formulas, named, nan_to_null
+from morrowcast.functions.expressions import formulas, named
+from morrowcast.functions.numeric import finite, nan_to_null
 from morrowcast.functions.rolling import back, by_day, percent_return, rolling
 from morrowcast.operators.contracts import EVENT_CHECKS, OWN_PRICE_CHECKS, PRICE_CHECKS, Check, failed_checks, passes
-from morrowcast.operators.dedupe import earliest, latest
+from morrowcast.operators.dedupe import latest
 from morrowcast.operators.skew import join_skewed
 from morrowcast.runtime import spread
 from morrowcast.sources.tables import LAYOUTS
@@ -88,6 +89,7 @@ def with_events(history: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
+    """The quotes with a symbol, a day and a finite value."""
     return quotes.dropna(subset=["symbol", DAY]).where(finite("quote_value"))
 
 
@@ -164,16 +166,6 @@ def new_days(tails: DataFrame, values: DataFrame, config: DataFrame, end: date |
     return rows.withColumn("refused", F.bool_or(~passes(PRICE_CHECKS)).over(series))
 
 
-def advancing_days(rows: DataFrame, *arrival: str) -> DataFrame:
-    """The rows whose day is later than that of every earlier arrival of their series.
-
-    Only the first arrival of a day can qualify, so the others are dropped before a series is brought together.
-    """
-    earlier = Window.partitionBy(SERIES).orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = spread(earliest(rows, SERIES_DAY, *arrival), SERIES).withColumn("_reached", F.max(DAY).over(earlier))
-    return firsts.where(f"_reached IS NULL OR {DAY} > _reached").drop("_reached")
-
-
 def trailing_years(history: DataFrame, spans: Sequence[int] = (1, 3, 5)) -> DataFrame:
     """The rows within some span of calendar years of their series' last day; ``within_years`` is the shortest."""
     cases = " ".join(f"WHEN {DAY} >= add_months(_last, {-12 * years}) THEN {years}" for years in sorted(spans))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, SERIES
-from morrowcast.functions.numeric import formulas, named
+from morrowcast.functions.expressions import formulas, named
 from morrowcast.operators.forecasts import SERIES_CANDIDATE
 from morrowcast.operators.ordered import SEGMENT, cut_segments
 

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, SERIES_DAY
-from morrowcast.functions.numeric import named
-from morrowcast.functions.text import text_array
+from morrowcast.functions.expressions import named, text_array
 from morrowcast.learners.model import Model, read_trees
 from morrowcast.learners.preparation import Preparation
 from morrowcast.learners.trees import Ensemble
 from morrowcast.operators.features import with_features
 from morrowcast.operators.panel import Fold, Panel, PanelSample, calendar_folds
+from morrowcast.operators.panel_fitting import prepared_samples
 from morrowcast.operators.splits import Splits
 from morrowcast.runtime import scratch_folder, together
 from morrowcast.settings import DEFAULTS, Settings
@@ -111,7 +111,7 @@ class InputPreparer(Estimator):
         )
         first, last, n_rows, n_up = dataset.agg(*span).first()
         everything = Fold(0, np.array([first, last]), n_rows, n_up, (first, last))
-        (preparation,) = Panel(dataset, [everything], self._settings, self._features).preparations
+        preparation = prepared_samples(Panel(dataset, [everything], self._settings, self._features))[0].preparation
         names = [f"input_{self._features[number]}" for number in preparation.kept]
         columns = ", ".join(
             f"{sql} AS {name}" for sql, name in zip(_input_formulas(preparation, self._features), names)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import FEATURES, SERIES
-from morrowcast.functions.numeric import clip, named
+from morrowcast.functions.expressions import named
+from morrowcast.functions.numeric import clip
 from morrowcast.learners.linear import fit_sigmoid, sigmoid
 from morrowcast.learners.preparation import select_features
 from morrowcast.operators.forecasts import SERIES_CANDIDATE

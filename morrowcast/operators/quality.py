@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, SERIES, SERIES_DAY
-from morrowcast.functions.numeric import formulas, named
+from morrowcast.functions.expressions import formulas, named
 from morrowcast.functions.rolling import by_day, rows_from_end
 from morrowcast.operators.contracts import EVENT_CHECKS, PRICE_CHECKS, passes
 from morrowcast.operators.dedupe import top

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import CHALLENGER, CHAMPION, SERIES
-from morrowcast.functions.numeric import formulas, named, utc_now
+from morrowcast.functions.expressions import formulas, named, utc_now
 from morrowcast.operators.dedupe import latest
 from morrowcast.operators.ordered import with_neighbours, with_running_max
 from morrowcast.sources.tables import LAYOUTS, MODEL_PARAMETERS
@@ -54,7 +54,8 @@ def with_version_at(rows: DataFrame, versions: DataFrame, moment: str, row_id: s
 
     Rows and registrations are merged into one timeline, so no row is ever paired with all versions of its series.
     """
-    registrations = versions.dropna(subset="model_alias").select(
+    asked_for = versions.join(rows.select(*SERIES_ALIAS).distinct(), SERIES_ALIAS, "left_semi")
+    registrations = asked_for.select(
         *SERIES_ALIAS, F.col("registered_at").alias(moment), F.struct(*VERSION_COLUMNS).alias("_registered")
     )
     # Registrations have no row id, and nulls sort first: a version counts from its very moment on.

@@ -24,6 +24,7 @@ def parameters_of(models: DataFrame, *others: str) -> DataFrame:
 
 
 def direction(threshold: float) -> Column:
+    """'up' from ``threshold`` on, else 'down/flat'; null without a probability."""
     return F.expr(f"CASE WHEN proba_up >= {threshold} THEN 'up' WHEN proba_up < {threshold} THEN 'down/flat' END")
 
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowcast.functions.numeric import formulas, named
+from morrowcast.functions.expressions import formulas, named
 from morrowcast.runtime import materialize
 from morrowcast.settings import Settings, Tuning
 
@@ -26,6 +26,8 @@ _DECIMALS = 12
 
 
 class Trial(NamedTuple):
+    """One setting of a candidate; ``params`` is the JSON of what it changes. Trials of wave 0 are never pruned."""
+
     candidate: str
     trial_no: int
     wave_no: int

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowcast.functions.numeric import finite, named
+from morrowcast.functions.expressions import named
+from morrowcast.functions.numeric import finite
 
 # Upper bounds of the latency histogram, in seconds.
 LATENCY_BOUNDS = (0.001, 0.0025, 0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0)

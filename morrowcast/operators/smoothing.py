@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrowcast.functions.numeric import formulas, named
+from morrowcast.functions.expressions import formulas, named
 from morrowcast.operators.ordered import SEGMENT, cut_segments, join_carries
 from morrowcast.runtime import materialize
 
@@ -47,6 +47,7 @@ class Average:
 
 
 def span_alpha(span: int) -> float:
+    """The weight of the newest value in an average that spans so many rows."""
     return 2 / (span + 1)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, SERIES
-from morrowcast.functions.numeric import formulas, named
+from morrowcast.functions.expressions import formulas, named
 from morrowcast.settings import Validation
 
 RANGE_COLUMNS = ["train_start", "train_end", "test_start", "test_end"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowcast.columns import SERIES
-from morrowcast.functions.text import text_array
+from morrowcast.functions.expressions import text_array
 from morrowcast.operators.explain import rank_contributions, shapley_values, shuffle_importance
 from morrowcast.operators.features import feature_columns, training_rows
 from morrowcast.operators.fitting import Fitter, whole_history

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, SERIES
-from morrowcast.functions.numeric import named, utc_now
+from morrowcast.functions.expressions import named, utc_now
 from morrowcast.operators import drift
 from morrowcast.operators.market import valid_prices
 from morrowcast.operators.registry import current_models

@@ -29,4 +29,5 @@ def statement(name: str) -> str:
 
 
 def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
     return sorted(entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY
-from morrowcast.functions.numeric import formulas
+from morrowcast.functions.expressions import formulas
 from morrowcast.functions.text import decimal_number, iso_date, trimmed
 from morrowcast.runtime import spread
 
@@ -86,6 +86,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def malformed_payloads(parsed: DataFrame) -> DataFrame:
+    """The parsed payloads that gave no values, with their body and reason."""
     return parsed.where("reason IS NOT NULL").drop("points")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import FEATURES, SERIES
-from morrowcast.functions.numeric import formulas
-from morrowcast.functions.text import iso_date, text_array
+from morrowcast.functions.expressions import formulas, text_array
+from morrowcast.functions.text import iso_date
 from morrowcast.runtime import spread
 
 # Values stay variants, because a typed field would quietly turn "1.5" into a number. The body is parsed inside an

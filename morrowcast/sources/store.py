@@ -60,11 +60,6 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self._load(note["folders"], schema or StructType.fromJson(note["schema"]))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those partitions that ``rows`` fall into."""
-        note = self._note()
-        return self._load(self._touched(note["folders"], rows), StructType.fromJson(note["schema"]))
-
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
         if not self.has_written(tag):

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from morrowcast.columns import DAY, FEATURES, SERIES, SERIES_DAY
 from morrowcast.functions.numeric import finite
-from morrowcast.operators.dedupe import top
 from morrowcast.operators.drift import compare_windows, drift_summary, drift_windows, monitored
 from morrowcast.plans.monitoring import record_verdicts
 from morrowcast.runtime import materialize, together
@@ -16,37 +15,37 @@ from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.store import Table
 from morrowcast.sources.workspace import Workspace
 from morrowcast.streaming.inbox import for_each_batch
-from morrowcast.streaming.market import SERIES_BUCKETS, replace_series
+from morrowcast.streaming.state import with_memory
 
 
 def current_verdicts(workspace: Workspace) -> Table:
-    return workspace.table("stream/drift_verdicts", SERIES_BUCKETS)
+    """One short row per series, in hash buckets so that a batch of few series rewrites few of them."""
+    return workspace.table("stream/drift_verdicts", partition=f"pmod(hash({SERIES}), 16)")
+
+
+def _replace_series(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.join(changes, SERIES, "left_anti").unionByName(changes)
 
 
 def watch_drift(workspace: Workspace, rows: DataFrame, settings: Settings = DEFAULTS) -> DataStreamWriter:
-    """Update the verdict of each series that a batch touches, and append it to the drift history and alerts.
+    """Update the verdict of each series that a batch changes, and append it to the drift history and alerts.
 
     Only the days that can still fall into a window are remembered. A late row takes its place among them by date.
     """
     rules = settings.monitoring
-    memory = workspace.table("stream/drift_memory", SERIES_BUCKETS)
+    n_days = rules.reference_rows and max(rules.current_rows + rules.reference_rows, rules.min_rows)
 
-    def newest_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        days = stored.unionByName(arrived).dropDuplicates(SERIES_DAY)
-        if rules.reference_rows is None:
-            return days
-        needed = max(rules.current_rows + rules.reference_rows, rules.min_rows)
-        return top(days, [SERIES], [F.desc(DAY)], needed).drop("rank_no")
+    def in_place(days: pd.DataFrame) -> pd.DataFrame:
+        return days.drop_duplicates(DAY).sort_values(DAY).tail(n_days or len(days))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        memory.upsert(batch, newest_days, tag)
-        changed = memory.read_near(batch).join(batch.select(SERIES).distinct(), SERIES, "left_semi")
-        tests = compare_windows(drift_windows(changed, rules), monitored(rules), rules)
+        tests = compare_windows(drift_windows(batch, rules), monitored(rules), rules)
         verdicts = materialize(drift_summary(tests, rules))
         together(
             workspace.spark,
-            lambda: current_verdicts(workspace).upsert(verdicts, replace_series, tag),
+            lambda: current_verdicts(workspace).upsert(verdicts, _replace_series, tag),
             lambda: record_verdicts(workspace, verdicts, tag),
         )
 
-    return for_each_batch(workspace, "drift", rows.select(*SERIES_DAY, *FEATURES).where(finite(*FEATURES)), handle)
+    complete = rows.select(*SERIES_DAY, *FEATURES).where(finite(*FEATURES))
+    return for_each_batch(workspace, "drift", with_memory(complete, [], in_place, FEATURES, n_days), handle)

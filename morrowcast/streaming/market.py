@@ -4,28 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from morrowcast.columns import DAY, FEATURES, SERIES, SERIES_DAY
 from morrowcast.functions.numeric import finite
-from morrowcast.functions.rolling import rows_from_end
-from morrowcast.operators import market
+from morrowcast.operators import features, market
 from morrowcast.operators.contracts import OWN_PRICE_CHECKS
-from morrowcast.operators.features import REMEMBERED, feature_memory, with_features
-from morrowcast.runtime import materialize
+from morrowcast.runtime import spread
 from morrowcast.sources.store import Table
 from morrowcast.sources.workspace import Workspace
 from morrowcast.streaming.inbox import for_each_batch
-
-# Per-series tables are kept in hash buckets, so that a small batch rewrites only a few of them.
-SERIES_BUCKETS = f"pmod(hash({SERIES}), 16)"
-
-
-def replace_series(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The merge in which a series' new rows take the place of all its stored ones."""
-    return stored.join(changes.select(SERIES).distinct(), SERIES, "left_anti").unionByName(changes)
+from morrowcast.streaming.state import REMEMBERED, advancing, with_memory
 
 
 def latest_quotes(workspace: Workspace) -> Table:
@@ -42,34 +34,19 @@ def upsert_quotes(workspace: Workspace, quotes: DataFrame) -> DataStreamWriter:
     return for_each_batch(workspace, "latest_quotes", market.usable_quotes(quotes), handle)
 
 
-def _continue_series(
-    workspace: Workspace,
-    name: str,
-    rows: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    emit: Callable[[DataFrame], DataFrame],
-    remember: Callable[[DataFrame], DataFrame],
+def _append_computed(
+    workspace: Workspace, name: str, continued: DataFrame, compute: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Run the batch operators on each micro-batch, with the remembered end of its series put in front.
-
-    Keeping the memory in a table lets the stream share the batch code and its defence against repeated rows, and
-    stay in the JVM. The memory is written last, so a batch that is replayed starts from the same memory.
-    """
-    output, memory = workspace.table(f"stream/{name}"), workspace.table(f"stream/{name}_memory", SERIES_BUCKETS)
+    output = workspace.table(f"stream/{name}")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        if memory.has_written(tag):
-            return
-        if memory.exists:
-            past = memory.read_near(batch).join(batch.select(SERIES).distinct(), SERIES, "left_semi")
-            computed = materialize(compute(past.unionByName(batch.withColumn(REMEMBERED, F.lit(False)), True)))
-            fresh = computed.where(f"NOT {REMEMBERED}")
+        if output.has_written(tag):
+            # The rows are stored already, but the state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
         else:
-            fresh = computed = materialize(compute(batch))
-        output.append(emit(fresh), tag)
-        memory.upsert(remember(computed), replace_series, tag)
+            output.append(compute(spread(batch, SERIES)), tag)
 
-    return for_each_batch(workspace, name, rows, handle)
+    return for_each_batch(workspace, name, continued, handle)
 
 
 def append_days(workspace: Workspace, quotes: DataFrame) -> DataStreamWriter:
@@ -77,33 +54,38 @@ def append_days(workspace: Workspace, quotes: DataFrame) -> DataStreamWriter:
 
     The first sound quote of a later day counts; repeats, corrections and late days never revise what is stored.
     """
-    prices = quotes.dropna(subset="symbol").withColumnsRenamed({"symbol": SERIES, "quote_value": "price"})
+    prices = quotes.dropna(subset="symbol").selectExpr(
+        f"symbol AS {SERIES}",
+        DAY,
+        "quote_id",
+        "quote_value AS price",
+        "timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', received_at) AS moment",
+    )
+    sound = market.valid_prices(prices, OWN_PRICE_CHECKS)
+    continued = with_memory(sound, ["moment", "quote_id"], advancing, ["price"], market.DERIVATION_ROWS)
 
     def compute(rows: DataFrame) -> DataFrame:
-        return market.with_price_columns(market.advancing_days(rows, "received_at", "quote_id", DAY), price="price")
-
-    def emit(fresh: DataFrame) -> DataFrame:
+        fresh = market.with_price_columns(rows, price="price").where(f"NOT {REMEMBERED}")
         derived = [name for name in fresh.columns if name.startswith("price_")]
         return fresh.select(F.col(SERIES).alias("symbol"), DAY, "quote_id", "price", *derived)
 
-    def remember(computed: DataFrame) -> DataFrame:
-        tail = computed.withColumn("age", rows_from_end()).where(f"age <= {market.DERIVATION_ROWS}")
-        return tail.select(*SERIES_DAY, "price", F.lit(True).alias(REMEMBERED))
-
-    return _continue_series(workspace, "days", market.valid_prices(prices, OWN_PRICE_CHECKS), compute, emit, remember)
+    return _append_computed(workspace, "days", continued, compute)
 
 
 def append_features(workspace: Workspace, prices: DataFrame) -> DataStreamWriter:
     """Append the features of every price row that advances its series to ``stream/features``.
 
-    Events are read anew for each batch.
+    A series is remembered by its last 63 days and its running averages. Events are read anew for each batch.
     """
 
-    def compute(rows: DataFrame) -> DataFrame:
-        events = workspace.source("event_timeline")
-        return with_features(market.with_events(market.advancing_days(rows, "row_id", DAY), events))
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return features.carry_on(advancing(rows), rows[REMEMBERED].sum())
 
-    def emit(fresh: DataFrame) -> DataFrame:
-        return fresh.select(*SERIES_DAY, *FEATURES).where(finite(*FEATURES))
+    sound = market.valid_prices(prices).select(*SERIES_DAY, "row_id", *features.INPUT_COLUMNS)
+    continued = with_memory(sound, ["row_id"], merge, features.CARRIED_COLUMNS, features.WARM_UP_ROWS)
+
+    def compute(rows: DataFrame) -> DataFrame:
+        featured = features.with_features(market.with_events(rows, workspace.source("event_timeline")), carried=True)
+        return featured.where(f"NOT {REMEMBERED}").select(*SERIES_DAY, *FEATURES).where(finite(*FEATURES))
 
-    return _continue_series(workspace, "features", market.valid_prices(prices), compute, emit, feature_memory)
+    return _append_computed(workspace, "features", continued, compute)

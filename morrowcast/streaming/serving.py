@@ -12,7 +12,8 @@ from morrowcast.runtime import materialize, together
 from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.requests import parse_requests
 from morrowcast.sources.workspace import Workspace
-from morrowcast.streaming.inbox import first_sightings, for_each_batch
+from morrowcast.streaming.inbox import for_each_batch
+from morrowcast.streaming.state import first_sightings
 
 
 def answer_requests(workspace: Workspace, requests: DataFrame, settings: Settings = DEFAULTS) -> DataStreamWriter:

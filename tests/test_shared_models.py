@@ -12,6 +12,7 @@ from morrowcast.columns import FEATURES, MODELS
 from morrowcast.operators import mllib
 from morrowcast.operators.market import price_history
 from morrowcast.operators.panel import Layout, Panel, calendar_folds
+from morrowcast.operators.panel_fitting import prepared_samples
 from morrowcast.operators.search import plan_trials, rank_trials, run_trials, sampled_points
 from morrowcast.operators.splits import single_holdout
 from morrowcast.plans import shared_models
@@ -60,7 +61,7 @@ def test_sketched_bounds_are_within_their_rank_error(spark, workspace, rows):
 @pytest.fixture(scope="module")
 def finely_cut(spark, rows):
     frame = made_up.table(spark, "feature_rows", rows)
-    (sample,) = Panel(frame, calendar_folds(frame, single_holdout()), layout=FINE).samples()
+    (sample,) = prepared_samples(Panel(frame, calendar_folds(frame, single_holdout()), layout=FINE))
     return sample
 
 

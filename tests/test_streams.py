@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from morrowcast.columns import FEATURES
+from morrowcast.operators.features import CARRIED_COLUMNS, WARM_UP_ROWS
 from morrowcast.queries.sql import statement
 from morrowcast.sources.store import Table
 from morrowcast.streaming import drift, market, serving
@@ -76,8 +78,13 @@ def deliver(workspace, table, rows):
     made_up.table(workspace.spark, table, rows).coalesce(1).write.mode("append").parquet(workspace.path("inbox"))
 
 
+def drain(workspace, table, job):
+    arrivals = read_inbox(workspace.spark, workspace.path("inbox"), table)
+    job(workspace, arrivals).trigger(availableNow=True).start().awaitTermination()
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_a_batch_that_crashes_after_writing_is_neither_lost_nor_repeated(spark, workspace_with, monkeypatch, name):
+def test_a_batch_that_crashes_after_writing_is_neither_lost_nor_repeated(workspace_with, monkeypatch, name):
     table, make_rows, job, output = CASES[name]
     rows, versions = make_rows(), [made_up.model_version(1, n, "champion", "majority", intercept=n / 8) for n in (3, 5)]
     workspace = workspace_with(event_timeline=[], model_versions=versions, **{table: rows})
@@ -88,24 +95,56 @@ def test_a_batch_that_crashes_after_writing_is_neither_lost_nor_repeated(spark,
         if self.path.endswith(output):
             raise InterruptedError("stopped by the test")
 
-    def drain():
-        job(
-            workspace, read_inbox(spark, workspace.path("inbox"), table)
-        ).trigger(availableNow=True).start().awaitTermination()
-
     deliver(workspace, table, rows[: len(rows) // 2])
-    drain()
+    drain(workspace, table, job)
     deliver(workspace, table, rows[len(rows) // 2 :])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Table, "_commit", commit_and_crash)
-        drain()
-    drain()
+        drain(workspace, table, job)
+    drain(workspace, table, job)
 
     expected = run_sql(workspace.data_dir, statement(name))
     assert expected.num_rows > 0
     assert_same(workspace.table(output).read().select(expected.column_names), expected)
 
 
+def test_batches_cut_inside_the_warm_up_equal_one_batch_and_state_stays_bounded(spark, workspace_with):
+    rows = made_up.price_days(1, 140, 0)
+    workspace = workspace_with(price_days=rows, event_timeline=made_up.events((rows.trade_date[64], 8)))
+    deliver(workspace, "price_days", rows[:1])
+    running = market.append_features(workspace, read_inbox(spark, workspace.path("inbox"), "price_days")).start()
+    try:
+        for start, end in pairwise([1, 25, 26, 64, 139, 140]):
+            running.processAllAvailable()
+            deliver(workspace, "price_days", rows[start:end])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same(workspace.table("stream/features").read(), run_sql(workspace.data_dir, statement("stream_features")))
+    (state,) = spark.read.format("statestore").load(workspace.path("checkpoints/features")).collect()
+    assert len(state.value.groupState.days) == 8 * WARM_UP_ROWS * (1 + len(CARRIED_COLUMNS))
+
+
+def test_large_ids_survive_a_batch_in_which_most_symbols_bring_no_news(workspace_with):
+    first, second = made_up.days(0, 2)
+    sent = [(str(symbol), first) for symbol in range(40)] * 2 + [("7", second)]
+    rows = [
+        {
+            "quote_id": 2**62 + n,
+            "symbol": symbol,
+            "trade_date": day,
+            "quote_value": 5.0,
+            "received_at": datetime(2024, 6, 1),
+        }
+        for n, (symbol, day) in enumerate(sent)
+    ]
+    workspace = workspace_with(feed_quotes=rows)
+    for batch in (rows[:40], rows[40:]):
+        deliver(workspace, "feed_quotes", batch)
+        drain(workspace, "feed_quotes", market.append_days)
+    assert_same(workspace.table("stream/days").read(), run_sql(workspace.data_dir, statement("stream_append_days")))
+
+
 def test_a_version_registered_while_running_is_taken_up(spark, workspace_with):
     workspace = workspace_with(model_versions=[made_up.model_version(1, 1, "champion", "majority")])
     # The second body is corrupted on purpose.
