@@ -51,6 +51,7 @@ def _best_cuts(
     n_left = np.bincount(cells.ravel(), minlength=math.prod(shape)).reshape(shape).cumsum(axis=2, dtype=float)
     sum_left = np.bincount(cells.ravel(), target.repeat(shape[1]), math.prod(shape)).reshape(shape).cumsum(axis=2)
     n, total = n_left[:, :1, -1:], sum_left[:, :1, -1:]
+    # Both sides have at least `leaf_size` rows exactly if the product of their sizes is large enough.
     product, smallest = n_left * (n - n_left), leaf_size[:, None, None]
     gain = (sum_left - n_left * (total / n)) ** 2 * n / np.where(product >= smallest * (n - smallest), product, np.inf)
     gain[np.arange(shape[1]) >= n_columns[:, None]] = 0
@@ -84,6 +85,7 @@ def grow(
     owner, node = np.arange(len(limits.depth)), tree
     room, levels, first = limits.leaves - 1, [], 0
     while len(owner):
+        # Record the level as leaves; the nodes that split are filled in below.
         size = len(owner)
         cover = np.bincount(node, minlength=size)
         value = np.bincount(node, target, size) / np.maximum(cover, 1)
@@ -104,8 +106,8 @@ def grow(
             offered = bins.take(row, axis=0)
         gains, features, cuts = _best_cuts(offered, node, target, limits.leaf_size[owner], limits.inputs[owner])
         features = drawn[np.arange(len(owner)), features] if random else features
-        place = np.argsort(np.lexsort((-gains, owner))) - np.searchsorted(owner, owner)
-        taken = (gains > _NO_GAIN) & (place < room[owner])
+        rank_in_tree = np.argsort(np.lexsort((-gains, owner))) - np.searchsorted(owner, owner)
+        taken = (gains > _NO_GAIN) & (rank_in_tree < room[owner])
         parents, features, cuts = np.flatnonzero(is_open)[taken], features[taken], cuts[taken]
         feature[parents], threshold[parents], gain[parents] = features, edges[cuts, features], gains[taken]
         children[parents] = first + np.arange(2 * len(parents)).reshape(-1, 2)

@@ -42,9 +42,10 @@ _PRICE_AVERAGES = (
 )
 _SIGNAL = Average("macd_signal", "macd", span_alpha(MACD_SIGNAL))
 
-# The price columns that the features are made from, and those of them and of the averages that reach back in time.
 _SUPPLIED = ("price_volatility_7d", "price_volatility_30d", "spread", *(f"price_lag_{rows}" for rows in LAGS))
 _LEVELS = ("price", "risk_index", *_FILLED_LEVELS)
+
+# What a stream needs of each new price row, and what it must remember of earlier ones.
 INPUT_COLUMNS = (*_LEVELS, *_SUPPLIED)
 CARRIED_COLUMNS = (*_LEVELS, "row_no", *(average.name for average in (*_PRICE_AVERAGES, _SIGNAL)))
 
