@@ -111,7 +111,7 @@ def ship_package(spark: SparkSession) -> None:
                 for module in package.rglob("*.py"):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
             folder = Folder(spark, scratch_folder(spark, "code"))
-            name = f"morrowcast-{uuid.uuid4().hex}.zip"
+            uri, name = folder.make(), f"morrowcast-{uuid.uuid4().hex}.zip"
             folder.create(name, buffer.getvalue())
-            context.addPyFile(f"{folder.uri}/{name}")
+            context.addPyFile(f"{uri}/{name}")
         _shipped_to.add(context.applicationId)

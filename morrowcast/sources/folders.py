@@ -15,10 +15,10 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def uri(self) -> str:
-        """The path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toUri().toString()
+    def make(self) -> str:
+        """Create the folder if need be. Returns its URI with mounts resolved, which means the same everywhere."""
+        self._files.mkdirs(self._path)
+        return self._files.resolvePath(self._path).toUri().toString()
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path_type(self._path, pattern)) or []

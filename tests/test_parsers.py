@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 
 from morrowcast.columns import FEATURES
+from morrowcast.queries.intake import payload_rejects
 from morrowcast.sources.payloads import parse_payloads, payload_values
 from morrowcast.sources.requests import parse_requests
 from tests import made_up
@@ -67,6 +68,13 @@ def test_observations_skip_missing_markers_but_not_bad_dates(spark):
     assert values == [(0, 1, date(2025, 1, 3), 10.0), (0, 4, date(2025, 1, 3), -0.5)]
 
 
+def test_rejected_payloads_are_stored_once_with_their_reason(spark, workspace_with):
+    sent = [("chart", chart("UTC", [1], [1])), ("chart", "{"), ("Chart", chart("UTC", [1], [1])), ("observations", "")]
+    rows = [{"payload_id": n, "provider": provider, "body": body} for n, (provider, body) in enumerate(sent)]
+    rejects = payload_rejects(spark, workspace_with(feed_payloads=rows * 2).data_dir).select("payload_id", "reason")
+    assert sorted(rejects.collect()) == [(1, "not chart JSON"), (2, "unknown provider"), (3, "no body")]
+
+
 SENT = {name: place / 7 for place, name in enumerate(FEATURES)}
 
 

@@ -198,3 +198,28 @@ def test_training_stores_everything_and_tunes_on_the_past_only(workspace_with):
     # Later windows do train on earlier ones, which shows that the comparison can fail.
     with pytest.raises(AssertionError):
         assert_same(*(run.predictions.where("window_no = 1").drop("label") for run in (trained, other)))
+
+
+def test_training_with_rolling_rows_another_score_and_a_pruned_space(workspace_with):
+    rows = made_up.feature_rows(1, 300, 20)
+    settings = made_up.SMALL_MODELS.changed(
+        {
+            "validation": {"train_mode": "rolling", "rolling_rows": 90, "scoring": "neg_brier", "tuning_folds": 2},
+            "tuning": {"trials": 8, "startup_trials": 3},
+            "models": {"boosted": {"space": {"rate": {"low": 0.01, "high": 2.0, "log": True}}}},
+        }
+    )
+    workspace = workspace_with(feature_rows=rows)
+    metrics = training.train(workspace, workspace.source("feature_rows"), settings).metrics.toPandas().set_index(
+        "candidate"
+    )
+    folds = [(rows[start - 96 : start - 6], rows[start : start + 100]) for start in (100, 200)]
+    chosen = json.loads(metrics.params["boosted"])
+    errors = {
+        "majority": [train.label.mean() - test.label for train, test in folds],
+        "boosted": [fit_and_predict("boosted", chosen, train, test) - test.label for train, test in folds],
+    }
+    for candidate, by_fold in errors.items():
+        assert metrics.cv_neg_brier[candidate] == pytest.approx(-np.mean(np.square(by_fold)))
+    trials = workspace.table("training/search").read().where("candidate = 'boosted'").toPandas()
+    assert len(trials) == 8 and set(trials.state) == {"complete", "pruned"}

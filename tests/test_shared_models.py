@@ -9,12 +9,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 
 from morrowcast.columns import FEATURES, MODELS
+from morrowcast.learners.preparation import fit_preparation
 from morrowcast.operators import mllib
 from morrowcast.operators.market import price_history
 from morrowcast.operators.panel import Layout, Panel, calendar_folds
 from morrowcast.operators.panel_fitting import prepared_samples
 from morrowcast.operators.search import plan_trials, rank_trials, run_trials, sampled_points
-from morrowcast.operators.splits import single_holdout
+from morrowcast.operators.splits import refit_windows, single_holdout
 from morrowcast.plans import shared_models
 from morrowcast.queries.shared_models import pooled_logistic_walk_forward, pooled_winsor_bounds_approx
 from morrowcast.settings import DEFAULTS
@@ -75,6 +76,19 @@ def test_a_finely_cut_panel_gives_the_exact_preparation_and_fit(finely_cut, rows
     )
 
 
+@pytest.mark.parametrize("centered", [False, True])
+def test_rolling_windows_of_a_panel_are_prepared_like_one_block(spark, rows, centered):
+    levels = rows.assign(fx_index=rows.fx_index + 100, fear_index=rows.fear_index + 20)
+    settings = DEFAULTS.changed(
+        {"validation": {"train_mode": "rolling", "rolling_rows": 50}, "preprocessing": {"vif_centered": centered}}
+    )
+    frame = made_up.table(spark, "feature_rows", levels)
+    samples = prepared_samples(Panel(frame, calendar_folds(frame, refit_windows(settings.validation)), settings))
+    for sample, (train, _) in zip(samples, brute_force.windows(levels, longest=50), strict=True):
+        alone = fit_preparation(train[list(FEATURES)].to_numpy(), FEATURES, settings.preprocessing)
+        assert_same(*(pd.DataFrame(fitted.described(FEATURES)) for fitted in (sample.preparation, alone)))
+
+
 def test_forest_leaves_come_from_all_rows_of_a_finely_cut_panel(finely_cut, rows):
     train, _ = brute_force.windows(rows)[0]
     for model in finely_cut.fit("forest", [{"trees": 8, "depth": depth, "leaf_size": 10} for depth in (2, 6)]):

@@ -31,6 +31,12 @@ def test_known_layouts(spark):
     assert ranges(spark, rolling, (10, 20)) == [[(5, 9, 10, 15), (10, 14, 15, 20)]]
 
 
+def test_stated_fold_sizes_and_a_least_training_size(spark):
+    rules = {"tuning_folds": 2, "fold_rows": 5, "purge": 1, "embargo": 2}
+    assert ranges(spark, tuning_folds(Validation(**rules)), (20, 20)) == [[(0, 7, 10, 15), (0, 12, 15, 20)]]
+    assert ranges(spark, tuning_folds(Validation(**rules, min_train_rows=8)), (20, 20), (4, 4)) == [[], []]
+
+
 @settings(max_examples=20, deadline=None, database=None)
 @given(*(strategies.integers(low, high) for low, high in [(0, 300), (0, 200), (1, 70), (0, 4), (0, 9)]))
 def test_windows_tile_the_period_and_keep_their_distance(spark, n_development, n_later, size, purge, embargo):
