@@ -117,7 +117,7 @@ def fit_shared(workspace: Workspace, settings: Settings, options: Namespace) ->
 
 def tune_shared(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     """Search the settings of models for all series."""
-    shared_models.search(workspace, _features(workspace), options.models, settings, options.exact_splits)
+    shared_models.search(workspace, _features(workspace), options.models, settings, options.quick_splits)
 
 
 def ingest(workspace: Workspace, settings: Settings, options: Namespace) -> None:
@@ -199,7 +199,7 @@ def _parser() -> ArgumentParser:
     command(fit_shared).add_argument("model", choices=MODELS)
     tuning_options = command(tune_shared)
     tuning_options.add_argument("models", nargs="+", choices=MODELS)
-    tuning_options.add_argument("--exact-splits", action="store_true", help="choose every tree split on all rows")
+    tuning_options.add_argument("--quick-splits", action="store_true", help="choose tree splits on a part of the rows")
     for run in (ingest, daily):
         command(run).add_argument("--end", type=date.fromisoformat, help="last day to ingest")
     command(monitor).add_argument("--fail-on-alert", action="store_true")

@@ -8,7 +8,7 @@ from all rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +25,9 @@ _ENTRIES_PER_BATCH = 1 << 15
 _NO_GAIN = 1e-12
 _LEAST_CURVATURE = 1e-3
 
+# Fewer trees are the first ones of more, and a shallower forest is the top of a deeper one.
+_NESTED = {"forest": ("trees", "depth"), "boosted": ("trees",)}
+
 
 class Limits(NamedTuple):
     """How far each tree of a batch may grow, and how many inputs each of its splits may choose from."""
@@ -139,24 +142,43 @@ def _leaf_counts(trees: Trees, block: Block) -> np.ndarray:
     return np.stack([np.bincount(reached.ravel(), minlength=len(trees.value)) for reached in (leaves, of_ups)])
 
 
-def fit_forest(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
-    """One random forest per setting. Those with the same leaf size are views of one largest forest."""
+def family_of(candidate: str, params: Mapping) -> tuple:
+    """What settings must have in common for their ensembles to contain each other."""
+    return tuple(item for item in sorted(params.items()) if item[0] not in _NESTED[candidate])
+
+
+def fit_nested(
+    candidate: str, settings: Sequence[Mapping], fit: Callable[[list[Mapping]], Sequence[Ensemble]]
+) -> list[Ensemble]:
+    """One ensemble per setting, with ``fit`` called only for the largest of each family."""
+    nested, families = _NESTED[candidate], [family_of(candidate, params) for params in settings]
     largest = {}
-    for leaf_size in {params["leaf_size"] for params in settings}:
-        n_trees, depth = (max(p[name] for p in settings if p["leaf_size"] == leaf_size) for name in ("trees", "depth"))
-        batch = min(_TREES_PER_TASK, -(-n_trees // sample.n_parts))
-        batches = [
-            partial(_bagged, n_trees=min(batch, n_trees - done), depth=depth, leaf_size=leaf_size, seed=[seed, done])
-            for done in range(0, n_trees, batch)
-        ]
-        largest[leaf_size] = Trees.joined(sample.each(batches))
+    for family, params in zip(families, settings):
+        largest[family] = {**params, **{name: max(params[name], largest.get(family, params)[name]) for name in nested}}
+    fitted = dict(zip(largest, fit(list(largest.values()))))
+    return [
+        replace(whole, trees=whole.trees.limited(whole.trees.roots[: params["trees"]], params["depth"]))
+        for whole, params in zip(map(fitted.get, families), settings)
+    ]
+
+
+def _forest(sample: Sample, params: Mapping, seed: int) -> Ensemble:
+    n_trees = params["trees"]
+    batch = min(_TREES_PER_TASK, -(-n_trees // sample.n_parts))
+    bagged = partial(_bagged, depth=params["depth"], leaf_size=params["leaf_size"])
+    works = [
+        partial(bagged, n_trees=min(batch, n_trees - done), seed=[seed, done]) for done in range(0, n_trees, batch)
+    ]
+    trees = Trees.joined(sample.each(works))
     if sample.n_parts > 1:
-        counts = sample.total(lambda block: [_leaf_counts(trees, block) for trees in largest.values()])
-        for (leaf_size, trees), at_leaves in zip(largest.items(), counts):
-            cover, ups = map(trees.rolled_up, at_leaves)
-            largest[leaf_size] = replace(trees, cover=cover, value=ups / cover)
-    forests = ((largest[params["leaf_size"]], params) for params in settings)
-    return [Ensemble(trees.limited(trees.roots[: p["trees"]], p["depth"]), averaged=True) for trees, p in forests]
+        cover, ups = map(trees.rolled_up, sample.total(partial(_leaf_counts, trees)))
+        trees = replace(trees, cover=cover, value=ups / cover)
+    return Ensemble(trees, averaged=True)
+
+
+def fit_forest(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
+    """One random forest per setting."""
+    return fit_nested("forest", settings, lambda largest: [_forest(sample, params, seed) for params in largest])
 
 
 def _newton_leaves(residual: np.ndarray, curvature: np.ndarray, rate: np.ndarray, l2: np.ndarray) -> np.ndarray:
@@ -199,27 +221,21 @@ def _leaf_gradients(trees: Trees, params: Mapping, start: float, block: Block) -
     return sums
 
 
-def _apart_from_trees(params: Mapping) -> tuple:
-    return tuple(sorted((name, value) for name, value in params.items() if name != "trees"))
-
-
-def fit_boosted(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
-    """One gradient-boosted ensemble on log loss per setting (Friedman 2001, with Newton steps in the leaves).
-
-    Settings that differ only in their number of trees are views of the longest.
-    """
+def _boosted_ensembles(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
     start = float(np.log((sample.n_up + 0.5) / (sample.n_rows - sample.n_up + 0.5)))
-    longest = {_apart_from_trees(params): params for params in sorted(settings, key=lambda params: params["trees"])}
-    distinct = list(longest.values())[::-1]
-    batches = [[params] for params in distinct] if sample.distributed else [distinct]
-    grown = sample.each([partial(_boosted, settings=batch, start=start, seed=seed) for batch in batches])
-    fits = list(zip((trees for batch in grown for trees in batch), distinct))
+    batches = [[params] for params in settings] if sample.distributed else [settings]
+    results = sample.each([partial(_boosted, settings=batch, start=start, seed=seed) for batch in batches])
+    grown = [trees for batch in results for trees in batch]
     if sample.n_parts > 1:
+        fits = list(zip(grown, settings))
         sums = sample.total(lambda block: [_leaf_gradients(trees, params, start, block) for trees, params in fits])
-        fits = [
-            (replace(trees, value=_newton_leaves(*own, params["rate"], params["l2"])), params)
+        grown = [
+            replace(trees, value=_newton_leaves(*own, params["rate"], params["l2"]))
             for (trees, params), own in zip(fits, sums)
         ]
-    found = {_apart_from_trees(params): trees for trees, params in fits}
-    ensembles = ((found[_apart_from_trees(params)], params["trees"]) for params in settings)
-    return [Ensemble(trees.limited(trees.roots[:count], trees.depth), start) for trees, count in ensembles]
+    return [Ensemble(trees, start) for trees in grown]
+
+
+def fit_boosted(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
+    """One gradient-boosted ensemble on log loss per setting (Friedman 2001, with Newton steps in the leaves)."""
+    return fit_nested("boosted", settings, lambda largest: _boosted_ensembles(sample, largest, seed))

@@ -124,8 +124,7 @@ def _calibrated(sample: Sample, final: KernelMachine, by_fold: Sequence[KernelMa
 
 def fit_svm(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[KernelMachine]:
     """One machine per setting, all on the same landmarks. With ``calibration_folds`` 0 it stays uncalibrated."""
-    count = max(params["landmarks"] for params in settings)
-    (landmarks,) = sample.each([lambda part: part.x[np.random.default_rng(seed).permutation(len(part))[:count]]])
+    landmarks = sample.draw(max(params["landmarks"] for params in settings), seed)
     totals = sample.total(lambda block: np.array([block.x.sum(), (block.x**2).sum()]))
     mean, square = totals / (sample.n_rows * sample.n_inputs)
     scale = 1 / (sample.n_inputs * ((square - mean**2) or 1.0))

@@ -56,6 +56,9 @@ class Sample(Protocol):
     def each(self, works: Sequence[Callable[[Block], T]]) -> list[T]:
         """Run every work on one of ``n_parts`` random parts of the rows, taking the parts in turn."""
 
+    def draw(self, count: int, seed: int) -> np.ndarray:
+        """The inputs of up to ``count`` random rows."""
+
 
 class LocalSample:
     """The sample of a task that already holds all of its rows."""
@@ -75,3 +78,6 @@ class LocalSample:
 
     def each(self, works: Sequence[Callable[[Block], T]]) -> list[T]:
         return [work(self._block) for work in works]
+
+    def draw(self, count: int, seed: int) -> np.ndarray:
+        return self._block.x[np.random.default_rng(seed).permutation(self.n_rows)[:count]]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, SERIES_DAY
 from morrowcast.functions.expressions import named, text_array
+from morrowcast.learners.ensembles import fit_nested
 from morrowcast.learners.model import Model, read_trees
 from morrowcast.learners.preparation import Preparation
 from morrowcast.learners.trees import Ensemble
@@ -57,8 +58,7 @@ def _tree_learner(candidate: str, params: Mapping, seed: int) -> Estimator:
     )
 
 
-def fit_trees(sample: PanelSample, candidate: str, params: Mapping) -> Model:
-    """A 'forest' or 'boosted' model whose every split is chosen on all rows, converted to the registry's layout."""
+def _ensemble(sample: PanelSample, candidate: str, params: Mapping) -> Ensemble:
     panel, preparation = sample.panel, sample.preparation
     inputs = _input_formulas(preparation, [f"x[{number}]" for number in range(len(panel.features))])
     vectors = array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
@@ -85,7 +85,18 @@ def fit_trees(sample: PanelSample, candidate: str, params: Mapping) -> Model:
     )
     ordered = nodes.toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     trees = read_trees(ordered.to_struct_array().combine_chunks(), pa.array(names))
-    return Model(candidate, preparation, Ensemble(trees, averaged=candidate == "forest"))
+    return Ensemble(trees, averaged=candidate == "forest")
+
+
+def fit_trees(sample: PanelSample, candidate: str, settings: Sequence[Mapping]) -> list[Model]:
+    """'forest' or 'boosted' models whose every split is chosen on all rows, however many there are.
+
+    MLlib's boosting has no ``l2`` and limits ``leaves`` through the depth.
+    """
+    fitted = fit_nested(
+        candidate, settings, lambda largest: [_ensemble(sample, candidate, params) for params in largest]
+    )
+    return [Model(candidate, sample.preparation, ensemble) for ensemble in fitted]
 
 
 class FeatureBuilder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -110,7 +121,7 @@ class InputPreparer(Estimator):
             first=f"min(unix_date({DAY}))", last=f"max(unix_date({DAY}))", n="count(*)", ups="count_if(label = 1)"
         )
         first, last, n_rows, n_up = dataset.agg(*span).first()
-        everything = Fold(0, np.array([first, last]), n_rows, n_up, (first, last))
+        everything = Fold(0, np.array([first, last]), n_rows, n_up, (first, last), n_rows)
         preparation = prepared_samples(Panel(dataset, [everything], self._settings, self._features))[0].preparation
         names = [f"input_{self._features[number]}" for number in preparation.kept]
         columns = ", ".join(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from tests import brute_force, made_up
 from tests.compare import assert_same, fit_and_predict
 
 # Cuts a small panel as finely as a huge one is cut: many partitions, blocks and levels of summing.
-FINE = Layout(partition_rows=250, block_rows=200, fan_in=3)
+FINE = Layout(partition_rows=250, block_rows=200, part_rows=200, fan_in=3)
 
 
 @pytest.fixture(scope="module")
@@ -137,17 +138,26 @@ def test_a_search_scores_each_trial_on_the_calendar_folds(workspace, rows):
     )
 
 
-def test_a_search_with_exact_splits_scores_the_models_that_would_be_deployed(workspace):
-    settings = made_up.SMALL_MODELS.changed(
-        {"validation": {"tuning_folds": 1}, "models": {"forest": {"grid": {"depth": [3]}}}}
-    )
-    (trial,) = shared_models.search(
-        workspace, workspace.source("feature_rows"), ["forest"], settings, exact_splits=True
-    ).collect()
-    halfway = {"validation": {"test_start": made_up.days(195, 0)[0]}, "models": {"forest": {"params": {"depth": 3}}}}
+def test_a_search_on_folds_too_large_for_a_task_scores_the_model_that_would_be_deployed(workspace, monkeypatch):
+    monkeypatch.setattr(shared_models, "Panel", partial(Panel, layout=Layout(part_rows=100)))
+    forest = {"params": {"depth": 3}, "grid": {"trees": [5, 20]}}
+    settings = made_up.SMALL_MODELS.changed({"validation": {"tuning_folds": 1}, "models": {"forest": forest}})
     development = workspace.source("feature_rows").where("trade_date < '2024-01-01'")
-    deployed = shared_models.forecast(workspace, development, "forest", settings.changed(halfway)).toPandas()
-    assert trial.score == pytest.approx(brute_force.auc(deployed.label, deployed.proba))
+    few, all_trees = shared_models.search(workspace, development, ["forest"], settings).orderBy("trial_no").collect()
+    halfway = settings.changed({"validation": {"test_start": made_up.days(195, 0)[0]}})
+    deployed = shared_models.forecast(workspace, development, "forest", halfway).toPandas()
+    assert few.score != all_trees.score == pytest.approx(brute_force.auc(deployed.label, deployed.proba))
+
+
+def test_a_search_with_quick_splits_stays_close_to_the_whole_one(workspace, monkeypatch):
+    def mean_auc(**options):
+        log = shared_models.search(workspace, workspace.source("feature_rows"), ["boosted"], settings, **options)
+        return log.toPandas().score.mean()
+
+    settings = made_up.SMALL_MODELS.changed({"validation": {"tuning_folds": 1}})
+    whole = mean_auc()
+    monkeypatch.setattr(shared_models, "Panel", partial(Panel, layout=Layout(part_rows=200)))
+    assert whole != mean_auc(quick_splits=True) == pytest.approx(whole, abs=0.03)
 
 
 def test_spaces_are_sampled_on_their_own_scale():
