@@ -18,9 +18,10 @@ from morrowcast.llm.ragged import Ragged, offsets_of
 
 MEMO_BYTES = 96 << 20
 
-# First bytes of characters that are certainly not white space: U+0085 to U+3000 start with the four left out.
-_VISIBLE = np.arange(256) > 0x20
-_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Bytes that start neither a special token nor white space, which from U+0085 to U+3000 has one of four first bytes.
+_SPECIAL_STARTS = "<["
+_STARTS_WORD = np.arange(256) > 0x20
+_STARTS_WORD[[*_SPECIAL_STARTS.encode(), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Holds every kind of place at which ``_chunks`` cuts.
@@ -36,7 +37,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data = text.values
     cuts = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    cuts[blanks] = _VISIBLE[data[1:][blanks]]
+    cuts[blanks] = _STARTS_WORD[data[1:][blanks]]
+    cuts[text.offsets - 1] = False
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cuts[1:][marks] = _LETTER[data[marks]]
     cuts[text.offsets] = True
@@ -56,6 +58,7 @@ class _Encoder:
         added = tokenizer.get_added_tokens_decoder().values()
         self._may_cut = (
             self._words(_PROBE) == [word for piece in pieces for word in self._words(piece)]
+            and all(token.content[0] in _SPECIAL_STARTS for token in added)
             and not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
         )
         self._forget()
