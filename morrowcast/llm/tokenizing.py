@@ -23,15 +23,18 @@ _SPECIAL_STARTS = "<["
 _STARTS_WORD = np.arange(256) > 0x20
 _STARTS_WORD[[*_SPECIAL_STARTS.encode(), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PUNCTUATION = "!\"#$%&'()*+,-.:;=?@"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+_LATIN = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 
 # Holds every kind of place at which ``_chunks`` cuts.
-_PROBE = "It's 12 345,  a b.c d,e.\nNew\nline \n\n\tend!? été ... 'll  x.\n\n(y)\r\n7 ́z "
+_PROBE = "It's 12 345,  a b.c d,e.\nNew\nline \n\n\tend!? été ... 'll  x.\n\n(y)\r\n7 \u0301z a" + "é".join(_PUNCTUATION)
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into about one word each; also returns the number of each text's first chunk.
 
-    A cut falls before the blank or line break that leads a word, and between a letter and a full stop or comma.
+    A cut falls before the blank or line break that leads a word, and between a Latin letter and punctuation.
     """
     text = Ragged.of_bytes(texts)
     data = text.values
@@ -39,8 +42,11 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     cuts[blanks] = _STARTS_WORD[data[1:][blanks]]
     cuts[text.offsets - 1] = False
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cuts[1:][marks] = _LETTER[data[marks]]
+    marks = np.flatnonzero((data[2:] > ord(" ")) & (data[2:] < ord("A"))) + 2
+    last = data[marks - 1]
+    # From U+00C0 to U+00FF, all but the signs of multiplication and division are letters.
+    accented = (data[marks - 2] == 0xC3) & (last != 0x97) & (last != 0xB7)
+    cuts[marks] = _IS_PUNCTUATION[data[marks]] & (_LETTER[last] | accented)
     cuts[text.offsets] = True
     offsets = np.flatnonzero(cuts)
     return Ragged(data, offsets).to_binary().view(pa.large_string()), offsets.searchsorted(text.offsets)
@@ -56,11 +62,13 @@ class _Encoder:
         self._tokenizer = tokenizer
         pieces = _chunks(pa.array([_PROBE]))[0].to_pylist()
         added = tokenizer.get_added_tokens_decoder().values()
+        cut_at = set(f" \n{_PUNCTUATION}")
         self._may_cut = (
             self._words(_PROBE) == [word for piece in pieces for word in self._words(piece)]
             and all(token.content[0] in _SPECIAL_STARTS for token in added)
-            and not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
+            and not any(token.lstrip or token.rstrip or cut_at & set(token.content) for token in added)
         )
+        self._spellings = self._learn_spellings()
         self._forget()
 
     def _words(self, text: str) -> list[str]:
@@ -68,6 +76,18 @@ class _Encoder:
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
+    def _learn_spellings(self) -> list[str] | None:
+        """By code point, how the tokenizer spells a leading blank and each Latin letter for its model.
+
+        None unless it keeps a run of those letters in one word and spells it letter by letter.
+        """
+        spellings = [chr(code) for code in range(256)]
+        for letter in _LATIN:
+            spellings[ord(letter)] = "".join(self._words(letter))
+        spellings[ord(" ")] = "".join(self._words(" a")).removesuffix("a")
+        probes = (_LATIN, _LATIN[::-1] * 3, f" {_LATIN}", " É")
+        return spellings if all(self._words(probe) == [probe.translate(spellings)] for probe in probes) else None
+
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.large_string()), Ragged.of_rows([], np.int32)
 
@@ -77,6 +97,15 @@ class _Encoder:
         ids = [encoding.ids for group in groups for encoding in encode(list(group), add_special_tokens=False)]
         return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([*map(len, ids)]))
 
+    def _plain_words(self, words: pa.Array) -> Ragged:
+        """Hand runs of Latin letters straight to the model; preparing one costs the library more than encoding it."""
+        spelled = "\0".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings).split("\0")
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets))
+
     def _remembered(self, chunks: pa.Array) -> Ragged:
         if self._known.nbytes + self._known_ids.values.nbytes + self._known_ids.offsets.nbytes > MEMO_BYTES:
             self._forget()
@@ -84,9 +113,15 @@ class _Encoder:
         found = pc.index_in(self._known, value_set=chunks).fill_null(-1).to_numpy()
         places = np.full(len(chunks), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known, self._known_ids = pa.concat_arrays([self._known, new]), self._known_ids.extended(self._each(new))
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(chunks.take(new), f"^ ?[{_LATIN}]+$").to_numpy(zero_copy_only=False)
+        is_plain = is_plain & (self._spellings is not None)
+        ids = self._each(chunks.take(new[~is_plain]))
+        if is_plain.any():
+            ids = ids.extended(self._plain_words(chunks.take(new[is_plain])))
+        new = np.concatenate([new[~is_plain], new[is_plain]])
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known, self._known_ids = pa.concat_arrays([self._known, chunks.take(new)]), self._known_ids.extended(ids)
         return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> Ragged:
