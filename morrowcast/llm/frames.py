@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from morrowcast.runtime import ship_package
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 
 
