@@ -31,11 +31,38 @@ def price_patterns(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.n
     return patterns[capacity - sizes] + np.eye(len(sizes))
 
 
+def _fullest(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """The fullest pattern around the largest remaining piece, sparing small pieces for later: a subset sum."""
+    largest, *others = np.arange(len(sizes)).repeat(np.minimum(demand, capacity // sizes))[::-1].tolist()
+    widths, room = sizes[others].tolist(), capacity - int(sizes[largest])
+    # Bit n of reachable[i] says that some of the first i other pieces add up to n.
+    reachable = [1]
+    for width in widths:
+        reachable.append((reachable[-1] | reachable[-1] << width) & (2 << room) - 1)
+    chosen, missing = [largest], reachable[-1].bit_length() - 1
+    for place in reversed(range(len(others))):
+        if not reachable[place] >> missing & 1:
+            chosen.append(others[place])
+            missing -= widths[place]
+    return np.bincount(chosen, minlength=len(sizes))
+
+
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Full patterns, each used until one of its sizes runs out, which makes them a triangular basis."""
+    basis, uses, left = np.diag((capacity // sizes).astype(float)), np.zeros(len(sizes)), demand.astype(float)
+    while left.any():
+        pattern = _fullest(sizes, np.ceil(left).astype(np.int64), capacity)
+        ratios = np.divide(left, pattern, out=np.full(len(left), np.inf), where=pattern > 0)
+        spent = ratios.argmin()
+        basis[spent], uses[spent] = pattern, ratios[spent]
+        left = np.where(ratios > ratios[spent] * (1 + 1e-12), left - ratios[spent] * pattern, 0)
+    return basis, uses
+
+
 def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and their fractional uses that meet ``demand`` with the fewest bins, by the revised simplex method."""
-    basis = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / basis.diagonal())
-    uses = inverse @ demand
+    basis, uses = _first_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
     bound = sizes @ demand / capacity
     for _ in range(_MAX_PRICINGS):
         duals = inverse.sum(axis=0)
@@ -59,19 +86,10 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     return basis.astype(np.int64), uses
 
 
-def _first_fit(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """The pattern that takes the largest remaining pieces that fit."""
-    pattern = np.zeros(len(sizes), np.int64)
-    for place in np.flatnonzero(demand)[::-1]:
-        pattern[place] = min(demand[place], capacity // sizes[place])
-        capacity -= pattern[place] * sizes[place]
-    return pattern
-
-
 def cutting_plan(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
     """Patterns as ``{size: pieces}`` with their whole numbers of bins, which use up ``histogram`` exactly.
 
-    The linear program's uses are rounded down. That leaves less than one bin per pattern, for first-fit decreasing.
+    The linear program's uses are rounded down. That leaves less than one bin per pattern, which is filled greedily.
     """
     if not histogram:
         return
@@ -88,4 +106,4 @@ def cutting_plan(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
     rounded = (use(pattern, uses + 1e-6) for pattern, uses in zip(*relaxed_plan(sizes, demand, capacity)))
     yield from ((pattern, bins) for pattern, bins in rounded if bins)
     while demand.any():
-        yield use(_first_fit(sizes, demand, capacity), np.inf)
+        yield use(_fullest(sizes, demand, capacity), np.inf)
