@@ -47,7 +47,7 @@ class Training:
 
     max_examples: int = 100_000
     max_features: int = 4096
-    min_evidence: float = 10.8
+    min_evidence: float = 6.6
     min_odds: float = 3.0
     l1: float = 0.3
     pairing: float = 1.0
