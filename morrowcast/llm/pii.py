@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from morrowcast.functions.expressions import once
+
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.3
 DOUBT_LOSS = 0.2
@@ -25,11 +27,6 @@ DOUBT_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking", "version
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals of a non-empty array by doubling steps; appending one total at a time would be quadratic."""
 
@@ -40,7 +37,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         powers = F.sequence(F.lit(0), F.log2(F.size(array)).cast("int"))
         return F.aggregate(F.transform(powers, lambda power: F.pow(2, power).cast("int")), array, step)
 
-    return _let(values, scan)
+    return once(values, scan)
 
 
 def _digits(match: Column) -> Column:
@@ -148,17 +145,17 @@ def _proposals(text: Column, recogniser: Recogniser) -> Column:
         def span(end: Column, i: Column) -> Column:
             width = F.lit(CONTEXT_CHARS)
             context = F.concat_ws("\n", F.right(gaps[i], width), F.left(gaps[i + 1], width))
-            score = F.when(recogniser.confirm(matches[i]), _let(context, lambda words: _score(recogniser, words)))
+            score = F.when(recogniser.confirm(matches[i]), once(context, lambda words: _score(recogniser, words)))
             return F.struct(F.lit(recogniser.kind), end - F.length(matches[i]), end, score)
 
         advances = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
         return F.transform(_running(advances, lambda a, b: a + b), span).cast(_SPANS)
 
     def locate(matches: Column) -> Column:
-        spans = _let(F.split(text, recogniser.pattern), lambda gaps: place(matches, gaps))
+        spans = once(F.split(text, recogniser.pattern), lambda gaps: place(matches, gaps))
         return F.when(F.exists(matches, recogniser.confirm), spans).otherwise(F.array().cast(_SPANS))
 
-    return _let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), locate)
+    return once(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), locate)
 
 
 def find_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, threshold: float = THRESHOLD) -> Column:
@@ -193,14 +190,14 @@ def redact(text: Column, spans: Column) -> Column:
     def replace(ordered: Column) -> Column:
         # In UTF-32 a position is found at once, where UTF-8 would be scanned from its start for every span.
         wide, reached = F.encode(text, "UTF-32"), _running(ordered["end"], F.greatest)
-        redacted = _let(wide, lambda encoded: _let(reached, lambda ends: rebuild(encoded, ordered, ends)))
+        redacted = once(wide, lambda encoded: once(reached, lambda ends: rebuild(encoded, ordered, ends)))
         return F.when(F.size(ordered) > 0, redacted).otherwise(text)
 
     def by_position(span: Column) -> Column:
         fields = {"start": span["start"], "longest_first": -span["end"], "end": span["end"], "kind": span["kind"]}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return _let(F.sort_array(F.transform(spans, by_position)), replace)
+    return once(F.sort_array(F.transform(spans, by_position)), replace)
 
 
 def redact_documents(
