@@ -1,30 +1,39 @@
-"""Forests and boosted trees for where there are many fits: one per series and window, or per setting and fold.
+"""Forests and boosted trees, with every split chosen from histogram sums over all training rows.
 
-MLlib spends a Spark job on every level of every tree, which suits one large fit but not thousands. Here a task grows
-whole trees on one bounded part of the rows. If the sample has more parts than one, a second pass sets every leaf
-from all rows.
+The learner never touches rows. It tells them where to go and *yields* a question whenever it needs a sum over them.
+One block in a task answers at once; ``operators.panel_trees`` answers the questions of many fits in one Spark pass.
+The answers are exact, so both ways give identical trees.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable, Generator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from operator import methodcaller
 from typing import NamedTuple
 
 import numpy as np
 
-from morrowcast.learners.linear import sigmoid
-from morrowcast.learners.sample import Block, Sample
+from morrowcast.learners.histograms import BINS, BinnedRows, bin_edges, scramble
+from morrowcast.learners.sample import Block, LocalSample, Sample
 from morrowcast.learners.trees import Ensemble, Trees
 
-BINS = 32
-_TREES_PER_TASK = 50
-_ENTRIES_PER_BATCH = 1 << 15
+type Question = Callable[[BinnedRows], np.ndarray]
+type Growth[T] = Generator[Question, np.ndarray, T]
+
+# Bin edges are the quantiles of this many random rows; all rows are then counted in those bins.
+EDGE_ROWS = 16_384
+
+_NODES_PER_QUESTION = 8192
+_ENTRIES_IN_CACHE = 1 << 15
 _NO_GAIN = 1e-12
 _LEAST_CURVATURE = 1e-3
 
+# Leaf values are multiples of this, so that their sum over trees is exact in any order.
+_VALUE_STEP = 2.0**-36
+
 # Fewer trees are the first ones of more, and a shallower forest is the top of a deeper one.
 _NESTED = {"forest": ("trees", "depth"), "boosted": ("trees",)}
 
@@ -38,108 +47,124 @@ class Limits(NamedTuple):
     inputs: np.ndarray
 
 
-def quantile_bins(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs' bins and their edges. Input j is in bin b or lower if it is at most ``edges[b, j]``."""
-    edges = np.quantile(z, np.arange(1, BINS + 1) / BINS, axis=0, method="lower")
-    return np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, z.T)]).astype(np.uint8), edges
+class _Level(NamedTuple):
+    """``cover`` counts the rows of all nodes of a level; the other fields describe those that may split."""
+
+    cover: np.ndarray
+    place: np.ndarray
+    tree: np.ndarray
+    parent: np.ndarray | None
+
+
+class _Cuts(NamedTuple):
+    """Per open node its best cut, and the count and gradient sum to the left of it and in all."""
+
+    gain: np.ndarray
+    column: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    whole: np.ndarray
 
 
-def _best_cuts(
-    bins: np.ndarray, node: np.ndarray, target: np.ndarray, leaf_size: np.ndarray, n_columns: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the gain, column and bin of the cut that lowers the squared error most, among its first columns."""
-    shape = (len(leaf_size), bins.shape[1], BINS)
-    cells = (np.arange(shape[0] * shape[1]) * BINS).reshape(shape[:2]).take(node, axis=0)
-    cells += bins
-    n_left = np.bincount(cells.ravel(), minlength=math.prod(shape)).reshape(shape).cumsum(axis=2, dtype=float)
-    sum_left = np.bincount(cells.ravel(), target.repeat(shape[1]), math.prod(shape)).reshape(shape).cumsum(axis=2)
-    n, total = n_left[:, :1, -1:], sum_left[:, :1, -1:]
+def _best_cuts(sums: np.ndarray, leaf_size: np.ndarray, n_columns: np.ndarray) -> _Cuts:
+    """The cuts that lower the squared error most, among each node's first ``n_columns``."""
+    (n_left, sum_left), (n, total), node = sums, sums[:, :, :1, -1:], np.arange(sums.shape[1])
     # Both sides have at least `leaf_size` rows exactly if the product of their sizes is large enough.
     product, smallest = n_left * (n - n_left), leaf_size[:, None, None]
-    gain = (sum_left - n_left * (total / n)) ** 2 * n / np.where(product >= smallest * (n - smallest), product, np.inf)
-    gain[np.arange(shape[1]) >= n_columns[:, None]] = 0
-    column, cut = np.divmod(gain.reshape(shape[0], -1).argmax(axis=1), BINS)
-    return gain[np.arange(shape[0]), column, cut], column, cut
-
-
-def _narrowed(chosen: np.ndarray, node: np.ndarray, *per_entry: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The entries of the ``chosen`` nodes, with those nodes renumbered from 0."""
-    if chosen.all():
-        return node, *per_entry
-    entries = np.flatnonzero(chosen.take(node))
-    return (np.cumsum(chosen) - 1).take(node.take(entries)), *(values.take(entries) for values in per_entry)
-
-
-def grow(
-    bins: np.ndarray,
-    edges: np.ndarray,
-    tree: np.ndarray,
-    row: np.ndarray,
-    target: np.ndarray,
-    limits: Limits,
-    random: np.random.Generator | None = None,
-) -> tuple[Trees, np.ndarray]:
-    """Grow a batch of regression trees level by level; entry i puts ``row[i]`` into ``tree[i]``.
-
-    With ``random``, every node draws the inputs it may use; without, it may use the first ones. Where a tree's leaves
-    run out, its best splits go first. Returns the trees, valued by their mean target, and each node's tree.
+    product[product < smallest * np.maximum(n - smallest, smallest)] = np.inf
+    gain = n_left * (total / np.maximum(n, 1))
+    gain -= sum_left
+    gain *= gain
+    gain /= product
+    gain[np.arange(gain.shape[1]) >= n_columns[:, None]] = 0
+    column, cut = np.divmod(gain.reshape(len(node), -1).argmax(axis=1), BINS)
+    return _Cuts(gain[node, column, cut] * n.ravel(), column, cut, sums[:, node, column, cut].T, sums[:, :, 0, -1].T)
+
+
+class _AmongDrawnInputs:
+    """A forest's search: each node draws its inputs by a hash of its tree and its path from the root."""
+
+    def __init__(self, names: np.ndarray, n_inputs: int) -> None:
+        self._names, self._inputs = names, scramble(np.arange(1, n_inputs + 1))
+
+    def __call__(self, level: _Level, limits: Limits) -> Growth[_Cuts]:
+        if level.parent is not None:
+            self._names = scramble(self._names[level.parent] + (1 + level.place % 2).astype(np.uint64))
+        found = []
+        for start in range(0, len(level.place), _NODES_PER_QUESTION):
+            some = slice(start, start + _NODES_PER_QUESTION)
+            drawn = scramble(self._names[some, None] ^ self._inputs).argsort(axis=1)[:, : limits.inputs.max()]
+            sums = yield methodcaller("histograms", len(level.cover), level.place[some], drawn)
+            cuts = _best_cuts(sums, limits.leaf_size[level.tree[some]], limits.inputs[level.tree[some]])
+            found.append(cuts._replace(column=drawn[np.arange(len(drawn)), cuts.column], whole=cuts.whole.copy()))
+        return _Cuts(*map(np.concatenate, zip(*found)))
+
+
+class _BySubtraction:
+    """Boosting's search: only the smaller child is counted, and its sibling is the parent less that."""
+
+    def __call__(self, level: _Level, limits: Limits) -> Growth[_Cuts]:
+        if level.parent is None:
+            sums = yield methodcaller("histograms", len(level.cover), level.place, None)
+        else:
+            left = level.place & ~1
+            smaller = left + (level.cover[left + 1] < level.cover[left])
+            asked, slot = np.unique(smaller, return_inverse=True)
+            sums = (yield methodcaller("histograms", len(level.cover), asked, None)).take(slot, axis=1)
+            larger = np.flatnonzero(smaller != level.place)
+            sums[:, larger] = self._above.take(level.parent[larger], axis=1) - sums.take(larger, axis=1)
+        self._above = sums
+        return _best_cuts(sums, limits.leaf_size[level.tree], limits.inputs[level.tree])
+
+
+def _grow(
+    rows: BinnedRows, limits: Limits, search: Callable[[_Level, Limits], Growth[_Cuts]]
+) -> Growth[tuple[Trees, np.ndarray]]:
+    """Grow the planted trees level by level. Where a tree's leaves run out, its best splits go first.
+
+    Returns the trees, with bins for thresholds and gradient sums for values, and each node's tree.
     """
-    n_inputs = bins.shape[1]
-    owner, node = np.arange(len(limits.depth)), tree
-    room, levels, first = limits.leaves - 1, [], 0
-    while len(owner):
-        # Record the level as leaves; the nodes that split are filled in below.
-        size = len(owner)
-        cover = np.bincount(node, minlength=size)
-        value = np.bincount(node, target, size) / np.maximum(cover, 1)
-        children = np.repeat(first + np.arange(size), 2).reshape(size, 2)
-        feature, threshold, gain = np.zeros(size, int), np.full(size, np.inf), np.zeros(size)
-        is_open = (len(levels) < limits.depth[owner]) & (cover >= 2 * limits.leaf_size[owner]) & (room[owner] > 0)
-        levels.append((children, feature, threshold, cover, gain, value, owner))
-        first += size
-        if not is_open.any():
+    roots = np.arange(len(limits.depth))
+    level, first = _Level(np.zeros(len(roots)), roots, roots, None), 0
+    room, owners, totals, splits = np.where(limits.depth > 0, limits.leaves - 1, 0), [roots], [], []
+    for depth in itertools.count(1):
+        cuts = yield from search(level, limits)
+        totals = totals or [cuts.whole]
+        rank_in_tree = np.argsort(np.lexsort((-cuts.gain, level.tree))) - level.tree.searchsorted(level.tree)
+        taken = np.flatnonzero((cuts.gain > _NO_GAIN) & (rank_in_tree < room[level.tree]))
+        if not len(taken):
+            break
+        (gain, column, cut, left, whole), parents = (values[taken] for values in cuts), level.place[taken]
+        splits.append((first + parents, column, cut, gain))
+        totals.append(np.concatenate([left, whole - left], axis=1).reshape(-1, 2))
+        owners.append(level.tree[taken].repeat(2))
+        room, first = room - np.bincount(level.tree[taken], minlength=len(room)), first + len(level.cover)
+
+        cover, tree = totals[-1][:, 0], owners[-1]
+        place = np.flatnonzero((depth < limits.depth[tree]) & (cover >= 2 * limits.leaf_size[tree]) & (room[tree] > 0))
+        if not len(place):
             break
+        moves = np.full((3, len(level.cover)), [[0], [0], [-2]])
+        moves[:, parents] = column, cut, np.arange(0, len(cover), 2)
+        rows.descend(*moves)
+        level = _Level(cover, place, tree[place], taken[place // 2])
+
+    cover, total = np.concatenate(totals).T
+    children, feature = np.arange(len(cover)).repeat(2).reshape(-1, 2), np.zeros(len(cover), int)
+    threshold, gain = np.zeros(len(cover), np.uint8), np.zeros(len(cover))
+    if splits:
+        parents, *chosen = map(np.concatenate, zip(*splits))
+        feature[parents], threshold[parents], gain[parents] = chosen
+        children[parents] = np.arange(len(roots), len(cover)).reshape(-1, 2)
+    return Trees(roots, len(splits), children, feature, threshold, cover, gain, total), np.concatenate(owners)
+
+
+def _salts(seed: int, numbers: range) -> np.ndarray:
+    return scramble(scramble(np.array([seed + 1])) + np.array(numbers, np.uint64))
 
-        owner = owner[is_open]
-        node, row, target = _narrowed(is_open, node, row, target)
-        if random:
-            drawn = random.random((len(owner), n_inputs)).argsort(axis=1)[:, : limits.inputs.max()]
-            offered = bins.take(drawn.take(node, axis=0) + row[:, None] * n_inputs)
-        else:
-            offered = bins.take(row, axis=0)
-        gains, features, cuts = _best_cuts(offered, node, target, limits.leaf_size[owner], limits.inputs[owner])
-        features = drawn[np.arange(len(owner)), features] if random else features
-        rank_in_tree = np.argsort(np.lexsort((-gains, owner))) - np.searchsorted(owner, owner)
-        taken = (gains > _NO_GAIN) & (rank_in_tree < room[owner])
-        parents, features, cuts = np.flatnonzero(is_open)[taken], features[taken], cuts[taken]
-        feature[parents], threshold[parents], gain[parents] = features, edges[cuts, features], gains[taken]
-        children[parents] = first + np.arange(2 * len(parents)).reshape(-1, 2)
-
-        node, row, target = _narrowed(taken, node, row, target)
-        node = 2 * node + (bins.take(row * n_inputs + features.take(node)) > cuts.take(node))
-        room = room - np.bincount(owner[taken], minlength=len(room))
-        owner = np.repeat(owner[taken], 2)
-    *columns, owners = map(np.concatenate, zip(*levels))
-    return Trees(np.arange(len(limits.depth)), len(levels) - 1, *columns), owners
-
-
-def _bagged(part: Block, n_trees: int, depth: int, leaf_size: int, seed: Sequence[int]) -> Trees:
-    """Trees on bootstrap draws of the rows, each split choosing among the square root of the inputs."""
-    random, (bins, edges), batches = np.random.default_rng(seed), quantile_bins(part.x), []
-    bounds = Limits(depth, len(part), leaf_size, math.isqrt(bins.shape[1]))
-    for batch in np.array_split(np.arange(n_trees), min(1 + n_trees * len(part) // _ENTRIES_PER_BATCH, n_trees)):
-        tree = np.arange(len(batch)).repeat(len(part))
-        row = np.sort(random.integers(len(part), size=(len(batch), len(part))), axis=1).ravel()
-        limits = Limits(*(np.full(len(batch), bound) for bound in bounds))
-        batches.append(grow(bins, edges, tree, row, part.label[row], limits, random)[0])
-    return Trees.joined(batches)
-
-
-def _leaf_counts(trees: Trees, block: Block) -> np.ndarray:
-    """The block's rows and up days per leaf."""
-    leaves = trees.leaves(block.x)
-    of_ups = leaves[:, block.label == 1]
-    return np.stack([np.bincount(reached.ravel(), minlength=len(trees.value)) for reached in (leaves, of_ups)])
+
+def _in_steps(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _VALUE_STEP) * _VALUE_STEP
 
 
 def family_of(candidate: str, params: Mapping) -> tuple:
@@ -147,95 +172,105 @@ def family_of(candidate: str, params: Mapping) -> tuple:
     return tuple(item for item in sorted(params.items()) if item[0] not in _NESTED[candidate])
 
 
-def fit_nested(
-    candidate: str, settings: Sequence[Mapping], fit: Callable[[list[Mapping]], Sequence[Ensemble]]
-) -> list[Ensemble]:
-    """One ensemble per setting, with ``fit`` called only for the largest of each family."""
-    nested, families = _NESTED[candidate], [family_of(candidate, params) for params in settings]
-    largest = {}
-    for family, params in zip(families, settings):
-        largest[family] = {**params, **{name: max(params[name], largest.get(family, params)[name]) for name in nested}}
-    fitted = dict(zip(largest, fit(list(largest.values()))))
-    return [
-        replace(whole, trees=whole.trees.limited(whole.trees.roots[: params["trees"]], params["depth"]))
-        for whole, params in zip(map(fitted.get, families), settings)
-    ]
-
-
-def _forest(sample: Sample, params: Mapping, seed: int) -> Ensemble:
-    n_trees = params["trees"]
-    batch = min(_TREES_PER_TASK, -(-n_trees // sample.n_parts))
-    bagged = partial(_bagged, depth=params["depth"], leaf_size=params["leaf_size"])
-    works = [
-        partial(bagged, n_trees=min(batch, n_trees - done), seed=[seed, done]) for done in range(0, n_trees, batch)
-    ]
-    trees = Trees.joined(sample.each(works))
-    if sample.n_parts > 1:
-        cover, ups = map(trees.rolled_up, sample.total(partial(_leaf_counts, trees)))
-        trees = replace(trees, cover=cover, value=ups / cover)
-    return Ensemble(trees, averaged=True)
-
-
-def fit_forest(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
+@dataclass(frozen=True)
+class Recipe:
+    """All that fixes the ensembles of some 'forest' or 'boosted' settings on one sample, apart from its rows.
+
+    Of a forest, only the trees with the given ``numbers`` are grown.
+    """
+
+    candidate: str
+    settings: Sequence[Mapping]
+    seed: int
+    edges: np.ndarray
+    n_rows: int
+    n_up: int
+    numbers: range
+
+    @classmethod
+    def of(cls, candidate: str, sample: Sample, settings: Sequence[Mapping], seed: int) -> Recipe:
+        edges, numbers = bin_edges(sample.draw(EDGE_ROWS, seed)), range(max(params["trees"] for params in settings))
+        return cls(candidate, settings, seed, edges, sample.n_rows, sample.n_up, numbers)
+
+    @property
+    def nodes_per_tree(self) -> int:
+        """About the most nodes that one tree of a forest can have."""
+        return max(2 * min(2 ** params["depth"], 1 + self.n_rows // params["leaf_size"]) for params in self.settings)
+
+    def _forest(self, rows: BinnedRows, params: Mapping, trees_at_once: int) -> Growth[Trees]:
+        """Trees on bootstrap draws, each split choosing among the square root of the inputs (Breiman 2001)."""
+        n_inputs, batches = self.edges.shape[1], []
+        bounds = Limits(params["depth"], 2**62, params["leaf_size"], math.isqrt(n_inputs))
+        for start in range(0, len(self.numbers), trees_at_once):
+            salts = _salts(self.seed, self.numbers[start : start + trees_at_once])
+            rows.plant_bagged(salts)
+            limits = Limits(*(np.full(len(salts), bound) for bound in bounds))
+            trees, _ = yield from _grow(rows, limits, _AmongDrawnInputs(salts, n_inputs))
+            batches.append(replace(trees, value=_in_steps(trees.value / np.maximum(trees.cover, 1))))
+        return Trees.joined(batches)
+
+    def _boosted(self, rows: BinnedRows, settings: Sequence[Mapping], start: float) -> Growth[list[Trees]]:
+        """Gradient boosting on log loss with Newton steps in the leaves (Friedman 2001).
+
+        All settings advance side by side on the same random draws, so that none depends on its company.
+        """
+        given = {name: np.array([params[name] for params in settings]) for name in settings[0]}
+        given["inputs"] = np.ceil(given["column_share"] * self.edges.shape[1]).astype(int)
+        random, steps, setting_of_tree = np.random.default_rng(self.seed), [], []
+        rows.start_boosting(len(settings), start)
+        for step, salt in enumerate(_salts(self.seed, self.numbers)[:, None]):
+            going = np.flatnonzero(given["trees"] > step)
+            limits = Limits(*(given[name][going] for name in Limits._fields))
+            columns = random.permutation(self.edges.shape[1])[: limits.inputs.max()]
+            rows.plant_boosted(salt, going, given["row_share"][going], columns)
+            trees, owner = yield from _grow(rows, limits, _BySubtraction())
+            trees = replace(trees, feature=columns[trees.feature])
+            rows.reach(trees)
+            curvature = (yield methodcaller("curvatures", len(owner))) + given["l2"][going[owner]]
+            value = _in_steps(given["rate"][going[owner]] * trees.value / np.maximum(curvature, _LEAST_CURVATURE))
+            rows.add(going, value)
+            steps.append(replace(trees, value=value))
+            setting_of_tree.append(going)
+        pool, setting_of_tree = Trees.joined(steps), np.concatenate(setting_of_tree)
+        return [replace(pool, roots=pool.roots[setting_of_tree == number]) for number in range(len(settings))]
+
+    def growth(self, rows: BinnedRows, trees_at_once: int) -> Growth[list[Ensemble]]:
+        """One ensemble per setting. Only the largest of each family is grown; the others are views of it."""
+        nested, largest = _NESTED[self.candidate], {}
+        families = [family_of(self.candidate, params) for params in self.settings]
+        for family, params in zip(families, self.settings):
+            largest[family] = {**params, **{name: max(params[name], largest.get(family, params)[name]) for name in nested}}
+        if self.candidate == "forest":
+            start, grown = 0.0, []
+            for params in largest.values():
+                grown.append((yield from self._forest(rows, params, trees_at_once)))
+        else:
+            start = float(_in_steps(np.log((self.n_up + 0.5) / (self.n_rows - self.n_up + 0.5))))
+            grown = yield from self._boosted(rows, list(largest.values()), start)
+        whole = {key: replace(trees, threshold=self.edges[trees.threshold, trees.feature]) for key, trees in zip(largest, grown)}
+
+        def view(trees: Trees, params: Mapping) -> Ensemble:
+            roots = trees.roots[: max(params["trees"] - self.numbers.start, 0)]
+            return Ensemble(trees.limited(roots, params["depth"]), start, averaged=self.candidate == "forest")
+
+        return [view(whole[family], params) for family, params in zip(families, self.settings)]
+
+    def grown_on(self, block: Block) -> list[Ensemble]:
+        """The ensembles, if ``block`` holds all of the sample's rows."""
+        rows = BinnedRows(block, self.edges)
+        growth, answer = self.growth(rows, 1 + _ENTRIES_IN_CACHE // len(block)), None
+        while True:
+            try:
+                answer = growth.send(answer)(rows)
+            except StopIteration as finished:
+                return finished.value
+
+
+def fit_forest(sample: LocalSample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
     """One random forest per setting."""
-    return fit_nested("forest", settings, lambda largest: [_forest(sample, params, seed) for params in largest])
-
-
-def _newton_leaves(residual: np.ndarray, curvature: np.ndarray, rate: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    return rate * residual / np.maximum(curvature + l2, _LEAST_CURVATURE)
-
-
-def _boosted(part: Block, settings: Sequence[Mapping], start: float, seed: int) -> list[Trees]:
-    """Boost all settings side by side on the same random draws, so that none depends on its company."""
-    given = {name: np.array([params[name] for params in settings]) for name in settings[0]}
-    random, (bins, edges) = np.random.default_rng(seed), quantile_bins(part.x)
-    given["inputs"] = np.ceil(given["column_share"] * bins.shape[1]).astype(int)
-    log_odds = np.full((len(settings), len(part)), start)
-    steps, setting_of_tree = [], []
-    for step in range(given["trees"].max()):
-        going = np.flatnonzero(given["trees"] > step)
-        tree, row = np.nonzero(random.random(len(part)) < given["row_share"][going, None])
-        limits = Limits(*(given[name][going] for name in Limits._fields))
-        columns = random.permutation(bins.shape[1])[: limits.inputs.max()]
-        proba = sigmoid(log_odds[going[tree], row])
-        trees, owner = grow(bins.take(columns, axis=1), edges[:, columns], tree, row, part.label[row] - proba, limits)
-        trees = replace(trees, feature=columns[trees.feature])
-        leaves, setting = trees.leaves(part.x), going[owner]
-        curvature = np.bincount(leaves[tree, row], proba * (1 - proba), len(owner))
-        value = _newton_leaves(trees.value * trees.cover, curvature, given["rate"][setting], given["l2"][setting])
-        log_odds[going] += value[leaves]
-        steps.append(replace(trees, value=value))
-        setting_of_tree.append(going)
-    pool, setting_of_tree = Trees.joined(steps), np.concatenate(setting_of_tree)
-    return [pool.limited(pool.roots[setting_of_tree == number], pool.depth) for number in range(len(settings))]
-
-
-def _leaf_gradients(trees: Trees, params: Mapping, start: float, block: Block) -> np.ndarray:
-    """Boost the block along given trees, and return its summed residual and curvature per leaf."""
-    sums, log_odds = np.zeros((2, len(trees.value))), np.full(len(block), start)
-    for root, leaves in zip(trees.roots, trees.leaves(block.x)):
-        proba, leaf = sigmoid(log_odds), leaves - root
-        own = np.stack([np.bincount(leaf, block.label - proba), np.bincount(leaf, proba * (1 - proba))])
-        sums[:, root : root + own.shape[1]] += own
-        log_odds += _newton_leaves(*own, params["rate"], params["l2"])[leaf]
-    return sums
-
-
-def _boosted_ensembles(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
-    start = float(np.log((sample.n_up + 0.5) / (sample.n_rows - sample.n_up + 0.5)))
-    batches = [[params] for params in settings] if sample.distributed else [settings]
-    results = sample.each([partial(_boosted, settings=batch, start=start, seed=seed) for batch in batches])
-    grown = [trees for batch in results for trees in batch]
-    if sample.n_parts > 1:
-        fits = list(zip(grown, settings))
-        sums = sample.total(lambda block: [_leaf_gradients(trees, params, start, block) for trees, params in fits])
-        grown = [
-            replace(trees, value=_newton_leaves(*own, params["rate"], params["l2"]))
-            for (trees, params), own in zip(fits, sums)
-        ]
-    return [Ensemble(trees, start) for trees in grown]
-
-
-def fit_boosted(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
-    """One gradient-boosted ensemble on log loss per setting (Friedman 2001, with Newton steps in the leaves)."""
-    return fit_nested("boosted", settings, lambda largest: _boosted_ensembles(sample, largest, seed))
+    return Recipe.of("forest", sample, settings, seed).grown_on(sample.block)
+
+
+def fit_boosted(sample: LocalSample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:
+    """One gradient-boosted ensemble per setting."""
+    return Recipe.of("boosted", sample, settings, seed).grown_on(sample.block)

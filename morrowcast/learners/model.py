@@ -129,7 +129,7 @@ def _filled(rows: pa.StructArray, name: str, default: float) -> np.ndarray:
     return np.where(np.isnan(values), default, values)
 
 
-def read_trees(nodes: pa.StructArray, input_names: pa.Array) -> Trees:
+def _read_trees(nodes: pa.StructArray, input_names: pa.Array) -> Trees:
     """Trees from rows of nodes in any order."""
     tree, own = (_filled(nodes, name, 0).astype(int) for name in ("tree_no", "node_no"))
     address = (tree << 32) + own
@@ -157,7 +157,7 @@ def _estimator(
         return Linear(intercept, _filled(inputs, "weight", 0))
     if candidate in TREE_MODELS:
         averaged = candidate == "forest"
-        return Ensemble(read_trees(nodes, inputs.field("feature")), 0.0 if averaged else intercept, averaged)
+        return Ensemble(_read_trees(nodes, inputs.field("feature")), 0.0 if averaged else intercept, averaged)
     if not layers:
         return Naive(intercept)
     layers = [(np.reshape(layer["weights"], (-1, len(layer["bias"]))), np.array(layer["bias"])) for layer in layers]

@@ -1,7 +1,8 @@
 """A feed-forward network with ReLU layers, dropout and early stopping.
 
-Every block runs mini-batch gradient descent from the shared weights, and the results are averaged (local SGD,
-Stich 2019). On a single block that is plain SGD.
+Every block runs mini-batch gradient descent at the stated ``rate`` from the shared weights, and every
+``averaging_epochs`` the results are averaged (local SGD, Stich 2019). Each epoch is still judged, and may be kept, on
+its own. On a single block that is plain SGD.
 """
 
 from __future__ import annotations
@@ -19,12 +20,6 @@ from morrowcast.learners.scores import auc
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
-# Epochs between two averagings on a cluster. Each epoch is still judged, and may be kept, on its own.
-_EPOCHS_PER_PASS = 10
-
-# Averaging k blocks divides an epoch's progress by k, so the rate grows with k as far as is stable (Goyal et al. 2017).
-_MAX_RATE_FACTOR = 8
-
 # Descent is far noisier than single precision, which is about twice as fast.
 _SINGLE = np.float32
 
@@ -100,8 +95,7 @@ class _Training:
         for depth, (weights, _) in enumerate(as_layers(flat, widths)):
             gain = 2 if depth < len(params["layers"]) else 1
             weights[:] = random.normal(0, np.sqrt(gain / len(weights)), weights.shape)
-        rate = params["rate"] * min(sample.n_blocks, _MAX_RATE_FACTOR)
-        return cls({**params, "rate": rate}, widths, seed, *holdout, flat, flat)
+        return cls(params, widths, seed, *holdout, flat, flat)
 
     @property
     def finished(self) -> bool:
@@ -161,8 +155,9 @@ def _holdout(sample: Sample, share: float) -> tuple[float, int]:
 
 
 def _advance(sample: Sample, running: Sequence[_Training]) -> None:
-    n_epochs = _EPOCHS_PER_PASS if sample.distributed else 1
-    sums = sample.total(lambda block: [run.train(block, n_epochs) for run in running])
+    # Inside one task there is nothing to average, so stopping after every epoch changes nothing and wastes none.
+    epochs = [run.params["averaging_epochs"] if sample.distributed else 1 for run in running]
+    sums = sample.total(lambda block: [run.train(block, n_epochs) for run, n_epochs in zip(running, epochs)])
     averaged = [total / (sample.n_rows - run.n_holdout) for run, total in zip(running, sums)]
     verdicts = sample.total(lambda block: [run.assess(block, snapshots) for run, snapshots in zip(running, averaged)])
     for run, snapshots, judged in zip(running, averaged, verdicts):

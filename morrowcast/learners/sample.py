@@ -1,19 +1,17 @@
 """How a learner reaches its training rows.
 
-Learners never hold a training set. They ask a sample to sum something over its blocks, or to run a step on one
-bounded part. A series is one block inside a task; a panel is many blocks across the cluster. The same learner
-serves both.
+Learners never hold a training set. They ask a sample to sum something over its blocks. A series is one block
+inside a task; a panel is many blocks across the cluster. The same learner serves both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Protocol, TypeVar
 
 import numpy as np
 
-T = TypeVar("T")
 Sums = TypeVar("Sums", np.ndarray, list)
 
 
@@ -46,15 +44,10 @@ class Sample(Protocol):
     n_rows: int
     n_up: int
     n_inputs: int
-    n_blocks: int
-    n_parts: int
     distributed: bool
 
     def total(self, work: Callable[[Block], Sums]) -> Sums:
-        """The sum of ``work`` over all ``n_blocks`` blocks. It returns an array or a list of arrays."""
-
-    def each(self, works: Sequence[Callable[[Block], T]]) -> list[T]:
-        """Run every work on one of ``n_parts`` random parts of the rows, taking the parts in turn."""
+        """The sum of ``work`` over all blocks. It returns an array or a list of arrays."""
 
     def draw(self, count: int, seed: int) -> np.ndarray:
         """The inputs of up to ``count`` random rows."""
@@ -63,21 +56,16 @@ class Sample(Protocol):
 class LocalSample:
     """The sample of a task that already holds all of its rows."""
 
-    n_blocks = 1
-    n_parts = 1
     distributed = False
 
     def __init__(self, block: Block) -> None:
-        self._block = block
+        self.block = block
         self.days = np.unique(block.day)
         self.n_rows, self.n_inputs = block.x.shape
         self.n_up = int(block.label.sum())
 
     def total(self, work: Callable[[Block], Sums]) -> Sums:
-        return work(self._block)
-
-    def each(self, works: Sequence[Callable[[Block], T]]) -> list[T]:
-        return [work(self._block) for work in works]
+        return work(self.block)
 
     def draw(self, count: int, seed: int) -> np.ndarray:
-        return self._block.x[np.random.default_rng(seed).permutation(self.n_rows)[:count]]
+        return self.block.x[np.random.default_rng(seed).permutation(self.n_rows)[:count]]

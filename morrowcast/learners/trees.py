@@ -77,13 +77,6 @@ class Trees:
                 reached[first_tree : first_tree + n_trees, first_row : first_row + n_rows] = node
         return reached
 
-    def rolled_up(self, at_leaves: np.ndarray) -> np.ndarray:
-        """Totals per leaf, extended to the nodes above them."""
-        totals = at_leaves.copy()
-        for nodes, splits in reversed(list(self.levels())):
-            totals[nodes[splits]] = totals[self.children[nodes[splits]]].sum(axis=1)
-        return totals
-
 
 @dataclass(frozen=True)
 class Ensemble(Estimator):

@@ -1,33 +1,26 @@
-"""The bridge to ``pyspark.ml``: its tree learners for the panel, and this library's steps as pipeline stages."""
+"""The bridge to ``pyspark.ml``: this library's steps as pipeline stages, and walking any pipeline forward."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, SERIES_DAY
-from morrowcast.functions.expressions import named, text_array
-from morrowcast.learners.ensembles import fit_nested
-from morrowcast.learners.model import Model, read_trees
+from morrowcast.functions.expressions import named
 from morrowcast.learners.preparation import Preparation
-from morrowcast.learners.trees import Ensemble
 from morrowcast.operators.features import with_features
-from morrowcast.operators.panel import Fold, Panel, PanelSample, calendar_folds
+from morrowcast.operators.panel import Fold, Panel, calendar_folds
 from morrowcast.operators.panel_fitting import prepared_samples
 from morrowcast.operators.splits import Splits
-from morrowcast.runtime import scratch_folder, together
+from morrowcast.runtime import together
 from morrowcast.settings import DEFAULTS, Settings
 
 
@@ -41,64 +34,6 @@ def _input_formulas(preparation: Preparation, sources: Sequence[str]) -> list[st
     ]
 
 
-def _tree_learner(candidate: str, params: Mapping, seed: int) -> Estimator:
-    shared = {"minInstancesPerNode": params["leaf_size"], "seed": seed}
-    if candidate == "forest":
-        # On 0/1 labels the regressor splits like the classifier, but it keeps sibling leaves that lean the same way.
-        return RandomForestRegressor(
-            numTrees=params["trees"], maxDepth=params["depth"], featureSubsetStrategy="sqrt", **shared
-        )
-    return GBTClassifier(
-        maxIter=params["trees"],
-        stepSize=params["rate"],
-        maxDepth=min(params["depth"], int(math.log2(params["leaves"]))),
-        subsamplingRate=params["row_share"],
-        featureSubsetStrategy=str(float(params["column_share"])),
-        **shared,
-    )
-
-
-def _ensemble(sample: PanelSample, candidate: str, params: Mapping) -> Ensemble:
-    panel, preparation = sample.panel, sample.preparation
-    inputs = _input_formulas(preparation, [f"x[{number}]" for number in range(len(panel.features))])
-    vectors = array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
-    training = panel.training.where(sample.fold.trains_on()).select("label", vectors)
-    fitted = _tree_learner(candidate, params, panel.settings.seed).fit(training)
-
-    # The saved node table is the only public way to the trees. Boosted log-odds are twice the weighted sum.
-    folder = scratch_folder(panel.spark, candidate)
-    fitted.save(folder)
-    scale = [1.0] * params["trees"] if candidate == "forest" else [2 * weight for weight in fitted.treeWeights]
-    names = [panel.features[number] for number in preparation.kept]
-    nodes = panel.spark.read.parquet(f"{folder}/data").select(
-        F.get(text_array(names), F.col("nodeData.split.featureIndex")).alias("feature"),
-        *named(
-            tree_no="treeID",
-            node_no="nodeData.id",
-            threshold="get(nodeData.split.leftCategoriesOrThreshold, 0)",
-            left_no="nodeData.leftChild",
-            right_no="nodeData.rightChild",
-            cover="nodeData.rawCount",
-            gain="nodeData.gain * nodeData.rawCount",
-            leaf_value=f"nodeData.prediction * array({', '.join(f'{factor}D' for factor in scale)})[treeID]",
-        ),
-    )
-    ordered = nodes.toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    trees = read_trees(ordered.to_struct_array().combine_chunks(), pa.array(names))
-    return Ensemble(trees, averaged=candidate == "forest")
-
-
-def fit_trees(sample: PanelSample, candidate: str, settings: Sequence[Mapping]) -> list[Model]:
-    """'forest' or 'boosted' models whose every split is chosen on all rows, however many there are.
-
-    MLlib's boosting has no ``l2`` and limits ``leaves`` through the depth.
-    """
-    fitted = fit_nested(
-        candidate, settings, lambda largest: [_ensemble(sample, candidate, params) for params in largest]
-    )
-    return [Model(candidate, sample.preparation, ensemble) for ensemble in fitted]
-
-
 class FeatureBuilder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage that adds the 27 features to a price history with events."""
 

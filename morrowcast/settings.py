@@ -188,7 +188,7 @@ class Models:
     )
     network: ModelSpace = ModelSpace(
         {
-            "layers": (64, 32), "rate": 0.01, "dropout": 0.2, "batch_size": 64,
+            "layers": (64, 32), "rate": 0.01, "dropout": 0.2, "batch_size": 64, "averaging_epochs": 10,
             "max_epochs": 100, "patience": 10, "holdout_share": 0.1, "stop_on": "loss",
         },
         grid={"layers": ((32, 16), (64, 32), (128, 64)), "rate": (0.005, 0.01, 0.05)},
@@ -236,6 +236,9 @@ class Settings:
         """
         return _overlay("", self, changes)
 
+    def as_json(self) -> str:
+        return json.dumps(asdict(self), default=str)
+
     def digest(self, *sections: str) -> str:
         """A digest of the named sections and the code version, to tell whether stored results are still current."""
         values = asdict(self)

@@ -34,7 +34,8 @@ def fit_and_predict(candidate: str, params: dict, train: pd.DataFrame, test: pd.
     """What a small model predicts when it is handed its rows directly, with no Spark in between."""
     x, later = (np.ascontiguousarray(rows[list(FEATURES)]) for rows in (train, test))
     preparation = fit_preparation(x, FEATURES, SMALL_MODELS.preprocessing)
-    sample = LocalSample(Block(np.arange(len(x)), train.label.to_numpy(), preparation.apply(x)))
+    days = np.array(train.trade_date, "datetime64[D]").astype(int)
+    sample = LocalSample(Block(days, train.label.to_numpy(), preparation.apply(x)))
     (estimator,) = LEARNERS[candidate](sample, [SMALL_MODELS.models[candidate].params | params], SMALL_MODELS.seed)
     return estimator.proba(preparation.apply(later))
 

@@ -120,3 +120,25 @@ def test_centring_spares_independent_levels():
     x = 100 + np.random.default_rng(0).normal(size=(200, 2))
     assert list(select_features(x, Preprocessing())[0]) == [1, 0]
     assert list(select_features(x, Preprocessing(vif_centered=True))[0]) == [0, 0]
+
+
+def test_a_boosted_tree_takes_the_best_cuts_and_newton_leaves():
+    block = rows(400)
+    (model,) = fit("boosted", block, {"trees": 1, "depth": 3, "rate": 0.5, "l2": 2.0})
+    trees, start = model.trees, brute_force.sigmoid(model.intercept)
+    residual, edges = block.label - start, np.quantile(block.x, np.arange(1, 32) / 32, axis=0, method="lower")
+
+    def check(node, inside):
+        assert trees.cover[node] == inside.sum()
+        if trees.children[node, 0] == node:
+            newton = 0.5 * residual[inside].sum() / (inside.sum() * start * (1 - start) + 2.0)
+            assert trees.value[node] == pytest.approx(newton, abs=1e-3)
+            return
+        sides = [(inside & (block.x[:, j] <= edge), inside & (block.x[:, j] > edge)) for j in range(5) for edge in edges[:, j]]
+        errors = [sum(residual[side].var() * side.sum() for side in pair) for pair in sides if min(map(sum, pair)) >= 20]
+        assert trees.gain[node] == pytest.approx(residual[inside].var() * inside.sum() - min(errors))
+        left = block.x[:, trees.feature[node]] <= trees.threshold[node]
+        check(trees.children[node, 0], inside & left)
+        check(trees.children[node, 1], inside & ~left)
+
+    check(0, np.ones(400, bool))

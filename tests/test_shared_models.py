@@ -10,11 +10,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 
 from morrowcast.columns import FEATURES, MODELS
+from morrowcast.learners.network import fit_network
 from morrowcast.learners.preparation import fit_preparation
+from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.operators import mllib
 from morrowcast.operators.market import price_history
 from morrowcast.operators.panel import Layout, Panel, calendar_folds
-from morrowcast.operators.panel_fitting import prepared_samples
+from morrowcast.operators.panel_fitting import fit_models, prepared_samples
 from morrowcast.operators.search import plan_trials, rank_trials, run_trials, sampled_points
 from morrowcast.operators.splits import refit_windows, single_holdout
 from morrowcast.plans import shared_models
@@ -24,7 +26,7 @@ from tests import brute_force, made_up
 from tests.compare import assert_same, fit_and_predict
 
 # Cuts a small panel as finely as a huge one is cut: many partitions, blocks and levels of summing.
-FINE = Layout(partition_rows=250, block_rows=200, part_rows=200, fan_in=3)
+FINE = Layout(partition_rows=250, block_rows=200, part_rows=200, fan_in=3, replayed_rounds=2, search_nodes=100)
 
 
 @pytest.fixture(scope="module")
@@ -69,9 +71,9 @@ def finely_cut(spark, rows):
 
 def test_a_finely_cut_panel_gives_the_exact_preparation_and_fit(finely_cut, rows):
     train, _ = brute_force.windows(rows)[0]
-    assert finely_cut.n_parts > 5
+    assert finely_cut.panel.n_partitions > 5
     assert_same(pd.DataFrame(finely_cut.preparation.described(FEATURES)), pd.DataFrame(brute_force.preparation(train)))
-    (model,) = finely_cut.fit("logistic", [{"c": 0.1}])
+    (model,) = fit_models(finely_cut, "logistic", [{"c": 0.1}])
     assert model.proba(rows[list(FEATURES)].to_numpy()) == pytest.approx(
         brute_force.proba(brute_force.logistic(train, 0.1), rows)
     )
@@ -90,18 +92,40 @@ def test_rolling_windows_of_a_panel_are_prepared_like_one_block(spark, rows, cen
         assert_same(*(pd.DataFrame(fitted.described(FEATURES)) for fitted in (sample.preparation, alone)))
 
 
-def test_forest_leaves_come_from_all_rows_of_a_finely_cut_panel(finely_cut, rows):
+@pytest.mark.parametrize(
+    "candidate, changes",
+    [("forest", {"trees": 30, "depth": 5}), ("boosted", {"trees": 3, "row_share": 0.7, "column_share": 0.6, "l2": 5.0})],
+)
+def test_passes_over_many_blocks_grow_the_very_trees_of_one_task(spark, finely_cut, rows, candidate, changes):
+    frame = made_up.table(spark, "feature_rows", rows)
+    (whole,) = prepared_samples(Panel(frame, [finely_cut.fold]))
+    assert whole.panel.fits_a_task(whole.fold) and not finely_cut.panel.fits_a_task(finely_cut.fold)
+    params = DEFAULTS.models[candidate].params | changes
+    (in_task,), (in_passes,) = (fit_models(sample, candidate, [params]) for sample in (whole, finely_cut))
+    ours, theirs = (pd.DataFrame(model.record(FEATURES)["nodes"][0].as_py()) for model in (in_task, in_passes))
+    pd.testing.assert_frame_equal(ours.drop(columns="threshold"), theirs.drop(columns="threshold"), check_exact=True)
+    np.testing.assert_allclose(ours.threshold, theirs.threshold, atol=1e-12)
+    if candidate == "boosted":
+        assert set(ours.groupby("tree_no").leaf_value.count()) == {15}
+        assert list(ours.cover[ours.node_no == 0] / whole.n_rows) == pytest.approx([0.7] * 3, abs=0.04)
+
+
+def test_the_network_steps_at_its_stated_rate_on_one_block_and_on_many(finely_cut, rows):
+    one_step = {"rate": 0.05, "dropout": 0, "batch_size": 10**6, "max_epochs": 1, "holdout_share": 0}
+    settings = [DEFAULTS.models.network.params | one_step | change for change in ({}, {"rate": 0.1}, {"rate": 0})]
     train, _ = brute_force.windows(rows)[0]
-    for model in finely_cut.fit("forest", [{"trees": 8, "depth": depth, "leaf_size": 10} for depth in (2, 6)]):
-        trees = model.estimator.trees
-        for leaves in trees.leaves(model.preparation.apply(train[list(FEATURES)].to_numpy())):
-            assert trees.value[leaves] == pytest.approx(train.label.groupby(leaves).transform("mean"))
+    z = finely_cut.preparation.apply(train[list(FEATURES)].to_numpy())
+    one_block = LocalSample(Block(np.arange(len(z)), train.label.to_numpy(), z))
+    for sample in (one_block, finely_cut):
+        stepped, doubled, start = fit_network(sample, settings, 42)
+        slope = (start.proba(z) - train.label).mean()
+        assert [stepped.layers[-1][1][0], doubled.layers[-1][1][0]] == pytest.approx([-0.05 * slope, -0.1 * slope], rel=1e-4)
 
 
-@pytest.mark.parametrize("candidate", ["svm", "network", "boosted"])
-def test_a_finely_cut_panel_still_learns(finely_cut, rows, candidate):
+@pytest.mark.parametrize("candidate, rate", [("svm", None), ("network", 1.6), ("boosted", 0.2)])
+def test_a_finely_cut_panel_still_learns(finely_cut, rows, candidate, rate):
     later = rows[rows.trade_date >= made_up.TEST_START]
-    (model,) = finely_cut.fit(candidate, [made_up.SMALL_MODELS.models[candidate].params | {"rate": 0.2}])
+    (model,) = fit_models(finely_cut, candidate, [made_up.SMALL_MODELS.models[candidate].params | {"rate": rate}])
     assert brute_force.auc(later.label, model.proba(later[list(FEATURES)].to_numpy())) > 0.7
 
 
@@ -149,15 +173,19 @@ def test_a_search_on_folds_too_large_for_a_task_scores_the_model_that_would_be_d
     assert few.score != all_trees.score == pytest.approx(brute_force.auc(deployed.label, deployed.proba))
 
 
-def test_a_search_with_quick_splits_stays_close_to_the_whole_one(workspace, monkeypatch):
-    def mean_auc(**options):
-        log = shared_models.search(workspace, workspace.source("feature_rows"), ["boosted"], settings, **options)
-        return log.toPandas().score.mean()
+def test_tree_searches_give_equal_fold_scores_however_finely_the_panel_is_cut(workspace, monkeypatch):
+    def scores():
+        log = shared_models.search(workspace, workspace.source("feature_rows"), ["forest", "boosted"], settings)
+        return {(row.params, row.fold_no): row.score for row in log.collect()}
 
-    settings = made_up.SMALL_MODELS.changed({"validation": {"tuning_folds": 1}})
-    whole = mean_auc()
-    monkeypatch.setattr(shared_models, "Panel", partial(Panel, layout=Layout(part_rows=200)))
-    assert whole != mean_auc(quick_splits=True) == pytest.approx(whole, abs=0.03)
+    models = {
+        "forest": {"params": {"depth": 3}, "grid": {"trees": [2, 7]}},
+        "boosted": {"params": {"trees": 3, "depth": 3}, "grid": {"l2": [0.001, 10]}},
+    }
+    settings = made_up.SMALL_MODELS.changed({"validation": {"tuning_folds": 2}, "models": models})
+    whole = scores()
+    monkeypatch.setattr(shared_models, "Panel", partial(Panel, layout=FINE))
+    assert scores() == whole and whole['{"l2": 0.001}', 1] != whole['{"l2": 10}', 1]
 
 
 def test_spaces_are_sampled_on_their_own_scale():
