@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A CSV cell: an optional quoted part, which may hold commas, line breaks and doubled quotes, then plain text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -29,6 +29,17 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value.
+
+    Spark's parsers stop after the first value. So the text is put into a list, before its own digest, which it cannot
+    hold and therefore cannot forge: that must come out as the second and last element.
+    """
+    seal = F.md5(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.coalesce(F.slice(listed, 2, 2) == F.array(seal), F.lit(False))
+
+
 def csv_header(body: Column) -> Column:
     """The names on the first line, unquoted and trimmed."""
     names = F.split(F.substring_index(body, "\n", 1), ",")

@@ -2,54 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY
 from morrowcast.functions.expressions import formulas
-from morrowcast.functions.text import decimal_number, iso_date, trimmed
+from morrowcast.functions.text import decimal_number, is_json, iso_date, trimmed
 from morrowcast.runtime import spread
 
-CHART_SCHEMA = """
-    chart struct<result: array<struct<
-        meta: struct<exchangeTimezoneName: string>,
-        timestamp: array<bigint>,
-        indicators: struct<quote: array<struct<close: array<double>>>>>>>,
-    _unreadable string
-"""
-_STRICT_JSON = {"columnNameOfCorruptRecord": "_unreadable", "allowSingleQuotes": "false"}
+# Only the first result and its first quote count, so the others stay text and may hold anything. Closes stay
+# variants, because a typed field would turn the string "Infinity" into a number.
+CHART_SCHEMA = "chart struct<result: array<string>>"
+RESULT_SCHEMA = "meta struct<exchangeTimezoneName: string>, timestamp array<bigint>, indicators string"
+INDICATORS_SCHEMA = "quote array<string>"
+QUOTE_SCHEMA = "close array<variant>"
 
 # Epoch seconds of the years 1 to 9999; anything beyond has no calendar day.
 _REAL_SECONDS = "BETWEEN -62135596800 AND 253402300799"
 
 
+def _parsed(text: Column, schema: str) -> Column:
+    return F.from_json(text, f"{schema}, _unreadable string", {"columnNameOfCorruptRecord": "_unreadable"})
+
+
 def _with_charts(payloads: DataFrame) -> DataFrame:
     utc = "timestamp_ntz'1970-01-01' + seconds * INTERVAL '1' SECOND"
     local_day = f"IF(seconds {_REAL_SECONDS}, date(convert_timezone('UTC', zone, {utc})), NULL)"
+    number = "try_cast(to_json(close) AS double)"
     body = F.when(F.col("provider") == "chart", F.col("body"))
     return (
-        payloads.withColumn("json", F.from_json(body, CHART_SCHEMA, _STRICT_JSON))
-        .withColumn("result", F.expr("get(json.chart.result, 0)"))
+        payloads.withColumns({"json": _parsed(body, CHART_SCHEMA), "is_json": is_json(body)})
+        .withColumn("result", _parsed(F.get("json.chart.result", 0), RESULT_SCHEMA))
+        .withColumn("quote", _parsed(F.get(F.from_json("result.indicators", INDICATORS_SCHEMA).quote, 0), QUOTE_SCHEMA))
         .withColumns(
             formulas(
                 zone="try_reflect('java.time.ZoneId', 'of', coalesce(result.meta.exchangeTimezoneName, 'Z'))",
                 times="coalesce(result.timestamp, array())",
-                closes="coalesce(get(result.indicators.quote, 0).close, array())",
+                closes="coalesce(quote.close, array())",
             )
         )
         .withColumns(
             formulas(
-                chart_fault="""CASE
-                    WHEN json._unreadable IS NOT NULL THEN 'not chart JSON'
+                chart_fault=f"""CASE
+                    WHEN NOT is_json OR coalesce(json._unreadable, result._unreadable) IS NOT NULL THEN 'not chart JSON'
                     WHEN result IS NULL THEN 'no result'
                     WHEN result.meta.exchangeTimezoneName IS NULL OR zone IS NULL THEN 'unknown time zone'
-                    WHEN size(times) NOT IN (0, size(closes)) THEN 'timestamps and closes differ in number' END"""
+                    WHEN size(times) = 0 THEN NULL
+                    WHEN size(times) != size(closes) THEN 'timestamps and closes differ in number'
+                    WHEN exists(closes, close -> {number} IS NULL AND to_json(close) != 'null') THEN 'not chart JSON'
+                    END"""
             )
         )
         .withColumns(
             formulas(
                 chart_points=f"""IF(chart_fault IS NULL, zip_with(times, closes, (seconds, close) ->
-                    named_struct('{DAY}', {local_day}, 'quote_value', nanvl(close, NULL))), NULL)"""
+                    named_struct('{DAY}', {local_day}, 'quote_value', {number})), NULL)"""
             )
         )
     )

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from morrowcast.columns import FEATURES, SERIES
 from morrowcast.functions.expressions import formulas, text_array
-from morrowcast.functions.text import iso_date
+from morrowcast.functions.text import is_json, iso_date, trimmed
 from morrowcast.runtime import spread
 
-# Values stay variants, because a typed field would quietly turn "1.5" into a number. The body is parsed inside an
-# envelope, because Spark stops at the end of the first JSON value: `complete` shows that nothing followed it.
-REQUEST_SCHEMA = "request struct<features: map<string, variant>, as_of: variant>, complete boolean, _unreadable string"
-_STRICT_JSON = {"columnNameOfCorruptRecord": "_unreadable", "allowSingleQuotes": "false"}
+# Values stay variants, because a typed field would quietly turn "1.5" into a number.
+REQUEST_SCHEMA = "features map<string, variant>, as_of variant, _unreadable string"
+_OPTIONS = {"columnNameOfCorruptRecord": "_unreadable"}
 
 # Written back as JSON, only a finite number is plain numeric text; strings, NaN and infinity come in quotes.
 _FINITE_NUMBER = "try_cast(to_json(value) AS double)"
@@ -31,15 +30,19 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
     ``reason`` says why a request is malformed and is null otherwise. ``x`` holds the features sent, in model order,
     ``errors`` the faulty feature names and ``as_of`` the date they belong to. A repeated name counts by its last value.
     """
-    envelope = F.concat(F.lit('{"request":'), F.coalesce("body", F.lit("{}")), F.lit(',"complete":true}'))
+    body = F.coalesce("body", F.lit("{}"))
     opened = spread(requests, "request_id", "received_at").withColumns(
-        {"json": F.from_json(envelope, REQUEST_SCHEMA, _STRICT_JSON), "expected": text_array(features)}
+        {
+            "json": F.from_json(body, REQUEST_SCHEMA, _OPTIONS),
+            "is_object": trimmed(body).startswith("{") & is_json(body),
+            "expected": text_array(features),
+        }
     ).withColumns(
         formulas(
-            readable="json._unreadable IS NULL AND json.complete IS TRUE AND json.request IS NOT NULL",
-            names="map_keys(json.request.features)",
-            numbers=f"transform(map_values(json.request.features), value -> {_FINITE_NUMBER})",
-            as_of_text="try_cast(json.request.as_of AS string)",
+            readable="is_object AND json._unreadable IS NULL",
+            names="map_keys(json.features)",
+            numbers=f"transform(map_values(json.features), value -> {_FINITE_NUMBER})",
+            as_of_text="try_cast(json.as_of AS string)",
         )
     )
     last_value = "get(numbers, size(names) - int(array_position(reverse(names), name)))"

@@ -46,6 +46,10 @@ def test_malformed_charts_give_a_reason_and_no_values(spark):
     cases = {
         whole[:-1]: "not chart JSON",
         "<html>busy</html>": "not chart JSON",
+        whole + "<html>oops": "not chart JSON",
+        whole + ",1": "not chart JSON",
+        chart("UTC", [1], ["Infinity"]): "not chart JSON",
+        chart("UTC", [1], [float("nan")]): "not chart JSON",
         chart("UTC", [1, 2], [1, "2"]): "not chart JSON",
         '{"chart":{"result":[]}}': "no result",
         chart("Nowhere/Town", [1], [1]): "unknown time zone",
@@ -56,6 +60,13 @@ def test_malformed_charts_give_a_reason_and_no_values(spark):
     assert parse(spark, "chart", *cases) == (list(cases.values()), [])
 
 
+def test_only_the_first_result_and_its_first_quote_count(spark):
+    body = json.loads(chart("UTC", [NEW_YEAR_UTC], [0.1 + 0.2]))
+    body["chart"]["result"][0]["indicators"]["quote"] += [{"close": "n/a"}, 7]
+    body["chart"]["result"] += [{"timestamp": "x"}, []]
+    assert parse(spark, "chart", f" {json.dumps(body)}\n") == ([None], [(0, 0, date(2025, 1, 1), 0.1 + 0.2)])
+
+
 def test_observations_skip_missing_markers_but_not_bad_dates(spark):
     reasons, values = parse(
         spark,
@@ -100,6 +111,7 @@ def test_well_formed_requests(spark):
 
 def test_malformed_requests(spark):
     bodies = ["", "null", "[]", "7", "{} x", "{}}", "{'features': null}", json.dumps({"features": SENT})[:-1]]
+    bodies += ['{},"complete":true} junk', '{},"x"] junk', "{},{}"]
     bodies += [{"features": []}, {"features": {}}, {"features": SENT, "debug": None}, {"as_of": "2024-01-02"}]
     bodies += [{"features": SENT, "as_of": day} for day in ("2023-02-29", "2024-1-2", "2024-01-02T00:00", 20240102, "")]
     assert all(row.reason for row in parsed_requests(spark, *bodies))
