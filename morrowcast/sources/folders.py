@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the session's Hadoop file systems. It can list, read and create, but never deletes."""
+    """A folder on the session's Hadoop file systems. It can list, read, create and move files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,6 +30,19 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._path, name))
+
+    def has_any(self, prefix: str) -> bool:
+        """Whether some name starts with ``prefix``. The listing ends at the first one."""
+        if not self._files.exists(self._path):
+            return False
+        listing = self._files.listStatusIterator(self._path)
+        while listing.hasNext():
+            if listing.next().getPath().getName().startswith(prefix):
+                return True
+        return False
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._path_type(self._path, name))
         try:
@@ -47,3 +61,29 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another name, under which it takes the place of an earlier edition."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        folder = self._files.resolvePath(self._path)
+        context = hadoop.FileContext.getFileContext(folder.toUri(), self._spark._jsc.hadoopConfiguration())
+        context.rename(self._path_type(folder, name), self._path_type(folder, new_name), options)
+
+
+class OwnFolder(Folder):
+    """A subfolder under a fresh random name. Only such a folder, made by this very run, can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self.make()
+        self._files.deleteOnExit(self._path)

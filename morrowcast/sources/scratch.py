@@ -7,7 +7,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morrowcast.runtime import scratch_folder
+from morrowcast.runtime import shared_folder
+from morrowcast.sources.folders import OwnFolder
 
 
 class Scratch:
@@ -19,18 +20,15 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._numbers = itertools.count()
-        self.path = scratch_folder(spark, purpose)
-        self._folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._files.mkdirs(self._folder)
-        self._files.deleteOnExit(self._folder)
+        self._folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/morrowcast", purpose)
+        self._folder.remove_on_exit()
+        self.path = self._folder.path
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._files.cancelDeleteOnExit(self._folder)
-        self._files.delete(self._folder, True)
+        self._folder.remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a scan of the result."""

@@ -1,45 +1,93 @@
-"""Output tables that a stopped or repeated job cannot damage.
+"""Output tables that a stopped or repeated job cannot damage, and plain folders for readers outside.
 
 Spark's plain ``overwrite`` deletes before it writes and its ``append`` repeats rows on a retry. Here every write goes
 to a new subfolder, and then one small note lists the subfolders that make up the table. Readers follow the newest
-note, so they never see half a write. Nothing is deleted. A table has one writer at a time.
+note, so they never see half a write. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from morrowcast.sources.folders import Folder
+from morrowcast.operators.dedupe import latest
+from morrowcast.sources.folders import Folder, OwnFolder
 
 _ISO_TIMES = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {"parquet": {}, "json": _ISO_TIMES, "csv": {"header": "true", "escape": '"', **_ISO_TIMES}}
+_WRITTEN_IN = "_written_in"
+
+# So many subfolders of equally many writes are compacted into one.
+FAN_IN = 8
+
+
+def _save(rows: DataFrame, path: str, file_format: str) -> None:
+    rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(path)
+
+
+def _load(spark: SparkSession, paths: list[str], file_format: str, schema: StructType | str) -> DataFrame:
+    rows = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema).load(paths)
+    return rows if paths else rows.limit(0)
+
+
+def export_files(rows: DataFrame, path: str, file_format: str) -> DataFrame:
+    """Write ``rows`` as the files ``part-00000`` and so on of a plain folder, and return them as read back.
+
+    The new files are complete before they take the places of the earlier ones, one by one. Surplus earlier files
+    become empty and nothing else in the folder is touched, so after a rerun any reader sees each row once.
+    """
+    spark = rows.sparkSession
+    folder, draft = Folder(spark, path), OwnFolder(spark, path, "_draft")
+    pattern, name_of = f"part-*.{file_format}", f"part-{{:05d}}.{file_format}".format
+    try:
+        _save(rows, f"{draft.path}/rows", file_format)
+        files = [f"rows/{name}" for name in draft.names(f"rows/{pattern}")]
+        if folder.has(name_of(len(files))):
+            _save(rows.limit(0), f"{draft.path}/none", file_format)
+            empty = draft.read(f"none/{draft.names(f'none/{pattern}')[0]}")
+            while folder.has(surplus := name_of(len(files))):
+                draft.create(surplus, empty)
+                files.append(surplus)
+        for number, name in enumerate(files):
+            folder.move(f"{draft.name}/{name}", name_of(number))
+    finally:
+        draft.remove()
+    return _load(spark, [path], file_format, rows.schema)
 
 
 class Table:
     """A Parquet, JSON Lines or CSV table.
 
     Writes take an optional ``tag``, such as a batch number. A write with the same tag as the one before is a
-    replay and changes nothing. ``partition`` is an integer SQL expression with a small range of values; it lets
-    :meth:`upsert` leave untouched partitions alone.
+    replay and changes nothing. Appends and upserts write only their own rows. Compaction keeps the subfolders few and
+    rewrites a row once for every ``FAN_IN``-fold growth of the number of writes.
+
+    A subfolder that this object wrote is removed once it has been superseded for ``keep_versions`` versions. Those of
+    earlier runs are never removed; whatever :attr:`folders` does not list can be expired from outside.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition: str = "0") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", keep_versions: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self._format = file_format
-        self._partition = partition
+        self._keep_versions = keep_versions
         self._notes = Folder(spark, f"{path}/_versions")
+        self._last_listed: dict[OwnFolder, int] = {}
 
     @property
     def version(self) -> int:
-        """How many writes have been completed."""
-        return self._notes.count("*.json")
+        """How many writes have been completed. The newest note is found by doubling steps, without a listing."""
+        version, step = 0, 1
+        while step:
+            found = self._notes.has(f"{version + step:08d}.json")
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        return version
 
     @property
     def exists(self) -> bool:
@@ -58,56 +106,64 @@ class Table:
         note = self._note()
         if schema is None and note["schema"] is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
+        if note["keys"]:
+            return self._resolved(note, note["folders"]).drop(_WRITTEN_IN)
         return self._load(note["folders"], schema or StructType.fromJson(note["schema"]))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
         if not self.has_written(tag):
-            self._commit([self._write(rows)], rows.schema, tag)
+            self._commit({"folders": [self._write(rows)], "schema": rows.schema.jsonValue(), "tag": tag})
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows`` and return just them, as read back."""
-        if not self.has_written(tag):
-            self._commit([*self._note()["folders"], self._write(rows)], rows.schema, tag)
+        self._add(rows, tag)
         return self._load(self._note()["folders"][-1:], rows.schema)
 
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None
-    ) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``merge(stored rows, changes)``."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], arrival: Sequence[str] = (), tag: str | None = None) -> None:
+        """Add the last of ``rows`` per key. Readers see each key's last row by ``arrival``, and then by write."""
+        winners = latest(rows.withColumn(_WRITTEN_IN, F.lit(self.version + 1)), keys, *arrival, _WRITTEN_IN)
+        self._add(winners, tag, keys=list(keys), arrival=list(arrival))
+
+    def _add(self, rows: DataFrame, tag: str | None, **about: list[str]) -> None:
         if self.has_written(tag):
             return
-        folders = self._note()["folders"]
-        touched = self._touched(folders, changes)
-        merged = merge(self._load(touched, changes.schema), changes)
-        written = self._write(merged.withColumn("part", F.expr(self._partition)), "part")
-        fresh = [f"{written}/{part}" for part in Folder(self.spark, f"{self.path}/{written}").names("part=*")]
-        self._commit(sorted(set(folders) - set(touched)) + fresh, merged.schema, tag)
-
-    def _touched(self, folders: list[str], rows: DataFrame) -> list[str]:
-        if not folders:
-            return []
-        parts = {f"part={part}" for (part,) in rows.selectExpr(self._partition).distinct().collect()}
-        return [name for name in folders if name.rpartition("/")[2] in parts]
+        note = self._note()
+        folders, writes = note["folders"], note["writes"]
+        while len(writes) >= FAN_IN and writes[-FAN_IN] == writes[-1]:
+            folders[-FAN_IN:] = [self._write(self._resolved(note, folders[-FAN_IN:]))]
+            writes[-FAN_IN:] = [FAN_IN * writes[-1]]
+        folders.append(self._write(rows))
+        writes.append(1)
+        self._commit(note | about | {"schema": rows.schema.jsonValue(), "tag": tag})
+
+    def _resolved(self, note: dict, folders: list[str]) -> DataFrame:
+        rows = self._load(folders, StructType.fromJson(note["schema"]))
+        return latest(rows, note["keys"], *note["arrival"], _WRITTEN_IN) if note["keys"] and len(folders) > 1 else rows
 
     def _note(self) -> dict:
         version = self.version
-        if not version:
-            return {"folders": [], "schema": None, "tag": None}
-        return json.loads(self._notes.read(f"{version:08d}.json"))
+        note = json.loads(self._notes.read(f"{version:08d}.json")) if version else {"folders": []}
+        return {"schema": None, "tag": None, "keys": [], "arrival": [], "writes": [1] * len(note["folders"])} | note
 
     def _load(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        reader = self.spark.read.format(self._format).options(**_FORMAT_OPTIONS[self._format]).schema(schema)
-        rows = reader.load([f"{self.path}/{name}" for name in folders])
-        return rows if folders else rows.limit(0)
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        name = f"v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(*partition_by).save(f"{self.path}/{name}")
-        return name
-
-    def _commit(self, folders: list[str], schema: StructType, tag: str | None) -> None:
-        note = {"folders": folders, "schema": schema.jsonValue(), "tag": tag}
-        self._notes.create(f"{self.version + 1:08d}.json", json.dumps(note).encode())
+        return _load(self.spark, [f"{self.path}/{name}" for name in folders], self._format, schema)
+
+    def _write(self, rows: DataFrame) -> str:
+        version = self.version + 1
+        folder = OwnFolder(self.spark, self.path, f"v{version:08d}")
+        if self._keep_versions is not None:
+            self._last_listed[folder] = version
+        _save(rows, folder.path, self._format)
+        return folder.name
+
+    def _commit(self, note: dict) -> None:
+        version = self.version + 1
+        self._notes.create(f"{version:08d}.json", json.dumps(note).encode())
+        for folder, last_listed in list(self._last_listed.items()):
+            if folder.name in note["folders"]:
+                self._last_listed[folder] = version
+            elif version - last_listed > self._keep_versions:
+                folder.remove()
+                del self._last_listed[folder]

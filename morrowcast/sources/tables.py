@@ -38,6 +38,8 @@ MODEL_VALUES = {
 }
 # Kernel machines and networks need one more column, which a registry may lack as long as it holds none of them.
 MODEL_PARAMETERS = {**MODEL_VALUES, "layers": "array<struct<weights: array<double>, bias: array<double>>>"}
+# Where a version came from. Versions registered elsewhere have none.
+MODEL_LINEAGE = _typed("string", "kind", "training_run", "promotion_reason")
 
 LAYOUTS: dict[str, dict[str, str]] = {
     "series_config": {

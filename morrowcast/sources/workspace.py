@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.runtime import scratch_folder, together
 from morrowcast.sources.folders import Folder
-from morrowcast.sources.store import Table
-from morrowcast.sources.tables import LAYOUTS, MODEL_PARAMETERS, ddl, read_table
+from morrowcast.sources.store import Table, export_files
+from morrowcast.sources.tables import LAYOUTS, MODEL_LINEAGE, MODEL_PARAMETERS, ddl, read_table
+
+
+def _format_of(name: str) -> str:
+    suffix = name.rpartition(".")[2]
+    return suffix if suffix in ("json", "csv") else "parquet"
 
 
 @dataclass(frozen=True)
@@ -18,11 +23,13 @@ class Workspace:
     """A read-only ``data_dir`` of input tables and a ``work_dir`` for everything that jobs write.
 
     Inputs that grow are never copied: the live prices and the registry are the input table plus a log of additions.
+    A running job removes what it wrote itself ``keep_versions`` versions after superseding it; None keeps everything.
     """
 
     spark: SparkSession
     data_dir: str
     work_dir: str
+    keep_versions: int | None = 32
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Workspace:
@@ -32,17 +39,27 @@ class Workspace:
     def source(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def after_source(self, name: str, added: DataFrame) -> DataFrame:
+        """The rows of an input table, if there is one, followed by those ``added`` here."""
+        if not Folder(self.spark, self.data_dir).has(f"{name}.parquet"):
+            return added
+        return self.source(name).unionByName(added, allowMissingColumns=True)
+
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
     def within(self, name: str) -> Workspace:
         """The same inputs, with results kept in the subfolder ``name``."""
-        return Workspace(self.spark, self.data_dir, self.path(name))
+        return replace(self, work_dir=self.path(name))
 
-    def table(self, name: str, partition: str = "0") -> Table:
+    def table(self, name: str) -> Table:
         """The output table ``name``: JSON Lines or CSV if the name ends in ``.json`` or ``.csv``, else Parquet."""
-        suffix = name.rpartition(".")[2]
-        return Table(self.spark, self.path(name), suffix if suffix in ("json", "csv") else "parquet", partition)
+        return Table(self.spark, self.path(name), _format_of(name), self.keep_versions)
+
+    def export(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
+        """Write plain folders at fixed paths, which any tool can read, and return them as read back."""
+        writes = (partial(export_files, rows, self.path(name), _format_of(name)) for name, rows in tables.items())
+        return together(self.spark, *writes)
 
     def publish(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
         """Replace several output tables at the same time and return them as read back."""
@@ -67,7 +84,5 @@ class Workspace:
 
     def registry(self) -> DataFrame:
         """All model versions: those registered here and those of the input, if it has any."""
-        added = self.registry_log.read(ddl({**LAYOUTS["model_versions"], **MODEL_PARAMETERS}))
-        if not Folder(self.spark, self.data_dir).count("model_versions.parquet"):
-            return added
-        return self.source("model_versions").unionByName(added, allowMissingColumns=True)
+        added = self.registry_log.read(ddl({**LAYOUTS["model_versions"], **MODEL_PARAMETERS, **MODEL_LINEAGE}))
+        return self.after_source("model_versions", added)

@@ -19,12 +19,8 @@ from morrowcast.streaming.state import with_memory
 
 
 def current_verdicts(workspace: Workspace) -> Table:
-    """One short row per series, in hash buckets so that a batch of few series rewrites few of them."""
-    return workspace.table("stream/drift_verdicts", partition=f"pmod(hash({SERIES}), 16)")
-
-
-def _replace_series(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, SERIES, "left_anti").unionByName(changes)
+    """The latest verdict of every series."""
+    return workspace.table("stream/drift_verdicts")
 
 
 def watch_drift(workspace: Workspace, rows: DataFrame, settings: Settings = DEFAULTS) -> DataStreamWriter:
@@ -32,7 +28,7 @@ def watch_drift(workspace: Workspace, rows: DataFrame, settings: Settings = DEFA
 
     Only the days that can still fall into a window are remembered. A late row takes its place among them by date.
     """
-    rules = settings.monitoring
+    rules, current = settings.monitoring, current_verdicts(workspace)
     n_days = rules.reference_rows and max(rules.current_rows + rules.reference_rows, rules.min_rows)
 
     def in_place(days: pd.DataFrame) -> pd.DataFrame:
@@ -43,7 +39,7 @@ def watch_drift(workspace: Workspace, rows: DataFrame, settings: Settings = DEFA
         verdicts = materialize(drift_summary(tests, rules))
         together(
             workspace.spark,
-            lambda: current_verdicts(workspace).upsert(verdicts, _replace_series, tag),
+            lambda: current.upsert(verdicts, [SERIES], tag=tag),
             lambda: record_verdicts(workspace, verdicts, tag),
         )
 

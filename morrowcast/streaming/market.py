@@ -21,15 +21,16 @@ from morrowcast.streaming.state import REMEMBERED, advancing, with_memory
 
 
 def latest_quotes(workspace: Workspace) -> Table:
-    """Kept in spans of four weeks: quotes are for recent days, so older spans are rarely rewritten."""
-    return workspace.table("stream/latest_quotes", partition=f"unix_date({DAY}) DIV 28")
+    """The last value of every symbol and day."""
+    return workspace.table("stream/latest_quotes")
 
 
 def upsert_quotes(workspace: Workspace, quotes: DataFrame) -> DataStreamWriter:
-    """Keep the last value of every symbol and day. Quotes may come in any order and however late."""
+    """Keep :func:`latest_quotes` current, writing only each batch's own winners. Quotes may come however late."""
+    table = latest_quotes(workspace)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        latest_quotes(workspace).upsert(batch, lambda stored, new: market.daily_values(stored.unionByName(new)), tag)
+        table.upsert(batch, ["symbol", DAY], ["received_at", "quote_id"], tag)
 
     return for_each_batch(workspace, "latest_quotes", market.usable_quotes(quotes), handle)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from morrowcast.operators.registry import SERIES_ALIAS, with_version_at
@@ -20,8 +21,9 @@ def answer_requests(workspace: Workspace, requests: DataFrame, settings: Setting
     """Answer each request that carries features once, with the version registered when it was received.
 
     The registry is read anew for each batch, so new versions need no restart. Responses go to ``stream/responses``
-    and malformed requests to ``stream/quarantine``.
+    and malformed requests to ``stream/quarantine``. A version without parameters counts as no model.
     """
+    responses, quarantine = workspace.table("stream/responses"), workspace.table("stream/quarantine")
 
     def answer(parsed: DataFrame) -> DataFrame:
         versions = workspace.registry()
@@ -31,8 +33,7 @@ def answer_requests(workspace: Workspace, requests: DataFrame, settings: Setting
         resolved = materialize(with_version_at(asking, versions, "received_at", "request_id"))
         return score_by_model_id(resolved, versions, "request_id").select(
             "request_id",
-            "version_no",
-            "candidate",
+            *(F.when(F.col("proba_up").isNotNull(), F.col(name)).alias(name) for name in ("version_no", "candidate")),
             "proba_up",
             direction(settings.backtest.threshold).alias("direction"),
         )
@@ -41,8 +42,8 @@ def answer_requests(workspace: Workspace, requests: DataFrame, settings: Setting
         parsed = materialize(parse_requests(batch))
         together(
             workspace.spark,
-            lambda: workspace.table("stream/responses").append(answer(parsed), tag),
-            lambda: workspace.table("stream/quarantine").append(parsed.dropna(subset="reason").drop("x", "as_of"), tag),
+            lambda: responses.append(answer(parsed), tag),
+            lambda: quarantine.append(parsed.dropna(subset="reason").drop("x", "as_of"), tag),
         )
 
     return for_each_batch(workspace, "responses", first_sightings(requests, "request_id"), handle)
@@ -50,10 +51,11 @@ def answer_requests(workspace: Workspace, requests: DataFrame, settings: Setting
 
 def count_traffic(workspace: Workspace, log: DataFrame) -> DataStreamWriter:
     """Keep running counts of served predictions in ``stream/traffic``. No entry is too late to count."""
+    traffic = workspace.table("stream/traffic")
 
     def handle(batch: DataFrame, tag: str) -> None:
         # Each batch holds the complete counts, so writing it again after a replay does no harm.
-        workspace.table("stream/traffic").replace(batch)
+        traffic.replace(batch)
 
     entries = first_sightings(log.select("log_id", "served_at", *TRAFFIC_KEYS), "log_id")
     return for_each_batch(workspace, "traffic", traffic_counts(entries), handle).outputMode("complete")

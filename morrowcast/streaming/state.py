@@ -19,19 +19,32 @@ from morrowcast.sources.tables import ddl
 # Marks rows that were passed on before and now only stand in for a series' past.
 REMEMBERED = "remembered"
 
+# Rows wait for their repeats until this much has gathered.
+_HELD_BYTES = 64 << 20
+
 
 def _first_arrivals(rows: pd.DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> pd.DataFrame:
     return rows.sort_values(list(arrival)).drop_duplicates(list(keys))
 
 
 def _thinned(stream: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ()) -> DataFrame:
-    """Drop repeats of a key where they are read. Stateful operators would send a flood of them to one task."""
+    """Drop a partition's repeats of a key where they are read. Stateful operators would send a flood to one task."""
     ship_package(stream.sparkSession)
 
+    def firsts(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(batches)
+        return rows.take(_first_arrivals(rows.select([*keys, *arrival]).to_pandas(), keys, arrival).index.to_numpy())
+
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            firsts = _first_arrivals(batch.select([*keys, *arrival]).to_pandas(), keys, arrival)
-            yield batch.take(firsts.index.to_numpy())
+            held.append(batch)
+            if sum(rows.nbytes for rows in held) > _HELD_BYTES:
+                held = [firsts(held)]
+                if held[0].nbytes > _HELD_BYTES / 2:
+                    yield held.pop()
+        if held:
+            yield firsts(held)
 
     return stream.mapInArrow(thin, stream.schema)
 

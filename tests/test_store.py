@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from morrowcast.operators.dedupe import latest
 from morrowcast.runtime import materialize, scratch_folder, shared_folder
 from morrowcast.settings import DEFAULTS, TRAINING_SECTIONS
-from morrowcast.sources.store import Table
+from morrowcast.sources import store
+from morrowcast.sources.scratch import Scratch
+from morrowcast.sources.store import Table, export_files
 from morrowcast.sources.tables import ContractError, read_table
 from tests.compare import assert_same
 
@@ -48,18 +49,33 @@ def test_a_write_that_stops_halfway_is_invisible(spark, tmp_path):
     assert ids(table.replace(spark.range(3))) == [0, 1, 2]
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition="id DIV 10")
+def test_an_upsert_writes_only_its_own_winners(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.upsert(spark.range(1000).selectExpr("id", "2 AS edition"), ["id"], ["edition"])
+    table.upsert(spark.sql("VALUES (5L, 3), (5L, 1), (6L, 1) AS t(id, edition)"), ["id"], ["edition"])
+    assert spark.read.parquet(table.folders[-1]).count() == 2
+    assert ids(table.read()) == list(range(1000))
+    assert Table(spark, str(tmp_path)).read().where("edition != 2").collect() == [(5, 3)]
+
 
-    def newest(stored, changes):
-        return latest(stored.unionByName(changes), ["id"], "edition")
+def test_compaction_keeps_the_rows_and_a_run_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FAN_IN", 2)
+    Table(spark, str(tmp_path)).upsert(spark.range(3).selectExpr("id", "0 AS edition"), ["id"])
+    table = Table(spark, str(tmp_path), keep_versions=0)
+    (from_earlier_run,) = table.folders
+    for edition in range(1, 6):
+        table.upsert(spark.range(2, 2 + edition % 3).selectExpr("id", f"{edition} AS edition"), ["id"])
+    assert sorted(table.read().collect()) == [(0, 0), (1, 0), (2, 5), (3, 5)]
+    assert (table.version, len(table.folders)) == (6, 3)
+    assert set(map(str, tmp_path.glob("v*"))) == {from_earlier_run, *table.folders}
 
-    table.upsert(spark.range(-10, 20).selectExpr("id", "1 AS edition"), newest)
-    before = set(table.folders)
-    table.upsert(spark.range(18, 22).selectExpr("id", "2 AS edition"), newest)
-    assert {Path(folder).name for folder in before & set(table.folders)} == {"part=-1", "part=0"}
-    assert ids(table.read()) == list(range(-10, 22))
-    assert ids(table.read().where("edition = 2")) == [18, 19, 20, 21]
+
+@pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
+def test_a_smaller_export_replaces_a_larger_one_and_spares_other_files(spark, tmp_path, file_format):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    export_files(spark.range(9, numPartitions=3), str(tmp_path), file_format)
+    assert ids(export_files(spark.range(2, numPartitions=1), str(tmp_path), file_format)) == [0, 1]
+    assert [path.name for path in tmp_path.glob("_*")] == ["_notes.txt"]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
@@ -87,6 +103,9 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert ids(materialize(spark.range(3))) == [0, 1, 2]
     assert scratch_folder(spark, "one").startswith(shared_folder(spark))
     assert scratch_folder(spark, "one") != scratch_folder(spark, "one")
+    with Scratch(spark, "one") as scratch:
+        assert ids(scratch.store(spark.range(2))) == [0, 1] and scratch.path.startswith(shared_folder(spark))
+    assert not Path(scratch.path).exists()
 
 
 def test_settings_are_overridden_checked_and_digested():
