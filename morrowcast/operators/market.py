@@ -71,11 +71,21 @@ def event_history(events: DataFrame) -> DataFrame:
     return latest(valid, event_keys(events), "event_id")
 
 
-def set_aside(raw: DataFrame, kept: DataFrame, checks: Sequence[Check], record_id: str, date_column: str) -> DataFrame:
-    """The raw rows that did not make it into ``kept``, each with its ``reason`` and the checks it failed."""
-    reason = f"IF({date_column} IS NULL, 'undated', IF(size(failed) > 0, 'invalid', 'superseded'))"
-    dropped = raw.join(kept.select(record_id), record_id, "left_anti")
-    return dropped.withColumn("failed", failed_checks(checks)).withColumn("reason", F.expr(reason))
+def set_aside(
+    raw: DataFrame, checks: Sequence[Check], record_id: str, date_column: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The raw rows that make it into no history, each with its ``reason`` and the checks it failed.
+
+    Faulty rows are found by a filter. Sound ones are matched only against the few days that occur more than once.
+    """
+    judged = raw.withColumn("failed", failed_checks(checks))
+    judged = judged.withColumn(
+        "reason", F.expr(f"IF({date_column} IS NULL, 'undated', IF(size(failed) > 0, 'invalid', 'superseded'))")
+    )
+    day, sound = [*keys, date_column], judged.where("reason = 'superseded'")
+    repeated = sound.groupBy(*day).agg(F.max(record_id).alias("_last"), F.count("*").alias("_n")).where("_n > 1")
+    superseded = sound.join(repeated, day).where(f"{record_id} < _last").select(judged.columns)
+    return judged.where("reason != 'superseded'").union(superseded)
 
 
 def with_events(history: DataFrame, events: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowcast.columns import DAY
+from morrowcast.columns import DAY, SERIES
 from morrowcast.operators.contracts import EVENT_CHECKS, PRICE_CHECKS, enforce, feature_violations
 from morrowcast.operators.features import build_dataset, feature_columns
-from morrowcast.operators.market import event_history, price_history, set_aside
+from morrowcast.operators.market import price_history, set_aside
 from morrowcast.operators.quality import validation_summary
 from morrowcast.runtime import materialize, together
 from morrowcast.settings import DEFAULTS, Settings
@@ -50,10 +50,10 @@ def read_features(workspace: Workspace) -> DataFrame:
 
 def featurize(workspace: Workspace, prices: DataFrame, events: DataFrame) -> DataFrame:
     """Replace the table ``features`` and return it. Invalid and superseded input rows go to quarantine."""
-    history = price_history(prices)
+    event_owner = [SERIES] if SERIES in events.columns else []
 
     def store() -> DataFrame:
-        dataset = materialize(build_dataset(history, events))
+        dataset = materialize(build_dataset(price_history(prices), events))
         enforce(feature_violations(dataset), "The new feature table")
         workspace.table("features").replace(dataset)
         return read_features(workspace)
@@ -61,8 +61,8 @@ def featurize(workspace: Workspace, prices: DataFrame, events: DataFrame) -> Dat
     def quarantine() -> None:
         workspace.publish(
             {
-                "quarantine/prices": set_aside(prices, history, PRICE_CHECKS, "row_id", DAY),
-                "quarantine/events": set_aside(events, event_history(events), EVENT_CHECKS, "event_id", "event_date"),
+                "quarantine/prices": set_aside(prices, PRICE_CHECKS, "row_id", DAY, [SERIES]),
+                "quarantine/events": set_aside(events, EVENT_CHECKS, "event_id", "event_date", event_owner),
             }
         )
 
