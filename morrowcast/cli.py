@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from morrowcast.columns import CHAMPION, MODELS
 from morrowcast.plans import (
     dataset,
+    experiments,
     explanation,
     ingestion,
     landing,
@@ -88,6 +89,14 @@ def train(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     training.train(workspace, _features(workspace), settings)
 
 
+def track(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Train as a new run of the experiment log, and list the settings that differ from the run before."""
+    run_no = experiments.track(workspace, _features(workspace), settings)
+    print("run", run_no)
+    for name, (old, new) in experiments.changed_settings(workspace, max(run_no - 1, 1), run_no).items():
+        print(f"{name}: {old} -> {new}")
+
+
 def report(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     """Evaluate the stored predictions."""
     reporting.report(workspace, _predictions(workspace), settings)
@@ -98,6 +107,17 @@ def promote(workspace: Workspace, settings: Settings, options: Namespace) -> Non
     reporting.promote(workspace, _predictions(workspace), _if_trained(workspace, "models"), settings)
 
 
+def release(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Take the last training, or a run of the experiment log, into service."""
+    trained_in = experiments.results_of(workspace, options.run_no) if options.run_no else workspace
+    reporting.release(workspace, training.Trained.read(trained_in), settings)
+
+
+def curves(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Publish the tables behind the figures of the stored predictions and registered models."""
+    reporting.publish_curves(workspace, _predictions(workspace), workspace.registry(), settings)
+
+
 def export(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     """Publish the predictions as CSV and JSON Lines."""
     reporting.export(workspace, _predictions(workspace))
@@ -117,7 +137,7 @@ def fit_shared(workspace: Workspace, settings: Settings, options: Namespace) ->
 
 def tune_shared(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     """Search the settings of models for all series."""
-    shared_models.search(workspace, _features(workspace), options.models, settings, options.quick_splits)
+    shared_models.search(workspace, _features(workspace), options.models, settings)
 
 
 def ingest(workspace: Workspace, settings: Settings, options: Namespace) -> None:
@@ -131,8 +151,8 @@ def predict(workspace: Workspace, settings: Settings, options: Namespace) -> Non
 
 
 def score(workspace: Workspace, settings: Settings, options: Namespace) -> None:
-    """Answer the table of scoring requests."""
-    serving.answer_requests(workspace, workspace.source("score_requests"), options.live, settings)
+    """Answer the table of scoring requests, and log the predictions served."""
+    serving.serve(workspace, workspace.source("score_requests"), options.live, settings)
 
 
 def monitor(workspace: Workspace, settings: Settings, options: Namespace) -> None:
@@ -193,13 +213,12 @@ def _parser() -> ArgumentParser:
     predict_options.add_argument("--alias", default=CHAMPION)
     for own in (command(validate), command(featurize), predict_options, command(score)):
         own.add_argument("--snapshot", dest="live", action="store_false", help="ignore ingested days")
-    for run in (train, report, promote, export):
+    for run in (train, track, report, promote, curves, export):
         command(run)
+    command(release).add_argument("--run-no", type=int, help="number of a tracked run")
     command(explain).add_argument("--models", nargs="+", choices=MODELS)
     command(fit_shared).add_argument("model", choices=MODELS)
-    tuning_options = command(tune_shared)
-    tuning_options.add_argument("models", nargs="+", choices=MODELS)
-    tuning_options.add_argument("--quick-splits", action="store_true", help="choose tree splits on a part of the rows")
+    command(tune_shared).add_argument("models", nargs="+", choices=MODELS)
     for run in (ingest, daily):
         command(run).add_argument("--end", type=date.fromisoformat, help="last day to ingest")
     command(monitor).add_argument("--fail-on-alert", action="store_true")

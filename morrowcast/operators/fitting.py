@@ -12,11 +12,14 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from morrowcast.columns import DAY, FEATURES, MODELS, SERIES
 from morrowcast.functions.expressions import formulas, named
@@ -29,8 +32,17 @@ from morrowcast.operators.search import plan_trials, run_trials
 from morrowcast.operators.splits import RANGE_COLUMNS, has_both_labels, tuning_folds
 from morrowcast.runtime import task_count
 from morrowcast.settings import DEFAULTS, Settings
+from morrowcast.sources.scratch import stored
 from morrowcast.sources.tables import MODEL_PARAMETERS, ddl
 
+_EPOCH = "epoch: int, n_holdout: bigint, train_loss: double, holdout_loss: double, holdout_auc: double, is_best: boolean"
+_ADDED = {
+    "scores": "score double",
+    "predictions": f"{DAY} date, label double, proba double",
+    "models": f"{ddl(MODEL_PARAMETERS)}, n_train bigint, epochs array<struct<{_EPOCH}>>",
+}
+
+_KIND = "_kind"
 _LANE = "_lane"
 _MAX_LANES = 64
 
@@ -90,46 +102,33 @@ class Fitter:
 
     def scores(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
         """Per fit, the ``score`` on its test rows, as named by ``Validation.scoring``."""
-        scoring = self.settings.validation.scoring
-        metric = SCORES[scoring]
-
-        def step(table: pa.Table, days: Block) -> Iterator[Chunk]:
-            scores = np.empty(table.num_rows)
-            for number, fit, model in self._fit(table, days, for_ranking=scoring == "auc"):
-                test = days[fit["test_start"] : fit["test_end"]]
-                scores[number] = metric(test.label, model.ranking(test.x) if scoring == "auc" else model.proba(test.x))
-            yield columns_of(table) | {"score": scores}
-
-        return self._run(rows, fits, step, "score double")
+        return self._run(rows, fits, self._scores, _ADDED["scores"])
 
     def predictions(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
         """Per fit, one row for each test day with its ``label`` and ``proba``."""
-
-        def step(table: pa.Table, days: Block) -> Iterator[Chunk]:
-            for _, fit, model in self._fit(table, days):
-                test = days[fit["test_start"] : fit["test_end"]]
-                yield fit | {DAY: test.day, "label": test.label, "proba": model.proba(test.x)}
-
-        return self._run(rows, fits, step, f"{DAY} date, label double, proba double", without=["params"])
+        return self._run(rows, fits, self._predictions, _ADDED["predictions"], without=["params"])
 
     def models(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
         """Per fit, the model in the layout of the registry, with ``n_train`` and a network's training ``epochs``."""
+        return self._run(rows, fits, self._models, _ADDED["models"])
+
+    def several(self, rows: DataFrame, **fits: DataFrame) -> list[DataFrame]:
+        """The stored ``scores``, ``predictions`` and ``models`` of these tables of fits, for one shuffle of the rows."""
+        steps = {"scores": self._scores, "predictions": self._predictions, "models": self._models}
+        added = {kind: StructType.fromDDL(_ADDED[kind]).names for kind in fits}
+        blank = dict.fromkeys(name for names in added.values() for name in names)
 
         def step(table: pa.Table, days: Block) -> Iterator[Chunk]:
-            for _, fit, model in self._fit(table, days):
-                fitted = model.estimator
-                epochs = [
-                    (epoch, fitted.n_holdout, *figures, epoch == fitted.best_epoch)
-                    for epoch, figures in enumerate(getattr(fitted, "history", ()), start=1)
-                ]
-                n_train = fit["train_end"] - fit["train_start"]
-                yield fit | model.record(self.features) | {"n_train": n_train, "epochs": epochs}
-
-        epoch = (
-            "epoch: int, n_holdout: bigint, train_loss: double, holdout_loss: double, holdout_auc: double, "
-            "is_best: boolean"
-        )
-        return self._run(rows, fits, step, f"{ddl(MODEL_PARAMETERS)}, n_train bigint, epochs array<struct<{epoch}>>")
+            for kind in pc.unique(table[_KIND]).to_pylist():
+                yield from (blank | chunk for chunk in steps[kind](table.filter(pc.equal(table[_KIND], kind)), days))
+
+        marked = (table.withColumn(_KIND, F.lit(kind)) for kind, table in fits.items())
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+        results = stored(self._run(rows, merged, step, ", ".join(_ADDED[kind] for kind in fits)), "fits")
+        return [
+            results.where(F.col(_KIND) == kind).select(*table.drop(*RANGE_COLUMNS).columns, *added[kind])
+            for kind, table in fits.items()
+        ]
 
     def search(self, rows: DataFrame, lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
         """Tune the candidates on the development folds of each timeline; one row per trial and fold scored."""
@@ -146,15 +145,19 @@ class Fitter:
         ``lines`` are timelines with a ``candidate`` and optionally ``params``. Sizes are percentages of the first
         fold's training rows, so every fold can supply them.
         """
-        folds, scoring = tuning_folds(self.settings.validation), self.settings.validation.scoring
+        return self.curve_points(self.scores(rows, self.curve_fits(lines)))
+
+    def curve_fits(self, lines: DataFrame) -> DataFrame:
+        """The fits behind :meth:`learning_curves`."""
+        folds = tuning_folds(self.settings.validation)
         percents = ", ".join(map(str, self.settings.evaluation.curve_percents))
         model = [name for name in (SERIES, "candidate", "params") if name in lines.columns]
-        fits = (
+        return (
             lines.select(*model, folds.ranges().alias("blocks"))
             .select(*model, F.expr("get(blocks, 0).train_end - get(blocks, 0).train_start AS most"), F.inline("blocks"))
             .withColumn("size_pct", F.expr(f"explode(array({percents}))"))
-            .withColumn("n_train", F.expr("greatest(most * size_pct DIV 100, 1)"))
-            .withColumn("train_end", F.expr("int(train_start + n_train)"))
+            .withColumn("size", F.expr("greatest(most * size_pct DIV 100, 1)"))
+            .withColumn("train_end", F.expr("int(train_start + size)"))
             .withColumn("in_sample", F.expr("explode(array(true, false))"))
             .withColumns(
                 formulas(
@@ -163,6 +166,10 @@ class Fitter:
             )
             .drop("most")
         )
+
+    def curve_points(self, scores: DataFrame) -> DataFrame:
+        """Learning curves from the scores of :meth:`curve_fits`."""
+        scoring = self.settings.validation.scoring
         point = [SERIES, "candidate", "size_pct", "n_train"]
         sides = named(train="max(IF(in_sample, score, NULL))", test="max(IF(in_sample, NULL, score))")
         figures = {
@@ -170,9 +177,32 @@ class Fitter:
             for side in ("train", "test")
             for name, function in (("mean", "avg"), ("std", "stddev_pop"))
         }
-        by_fold = self.scores(rows, fits).repartition(SERIES).groupBy(*point, folds.number).agg(*sides)
+        by_fold = scores.withColumnRenamed("size", "n_train").repartition(SERIES).groupBy(*point, "fold_no").agg(*sides)
         return by_fold.groupBy(*point).agg(*named(n_folds="count(train + test)", **figures))
 
+    def _scores(self, table: pa.Table, days: Block) -> Iterator[Chunk]:
+        scoring, scores = self.settings.validation.scoring, np.empty(table.num_rows)
+        for number, fit, model in self._fit(table, days, for_ranking=scoring == "auc"):
+            test = days[fit["test_start"] : fit["test_end"]]
+            forecasts = model.ranking(test.x) if scoring == "auc" else model.proba(test.x)
+            scores[number] = SCORES[scoring](test.label, forecasts)
+        yield columns_of(table) | {"score": scores}
+
+    def _predictions(self, table: pa.Table, days: Block) -> Iterator[Chunk]:
+        for _, fit, model in self._fit(table, days):
+            test = days[fit["test_start"] : fit["test_end"]]
+            yield fit | {DAY: test.day, "label": test.label, "proba": model.proba(test.x)}
+
+    def _models(self, table: pa.Table, days: Block) -> Iterator[Chunk]:
+        for _, fit, model in self._fit(table, days):
+            fitted = model.estimator
+            epochs = [
+                (epoch, fitted.n_holdout, *figures, epoch == fitted.best_epoch)
+                for epoch, figures in enumerate(getattr(fitted, "history", ()), start=1)
+            ]
+            n_train = fit["train_end"] - fit["train_start"]
+            yield fit | model.record(self.features) | {"n_train": n_train, "epochs": epochs}
+
     def _prepare(self, train: Block) -> Preparation:
         return fit_preparation(train.x, self.features, self.settings.preprocessing)
 

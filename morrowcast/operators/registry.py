@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from morrowcast.columns import CHALLENGER, CHAMPION, SERIES
 from morrowcast.functions.expressions import formulas, named, utc_now
 from morrowcast.operators.dedupe import latest
+from morrowcast.operators.forecasts import SERIES_CANDIDATE, kind
 from morrowcast.operators.ordered import with_neighbours, with_running_max
-from morrowcast.sources.tables import LAYOUTS, MODEL_PARAMETERS
+from morrowcast.sources.tables import LAYOUTS, MODEL_LINEAGE, MODEL_PARAMETERS
 
 SERIES_ALIAS = [SERIES, "model_alias"]
 VERSION_COLUMNS = ["version_no", "model_id", "candidate"]
@@ -27,6 +28,11 @@ def current_models(versions: DataFrame, alias: str = CHAMPION) -> DataFrame:
     return latest(versions.where(F.col("model_alias") == alias), [SERIES], *_VERSION_ORDER)
 
 
+def serving_versions(versions: DataFrame) -> DataFrame:
+    """The whole version that each alias of each series points to."""
+    return latest(versions.dropna(subset="model_alias"), SERIES_ALIAS, *_VERSION_ORDER)
+
+
 def newest_models(versions: DataFrame, candidates: Sequence[str], per_candidate: bool = False) -> DataFrame:
     """Each series' highest version among ``candidates``, or of each of them, whatever its alias."""
     keys = [SERIES, "candidate"] if per_candidate else [SERIES]
@@ -87,8 +93,10 @@ def first_versions(fitted: DataFrame, *others: str) -> DataFrame:
 
 
 def version_records(decisions: DataFrame, fitted: DataFrame) -> DataFrame:
-    """The two log rows of each numbered decision, with the parameters that ``fitted`` has for its candidates."""
+    """The two log rows of each numbered decision, with its lineage and the parameters that ``fitted`` has."""
     roles = ", ".join(f"'{alias}', {alias}, {alias}_version" for alias in (CHAMPION, CHALLENGER))
-    records = decisions.selectExpr(SERIES, f"stack(2, {roles}) AS (model_alias, candidate, version_no)")
+    records = decisions.selectExpr(
+        SERIES, "training_run", "reason AS promotion_reason", f"stack(2, {roles}) AS (model_alias, candidate, version_no)"
+    )
     parameters = fitted.select(SERIES, "candidate", *MODEL_PARAMETERS)
-    return _as_versions(records.join(parameters, [SERIES, "candidate"], "left"))
+    return _as_versions(records.join(parameters, SERIES_CANDIDATE, "left").withColumn("kind", kind()), *MODEL_LINEAGE)

@@ -75,8 +75,8 @@ def latest_features(features: DataFrame, names: Sequence[str] = FEATURES) -> Dat
 
 
 def next_day_forecasts(features: DataFrame, models: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Each series' forecast from its newest complete day, for the series that have a model."""
-    scored = score(latest_features(features), models, describe=["version_no", "candidate"]).dropna(subset="proba_up")
+    """Each series' forecast from its newest complete day, with a null ``proba_up`` if no model can give one."""
+    scored = score(latest_features(features), models, describe=["version_no", "candidate"])
     return scored.select(
         SERIES,
         F.col(DAY).alias("as_of"),

@@ -21,6 +21,8 @@ from morrowcast.sources.store import Table
 from morrowcast.sources.tables import LAYOUTS, ddl
 from morrowcast.sources.workspace import Workspace
 
+_MAX_PARTITIONS = 4096
+
 
 class DriftAlert(RuntimeError):
     """Some series drifted and the caller asked for that to be a failure."""
@@ -37,9 +39,14 @@ def read_drift_history(workspace: Workspace) -> DataFrame:
 
 
 def record_verdicts(workspace: Workspace, verdicts: DataFrame, tag: str | None = None) -> None:
-    """Append the verdicts to the history, and those that raise an alert to ``drift/alerts.json``."""
+    """Append the verdicts to the history, and those that raise an alert to ``drift/alerts.json``.
+
+    Every verdict gets a ``run_id`` of its own, above those of all earlier checks.
+    """
     history, alerts = drift_log(workspace), workspace.table("drift/alerts.json")
-    stamped = verdicts.withColumns({"run_id": F.lit(history.version + 1).cast("bigint"), "checked_at": utc_now()})
+    place = f"(monotonically_increasing_id() & {2**33 - 1}) * {_MAX_PARTITIONS} + spark_partition_id()"
+    run_id = F.expr(f"shiftleft({history.version + 1}L, 40) + {place}")
+    stamped = verdicts.coalesce(_MAX_PARTITIONS).withColumns({"run_id": run_id, "checked_at": utc_now()})
     together(
         workspace.spark,
         lambda: history.append(stamped.select(*LAYOUTS["drift_runs"]), tag),

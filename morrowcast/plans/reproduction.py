@@ -68,7 +68,10 @@ def _raw_tables(loaded: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def reproduce(workspace: Workspace, landing_folder: str, settings: Settings = DEFAULTS) -> list[Stage]:
-    """Bring land, validate, featurize, train, report and explain up to date for the files in ``landing_folder``."""
+    """Bring land, validate, featurize, train, report and explain up to date for the files in ``landing_folder``.
+
+    Only series that pass validation go on; the featurize stage lists the others in ``held_back.json``.
+    """
 
     def land(own: Workspace) -> DataFrame:
         landing.land(workspace, landing_folder, own.path("raw"))
@@ -80,7 +83,10 @@ def reproduce(workspace: Workspace, landing_folder: str, settings: Settings = DE
         return dataset.validate(own, *_raw_tables(own), settings, strict=False)
 
     def featurize(own: Workspace) -> DataFrame:
-        return dataset.featurize(own, *_raw_tables(validated.workspace))
+        verdicts = validated.workspace.table("validation.json").read()
+        own.table("held_back.json").replace(verdicts.where("NOT passed").select(SERIES, "failed_checks"))
+        sound = (rows.join(verdicts.where("passed"), SERIES, "left_semi") for rows in _raw_tables(validated.workspace))
+        return dataset.featurize(own, *sound)
 
     def train(own: Workspace) -> DataFrame:
         return training.train(own, featurized.workspace.table("features").read(), settings).predictions
@@ -101,7 +107,7 @@ def reproduce(workspace: Workspace, landing_folder: str, settings: Settings = DE
     curves, judging = str(settings.evaluation.curve_percents), settings.digest("seed", "evaluation", "backtest")
     landed = _stage(workspace, land, *deliveries, settings.digest())
     validated = _stage(workspace, validate, landed.fingerprint, settings.digest("coverage"))
-    featurized = _stage(workspace, featurize, landed.fingerprint, settings.digest())
+    featurized = _stage(workspace, featurize, landed.fingerprint, validated.fingerprint, settings.digest())
     trained = _stage(workspace, train, featurized.fingerprint, fitting, curves)
     reported = _stage(workspace, report, trained.fingerprint, judging)
     explained = _stage(workspace, explain, featurized.fingerprint, fitting, settings.digest("explanation"))

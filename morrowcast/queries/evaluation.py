@@ -130,3 +130,9 @@ def export_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions as read back from their CSV and JSON Lines exports."""
     workspace = Workspace.scratch(spark, data_dir)
     return reporting.export(workspace, workspace.source("forecasts"))
+
+
+def publish_run_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored points of all ROC, window AUC, reliability and equity curves, and the models' top features."""
+    workspace = Workspace.scratch(spark, data_dir)
+    return reporting.publish_curves(workspace, workspace.source("forecasts"), workspace.source("model_versions"))
