@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from morrowcast.functions.numeric import hashed_uniform
 from morrowcast.learners.linear import sigmoid
 from morrowcast.llm.frames import bounded_slices, map_batches, map_tasks, texts_of
 from morrowcast.llm.identity_terms import IDENTITY_GROUPS, Swapper
@@ -190,6 +191,12 @@ def _fit(rows: pa.Table, vocabulary: np.ndarray, training: Training) -> Toxicity
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], float(parameters[0]))
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The ``size`` labels with the smallest hashes. A filter goes first, so that few more than those are sorted."""
+    draw = hashed_uniform(0, "doc_id")
+    return labels.where(draw * labels.count() <= 2 * size + 100).orderBy(draw, "doc_id").limit(size)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
@@ -199,7 +206,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(toxic AS double) AS toxic")
     known = known.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) toxic"))
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        sample = scratch.store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
+        sample = scratch.store(_sample(scratch.store(known), training.max_examples))
         examples = texts_of(docs).join(F.broadcast(sample), "doc_id").select("toxic", "text")
         vocabulary = _vocabulary(examples, training)
         return _fit(_training_rows(examples, vocabulary, training), vocabulary, training)
