@@ -121,7 +121,7 @@ def contamination(
     """
     best = "min_by(struct(item_id, coverage, tiles), (-coverage, item_id IS NULL, item_id, tiles)) AS best"
     found = _overlaps(docs, benchmark, min_match, coverage).groupBy("key").agg(F.count("*").alias("n"), F.expr(best))
-    judged = docs.selectExpr(_ROW_KEY).join(found, "key", "left")
+    judged = docs.selectExpr(_ROW_KEY).join(stored(found, "contaminated"), "key", "left")
     return judged.selectExpr("key.doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "best.*")
 
 
