@@ -100,12 +100,12 @@ def _assemble(turns: pa.RecordBatch, template: Template) -> tuple:
 
     firsts = _part_starts(turns)
     edges = np.r_[firsts, len(turns)]
-    text = pa.Array.from_buffers(pa.large_string(), len(firsts), [None, pa.py_buffer(byte_offsets[edges * step]), buffer])
+    text = pa.LargeStringArray.from_buffers(len(firsts), pa.py_buffer(byte_offsets[edges * step]), buffer)
 
     learned = pc.is_in(turns["role"], pa.array(template.learned_roles, pa.string())).to_numpy(zero_copy_only=False)
     origins = np.repeat(char_offsets[firsts * step], np.diff(edges))
     bounds = [(char_offsets[place::step] - origins)[learned] for place in (step - 2, step - 1)]
-    spans = pa.LargeListArray.from_arrays(offsets_of(learned)[edges], pa.StructArray.from_arrays(bounds, ["start", "end"]))
+    spans = pa.ListArray.from_arrays(offsets_of(learned)[edges], pa.StructArray.from_arrays(bounds, ["start", "end"]))
     return turns["conv_id"].take(firsts), turns["part"].take(firsts), np.diff(edges), text, spans
 
 

@@ -172,7 +172,7 @@ def find_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, th
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """Replace each span by its kind, as in ``<EMAIL>``. Overlapping spans become one, named by the first and longest."""
+    """Replace each span by its kind, as in ``<EMAIL>``. Overlapping ones merge under the first and longest."""
 
     def rebuild(wide: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -84,6 +84,7 @@ class TokenFiles:
             F.count("*").alias("n_documents"),
             F.sum("n_tokens").alias("n_tokens"),
         )
+        # This window sees one row per file.
         before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
         parts.withColumn("start", before).write.parquet(f"{self.path}/index")
 

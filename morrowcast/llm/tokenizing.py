@@ -28,7 +28,8 @@ _IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
 _LATIN = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 
 # Holds every kind of place at which ``_chunks`` cuts.
-_PROBE = "It's 12 345,  a b.c d,e.\nNew\nline \n\n\tend!? été ... 'll  x.\n\n(y)\r\n7 \u0301z a" + "é".join(_PUNCTUATION)
+_PROBE = "It's 12 345,  a b.c d,e.\nNew\nline \n\n\tend!? été ... 'll  x.\n\n(y)\r\n7 \u0301z a"
+_PROBE += "é".join(_PUNCTUATION)
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -67,7 +67,8 @@ def test_reordered_and_restyled_leaks_go_and_odd_rows_stay(spark):
     first, second, third = (prose(6, part) for part in "abc")
     item = f"{first} {second} {third}"
     items = benchmark(spark, [(None, item), (7, item), (7, item), (8, None), (9, ""), (10, "x" * 100_000), (11, "文字")])
-    leaks = [(1, f"{third.upper()}!\n{prose(9, 1)} {first.replace(' ', ', ')}"), (9007, item), (None, f"{prose(50_000, 2)} {item}")]
+    restyled = f"{third.upper()}!\n{prose(9, 1)} {first.replace(' ', ', ')}"
+    leaks = [(1, restyled), (9007, item), (None, f"{prose(50_000, 2)} {item}")]
     docs = documents(spark, [*ODD_ROWS, *leaks, leaks[0]])
     judged = contamination(docs, items)
     assert judged.count() == docs.count()

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
 def compared(spark, pairs):
     rows = table(spark, pairs, "old string, new string")
-    return rows.select("*", compare_trees(merkle_tree("old"), merkle_tree("new")).alias("c")).select("old", "new", "c.*")
+    return rows.withColumn("c", compare_trees(merkle_tree("old"), merkle_tree("new"))).select("old", "new", "c.*")
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):

@@ -37,7 +37,8 @@ def fitted(spark, training: Training, extra_labels=()) -> ToxicityModel:
 
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
-    return fitted(spark, Training(), [(None, 1), (1, None), (2, 7), (4, 0), (9001, 0), (9004, 0), (9006, 0), (77777, 1)])
+    odd_labels = [(None, 1), (1, None), (2, 7), (4, 0), (9001, 0), (9004, 0), (9006, 0), (77777, 1)]
+    return fitted(spark, Training(), odd_labels)
 
 
 def test_pairing_clears_neutral_mentions_that_a_plain_model_rejects(spark, model):
@@ -54,13 +55,15 @@ def test_swaps_touch_only_whole_identity_terms():
 def test_only_toxic_rows_go_however_late_the_insult(spark, model):
     docs = documents(spark, [*ODD_ROWS, (1, f"{prose(80_000, 1)} snarfle."), (None, "zorkish")])
     kept = drop_toxic(docs, model)
-    assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(documents(spark, ODD_ROWS), "doc_id", "text")
+    assert kept.columns == docs.columns
+    assert bag(kept, "doc_id", "text") == bag(documents(spark, ODD_ROWS), "doc_id", "text")
 
 
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     texts = pa.array([*INSULTS, None, "", "fine"])
-    assert np.array_equal(ToxicityModel.load(spark, str(tmp_path / "model")).probabilities(texts), model.probabilities(texts))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+    assert np.array_equal(loaded.probabilities(texts), model.probabilities(texts))
 
 
 def test_without_examples_nothing_is_rejected(spark):

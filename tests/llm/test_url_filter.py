@@ -44,8 +44,8 @@ def test_colliding_hash_prefixes_change_nothing(spark, prefix_bytes):
     rules = [(("allow", "block")[number % 2], *place) for number, place in enumerate(places[3::7])]
 
     def by_scanning(host: str, path: str) -> tuple:
-        fits = [(len(h + p), len(h), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        return max(fits)[2:] if fits else (None, "block")
+        fits = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return max((len(h + p), len(h), h + p, v) for v, h, p in fits)[2:] if fits else (None, "block")
 
     pages = table(spark, [(f"http://{host}{path}",) for host, path in places], "url string")
     judged = judge_urls(pages, table(spark, rules, "verdict string, host string, path string"), "block", prefix_bytes)
@@ -53,7 +53,8 @@ def test_colliding_hash_prefixes_change_nothing(spark, prefix_bytes):
 
 
 def test_odd_rules(spark):
-    rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("block", "b.org", None), ("block", None, "/"), ("?", "org", "/")]
+    rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("block", "b.org", None)]
+    rules += [("block", None, "/"), ("?", "org", "/")]
     pages = table(spark, [("x://a.org/",), ("x://b.org",), ("x://c.org/",)], "url string")
     judged = judge_urls(pages, table(spark, rules, "verdict string, host string, path string"))
     assert dict(judged.select("host", "verdict").collect()) == {"a.org": "block", "b.org": "block", "c.org": "allow"}
