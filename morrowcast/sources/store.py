@@ -136,7 +136,10 @@ class Table:
             writes[-FAN_IN:] = [FAN_IN * writes[-1]]
         folders.append(self._write(rows))
         writes.append(1)
-        self._commit(note | about | {"schema": rows.schema.jsonValue(), "tag": tag})
+        # Columns that only earlier writes had stay in the schema, or compaction would lose them.
+        earlier = StructType.fromJson(note["schema"]) if note["schema"] else []
+        schema = StructType(list({field.name: field for field in (*earlier, *rows.schema)}.values()))
+        self._commit(note | about | {"schema": schema.jsonValue(), "tag": tag})
 
     def _resolved(self, note: dict, folders: list[str]) -> DataFrame:
         rows = self._load(folders, StructType.fromJson(note["schema"]))

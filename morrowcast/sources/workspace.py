@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ class Workspace:
     data_dir: str
     work_dir: str
     keep_versions: int | None = 32
+    _tables: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Workspace:
@@ -54,7 +55,7 @@ class Workspace:
 
     def table(self, name: str) -> Table:
         """The output table ``name``: JSON Lines or CSV if the name ends in ``.json`` or ``.csv``, else Parquet."""
-        return Table(self.spark, self.path(name), _format_of(name), self.keep_versions)
+        return self._tables.setdefault(name, Table(self.spark, self.path(name), _format_of(name), self.keep_versions))
 
     def export(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
         """Write plain folders at fixed paths, which any tool can read, and return them as read back."""

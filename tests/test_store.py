@@ -70,6 +70,14 @@ def test_compaction_keeps_the_rows_and_a_run_removes_only_its_own_superseded_fol
     assert set(map(str, tmp_path.glob("v*"))) == {from_earlier_run, *table.folders}
 
 
+def test_compaction_keeps_columns_that_later_appends_lack(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FAN_IN", 2)
+    table = Table(spark, str(tmp_path))
+    for rows in (spark.range(1).selectExpr("id", "'first' AS note"), spark.range(1, 2), spark.range(2, 3)):
+        table.append(rows)
+    assert len(table.folders) == 2 and sorted(table.read().collect()) == [(0, "first"), (1, None), (2, None)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_a_smaller_export_replaces_a_larger_one_and_spares_other_files(spark, tmp_path, file_format):
     (tmp_path / "_notes.txt").write_text("not ours")
