@@ -197,6 +197,11 @@ class Recipe:
         """About the most nodes that one tree of a forest can have."""
         return max(2 * min(2 ** params["depth"], 1 + self.n_rows // params["leaf_size"]) for params in self.settings)
 
+    def _unbinned(self, parts: Sequence[Trees]) -> Trees:
+        """Trees whose thresholds are values of the inputs instead of bins."""
+        trees = Trees.joined(parts)
+        return replace(trees, threshold=self.edges[trees.threshold, trees.feature])
+
     def _forest(self, rows: BinnedRows, params: Mapping, trees_at_once: int) -> Growth[Trees]:
         """Trees on bootstrap draws, each split choosing among the square root of the inputs (Breiman 2001)."""
         n_inputs, batches = self.edges.shape[1], []
@@ -207,7 +212,7 @@ class Recipe:
             limits = Limits(*(np.full(len(salts), bound) for bound in bounds))
             trees, _ = yield from _grow(rows, limits, _AmongDrawnInputs(salts, n_inputs))
             batches.append(replace(trees, value=_in_steps(trees.value / np.maximum(trees.cover, 1))))
-        return Trees.joined(batches)
+        return self._unbinned(batches)
 
     def _boosted(self, rows: BinnedRows, settings: Sequence[Mapping], start: float) -> Growth[list[Trees]]:
         """Gradient boosting on log loss with Newton steps in the leaves (Friedman 2001).
@@ -231,7 +236,7 @@ class Recipe:
             rows.add(going, value)
             steps.append(replace(trees, value=value))
             setting_of_tree.append(going)
-        pool, setting_of_tree = Trees.joined(steps), np.concatenate(setting_of_tree)
+        pool, setting_of_tree = self._unbinned(steps), np.concatenate(setting_of_tree)
         return [replace(pool, roots=pool.roots[setting_of_tree == number]) for number in range(len(settings))]
 
     def growth(self, rows: BinnedRows, trees_at_once: int) -> Growth[list[Ensemble]]:
@@ -239,7 +244,8 @@ class Recipe:
         nested, largest = _NESTED[self.candidate], {}
         families = [family_of(self.candidate, params) for params in self.settings]
         for family, params in zip(families, self.settings):
-            largest[family] = {**params, **{name: max(params[name], largest.get(family, params)[name]) for name in nested}}
+            so_far = largest.get(family, params)
+            largest[family] = {**params, **{name: max(params[name], so_far[name]) for name in nested}}
         if self.candidate == "forest":
             start, grown = 0.0, []
             for params in largest.values():
@@ -247,7 +253,7 @@ class Recipe:
         else:
             start = float(_in_steps(np.log((self.n_up + 0.5) / (self.n_rows - self.n_up + 0.5))))
             grown = yield from self._boosted(rows, list(largest.values()), start)
-        whole = {key: replace(trees, threshold=self.edges[trees.threshold, trees.feature]) for key, trees in zip(largest, grown)}
+        whole = dict(zip(largest, grown))
 
         def view(trees: Trees, params: Mapping) -> Ensemble:
             roots = trees.roots[: max(params["trees"] - self.numbers.start, 0)]

@@ -35,7 +35,7 @@ from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.scratch import stored
 from morrowcast.sources.tables import MODEL_PARAMETERS, ddl
 
-_EPOCH = "epoch: int, n_holdout: bigint, train_loss: double, holdout_loss: double, holdout_auc: double, is_best: boolean"
+_EPOCH = "epoch int, n_holdout bigint, train_loss double, holdout_loss double, holdout_auc double, is_best boolean"
 _ADDED = {
     "scores": "score double",
     "predictions": f"{DAY} date, label double, proba double",
@@ -113,7 +113,7 @@ class Fitter:
         return self._run(rows, fits, self._models, _ADDED["models"])
 
     def several(self, rows: DataFrame, **fits: DataFrame) -> list[DataFrame]:
-        """The stored ``scores``, ``predictions`` and ``models`` of these tables of fits, for one shuffle of the rows."""
+        """The stored ``scores``, ``predictions`` and ``models`` of these fits, for one shuffle of the rows."""
         steps = {"scores": self._scores, "predictions": self._predictions, "models": self._models}
         added = {kind: StructType.fromDDL(_ADDED[kind]).names for kind in fits}
         blank = dict.fromkeys(name for names in added.values() for name in names)

@@ -95,8 +95,7 @@ def first_versions(fitted: DataFrame, *others: str) -> DataFrame:
 def version_records(decisions: DataFrame, fitted: DataFrame) -> DataFrame:
     """The two log rows of each numbered decision, with its lineage and the parameters that ``fitted`` has."""
     roles = ", ".join(f"'{alias}', {alias}, {alias}_version" for alias in (CHAMPION, CHALLENGER))
-    records = decisions.selectExpr(
-        SERIES, "training_run", "reason AS promotion_reason", f"stack(2, {roles}) AS (model_alias, candidate, version_no)"
-    )
+    lineage = "training_run", "reason AS promotion_reason"
+    records = decisions.selectExpr(SERIES, *lineage, f"stack(2, {roles}) AS (model_alias, candidate, version_no)")
     parameters = fitted.select(SERIES, "candidate", *MODEL_PARAMETERS)
     return _as_versions(records.join(parameters, SERIES_CANDIDATE, "left").withColumn("kind", kind()), *MODEL_LINEAGE)

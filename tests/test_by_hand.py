@@ -24,6 +24,10 @@ def listed(rows, *columns, where="true"):
     return [tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in ordered]
 
 
+def of_svm(rows):
+    return listed(rows.where("candidate = 'svm'").drop("series_id", "candidate"))
+
+
 def weighted(feature, weight=None, clip_high=None):
     return {"feature": feature, "clip_high": clip_high, "center": 0.0, "divisor": 2.0, "weight": weight}
 
@@ -36,10 +40,10 @@ def predicted(workspace_with):
         window_no=[0, 0, 0, 0, 1], label=[1, 1, 0, 0, 1], next_return=[0.1005, 0.1, -0.5, -0.1, 0.1], **said
     )
     gains = [("macd", 1.0), ("spread", 5.0), ("macd", 2.0)]
+    leaf, split = {"leaf_value": 0.5}, {"threshold": 0.0, "left_no": 1, "right_no": 2}
+    forest_inputs = [weighted(name) for name in ("macd", "spread", "rsi_14")]
     stumps = [
-        {"tree_no": tree, "node_no": node, "cover": 1, "leaf_value": 0.5}
-        if node
-        else {"tree_no": tree, "node_no": 0, "feature": name, "threshold": 0.0, "left_no": 1, "right_no": 2, "gain": gain}
+        {"tree_no": tree, "node_no": node} | (leaf if node else split | {"feature": name, "gain": gain})
         for tree, (name, gain) in enumerate(gains)
         for node in range(3)
     ]
@@ -47,25 +51,24 @@ def predicted(workspace_with):
         made_up.model_version(1, 1, "champion", "logistic", inputs=[weighted("macd", 9.0)]),
         made_up.model_version(1, 2, "champion", "logistic", inputs=[weighted("spread", 0.5), weighted("macd", -0.5)]),
         made_up.model_version(1, 3, "challenger", "majority"),
-        made_up.model_version(1, 4, "champion", "forest", inputs=[*map(weighted, ["macd", "spread", "rsi_14"])], nodes=stumps),
+        made_up.model_version(1, 4, "champion", "forest", inputs=forest_inputs, nodes=stumps),
     ]
     return workspace_with(forecasts=pd.concat([forecasts, forecasts[:2]]), model_versions=versions)
 
 
 def test_roc_curve(spark, predicted):
-    points = listed(evaluation.roc_curve(spark, predicted.data_dir), "threshold", "fpr", "tpr", where="candidate = 'svm'")
+    points = of_svm(evaluation.roc_curve(spark, predicted.data_dir))
     assert points == [(0.2, 1, 1), (0.4, 0.5, 1), (0.6, 0.5, 0.666666667), (0.9, 0, 0.333333333)]
 
 
 def test_reliability_bins(spark, predicted):
     # The nine edges are 0.2 twice, 0.4 twice and 0.6 five times.
-    bins = evaluation.reliability_bins(spark, predicted.data_dir).where("candidate = 'svm'").drop("series_id", "candidate")
-    assert listed(bins) == [(0, 1, 0.2, 0), (2, 1, 0.4, 1), (4, 2, 0.6, 0.5), (9, 1, 0.9, 1)]
+    bins = of_svm(evaluation.reliability_bins(spark, predicted.data_dir))
+    assert bins == [(0, 1, 0.2, 0), (2, 1, 0.4, 1), (4, 2, 0.6, 0.5), (9, 1, 0.9, 1)]
 
 
 def test_window_metrics(spark, predicted):
-    windows = evaluation.window_metrics(spark, predicted.data_dir).where("candidate = 'svm'").drop("series_id", "candidate")
-    assert listed(windows) == [
+    assert of_svm(evaluation.window_metrics(spark, predicted.data_dir)) == [
         (0, DAYS[0], DAYS[3], 4, 0.75, 0.875, 0.875, 0.875, 0.875),
         (1, DAYS[4], DAYS[4], 1, 0.0, None, 0.875, 0.875, 0.875),
     ]
@@ -94,7 +97,8 @@ def test_published_curves(spark, predicted):
     curves = evaluation.publish_run_curves(spark, predicted.data_dir)
     sizes = {"roc": 9 * 4, "window_auc": 9 * 2, "reliability": 5 * 4, "equity": 6 * 5, "top_features": 2 + 3}
     assert dict(curves.groupBy("curve").count().collect()) == sizes
-    assert listed(curves.where("candidate = 'logistic' AND point_no = 1").drop("series_id", "candidate", "point_no")) == [
+    second_points = curves.where("candidate = 'logistic' AND point_no = 1")
+    assert listed(second_points.drop("series_id", "candidate", "point_no")) == [
         ("equity", DAYS[1], None, None, 1.21),
         ("reliability", None, None, 0.4, 1),
         ("roc", None, None, 0.5, 0.666666667),
@@ -193,13 +197,14 @@ def test_baseline_cross_validation(spark, featured):
 
 
 def test_winsorize_returns(spark, featured):
-    clipped = [value for _, value in listed(series_models.winsorize_returns(spark, featured), "trade_date", "lag_ret_3")]
-    assert clipped == [47, *range(100, 4700, 100), 4653, 47, 4653]
+    clipped = listed(series_models.winsorize_returns(spark, featured), "trade_date", "lag_ret_3")
+    assert [value for _, value in clipped] == [47, *range(100, 4700, 100), 4653, 47, 4653]
 
 
 def test_shap_importance(spark, featured):
     # Clipped at 4, macd averages 2 and contributes -1 and then 0.5; spread contributes 0 and then 1.25.
-    assert listed(explanation.shap_importance(spark, featured)) == [(1, "macd", 0.75, 0.5, 1, 2), (1, "spread", 0.625, 1.25, 2, 1)]
+    ranked = listed(explanation.shap_importance(spark, featured))
+    assert ranked == [(1, "macd", 0.75, 0.5, 1, 2), (1, "spread", 0.625, 1.25, 2, 1)]
 
 
 def test_latency_histogram(spark, workspace_with):

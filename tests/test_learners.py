@@ -134,8 +134,9 @@ def test_a_boosted_tree_takes_the_best_cuts_and_newton_leaves():
             newton = 0.5 * residual[inside].sum() / (inside.sum() * start * (1 - start) + 2.0)
             assert trees.value[node] == pytest.approx(newton, abs=1e-3)
             return
-        sides = [(inside & (block.x[:, j] <= edge), inside & (block.x[:, j] > edge)) for j in range(5) for edge in edges[:, j]]
-        errors = [sum(residual[side].var() * side.sum() for side in pair) for pair in sides if min(map(sum, pair)) >= 20]
+        cuts = [block.x[:, j] <= edge for j in range(5) for edge in edges[:, j]]
+        sides = [(inside & cut, inside & ~cut) for cut in cuts if 20 <= (inside & cut).sum() <= inside.sum() - 20]
+        errors = [sum(residual[side].var() * side.sum() for side in pair) for pair in sides]
         assert trees.gain[node] == pytest.approx(residual[inside].var() * inside.sum() - min(errors))
         left = block.x[:, trees.feature[node]] <= trees.threshold[node]
         check(trees.children[node, 0], inside & left)

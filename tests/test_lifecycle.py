@@ -34,7 +34,7 @@ def stop_at(monkeypatch, table_name):
 
 @pytest.fixture(scope="module")
 def rows():
-    return pd.concat([made_up.feature_rows(1, 300, 60, 4), made_up.feature_rows(2, 150, 40), made_up.feature_rows(3, 9, 0)])
+    return pd.concat([made_up.feature_rows(*shape) for shape in ((1, 300, 60, 4), (2, 150, 40), (3, 9, 0))])
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,7 @@ def tracked(workspace_with, rows):
     return workspace
 
 
-def test_runs_are_tied_to_their_data_and_settings(tracked, rows):
+def test_runs_are_tied_to_their_data_and_settings(tracked):
     first, second = experiments.finished_runs(tracked).orderBy("run_no").collect()
     assert (first.seed, first.code_version, first.n_series) == (42, __version__, 2)
     assert first.input_digest == second.input_digest and first.training_run != second.training_run
@@ -61,10 +61,11 @@ def test_runs_are_tied_to_their_data_and_settings(tracked, rows):
     log = experiments.compare(tracked).toPandas().set_index(["run_no", "series_id"]).sort_index()
     assert len(log) == 2 * 2 * 9 and log.data_digest.nunique() == 2
     assert log.groupby(level=[0, 1]).max_train.max().tolist() == [294, 144, 200, 144]
-    assert set(zip(log.n_rows, log.data_end)) == {(len(own), own.trade_date.max()) for _, own in rows[:-9].groupby("series_id")}
+    assert set(zip(log.n_rows, log.data_end)) == {(360, made_up.days(0, 60)[-1]), (190, made_up.days(0, 40)[-1])}
     assert log.auc_change[1].isna().all() and (log.auc_change[2, 2] == 0).all() and log.auc_change[2, 1].any()
     for curve in ("roc", "top_features"):
-        assert set(pd.read_parquet(experiments.results_of(tracked, 1).path(f"training/curves/{curve}")).series_id) == {1, 2}
+        points = pd.read_parquet(experiments.results_of(tracked, 1).path(f"training/curves/{curve}"))
+        assert set(points.series_id) == {1, 2}
 
 
 def test_releases_keep_their_lineage_and_a_stopped_one_changes_nothing(tracked, rows, monkeypatch):
@@ -85,10 +86,12 @@ def test_releases_keep_their_lineage_and_a_stopped_one_changes_nothing(tracked,
     assert sorted(decided.collect()) == [(2, first.run_id), (4, second.run_id)]
     assert tracked.table("registry/not_released.json").read().collect() == [(3, "too few development rows")]
 
-    served = {row.series_id: row for row in serving.in_service(tracked, tracked.source("feature_rows")).where("model_alias = 'champion'").collect()}
+    champions = serving.in_service(tracked, tracked.source("feature_rows")).where("model_alias = 'champion'")
+    served = {row.series_id: row for row in champions.collect()}
     own = rows[rows.series_id == 1]
     params = second.metrics.where(f"series_id = 1 AND candidate = '{champion.candidate}'").first().params
-    assert served[1].proba_up == pytest.approx(fit_and_predict(champion.candidate, json.loads(params), own, own[-1:])[0])
+    (expected,) = fit_and_predict(champion.candidate, json.loads(params), own, own[-1:])
+    assert served[1].proba_up == pytest.approx(expected)
     assert (served[3].proba_up, served[4].as_of, served[4].proba_up) == (0.25, None, None)
 
 
@@ -107,7 +110,8 @@ def test_a_version_without_parameters_is_never_answered_as_ok(workspace_with):
     )
     assert reporting.promote(workspace, workspace.source("forecasts")).first().champion == "svm"
     responses = sorted(serving.answer_requests(workspace, workspace.source("score_requests")).collect())
-    assert [(row.status, row.proba_up is None) for row in responses] == [("no_model", True), ("ok", False), ("invalid", True)]
+    assert [row.status for row in responses] == ["no_model", "ok", "invalid"]
+    assert [row.proba_up is None for row in responses] == [True, False, True]
     refused = dict(workspace.table("quarantine/requests").read().select("request_id", "reason").collect())
     assert refused == {1: "version has no parameters", 3: "features give no probability"}
     assert serving.predict(workspace).count() == 0

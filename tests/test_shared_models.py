@@ -94,7 +94,7 @@ def test_rolling_windows_of_a_panel_are_prepared_like_one_block(spark, rows, cen
 
 @pytest.mark.parametrize(
     "candidate, changes",
-    [("forest", {"trees": 30, "depth": 5}), ("boosted", {"trees": 3, "row_share": 0.7, "column_share": 0.6, "l2": 5.0})],
+    [("forest", {"trees": 30, "depth": 5}), ("boosted", {"trees": 3, "row_share": 0.7, "column_share": 0.6, "l2": 5})],
 )
 def test_passes_over_many_blocks_grow_the_very_trees_of_one_task(spark, finely_cut, rows, candidate, changes):
     frame = made_up.table(spark, "feature_rows", rows)
@@ -119,7 +119,8 @@ def test_the_network_steps_at_its_stated_rate_on_one_block_and_on_many(finely_cu
     for sample in (one_block, finely_cut):
         stepped, doubled, start = fit_network(sample, settings, 42)
         slope = (start.proba(z) - train.label).mean()
-        assert [stepped.layers[-1][1][0], doubled.layers[-1][1][0]] == pytest.approx([-0.05 * slope, -0.1 * slope], rel=1e-4)
+        output_biases = [network.layers[-1][1][0] for network in (stepped, doubled)]
+        assert output_biases == pytest.approx([-0.05 * slope, -0.1 * slope], rel=1e-4)
 
 
 @pytest.mark.parametrize("candidate, rate", [("svm", None), ("network", 1.6), ("boosted", 0.2)])
