@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets collapse into one *node*, named by their smallest id.
 2. Each bucket's members are compared with its hub alone, so a bucket of m nodes costs m - 1 comparisons.
-3. Stars can miss a link between two spokes. Buckets whose spokes still lie in different components are therefore
+3. A star can miss a link between two spokes. Stars whose spokes still lie in different components are therefore
    settled exactly, in blocks of bounded size that return only links which join components.
 
 Every link is confirmed on the full sets. Groups of any size are only ever pre-aggregated, or joined as stored tables
@@ -25,6 +25,9 @@ from morrowcast.sources.scratch import Scratch, stored
 
 BLOCK_SHINGLES = 1 << 18
 
+# Beyond so many blocks in one star, counting shingles to thin it out is cheaper than letting the blocks meet.
+_CROWDED_BLOCKS = 8
+
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> tuple:
@@ -46,17 +49,18 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _spokes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``bucket``, ``hub`` and each other ``node`` of every shared bucket.
+def _star_edges(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct pairs of a bucket's ``hub`` and another ``node`` in it.
 
-    The hub is the member with the most bucket mates over all bands: the one that most of the others resemble.
+    The hub is the member with the most bucket mates over all bands. That is the one which most of the others
+    resemble, and it tends to win in every band, so that a group's buckets merge into few stars.
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = scratch.store(entries.groupBy("bucket").count().where("count > 1"))
     mates = F.sum("count").over(Window.partitionBy("node"))
     members = scratch.store(entries.join(shared, "bucket").select("bucket", "node", mates.alias("mates")))
     hubs = scratch.store(members.groupBy("bucket").agg(F.expr("min_by(node, (-mates, node)) AS hub")))
-    return scratch.store(members.join(hubs, "bucket").where("node != hub").drop("mates"))
+    return scratch.store(members.join(hubs, "bucket").where("node != hub").select("hub", "node").distinct())
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -66,67 +70,60 @@ def _confirmed(edges: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
     return paired.where(minhash.linked(overlap, F.col("size"), F.col("hub_size"))).select("hub", "node")
 
 
-def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that span several components, with their totals. Equal buckets count once."""
-    buckets = members.groupBy("bucket").agg(
+def _unsettled(spokes: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """The spokes of stars that span several components, with how many blocks their star needs.
+
+    In a star of more than one block, the spokes in the hub's component fill ``n_joined`` blocks of their own.
+    """
+    spokes = scratch.store(spokes.select("hub", "node", "size", "component", "joined"))
+    blocks = f"ceil(sum(IF({{}}, size, 0)) / {block_shingles})".format
+    stars = spokes.groupBy("hub").agg(
         F.expr("min(component) < max(component) AS divided"),
-        F.expr("sum(CAST(xxhash64(node) AS decimal(28))) AS membership"),
         F.expr("min(size) AS smallest"),
-        F.expr("sum(size) AS load"),
-        F.expr("sum(IF(with_hub, size, 0)) AS hub_load"),
+        F.expr(f"{blocks('NOT joined')} AS n_apart"),
+        F.expr(f"IF(sum(size) > {block_shingles}, {blocks('joined')}, 0) AS n_joined"),
     )
-    once = buckets.where("divided").groupBy("membership", "smallest", "load")
-    totals = once.agg(F.expr("min(struct(bucket, hub_load)) AS first")).select("first.*", "smallest", "load")
-    return scratch.store(members.drop("smallest", "load", "hub_load").join(scratch.store(totals), "bucket"))
+    return scratch.store(spokes.join(scratch.store(stars.where("divided")), "hub"))
 
 
-def _without_loners(members: DataFrame, crowded: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Drop members of ``crowded`` buckets that have too many shingles of their own to be linked to any other.
+def _loners(spokes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The spokes with too many shingles of their own to be linked even to the smallest set of their star.
 
-    One pass over their shingles thus empties the buckets that a common passage fills with unrelated texts.
+    One pass over their shingles thus empties the stars that a common passage fills with unrelated texts.
     """
-    suspects = sets.join(crowded, "node", "left_semi")
+    suspects = sets.join(spokes, "node", "left_semi")
     holders = suspects.selectExpr("set_id", "explode(shingles) AS shingle").groupBy("shingle")
     own = holders.agg(F.expr("min(set_id) AS set_id"), F.expr("count(*) AS n")).where("n = 1").groupBy("set_id").count()
     bounds = suspects.join(own, "set_id", "left").groupBy("node").agg(F.expr("max(size - coalesce(count, 0)) AS reach"))
-    loners = crowded.join(bounds, "node").where(~minhash.linked(F.col("reach"), F.col("size"), F.col("smallest")))
-    return members.join(loners, ["node", "bucket", "size"], "left_anti")
+    return spokes.join(bounds, "node").where(~minhash.linked(F.col("reach"), F.col("size"), F.col("smallest")))
 
 
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Cut each large bucket into blocks, and send every member to each pair of blocks in which it could gain a link.
-
-    Members of the hub's component fill blocks of their own, and two such blocks never need to meet.
-    """
-    counted = members.withColumns(
-        {
-            "n_apart": F.expr(f"greatest(ceil((load - hub_load) / {block_shingles}), 1)"),
-            "n_with_hub": F.expr(f"IF(load > {block_shingles}, ceil(hub_load / {block_shingles}), 0)"),
-        }
-    )
-    block = "IF(with_hub AND n_with_hub > 0, n_apart + pmod(xxhash64(node), n_with_hub), pmod(xxhash64(node), n_apart))"
-    met = "explode(sequence(0, n_apart + IF(block < n_apart, n_with_hub, 0) - 1)) AS met"
-    meetings = counted.withColumn("block", F.expr(block)).selectExpr("bucket", "node", "component", "block", met)
-    return meetings.selectExpr("bucket", "node", "component", "least(block, met) AS a", "greatest(block, met) AS b")
+def _tiles(spokes: DataFrame) -> DataFrame:
+    """Send every spoke to each pair of blocks in which it could gain a link. Two joined blocks never need to meet."""
+    block = "IF(joined AND n_joined > 0, n_apart + pmod(xxhash64(node), n_joined), pmod(xxhash64(node), n_apart))"
+    met = "explode(sequence(0, n_apart + IF(block < n_apart, n_joined, 0) - 1)) AS met"
+    meetings = spokes.withColumn("block", F.expr(block)).selectExpr("hub", "node", "component", "block", met)
+    return meetings.selectExpr("hub", "node", "component", "least(block, met) AS a", "greatest(block, met) AS b")
 
 
 def _links_between_spokes(
-    spokes: DataFrame, sets: DataFrame, components: DataFrame, minhash: MinHash, block_shingles: int, scratch: Scratch
+    edges: DataFrame, sets: DataFrame, components: DataFrame, minhash: MinHash, block_shingles: int, scratch: Scratch
 ) -> DataFrame:
     def settle(tile: pa.Table) -> pa.Table:
         pairs = minhash.joining_links(Ragged.of_lists(tile["shingles"].combine_chunks()), tile["component"].to_numpy())
         ends = tile["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
-        return pa.table({"hub": ends[:, 0], "node": ends[:, 1]})
+        return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
 
     placed = sets.join(components, "node", "left").selectExpr("node", "size", "coalesce(component, node) AS component")
-    members = spokes.join(components.toDF("hub", "hub_component"), "hub", "left").join(placed, "node")
-    with_hub = F.expr("component = coalesce(hub_component, hub) AS with_hub")
-    members = _unsettled(scratch.store(members.select("bucket", "node", "size", "component", with_hub)), scratch)
-    crowded = members.where(F.col("load") > block_shingles)
+    spokes = edges.join(components.toDF("hub", "hub_component"), "hub", "left").join(placed, "node")
+    spokes = spokes.withColumn("joined", F.expr("component = coalesce(hub_component, hub)"))
+    spokes = _unsettled(spokes, block_shingles, scratch)
+    crowded = spokes.where(F.col("n_apart") > _CROWDED_BLOCKS)
     if not crowded.isEmpty():
-        members = _unsettled(scratch.store(_without_loners(members, crowded, sets, minhash)), scratch)
-    tiles = _tiles(members, block_shingles).join(sets.select("node", "shingles"), "node")
-    return scratch.store(tiles.groupBy("bucket", "a", "b").applyInArrow(settle, "hub long, node long").distinct())
+        others = spokes.join(_loners(crowded, sets, minhash), ["node", "hub", "size"], "left_anti")
+        spokes = _unsettled(others, block_shingles, scratch)
+    tiles = _tiles(spokes).join(sets.select("node", "shingles"), "node")
+    return scratch.store(tiles.groupBy("hub", "a", "b").applyInArrow(settle, "one long, other long").distinct())
 
 
 def near_duplicate_groups(
@@ -146,12 +143,11 @@ def near_duplicate_groups(
         nodes = scratch.store(nodes)
         copies = linkable.select("digest", "doc_id").join(nodes.select("digest", "node"), "digest").drop("digest")
 
-        spokes = _spokes(nodes, scratch)
-        edges = scratch.store(spokes.select("hub", "node").distinct())
+        edges = _star_edges(nodes, scratch)
         sets = scratch.store(_full_sets(texts, edges.selectExpr("explode(array(hub, node)) AS node"), minhash))
         components = connected_components(copies.union(_confirmed(edges, sets, minhash)), scratch)
 
-        missed = _links_between_spokes(spokes, sets, components, minhash, block_shingles, scratch)
+        missed = _links_between_spokes(edges, sets, components, minhash, block_shingles, scratch)
         if not missed.isEmpty():
             components = connected_components(components.union(missed), scratch)
         groups = sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
