@@ -20,7 +20,6 @@ from morrowcast.sources.scratch import stored
 
 # A source is a run of at most 2 ** 20 consecutive rows of one partition.
 _SOURCE_BITS = 20
-_CELLS_PER_TASK = 8
 
 
 def hypergeometric(counts: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
@@ -69,7 +68,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     total = int(source_sizes.sum())
     shard_sizes = total // shards + (np.arange(shards) < total % shards)
-    cells_per_shard = -(-_CELLS_PER_TASK * task_count(spark) // shards)
+    cells_per_shard = -(-task_count(spark) // shards)
     cell_slots = -(-int(shard_sizes[0]) // cells_per_shard)
     cell_sizes = np.clip(shard_sizes[:, None] - np.arange(cells_per_shard) * cell_slots, 0, cell_slots).ravel()
 
@@ -81,15 +80,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
         for batch in batches:
             blocks, places = np.divmod(batch.to_numpy(), 1 << _SOURCE_BITS)
-            dealt = np.empty(len(batch), np.int64)
+            dealt = np.empty(len(batch), np.int32)
             for block in np.unique(blocks):
                 dealt[blocks == block] = cells_of(int(sources.searchsorted(block)))[places[blocks == block]]
             yield pa.array(dealt)
 
-    dealt = numbered.withColumn("cell", F.arrow_udf(deal, "long")("number"))
+    dealt = numbered.withColumn("cell", F.arrow_udf(deal, "int")("number")).repartitionById(len(cell_sizes), "cell")
     place = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "number"), "number"))
     return dealt.withColumn("place", place).selectExpr(
         "row.*",
         f"int(cell DIV {cells_per_shard}) AS shard",
-        f"cell % {cells_per_shard} * {cell_slots} + place - 1 AS slot",
+        f"cell % {cells_per_shard} * {cell_slots}L + place - 1 AS slot",
     )

@@ -52,3 +52,4 @@ def test_the_query_deals_all_documents(spark, data_dir):
     docs, dealt = spark.read.parquet(f"{data_dir}/documents.parquet"), queries.shuffled_shards(spark, data_dir)
     assert bag(dealt, "doc_id", "size") == Counter((row.doc_id, len(row.text.encode()) + 1) for row in docs.collect())
     assert bag(dealt, "shard") == Counter((place % 8,) for place in range(docs.count()))
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
