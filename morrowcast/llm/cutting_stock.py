@@ -47,43 +47,56 @@ def _fullest(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray
     return np.bincount(chosen, minlength=len(sizes))
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Full patterns, each used until one of its sizes runs out, which makes them a triangular basis."""
-    basis, uses, left = np.diag((capacity // sizes).astype(float)), np.zeros(len(sizes)), demand.astype(float)
-    while left.any():
-        pattern = _fullest(sizes, np.ceil(left).astype(np.int64), capacity)
-        ratios = np.divide(left, pattern, out=np.full(len(left), np.inf), where=pattern > 0)
-        spent = ratios.argmin()
-        basis[spent], uses[spent] = pattern, ratios[spent]
-        left = np.where(ratios > ratios[spent] * (1 + 1e-12), left - ratios[spent] * pattern, 0)
-    return basis, uses
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product without BLAS, whose threads spend far longer waiting for each other on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
+class _Basis:
+    """The revised simplex method's state: as many patterns as sizes, and their uses. At first each has one size."""
+
+    def __init__(self, per_bin: np.ndarray, demand: np.ndarray) -> None:
+        self.patterns, self.uses, self._inverse = np.diag(per_bin), demand / per_bin, np.diag(1 / per_bin)
+
+    def duals(self) -> np.ndarray:
+        return self._inverse.sum(axis=0)
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Use ``pattern`` as often as demand allows, and return the place of the one that it drives out."""
+        direction = _times(self._inverse, pattern.astype(float))
+        ratios = np.divide(self.uses, direction, out=np.full(len(pattern), np.inf), where=direction > 1e-7)
+        leaving = ratios.argmin()
+        row = self._inverse[leaving] / direction[leaving]
+        self._inverse -= np.outer(direction, row)
+        self.uses = np.maximum(self.uses - ratios[leaving] * direction, 0)
+        self._inverse[leaving], self.uses[leaving], self.patterns[leaving] = row, ratios[leaving], pattern
+        return leaving
 
 
 def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and their fractional uses that meet ``demand`` with the fewest bins, by the revised simplex method."""
-    basis, uses = _first_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    """Patterns and their fractional uses that meet ``demand`` with the fewest bins.
+
+    Greedily filled patterns give a good first basis. The knapsack then prices new columns until none is worth more
+    than a bin, or until Farley's lower bound shows that little is left to gain.
+    """
+    unmixed = capacity // sizes
+    basis = _Basis(unmixed, demand)
+    while (left := np.ceil(basis.uses * unmixed - 1e-6).astype(np.int64)).any():
+        unmixed[basis.enter(_fullest(sizes, left, capacity))] = 0
+
     bound = sizes @ demand / capacity
     for _ in range(_MAX_PRICINGS):
-        duals = inverse.sum(axis=0)
+        duals = basis.duals()
         pool = price_patterns(sizes, duals, capacity)
-        bound = max(bound, duals @ demand / (pool @ duals).max())
-        if uses.sum() - bound <= _RELATIVE_GAP * bound:
+        bound = max(bound, (duals * demand).sum() / _times(pool, duals).max())
+        if basis.uses.sum() - bound <= _RELATIVE_GAP * bound:
             break
         for _ in range(len(sizes) // 8 + 1):
-            gains = pool @ duals - 1
-            if gains.max() <= _TOLERANCE:
+            worth = _times(pool, basis.duals())
+            if worth.max() <= 1 + _TOLERANCE:
                 break
-            entering = pool[gains.argmax()]
-            direction = inverse @ entering
-            ratios = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > 1e-7)
-            leaving = ratios.argmin()
-            row = inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            uses = np.maximum(uses - ratios[leaving] * direction, 0)
-            inverse[leaving], uses[leaving], basis[leaving] = row, ratios[leaving], entering
-            duals = duals - gains.max() * row
-    return basis.astype(np.int64), uses
+            basis.enter(pool[worth.argmax()])
+    return basis.patterns, basis.uses
 
 
 def cutting_plan(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
