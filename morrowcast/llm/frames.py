@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -39,6 +41,13 @@ def bounded_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, end - start) for start, end in pairwise([*starts.tolist(), batch.num_rows]))
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, so what their allocators hold on to would count against every later stage."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_tasks(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -52,6 +61,8 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(part for batch in batches for part in bounded_slices(batch)):
             yield pa.record_batch([typed(*pair) for pair in zip(columns, fields, strict=True)], schema=fields)
+            pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
