@@ -13,7 +13,9 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    # Spark would otherwise keep the plans of the last thousand queries, which crowds its default heap.
+    session = build_session("local[*]", conf | {"spark.sql.ui.retainedExecutions": "20"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
