@@ -78,7 +78,9 @@ def test_the_monitor_keeps_a_history_and_can_fail_on_an_alert(workspace_with):
     with pytest.raises(monitoring.DriftAlert):
         monitoring.monitor(workspace, touchy, fail_on_alert=True)
     assert monitoring.drift_log(workspace).read().count() == 2
-    assert monitoring.read_drift_history(workspace).select("run_id", "alert").collect() == [(2, True)]
+    first, second = monitoring.drift_log(workspace).read().orderBy("checked_at").collect()
+    assert first.run_id < second.run_id
+    assert monitoring.read_drift_history(workspace).select("run_id", "alert").collect() == [(second.run_id, True)]
     assert "features drifted" in workspace.table("drift/alerts.json").read().first().reasons[0]
     assert dict(workspace.table("drift/too_short.json").read().collect()) == {2: 7, 3: 0}
 
