@@ -159,10 +159,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Of rows that share an id, the one whose text sorts first stays. Rows without an id all stay.
+    Of rows that share an id, the one whose text sorts first stays, and a hash of all columns breaks ties. Rows without
+    an id all stay.
     """
     dropped = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last()))
+    order = F.col("row.text").asc_nulls_last(), F.xxhash64(F.col("row").cast("string"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
     kept = rows.join(broadcast_if_few(dropped), "doc_id", "left_anti").withColumn("place", place).where("place = 1")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))

@@ -42,6 +42,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     cuts[blanks] = _STARTS_WORD[data[1:][blanks]]
+    # A text's last blank leads no word, whatever the next text starts with.
     cuts[text.offsets - 1] = False
     marks = np.flatnonzero((data[2:] > ord(" ")) & (data[2:] < ord("A"))) + 2
     last = data[marks - 1]
