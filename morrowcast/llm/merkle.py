@@ -2,21 +2,23 @@
 
 The leaves are paragraphs, the runs between line breaks. A section ends after a blank line, before a ``#`` heading, and
 after one paragraph in eight as chosen by its digest. Texts without any markup thus have sections too, and an inserted
-paragraph disturbs only its own. Both functions work row by row and need no shuffle.
+paragraph disturbs only its own. Each leaf also keeps a short hash per sentence, which narrows an edit down inside a
+long paragraph. Both functions work row by row and need no shuffle.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
 from morrowcast.runtime import ship_package
 
@@ -24,20 +26,36 @@ _PARAGRAPHS_PER_SECTION = 8
 
 _DIGESTS, _NUMBERS = pa.list_(pa.binary()), pa.list_(pa.int32())
 _TREE = pa.struct(
-    {"root": pa.string(), "sections": _DIGESTS, "section_edges": _NUMBERS, "leaves": _DIGESTS, "leaf_edges": _NUMBERS}
+    {
+        "root": pa.string(),
+        "sections": _DIGESTS,
+        "section_edges": _NUMBERS,
+        "leaves": _DIGESTS,
+        "leaf_edges": _NUMBERS,
+        "sentences": pa.list_(pa.int64()),
+        "sentence_edges": _NUMBERS,
+    }
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_COMPARISON = pa.struct({"equal": pa.bool_(), "likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
+_EDITS = ("removed", "added", "removed_sentences", "added_sentences")
+_COMPARISON = pa.struct({"equal": pa.bool_(), "likeness": pa.float64(), **dict.fromkeys(_EDITS, _SPANS)})
 
 
 class _Tree(NamedTuple):
-    """``section_edges`` count leaves; ``leaf_edges`` count code points, with one line break after every paragraph."""
+    """The edges of a level count the nodes below it; those of sentences count code points, with one after each."""
 
     root: str
     sections: list[bytes]
     section_edges: list[int]
     leaves: list[bytes]
     leaf_edges: list[int]
+    sentences: list[int]
+    sentence_edges: list[int]
+
+
+def _sentences(paragraph: str) -> list[str]:
+    """Cut at each blank that follows a full stop, a question mark or an exclamation mark."""
+    return paragraph.replace(". ", ".\n").replace("? ", "?\n").replace("! ", "!\n").split("\n")
 
 
 def _grow(text: str) -> _Tree:
@@ -52,42 +70,57 @@ def _grow(text: str) -> _Tree:
     edges = [0, *cuts, len(leaves)]
     sections = [sha256(b"\1" + b"".join(leaves[start:end])).digest() for start, end in pairwise(edges)]
     root = sha256(b"\2" + b"".join(sections)).hexdigest()
-    return _Tree(root, sections, edges, leaves, [0, *accumulate(len(paragraph) + 1 for paragraph in paragraphs)])
+    of_leaves = [*map(_sentences, paragraphs)]
+    sentences = [*chain.from_iterable(of_leaves)]
+    hashes = [xxh3_64_intdigest(sentence.encode()) - (1 << 63) for sentence in sentences]
+    sentence_edges = [0, *accumulate(len(sentence) + 1 for sentence in sentences)]
+    return _Tree(root, sections, edges, leaves, [0, *accumulate(map(len, of_leaves))], hashes, sentence_edges)
+
+
+def _surplus(digests: Sequence, nodes: Iterable[int], partners: Counter) -> Iterator[int]:
+    """The ``nodes`` whose digests find no partner, when each partner can be used once."""
+    for node in nodes:
+        if partners.get(digests[node]):
+            partners[digests[node]] -= 1
+        else:
+            yield node
 
 
-def _surplus(ours: Sequence[bytes], theirs: Sequence[bytes]) -> Iterator[int]:
-    """The places of our digests that find no partner, when each of theirs can be used once."""
-    partners = Counter(theirs)
-    for place, digest in enumerate(ours):
-        if partners.get(digest):
-            partners[digest] -= 1
-        else:
-            yield place
+def _unmatched(
+    old: Sequence, old_nodes: Sequence[int], new: Sequence, new_nodes: Sequence[int]
+) -> tuple[list[int], list[int]]:
+    """Of some nodes on one level of both trees, those that the other side lacks."""
+    in_old, in_new = Counter(old[node] for node in old_nodes), Counter(new[node] for node in new_nodes)
+    return [*_surplus(old, old_nodes, in_new)], [*_surplus(new, new_nodes, in_old)]
 
 
-def _differing_leaves(ours: _Tree, theirs: _Tree) -> list[int]:
-    """Descend only into sections that the other tree lacks."""
-    edges = ours.section_edges
-    return [leaf for at in _surplus(ours.sections, theirs.sections) for leaf in range(edges[at], edges[at + 1])]
+def _children(edges: Sequence[int], nodes: Iterable[int]) -> list[int]:
+    return [child for node in nodes for child in range(edges[node], edges[node + 1])]
 
 
-def _edits(ours: _Tree, our_leaves: list[int], theirs: _Tree, their_leaves: list[int]) -> list[tuple[int, int]]:
+def _spans(tree: _Tree, sentences: Iterable[int]) -> list[tuple[int, int]]:
     spans: list[tuple[int, int]] = []
-    for place in _surplus([ours.leaves[leaf] for leaf in our_leaves], [theirs.leaves[leaf] for leaf in their_leaves]):
-        start, end = ours.leaf_edges[our_leaves[place]], ours.leaf_edges[our_leaves[place] + 1] - 1
+    for sentence in sentences:
+        start, end = tree.sentence_edges[sentence], tree.sentence_edges[sentence + 1] - 1
         spans.append((spans.pop()[0] if spans and spans[-1][1] + 1 == start else start, end))
     return spans
 
 
 def _compare(old: _Tree, new: _Tree) -> tuple | None:
+    """Descend level by level, and only into branches that the other tree lacks."""
     if old.root is None or new.root is None:
         return None
     if old.root == new.root:
-        return True, 1.0, [], []
-    old_leaves, new_leaves = _differing_leaves(old, new), _differing_leaves(new, old)
-    removed, added = _edits(old, old_leaves, new, new_leaves), _edits(new, new_leaves, old, old_leaves)
+        return True, 1.0, [], [], [], []
+    gone, come = _unmatched(old.sections, range(len(old.sections)), new.sections, range(len(new.sections)))
+    gone, come = _children(old.section_edges, gone), _children(new.section_edges, come)
+    gone, come = _unmatched(old.leaves, gone, new.leaves, come)
+    gone, come = _children(old.leaf_edges, gone), _children(new.leaf_edges, come)
+    paragraphs = _spans(old, gone), _spans(new, come)
+    gone, come = _unmatched(old.sentences, gone, new.sentences, come)
+    removed, added = _spans(old, gone), _spans(new, come)
     changed = sum(end - start + 1 for start, end in removed + added)
-    return False, 1 - changed / (old.leaf_edges[-1] + new.leaf_edges[-1]), removed, added
+    return False, 1 - changed / (old.sentence_edges[-1] + new.sentence_edges[-1]), *paragraphs, removed, added
 
 
 def _trees(column: pa.StructArray, rows_at_once: int = 256) -> Iterator[_Tree]:
@@ -113,11 +146,12 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
-    """A struct of ``equal``, ``likeness``, ``removed`` and ``added``; null if either tree is.
+    """A struct of ``equal``, ``likeness`` and the places of the edits; null if either tree is.
 
     ``removed`` and ``added`` are the code point spans, in the old and the new text, of paragraphs that the other
-    lacks. ``likeness`` is the share of both texts outside them, from 0 to 1. Paragraphs that only moved leave it at
-    1, although the roots differ; a repeated paragraph needs a partner for each of its copies.
+    lacks. ``removed_sentences`` and ``added_sentences`` narrow them down, and ``likeness`` is the share of both texts
+    outside those, from 0 to 1. Paragraphs or sentences that only moved leave it at 1, although the roots differ; a
+    repeated one needs a partner for each of its copies.
     """
     ship_package(SparkSession.active())
     return F.arrow_udf(_compare_all, from_arrow_type(_COMPARISON))(old, new)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -47,6 +48,25 @@ def test_likeness_equals_comparing_bags_of_paragraphs(spark):
         assert row.equal == (old == new) and row.likeness == pytest.approx(2 * shared / (len(old) + len(new) + 2))
 
 
+def test_an_edit_inside_one_long_paragraph_is_narrowed_to_its_sentence(spark):
+    old = [prose(8, number) + ".?!"[number % 3] for number in range(100)]
+    new = [*old[:40], "😀 is new.", *old[41:]]
+    row = compared(spark, [(" ".join(old), " ".join(new))]).first()
+    assert (row.removed, row.added) == ([(0, len(row.old))], [(0, len(row.new))])
+    assert [row.old[start:end] for start, end in row.removed_sentences] == [old[40]]
+    assert [row.new[start:end] for start, end in row.added_sentences] == ["😀 is new."]
+    assert not row.equal and 0.98 < row.likeness < 1
+
+
+def test_likeness_equals_comparing_bags_of_sentences(spark):
+    draw, parts = random.Random(1), ["\n", "\n\n", ". ", "? ", "!", " ", *(prose(2, number) for number in range(4))]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(200)]
+    for row in compared(spark, [*zip(texts, texts[1:]), ("a. b", "a.\nb")]).collect():
+        old, new = (Counter(re.split(r"\n|(?<=[.?!]) ", text)) for text in (row.old, row.new))
+        shared = sum(len(sentence) + 1 for sentence in (old & new).elements())
+        assert row.likeness == pytest.approx(2 * shared / (len(row.old) + len(row.new) + 2))
+
+
 def test_a_missing_tree_and_an_empty_table(spark):
     trees = table(spark, [("a",)], "text string").select(merkle_tree("text").alias("tree"))
     assert trees.select(compare_trees("tree", F.when(F.col("tree.root") == "", F.col("tree")))).first()[0] is None
