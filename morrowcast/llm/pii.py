@@ -24,6 +24,15 @@ THRESHOLD = 0.5
 # Words that suggest that a number names a thing and not a person.
 DOUBT_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+# By IBAN length, the countries whose last group of four is full, so that only the length tells where one ends.
+FULL_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
@@ -69,6 +78,17 @@ def is_iban(match: Column) -> Column:
     return F.length(rotated).between(15, 34) & (F.aggregate(F.split(rotated, ""), F.lit(0), carry) == 1)
 
 
+def _iban_pattern() -> str:
+    """Known lengths go first, or a following word such as BIC would be read as one more group and spoil the check."""
+    group = "(?: ?[A-Z0-9]{4})"
+    known = [
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}{group}{{{length // 4 - 1}}}"
+        for length, countries in FULL_GROUP_COUNTRIES.items()
+    ]
+    forms = "|".join([*known, f".{{4}}{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?"])
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{forms})(?![A-Za-z0-9])"
+
+
 def is_routing_number(match: Column) -> Column:
     """Nine digits whose sum under the repeating weights 3, 7, 1 ends in 0."""
     return _digit_sum(match, lambda digit, place: digit * F.lit([3, 7, 1])[place % 3]) % 10 == 0
@@ -111,13 +131,7 @@ RECOGNISERS = (
         0.7,
         ("call", "fax", "mobile", "phone", "tel", "telephone"),
     ),
-    Recogniser(
-        "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        is_iban,
-        0.8,
-        ("account", "bank", "iban", "transfer"),
-    ),
+    Recogniser("iban", _iban_pattern(), is_iban, 0.8, ("account", "bank", "iban", "transfer")),
     Recogniser(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",

@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from morrowcast.llm import queries
-from morrowcast.llm.pii import find_spans, redact_documents
-from tests.llm.corpus import ODD_ROWS, bag, documents
+from morrowcast.llm.pii import RECOGNISERS, find_spans, redact_documents
+from tests.llm.corpus import ODD_ROWS, bag, documents, table
 
 CARD, IBAN = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32"
 
@@ -96,3 +96,13 @@ def test_the_query_counts_and_digests_the_spans(spark, data_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in queries.CONTACT_KINDS]
         assert found[doc_id][1:6] == (*counts, sha256(listed.encode()).hexdigest())
         assert found[doc_id].spans.startswith(listed)
+
+
+def test_an_iban_ends_before_a_following_code_or_amount(spark):
+    # Made-up accounts with valid check digits.
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    endings = ["", " BIC", " EUR 20", " 2024", " A note"]
+    rows = [(f"to {account}{ending}", f"to <IBAN>{ending}") for account in accounts for ending in endings]
+    banking = [recogniser for recogniser in RECOGNISERS if recogniser.kind == "iban"]
+    found = redact_documents(table(spark, rows, "text string, expected string"), banking).collect()
+    assert [row.text for row in found] == [row.expected for row in found]
