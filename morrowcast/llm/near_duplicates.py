@@ -160,11 +160,19 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """Keep the document with the smallest id of each group, with all its columns.
 
     Of rows that share an id, the one whose text sorts first stays, and a hash of all columns breaks ties. Rows without
-    an id all stay.
+    an id all stay. Only those of shared ids are ranked; all others just pass a join whose heavy keys can be split.
     """
-    dropped = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    groups = near_duplicate_groups(docs, minhash).where("doc_id IS NOT NULL")
+    affected = stored(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"), "affected-ids")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    untouched = rows.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "left_anti").select("row")
+    shared_ids = affected.where("kept").select("doc_id")
+    if shared_ids.isEmpty():
+        return untouched.select("row.*")
     order = F.col("row.text").asc_nulls_last(), F.xxhash64(F.col("row").cast("string"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
-    kept = rows.join(broadcast_if_few(dropped), "doc_id", "left_anti").withColumn("place", place).where("place = 1")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    with Scratch(docs.sparkSession, "shared-ids") as scratch:
+        # Ranked from a stored table, each task thins its own rows to one per id before the shuffle.
+        rivals = scratch.store(rows.join(broadcast_if_few(shared_ids), "doc_id", "left_semi"))
+        winners = stored(rivals.withColumn("place", place).where("place = 1").select("row"), "first-rows")
+    return untouched.union(winners).select("row.*")
