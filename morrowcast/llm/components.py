@@ -15,17 +15,22 @@ from morrowcast.sources.scratch import Scratch
 LINKS_IN_MEMORY = 2_000_000
 
 
-def _stars(links: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """Replace some links by links from each node straight to the smallest one that it reaches through them."""
-    ends = [column.to_numpy() for column in pa.Table.from_batches(links).columns]
-    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-    left, right = places.reshape(2, -1)
-    root = np.arange(len(nodes))
+def join_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each place's smallest connected place, given those so far in ``root`` and more links between places."""
+    root, left, right = root.copy(), root[left], root[right]
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root[root] != root).any():
             root = root[root]
         left, right = root[left], root[right]
+    return root
+
+
+def _stars(links: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Replace some links by links from each node straight to the smallest one that it reaches through them."""
+    ends = [column.to_numpy() for column in pa.Table.from_batches(links).columns]
+    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+    root = join_roots(np.arange(len(nodes)), *places.reshape(2, -1))
     attached = nodes[root] != nodes
     return nodes[attached], nodes[root[attached]]
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from morrowcast.llm import packing, pii, toxicity
 from morrowcast.llm.decontamination import contamination
+from morrowcast.llm.embedding_duplicates import embedding_groups
 from morrowcast.llm.frames import map_batches, texts_of
+from morrowcast.llm.hard_negatives import mine_hard_negatives
 from morrowcast.llm.minhash import MinHash
 from morrowcast.llm.near_duplicates import near_duplicate_groups
 from morrowcast.llm.ragged import Ragged
@@ -19,6 +21,8 @@ from morrowcast.llm.tables import read_corpus
 from morrowcast.llm.token_files import TokenFiles
 from morrowcast.llm.tokenizing import Vocabulary
 from morrowcast.llm.url_filter import judge_urls, rule_table
+from morrowcast.llm.vectors import FixedPoint
+from morrowcast.llm.whitening import whiten
 from morrowcast.sources.scratch import Scratch
 
 END_ID = 2
@@ -26,6 +30,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 FILE_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 8
 CONTACT_KINDS = ("email", "ip", "card", "phone")
+IS_ANCHOR = "vec_id % 50 = 0"
+WHITENING_GRID = FixedPoint(scale=1024, offset=100_000)
 
 # One document in five is never learned from, so that the classifier can be judged on it.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -132,3 +138,52 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth id as anchor, up to five positives with up to three hard negatives each, from all rows."""
+    return mine_hard_negatives(embeddings, F.expr(IS_ANCHOR))
+
+
+_IS_USABLE_SQL = "len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)"
+
+TRAINING_TRIPLETS_SQL = f"""
+WITH points AS (
+    SELECT vec_id, label, list_transform(embedding, lambda c: floor(256 * c::DOUBLE)) AS x
+    FROM embeddings WHERE label IS NOT NULL AND {_IS_USABLE_SQL}),
+scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same, list_dot_product(a.x, b.x)::BIGINT AS score
+    FROM (FROM points WHERE {IS_ANCHOR}) a JOIN points b ON a.vec_id != b.vec_id),
+positives AS (
+    FROM scored WHERE same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, and its group of near duplicates."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of each usable vector, with its deviation and the figures of the fit.
+
+    From a few million vectors on, ``deviation`` outgrows 64 bits and is null; ``deviation_digits`` always holds it.
+    """
+    rows, model, identity_error = whiten(read_corpus(spark, data_dir, "embeddings"), grid=WHITENING_GRID)
+    deviations = "try_cast(deviation AS bigint) AS deviation", "string(deviation) AS deviation_digits"
+    return rows.selectExpr("vec_id", "whitened", *deviations).select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+        "deviation_digits",
+    )

@@ -12,6 +12,7 @@ COLUMNS = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "embeddings": ("vec_id", "embedding"),
 }
 
 

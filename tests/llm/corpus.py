@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 CLASHING = (
     "row", "key", "node", "place", "size", "rank", "piece", "part", "number", "cell", "stem", "match", "found",
     "count", "toxic", "item", "bytes", "component_id", "kept", "score", "ids", "start", "odd.name",
+    "vector", "digest", "weight", "tile", "is_anchor", "n_links", "whitened",
 )
 
 
@@ -54,6 +55,15 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns).collect()))
 
 
+def smallest_reachable(links: Iterable[tuple]) -> dict:
+    groups = {}
+    for a, b in links:
+        if b not in groups.get(a, ()):
+            merged = groups.get(a, {a}) | groups.get(b, {b})
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 # Null and empty texts, a very long one, repeated rows, an id with two texts, and rows without an id.
 ODD_ROWS = (
     (9001, None),
