@@ -1,3 +1,3 @@
 """Next-day direction forecasts for many price series on Spark, and honest tests of them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,10 +8,10 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from morrowcast import __version__
 from morrowcast.columns import FEATURES
 from morrowcast.plans import experiments, monitoring, reporting, serving
 from morrowcast.plans.training import Trained
+from morrowcast.provenance import code_version
 from morrowcast.queries.operations import serve_and_log
 from morrowcast.sources.store import Table
 from tests import made_up
@@ -48,7 +48,7 @@ def tracked(workspace_with, rows):
 
 def test_runs_are_tied_to_their_data_and_settings(tracked):
     first, second = experiments.finished_runs(tracked).orderBy("run_no").collect()
-    assert (first.seed, first.code_version, first.n_series) == (42, __version__, 2)
+    assert (first.seed, first.code_version, first.n_series) == (42, code_version(), 2)
     assert first.input_digest == second.input_digest and first.training_run != second.training_run
     assert experiments.changed_settings(tracked, 1, 2) == {
         "validation.train_mode": ("expanding", "rolling"),
