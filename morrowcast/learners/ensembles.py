@@ -1,34 +1,28 @@
 """Forests and boosted trees, with every split chosen from histogram sums over all training rows.
 
-The learner never touches rows. It tells them where to go and *yields* a question whenever it needs a sum over them.
-One block in a task answers at once; ``operators.panel_trees`` answers the questions of many fits in one Spark pass.
-The answers are exact, so both ways give identical trees.
+This module fixes the random draws and the leaf values, and grows trees on rows that one task holds.
+``operators.panel_forests`` and ``operators.panel_boosting`` grow the very same trees on any number of rows.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Callable, Generator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from operator import methodcaller
 from typing import NamedTuple
 
 import numpy as np
 
-from morrowcast.learners.histograms import BINS, BinnedRows, bin_edges, scramble
+from morrowcast.learners.growth import Cuts, Growth, Limits, best_cuts
+from morrowcast.learners.histograms import BinnedRows, bin_edges, scramble
 from morrowcast.learners.sample import Block, LocalSample, Sample
 from morrowcast.learners.trees import Ensemble, Trees
 
-type Question = Callable[[BinnedRows], np.ndarray]
-type Growth[T] = Generator[Question, np.ndarray, T]
-
 # Bin edges are the quantiles of this many random rows; all rows are then counted in those bins.
 EDGE_ROWS = 16_384
 
-_NODES_PER_QUESTION = 8192
+_NODES_AT_ONCE = 8192
 _ENTRIES_IN_CACHE = 1 << 15
-_NO_GAIN = 1e-12
 _LEAST_CURVATURE = 1e-3
 
 # Leaf values are multiples of this, so that their sum over trees is exact in any order.
@@ -38,133 +32,84 @@ _VALUE_STEP = 2.0**-36
 _NESTED = {"forest": ("trees", "depth"), "boosted": ("trees",)}
 
 
-class Limits(NamedTuple):
-    """How far each tree of a batch may grow, and how many inputs each of its splits may choose from."""
+def _among_drawn_inputs(rows: BinnedRows, growth: Growth) -> Cuts:
+    """A forest's search: each node looks only at the inputs that it has drawn."""
+    level, found = growth.level, []
+    for start in range(0, len(level.place), _NODES_AT_ONCE):
+        some = slice(start, start + _NODES_AT_ONCE)
+        sums = rows.histograms(len(level.cover), level.place[some], level.columns[some])
+        found.append(best_cuts(sums, *growth.rules(some)))
+    return Cuts.joined(found)
 
-    depth: np.ndarray
-    leaves: np.ndarray
-    leaf_size: np.ndarray
-    inputs: np.ndarray
 
+class _BySubtraction:
+    """Boosting's search: only the smaller child is counted, and its sibling is the parent less that."""
 
-class _Level(NamedTuple):
-    """``cover`` counts the rows of all nodes of a level; the other fields describe those that may split."""
+    def __call__(self, rows: BinnedRows, growth: Growth) -> Cuts:
+        level = growth.level
+        if level.parent is None:
+            sums = rows.histograms(len(level.cover), level.place)
+        else:
+            left = level.place & ~1
+            smaller = left + (level.cover[left + 1] < level.cover[left])
+            asked, slot = np.unique(smaller, return_inverse=True)
+            sums = rows.histograms(len(level.cover), asked).take(slot, axis=1)
+            larger = np.flatnonzero(smaller != level.place)
+            sums[:, larger] = self._above.take(level.parent[larger], axis=1) - sums.take(larger, axis=1)
+        self._above = sums
+        return best_cuts(sums, *growth.rules())
 
-    cover: np.ndarray
-    place: np.ndarray
-    tree: np.ndarray
-    parent: np.ndarray | None
 
+def _grown(rows: BinnedRows, growth: Growth, search: Callable[[BinnedRows, Growth], Cuts]) -> Growth:
+    growth.split(search(rows, growth))
+    while growth.level:
+        rows.descend(*growth.moves[-1])
+        growth.split(search(rows, growth))
+    return growth
 
-class _Cuts(NamedTuple):
-    """Per open node its best cut, and the count and gradient sum to the left of it and in all."""
 
-    gain: np.ndarray
-    column: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    whole: np.ndarray
+def _in_steps(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _VALUE_STEP) * _VALUE_STEP
 
 
-def _best_cuts(sums: np.ndarray, leaf_size: np.ndarray, n_columns: np.ndarray) -> _Cuts:
-    """The cuts that lower the squared error most, among each node's first ``n_columns``."""
-    (n_left, sum_left), (n, total), node = sums, sums[:, :, :1, -1:], np.arange(sums.shape[1])
-    # Both sides have at least `leaf_size` rows exactly if the product of their sizes is large enough.
-    product, smallest = n_left * (n - n_left), leaf_size[:, None, None]
-    product[product < smallest * np.maximum(n - smallest, smallest)] = np.inf
-    gain = n_left * (total / np.maximum(n, 1))
-    gain -= sum_left
-    gain *= gain
-    gain /= product
-    gain[np.arange(gain.shape[1]) >= n_columns[:, None]] = 0
-    column, cut = np.divmod(gain.reshape(len(node), -1).argmax(axis=1), BINS)
-    return _Cuts(gain[node, column, cut] * n.ravel(), column, cut, sums[:, node, column, cut].T, sums[:, :, 0, -1].T)
+def forest_growth(params: Mapping, n_inputs: int, names: np.ndarray, depths: np.ndarray, left_over: int = 0) -> Growth:
+    """Subtrees from roots at ``depths``, each split choosing among the square root of the inputs (Breiman 2001)."""
+    others = (np.full(len(names), bound) for bound in (2**62, params["leaf_size"], math.isqrt(n_inputs)))
+    return Growth(Limits(params["depth"] - depths, *others), names, n_inputs, left_over)
 
 
-class _AmongDrawnInputs:
-    """A forest's search: each node draws its inputs by a hash of its tree and its path from the root."""
+def forest_trees(growth: Growth) -> Trees:
+    """The trees of a finished growth, each node worth its share of up days."""
+    trees, *_ = growth.result()
+    return replace(trees, value=_in_steps(trees.value / np.maximum(trees.cover, 1)))
 
-    def __init__(self, names: np.ndarray, n_inputs: int) -> None:
-        self._names, self._inputs = names, scramble(np.arange(1, n_inputs + 1))
 
-    def __call__(self, level: _Level, limits: Limits) -> Growth[_Cuts]:
-        if level.parent is not None:
-            self._names = scramble(self._names[level.parent] + (1 + level.place % 2).astype(np.uint64))
-        found = []
-        for start in range(0, len(level.place), _NODES_PER_QUESTION):
-            some = slice(start, start + _NODES_PER_QUESTION)
-            drawn = scramble(self._names[some, None] ^ self._inputs).argsort(axis=1)[:, : limits.inputs.max()]
-            sums = yield methodcaller("histograms", len(level.cover), level.place[some], drawn)
-            cuts = _best_cuts(sums, limits.leaf_size[level.tree[some]], limits.inputs[level.tree[some]])
-            found.append(cuts._replace(column=drawn[np.arange(len(drawn)), cuts.column], whole=cuts.whole.copy()))
-        return _Cuts(*map(np.concatenate, zip(*found)))
+def grow_planted(rows: BinnedRows, params: Mapping, names: np.ndarray, depths: np.ndarray) -> Trees:
+    """The trees or subtrees of a forest that are planted in ``rows``, from roots of these names and depths."""
+    return forest_trees(_grown(rows, forest_growth(params, rows.bins.shape[1], names, depths), _among_drawn_inputs))
 
 
-class _BySubtraction:
-    """Boosting's search: only the smaller child is counted, and its sibling is the parent less that."""
+class Round(NamedTuple):
+    """One more boosted tree for each of the settings still ``going``, on drawn rows and ``columns``."""
 
-    def __call__(self, level: _Level, limits: Limits) -> Growth[_Cuts]:
-        if level.parent is None:
-            sums = yield methodcaller("histograms", len(level.cover), level.place, None)
-        else:
-            left = level.place & ~1
-            smaller = left + (level.cover[left + 1] < level.cover[left])
-            asked, slot = np.unique(smaller, return_inverse=True)
-            sums = (yield methodcaller("histograms", len(level.cover), asked, None)).take(slot, axis=1)
-            larger = np.flatnonzero(smaller != level.place)
-            sums[:, larger] = self._above.take(level.parent[larger], axis=1) - sums.take(larger, axis=1)
-        self._above = sums
-        return _best_cuts(sums, limits.leaf_size[level.tree], limits.inputs[level.tree])
-
-
-def _grow(
-    rows: BinnedRows, limits: Limits, search: Callable[[_Level, Limits], Growth[_Cuts]]
-) -> Growth[tuple[Trees, np.ndarray]]:
-    """Grow the planted trees level by level. Where a tree's leaves run out, its best splits go first.
-
-    Returns the trees, with bins for thresholds and gradient sums for values, and each node's tree.
-    """
-    roots = np.arange(len(limits.depth))
-    level, first = _Level(np.zeros(len(roots)), roots, roots, None), 0
-    room, owners, totals, splits = np.where(limits.depth > 0, limits.leaves - 1, 0), [roots], [], []
-    for depth in itertools.count(1):
-        cuts = yield from search(level, limits)
-        totals = totals or [cuts.whole]
-        rank_in_tree = np.argsort(np.lexsort((-cuts.gain, level.tree))) - level.tree.searchsorted(level.tree)
-        taken = np.flatnonzero((cuts.gain > _NO_GAIN) & (rank_in_tree < room[level.tree]))
-        if not len(taken):
-            break
-        (gain, column, cut, left, whole), parents = (values[taken] for values in cuts), level.place[taken]
-        splits.append((first + parents, column, cut, gain))
-        totals.append(np.concatenate([left, whole - left], axis=1).reshape(-1, 2))
-        owners.append(level.tree[taken].repeat(2))
-        room, first = room - np.bincount(level.tree[taken], minlength=len(room)), first + len(level.cover)
-
-        cover, tree = totals[-1][:, 0], owners[-1]
-        place = np.flatnonzero((depth < limits.depth[tree]) & (cover >= 2 * limits.leaf_size[tree]) & (room[tree] > 0))
-        if not len(place):
-            break
-        moves = np.full((3, len(level.cover)), [[0], [0], [-2]])
-        moves[:, parents] = column, cut, np.arange(0, len(cover), 2)
-        rows.descend(*moves)
-        level = _Level(cover, place, tree[place], taken[place // 2])
-
-    cover, total = np.concatenate(totals).T
-    children, feature = np.arange(len(cover)).repeat(2).reshape(-1, 2), np.zeros(len(cover), int)
-    threshold, gain = np.zeros(len(cover), np.uint8), np.zeros(len(cover))
-    if splits:
-        parents, *chosen = map(np.concatenate, zip(*splits))
-        feature[parents], threshold[parents], gain[parents] = chosen
-        children[parents] = np.arange(len(roots), len(cover)).reshape(-1, 2)
-    return Trees(roots, len(splits), children, feature, threshold, cover, gain, total), np.concatenate(owners)
-
-
-def _salts(seed: int, numbers: range) -> np.ndarray:
-    return scramble(scramble(np.array([seed + 1])) + np.array(numbers, np.uint64))
+    salt: np.ndarray
+    going: np.ndarray
+    columns: np.ndarray
+    params: Mapping[str, np.ndarray]
 
+    def growth(self) -> Growth:
+        return Growth(Limits(*(self.params[name] for name in Limits._fields)))
 
-def _in_steps(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _VALUE_STEP) * _VALUE_STEP
+    def plant(self, rows: BinnedRows) -> None:
+        rows.plant_boosted(self.salt, self.going, self.params["row_share"], self.columns)
+
+    def on_all_inputs(self, trees: Trees) -> Trees:
+        return replace(trees, feature=self.columns[trees.feature])
+
+    def with_newton_steps(self, trees: Trees, owner: np.ndarray, curvature: np.ndarray) -> Trees:
+        """Gradient boosting on log loss takes one damped Newton step in every leaf (Friedman 2001)."""
+        curvature = np.maximum(curvature + self.params["l2"][owner], _LEAST_CURVATURE)
+        return replace(trees, value=_in_steps(self.params["rate"][owner] * trees.value / curvature))
 
 
 def family_of(candidate: str, params: Mapping) -> tuple:
@@ -174,10 +119,7 @@ def family_of(candidate: str, params: Mapping) -> tuple:
 
 @dataclass(frozen=True)
 class Recipe:
-    """All that fixes the ensembles of some 'forest' or 'boosted' settings on one sample, apart from its rows.
-
-    Of a forest, only the trees with the given ``numbers`` are grown.
-    """
+    """All that fixes the ensembles of some 'forest' or 'boosted' settings on one sample, apart from its rows."""
 
     candidate: str
     settings: Sequence[Mapping]
@@ -185,91 +127,81 @@ class Recipe:
     edges: np.ndarray
     n_rows: int
     n_up: int
-    numbers: range
 
     @classmethod
     def of(cls, candidate: str, sample: Sample, settings: Sequence[Mapping], seed: int) -> Recipe:
-        edges, numbers = bin_edges(sample.draw(EDGE_ROWS, seed)), range(max(params["trees"] for params in settings))
-        return cls(candidate, settings, seed, edges, sample.n_rows, sample.n_up, numbers)
+        return cls(candidate, settings, seed, bin_edges(sample.draw(EDGE_ROWS, seed)), sample.n_rows, sample.n_up)
 
     @property
-    def nodes_per_tree(self) -> int:
-        """About the most nodes that one tree of a forest can have."""
-        return max(2 * min(2 ** params["depth"], 1 + self.n_rows // params["leaf_size"]) for params in self.settings)
+    def largest(self) -> dict[tuple, Mapping]:
+        """Per family, the setting that contains all others. Only these are grown."""
+        largest = {}
+        for params in self.settings:
+            so_far = largest.get(family := family_of(self.candidate, params), params)
+            largest[family] = {**params, **{name: max(params[name], so_far[name]) for name in _NESTED[self.candidate]}}
+        return largest
 
-    def _unbinned(self, parts: Sequence[Trees]) -> Trees:
-        """Trees whose thresholds are values of the inputs instead of bins."""
-        trees = Trees.joined(parts)
-        return replace(trees, threshold=self.edges[trees.threshold, trees.feature])
-
-    def _forest(self, rows: BinnedRows, params: Mapping, trees_at_once: int) -> Growth[Trees]:
-        """Trees on bootstrap draws, each split choosing among the square root of the inputs (Breiman 2001)."""
-        n_inputs, batches = self.edges.shape[1], []
-        bounds = Limits(params["depth"], 2**62, params["leaf_size"], math.isqrt(n_inputs))
-        for start in range(0, len(self.numbers), trees_at_once):
-            salts = _salts(self.seed, self.numbers[start : start + trees_at_once])
-            rows.plant_bagged(salts)
-            limits = Limits(*(np.full(len(salts), bound) for bound in bounds))
-            trees, _ = yield from _grow(rows, limits, _AmongDrawnInputs(salts, n_inputs))
-            batches.append(replace(trees, value=_in_steps(trees.value / np.maximum(trees.cover, 1))))
-        return self._unbinned(batches)
+    @property
+    def start(self) -> float:
+        """The margin before the first tree."""
+        odds = (self.n_up + 0.5) / (self.n_rows - self.n_up + 0.5)
+        return 0.0 if self.candidate == "forest" else float(_in_steps(np.log(odds)))
 
-    def _boosted(self, rows: BinnedRows, settings: Sequence[Mapping], start: float) -> Growth[list[Trees]]:
-        """Gradient boosting on log loss with Newton steps in the leaves (Friedman 2001).
+    def salts(self, n_trees: int) -> np.ndarray:
+        return scramble(scramble(np.array([self.seed + 1])) + np.arange(n_trees, dtype=np.uint64))
 
-        All settings advance side by side on the same random draws, so that none depends on its company.
-        """
+    def rounds(self, settings: Sequence[Mapping]) -> Iterator[Round]:
+        """All settings get the same random draws, so that none depends on its company."""
         given = {name: np.array([params[name] for params in settings]) for name in settings[0]}
         given["inputs"] = np.ceil(given["column_share"] * self.edges.shape[1]).astype(int)
-        random, steps, setting_of_tree = np.random.default_rng(self.seed), [], []
-        rows.start_boosting(len(settings), start)
-        for step, salt in enumerate(_salts(self.seed, self.numbers)[:, None]):
+        random = np.random.default_rng(self.seed)
+        for step, salt in enumerate(self.salts(given["trees"].max())[:, None]):
             going = np.flatnonzero(given["trees"] > step)
-            limits = Limits(*(given[name][going] for name in Limits._fields))
-            columns = random.permutation(self.edges.shape[1])[: limits.inputs.max()]
-            rows.plant_boosted(salt, going, given["row_share"][going], columns)
-            trees, owner = yield from _grow(rows, limits, _BySubtraction())
-            trees = replace(trees, feature=columns[trees.feature])
-            rows.reach(trees)
-            curvature = (yield methodcaller("curvatures", len(owner))) + given["l2"][going[owner]]
-            value = _in_steps(given["rate"][going[owner]] * trees.value / np.maximum(curvature, _LEAST_CURVATURE))
-            rows.add(going, value)
-            steps.append(replace(trees, value=value))
-            setting_of_tree.append(going)
-        pool, setting_of_tree = self._unbinned(steps), np.concatenate(setting_of_tree)
-        return [replace(pool, roots=pool.roots[setting_of_tree == number]) for number in range(len(settings))]
+            params = {name: values[going] for name, values in given.items()}
+            yield Round(salt, going, random.permutation(self.edges.shape[1])[: params["inputs"].max()], params)
 
-    def growth(self, rows: BinnedRows, trees_at_once: int) -> Growth[list[Ensemble]]:
-        """One ensemble per setting. Only the largest of each family is grown; the others are views of it."""
-        nested, largest = _NESTED[self.candidate], {}
-        families = [family_of(self.candidate, params) for params in self.settings]
-        for family, params in zip(families, self.settings):
-            so_far = largest.get(family, params)
-            largest[family] = {**params, **{name: max(params[name], so_far[name]) for name in nested}}
-        if self.candidate == "forest":
-            start, grown = 0.0, []
-            for params in largest.values():
-                grown.append((yield from self._forest(rows, params, trees_at_once)))
-        else:
-            start = float(_in_steps(np.log((self.n_up + 0.5) / (self.n_rows - self.n_up + 0.5))))
-            grown = yield from self._boosted(rows, list(largest.values()), start)
-        whole = dict(zip(largest, grown))
+    def unbinned(self, parts: Sequence[Trees]) -> Trees:
+        """Trees whose thresholds are values of the inputs instead of bins."""
+        trees = Trees.joined(parts)
+        return replace(trees, threshold=self.edges[trees.threshold, trees.feature])
+
+    def ensembles(self, grown: Sequence[Trees]) -> list[Ensemble]:
+        """One ensemble per setting, as a view of what was ``grown`` for each of the :attr:`largest`."""
+        whole = dict(zip(self.largest, grown))
 
         def view(trees: Trees, params: Mapping) -> Ensemble:
-            roots = trees.roots[: max(params["trees"] - self.numbers.start, 0)]
-            return Ensemble(trees.limited(roots, params["depth"]), start, averaged=self.candidate == "forest")
+            limited = trees.limited(trees.roots[: params["trees"]], params["depth"])
+            return Ensemble(limited, self.start, averaged=self.candidate == "forest")
 
-        return [view(whole[family], params) for family, params in zip(families, self.settings)]
+        return [view(whole[family_of(self.candidate, params)], params) for params in self.settings]
+
+    def _forest(self, rows: BinnedRows, params: Mapping) -> Trees:
+        batches, at_once = [], 1 + _ENTRIES_IN_CACHE // len(rows.label)
+        for salts in np.split(self.salts(params["trees"]), range(at_once, params["trees"], at_once)):
+            rows.plant_bagged(salts)
+            batches.append(grow_planted(rows, params, salts, np.zeros(len(salts), int)))
+        return self.unbinned(batches)
+
+    def _boosted(self, rows: BinnedRows, settings: Sequence[Mapping]) -> list[Trees]:
+        steps, setting_of_tree = [], []
+        rows.start_boosting(len(settings), self.start)
+        for step in self.rounds(settings):
+            step.plant(rows)
+            trees, owner, _ = _grown(rows, step.growth(), _BySubtraction()).result()
+            trees = step.on_all_inputs(trees)
+            leaves = trees.leaves(rows.bins)
+            steps.append(step.with_newton_steps(trees, owner, rows.curvatures(leaves, len(owner))))
+            rows.log_odds[step.going] += steps[-1].value.take(leaves)
+            setting_of_tree.append(step.going)
+        pool, setting_of_tree = self.unbinned(steps), np.concatenate(setting_of_tree)
+        return [replace(pool, roots=pool.roots[setting_of_tree == number]) for number in range(len(settings))]
 
     def grown_on(self, block: Block) -> list[Ensemble]:
         """The ensembles, if ``block`` holds all of the sample's rows."""
-        rows = BinnedRows(block, self.edges)
-        growth, answer = self.growth(rows, 1 + _ENTRIES_IN_CACHE // len(block)), None
-        while True:
-            try:
-                answer = growth.send(answer)(rows)
-            except StopIteration as finished:
-                return finished.value
+        rows, settings = BinnedRows.of(block, self.edges), list(self.largest.values())
+        if self.candidate == "forest":
+            return self.ensembles([self._forest(rows, params) for params in settings])
+        return self.ensembles(self._boosted(rows, settings))
 
 
 def fit_forest(sample: LocalSample, settings: Sequence[Mapping], seed: int) -> list[Ensemble]:

@@ -45,17 +45,24 @@ def _rounded(values: np.ndarray) -> np.ndarray:
 class BinnedRows:
     """A block's rows and where they stand in a batch of growing trees. An *entry* is one row in one tree."""
 
-    def __init__(self, block: Block, edges: np.ndarray) -> None:
+    def __init__(self, bins: np.ndarray, label: np.ndarray, key: np.ndarray | None = None) -> None:
+        self.bins, self.label, self.key = bins, label, key
+        self.log_odds = np.empty((0, len(label)))
+        self._node = self._row = self._weight = self._offered = self._curvature = None
+
+    @classmethod
+    def of(cls, block: Block, edges: np.ndarray) -> BinnedRows:
         if len(block) > MAX_BLOCK_ROWS:
             raise ValueError(f"A block may hold {MAX_BLOCK_ROWS} rows at most")
-        self.bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, block.x.T)]).astype(np.uint8)
-        self.label = block.label
-        self.key = scramble(self.bins @ scramble(np.arange(1, edges.shape[1] + 1)) + block.day.astype(np.uint64))
-        self.log_odds = np.empty((0, len(block)))
-        self._clear()
+        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, block.x.T)]).astype(np.uint8)
+        key = scramble(bins @ scramble(np.arange(1, edges.shape[1] + 1)) + block.day.astype(np.uint64))
+        return cls(bins, block.label.astype(np.uint8), key)
 
-    def _clear(self) -> None:
-        self._node = self._row = self._weight = self._offered = self._leaves = self._curvature = None
+    def unplanted(self) -> BinnedRows:
+        """The same rows and log-odds, to plant trees in without keeping their entries here."""
+        rows = BinnedRows(self.bins, self.label, self.key)
+        rows.log_odds = self.log_odds
+        return rows
 
     def _uniform(self, salts: np.ndarray) -> np.ndarray:
         return (scramble(self.key ^ salts[:, None]) >> 11) / 2.0**53
@@ -63,12 +70,18 @@ class BinnedRows:
     def start_boosting(self, n_settings: int, log_odds: float) -> None:
         self.log_odds = np.full((n_settings, len(self.label)), log_odds)
 
+    def bootstrap(self, salts: np.ndarray) -> np.ndarray:
+        """How often the tree of each salt draws each row: a Poisson number of times."""
+        return _POISSON_CDF.searchsorted(self._uniform(salts))
+
+    def plant(self, node: np.ndarray, row: np.ndarray) -> None:
+        """Start a forest's trees or subtrees with these entries."""
+        self._node, self._row, self._weight, self._offered = node, row, self.label.take(row) + _ONE_ROW, self.bins
+
     def plant_bagged(self, salts: np.ndarray) -> None:
-        """One tree per salt on a bootstrap draw, in which each row occurs a Poisson number of times."""
-        copies = _POISSON_CDF.searchsorted(self._uniform(salts))
-        self._node = np.arange(len(salts)).repeat(copies.sum(axis=1))
-        self._row = np.tile(np.arange(len(self.label)), len(salts)).repeat(copies.ravel())
-        self._weight, self._offered = self.label.take(self._row) + _ONE_ROW, self.bins
+        """One tree per salt on its bootstrap draw."""
+        copies, rows = self.bootstrap(salts), np.tile(np.arange(len(self.label)), len(salts))
+        self.plant(np.arange(len(salts)).repeat(copies.sum(axis=1)), rows.repeat(copies.ravel()))
 
     def plant_boosted(self, salt: np.ndarray, settings: np.ndarray, shares: np.ndarray, columns: np.ndarray) -> None:
         """One tree per setting on the residuals of its share of the rows. Splits choose among ``columns``."""
@@ -84,8 +97,13 @@ class BinnedRows:
         going = np.flatnonzero(node >= 0)
         self._node, self._row, self._weight = node.take(going), self._row.take(going), self._weight.take(going)
 
-    def histograms(self, level_size: int, nodes: np.ndarray, columns: np.ndarray | None) -> np.ndarray:
-        """For ``nodes`` of the level, the count and gradient sum in or below each bin of all or their ``columns``."""
+    def histograms(
+        self, level_size: int, nodes: np.ndarray, columns: np.ndarray | None = None, curved: bool = False
+    ) -> np.ndarray:
+        """For ``nodes`` of the level, the count and gradient sum in or below each bin of all or their ``columns``.
+
+        If ``curved``, the sum of the loss's second derivative follows. That needs a batch of one boosted tree.
+        """
         slots = np.full(level_size, -1)
         slots[nodes] = np.arange(len(nodes))
         slot, row, weight = slots.take(self._node), self._row, self._weight
@@ -99,22 +117,18 @@ class BinnedRows:
         shape = (len(nodes), bins.shape[1], BINS)
         cells = np.arange(0, math.prod(shape), BINS).reshape(shape[:2]).take(slot, axis=0)
         cells += bins
-        packed = np.bincount(cells.ravel(), weight.repeat(shape[1]), math.prod(shape)).reshape(shape).cumsum(axis=2)
-        sums = np.empty((2, *shape))
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(cells.ravel(), values.repeat(shape[1]), math.prod(shape)).reshape(shape).cumsum(axis=2)
+
+        packed, sums = summed(weight), np.empty((2 + curved, *shape))
         np.rint(packed * (1 / _ONE_ROW), out=sums[0])
         np.subtract(packed, sums[0] * _ONE_ROW, out=sums[1])
+        if curved:
+            sums[2] = summed(np.bincount(*self._curvature).take(row))
         return sums
 
-    def reach(self, trees: Trees) -> None:
-        """Send every row, drawn or not, to its leaf in each finished tree."""
-        self._leaves = trees.leaves(self.bins)
-
-    def curvatures(self, n_nodes: int) -> np.ndarray:
-        """The second derivative of the loss, summed over the drawn rows of each leaf."""
+    def curvatures(self, leaves: np.ndarray, n_nodes: int) -> np.ndarray:
+        """The loss's second derivative summed over the drawn rows of each leaf, given the ``leaves`` of all rows."""
         entries, curvature = self._curvature
-        return np.bincount(self._leaves.take(entries), curvature, n_nodes)
-
-    def add(self, settings: np.ndarray, values: np.ndarray) -> None:
-        """End a round of boosting with these leaf ``values``."""
-        self.log_odds[settings] += values.take(self._leaves)
-        self._clear()
+        return np.bincount(leaves.take(entries), curvature, n_nodes)

@@ -52,14 +52,6 @@ class KernelMachine(Estimator):
         return sigmoid(self.slope * margin + self.offset)
 
 
-def stratified_folds(label: np.ndarray, n_folds: int) -> np.ndarray:
-    """Cut the rows of each label into ``n_folds`` consecutive runs."""
-    fold = np.zeros(len(label), int)
-    for rows in (np.flatnonzero(label == 0), np.flatnonzero(label == 1)):
-        fold[rows] = np.arange(len(rows)) * n_folds // max(len(rows), 1)
-    return fold
-
-
 def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """Maps kernel values to coordinates in which the machine's norm is the plain length of its weights."""
     sizes, directions = np.linalg.eigh(rbf(landmarks, landmarks, gamma))
@@ -78,6 +70,7 @@ def _solve(
 ) -> list[KernelMachine]:
     """One machine per ``(c, gamma, number of folds, fold to leave out)``."""
     bases = {gamma: _whitening(landmarks, gamma) for gamma in {problem[1] for problem in problems}}
+    fold_of = {n_folds: sample.stratified_folds(n_folds) for n_folds in {problem[2] for problem in problems}}
 
     def sums(unsolved: np.ndarray, trials: np.ndarray) -> np.ndarray:
         def work(block: Block) -> np.ndarray:
@@ -86,7 +79,7 @@ def _solve(
             terms = []
             for number, weights in zip(unsolved, trials):
                 _, gamma, n_folds, left_out = problems[number]
-                rows = stratified_folds(block.label, n_folds) != left_out
+                rows = fold_of[n_folds](block) != left_out
                 terms.append(_hinge_sums(designs[gamma][rows], block.label[rows], weights))
             return np.stack(terms)
 
@@ -105,11 +98,11 @@ def _calibrated(sample: Sample, final: KernelMachine, by_fold: Sequence[KernelMa
     On noise the best slope may be negative, which would turn the machine's ranking upside down. The sigmoid is then
     held just rising, at the share of up days.
     """
-    n_up, n_rows = sample.n_up, sample.n_rows
+    n_up, n_rows, fold_of = sample.n_up, sample.n_rows, sample.stratified_folds(len(by_fold))
 
     def sums(_: np.ndarray, trials: np.ndarray) -> np.ndarray:
         def work(block: Block) -> np.ndarray:
-            fold, margin = stratified_folds(block.label, len(by_fold)), np.empty(len(block))
+            fold, margin = fold_of(block), np.empty(len(block))
             for number, machine in enumerate(by_fold):
                 margin[fold == number] = machine.margin(block.x[fold == number])
             return logistic_sums(with_ones(margin), platt_targets(block.label, n_up, n_rows), trials[0])[None]

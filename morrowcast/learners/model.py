@@ -67,11 +67,12 @@ class Model:
         """The model as one row: ``candidate``, ``intercept``, ``inputs``, ``nodes`` and ``layers``."""
         estimator, inputs = self.estimator, self.preparation.described(features)
         weights = estimator.weights if isinstance(estimator, Linear) else np.full(len(self.preparation.kept), np.nan)
+        has_trees = isinstance(estimator, Ensemble) and len(estimator.trees.roots)
         return {
             "candidate": self.candidate,
             "intercept": float(getattr(estimator, "intercept", 0.0)),
             "inputs": _one_list({**inputs, "weight": weights}),
-            "nodes": _one_list(_nodes(estimator.trees, inputs["feature"])) if isinstance(estimator, Ensemble) else [],
+            "nodes": _one_list(_nodes(estimator.trees, inputs["feature"])) if has_trees else [],
             "layers": [{"weights": np.ravel(w).tolist(), "bias": list(bias)} for w, bias in _layers(estimator)],
         }
 

@@ -1,15 +1,17 @@
 """A feed-forward network with ReLU layers, dropout and early stopping.
 
-Every block runs mini-batch gradient descent at the stated ``rate`` from the shared weights, and every
-``averaging_epochs`` the results are averaged (local SGD, Stich 2019). Each epoch is still judged, and may be kept, on
-its own. On a single block that is plain SGD.
+One series is trained by plain mini-batch gradient descent. A panel's rows are dealt by their hash to a stated number of
+``replicas``. Each descends through its rows for an epoch, and the mean of their updates is applied with Nesterov
+momentum (Chen and Huo 2016). A mean of R updates gets only an R-th as far as plain descent, which a momentum of
+1 - 1 / R makes up for. The model depends on the settings and the rows alone, never on how these are laid out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -72,104 +74,131 @@ def descend(
     return log_odds
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """Which days are trained on by how many replicas, and which are held out."""
+
+    trained: tuple[int, int]
+    held: tuple[int, int]
+    n_train: int
+    n_holdout: int
+    n_replicas: int
+
+    @classmethod
+    def of(cls, sample: Sample, share: float, n_replicas: int) -> _Plan:
+        """The latest ``share`` of the days is held out, but only if it has both labels."""
+        days, n_days = sample.days, round(Fraction(str(share)) * len(sample.days))
+        first, last, n_holdout = days[-1] + 1, days[-1], 0
+        if 0 < n_days < len(days):
+            start = days[-n_days]
+            counts = sample.total(lambda block: np.bincount(block.between(start, last).label.astype(int), minlength=2))
+            if counts.all():
+                first, n_holdout = start, int(counts.sum())
+        return cls((days[0], first - 1), (first, last), sample.n_rows - n_holdout, n_holdout, n_replicas)
+
+
 @dataclass
 class _Training:
-    """One setting's progress. Rows from ``held_from`` on are the hold-out."""
+    """One setting's progress. The replicas start each epoch from ``ahead``: the weights plus their momentum."""
 
     params: Mapping
     widths: tuple[int, ...]
     seed: int
-    held_from: float
-    n_holdout: int
+    plan: _Plan
     weights: np.ndarray
+    ahead: np.ndarray
     best_weights: np.ndarray
     best_epoch: int = 0
     best_score: float = -np.inf
     history: list[tuple[float, float, float]] = field(default_factory=list)
 
     @classmethod
-    def start(cls, sample: Sample, params: Mapping, seed: int, holdout: tuple[float, int]) -> _Training:
+    def start(cls, sample: Sample, params: Mapping, seed: int, plan: _Plan) -> _Training:
         widths = (sample.n_inputs, *params["layers"], 1)
         flat = np.zeros(sum((n_in + 1) * n_out for n_in, n_out in pairwise(widths)))
         random = np.random.default_rng(seed)
         for depth, (weights, _) in enumerate(as_layers(flat, widths)):
             gain = 2 if depth < len(params["layers"]) else 1
             weights[:] = random.normal(0, np.sqrt(gain / len(weights)), weights.shape)
-        return cls(params, widths, seed, *holdout, flat, flat)
+        return cls(params, widths, seed, plan, flat, flat.astype(_SINGLE), flat)
 
     @property
     def finished(self) -> bool:
         epochs = len(self.history)
         return epochs >= self.params["max_epochs"] or epochs - self.best_epoch >= self.params["patience"]
 
-    def train(self, block: Block, n_epochs: int) -> np.ndarray:
-        """Per epoch, the block's weights times its number of rows, followed by its summed loss."""
-        rows, flat = block.between(-np.inf, self.held_from - 1), self.weights.astype(_SINGLE)
-        rows = rows.with_x(rows.x.astype(_SINGLE))
-        layers, size, rate = as_layers(flat, self.widths), self.params["batch_size"], self.params["rate"]
-        keep, snapshots = _SINGLE(1 - self.params["dropout"]), []
-        for epoch in range(len(self.history), len(self.history) + n_epochs):
-            random = np.random.default_rng([self.seed, epoch, block.number])
-            shuffled, log_odds = rows[random.permutation(len(rows))], np.empty(len(rows))
-            factors = [(random.random((len(rows), width), _SINGLE) < keep) / keep for width in self.widths[1:-1]]
-            for start in range(0, len(rows), size):
-                batch = slice(start, start + size)
-                label, survivors = shuffled.label[batch], [units[batch] for units in factors]
-                # A short last batch takes a short step; otherwise a few rows could undo the epoch.
-                step = rate * len(label) / min(size, len(rows))
-                log_odds[batch] = descend(layers, shuffled.x[batch], label, survivors, step)
-            snapshots.append(np.append(flat.astype(float) * len(rows), log_loss_sum(shuffled.label, log_odds)))
-        return np.stack(snapshots)
-
-    def assess(self, block: Block, snapshots: np.ndarray) -> np.ndarray:
-        """Per epoch, the summed loss on the block's hold-out rows, their AUC times their number, and that number."""
-        held, verdicts = block.between(self.held_from, np.inf), []
-        for snapshot in snapshots:
-            log_odds = Network(as_layers(snapshot, self.widths)).margin(held.x)
-            ranking = auc(held.label, log_odds)
-            ranked = 0 if np.isnan(ranking) else len(held)
-            verdicts.append([log_loss_sum(held.label, log_odds), ranking * ranked if ranked else 0.0, ranked])
-        return np.array(verdicts)
-
-    def record(self, snapshots: np.ndarray, verdicts: np.ndarray) -> None:
-        for snapshot, (loss_sum, auc_sum, ranked) in zip(snapshots, verdicts):
-            if self.finished:
-                return
-            loss = loss_sum / self.n_holdout if self.n_holdout else np.nan
-            ranking = auc_sum / ranked if ranked else np.nan
-            self.weights = snapshot[:-1]
-            self.history.append((snapshot[-1], loss, ranking))
-            score = ranking if self.params["stop_on"] == "auc" else -loss
-            if np.isnan(score) or score > self.best_score:
-                self.best_weights, self.best_epoch, self.best_score = self.weights, len(self.history), score
-
-
-def _holdout(sample: Sample, share: float) -> tuple[float, int]:
-    """The first day and size of the latest ``share`` of the days; nothing is held out unless it has both labels."""
-    n_days = round(Fraction(str(share)) * len(sample.days))
-    if not 0 < n_days < len(sample.days):
-        return np.inf, 0
-    first = sample.days[-n_days]
-    counts = sample.total(lambda block: np.bincount(block.between(first, np.inf).label.astype(int), minlength=2))
-    return (first, int(counts.sum())) if counts.all() else (np.inf, 0)
-
-
-def _advance(sample: Sample, running: Sequence[_Training]) -> None:
-    # Inside one task there is nothing to average, so stopping after every epoch changes nothing and wastes none.
-    epochs = [run.params["averaging_epochs"] if sample.distributed else 1 for run in running]
-    sums = sample.total(lambda block: [run.train(block, n_epochs) for run, n_epochs in zip(running, epochs)])
-    averaged = [total / (sample.n_rows - run.n_holdout) for run, total in zip(running, sums)]
-    verdicts = sample.total(lambda block: [run.assess(block, snapshots) for run, snapshots in zip(running, averaged)])
-    for run, snapshots, judged in zip(running, averaged, verdicts):
-        run.record(snapshots, judged)
+    def train(self, flat: np.ndarray, rows: Block) -> float:
+        """Move a replica's weights once through ``rows`` in a random order, and return the summed loss."""
+        layers, size = as_layers(flat, self.widths), self.params["batch_size"]
+        keep = _SINGLE(1 - self.params["dropout"])
+        random = np.random.default_rng([self.seed, len(self.history), rows.number])
+        shuffled, log_odds = rows[random.permutation(len(rows))], np.empty(len(rows))
+        factors = [(random.random((len(rows), width), _SINGLE) < keep) / keep for width in self.widths[1:-1]]
+        full_batch = min(size, self.plan.n_train / self.plan.n_replicas)
+        for start in range(0, len(rows), size):
+            batch = slice(start, start + size)
+            label, survivors = shuffled.label[batch], [units[batch] for units in factors]
+            # A short last batch takes a short step; otherwise a few rows could undo the epoch.
+            step = self.params["rate"] * len(label) / full_batch
+            log_odds[batch] = descend(layers, shuffled.x[batch], label, survivors, step)
+        return log_loss_sum(shuffled.label, log_odds)
+
+    def update(self, summed_change: np.ndarray) -> None:
+        """The momentum builds up over the epochs, or the large first updates would carry the weights far too far."""
+        epochs, n_replicas = len(self.history), self.plan.n_replicas
+        before, self.weights = self.weights, self.ahead + summed_change / n_replicas
+        momentum = min(1 - 1 / n_replicas, epochs / (epochs + 2))
+        self.ahead = (self.weights + momentum * (self.weights - before)).astype(_SINGLE)
+
+    def assess(self, held: Block) -> list[float]:
+        """The summed loss on hold-out rows, their AUC times their number, and that number."""
+        log_odds = Network(as_layers(self.weights, self.widths)).margin(held.x)
+        ranking = auc(held.label, log_odds)
+        ranked = 0 if np.isnan(ranking) else len(held)
+        return [log_loss_sum(held.label, log_odds), ranking * ranked if ranked else 0.0, ranked]
+
+    def record(self, train_loss_sum: float, loss_sum: float, auc_sum: float, ranked: float) -> None:
+        loss = loss_sum / self.plan.n_holdout if self.plan.n_holdout else np.nan
+        ranking = auc_sum / ranked if ranked else np.nan
+        self.history.append((train_loss_sum / self.plan.n_train, loss, ranking))
+        score = ranking if self.params["stop_on"] == "auc" else -loss
+        if np.isnan(score) or score > self.best_score:
+            self.best_weights, self.best_epoch, self.best_score = self.weights, len(self.history), score
+
+
+def _descended(running: Sequence[_Training], runs: Iterator[Block]) -> list[np.ndarray]:
+    """One replica's epoch: per setting, the change of its weights followed by its summed loss."""
+    weights, losses = [training.ahead.copy() for training in running], np.zeros(len(running))
+    for run in runs:
+        rows = run.with_x(run.x.astype(_SINGLE))
+        losses += [training.train(flat, rows) for training, flat in zip(running, weights)]
+    return [np.append(flat.astype(float) - one.ahead, loss) for one, flat, loss in zip(running, weights, losses)]
+
+
+def _assessed(running: Sequence[_Training], runs: Iterator[Block]) -> np.ndarray:
+    return sum(np.array([training.assess(run) for training in running]) for run in runs)
+
+
+def _epoch(sample: Sample, plan: _Plan, running: Sequence[_Training]) -> None:
+    changes = sample.over_replicas(plan.n_replicas, plan.trained, partial(_descended, running))
+    for training, change in zip(running, changes):
+        training.update(change[:-1])
+    verdicts = np.zeros((len(running), 3))
+    if plan.n_holdout:
+        verdicts = sample.over_replicas(plan.n_replicas, plan.held, partial(_assessed, running))
+    for training, change, verdict in zip(running, changes, verdicts):
+        training.record(change[-1], *verdict)
 
 
 def fit_network(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Network]:
     """One network per setting, with the weights of its best epoch, or of its last if nothing could be held out."""
-    holdouts = {share: _holdout(sample, share) for share in {params["holdout_share"] for params in settings}}
-    runs = [_Training.start(sample, params, seed, holdouts[params["holdout_share"]]) for params in settings]
-    while running := [run for run in runs if not run.finished]:
-        _advance(sample, running)
+    needs = [(params["holdout_share"], params["replicas"] if sample.shared else 1) for params in settings]
+    plans = {need: _Plan.of(sample, *need) for need in set(needs)}
+    trainings = [_Training.start(sample, params, seed, plans[need]) for params, need in zip(settings, needs)]
+    for plan in plans.values():
+        while running := [training for training in trainings if training.plan is plan and not training.finished]:
+            _epoch(sample, plan, running)
     return [
-        Network(as_layers(run.best_weights, run.widths), run.history, run.best_epoch, run.n_holdout) for run in runs
+        Network(as_layers(one.best_weights, one.widths), one.history, one.best_epoch, one.plan.n_holdout)
+        for one in trainings
     ]

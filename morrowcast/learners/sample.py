@@ -6,29 +6,44 @@ inside a task; a panel is many blocks across the cluster. The same learner serve
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import count, groupby
+from operator import itemgetter
 from typing import Protocol, TypeVar
 
 import numpy as np
 
 Sums = TypeVar("Sums", np.ndarray, list)
 
+# A replica meets its rows in runs of this many, so that it needs no more memory for more rows.
+RUN_ROWS = 32_768
+
+
+def add_sums(first: Sums, second: Sums) -> Sums:
+    return [add_sums(*pair) for pair in zip(first, second)] if isinstance(first, list) else first + second
+
 
 @dataclass(frozen=True)
 class Block:
-    """A bounded number of rows in day order. Days count from 1970; ``number`` tells a panel's blocks apart."""
+    """A bounded number of rows, in day order unless they are a replica's run. Days count from 1970.
+
+    In a panel, ``number`` tells the blocks apart and ``key`` is a hash of each row's series and day.
+    """
 
     day: np.ndarray
     label: np.ndarray
     x: np.ndarray
     number: int = 0
+    key: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.day)
 
     def __getitem__(self, rows: slice | np.ndarray) -> Block:
-        return Block(self.day[rows], self.label[rows], self.x[rows], self.number)
+        key = None if self.key is None else self.key[rows]
+        return Block(self.day[rows], self.label[rows], self.x[rows], self.number, key)
 
     def between(self, first_day: float, last_day: float) -> Block:
         return self[np.searchsorted(self.day, first_day) : np.searchsorted(self.day, last_day, "right")]
@@ -36,36 +51,82 @@ class Block:
     def with_x(self, x: np.ndarray) -> Block:
         return replace(self, x=x)
 
+    def followed_by(self, more: Block) -> Block:
+        names = ("day", "label", "x", "key")
+        return replace(self, **{name: np.concatenate([getattr(self, name), getattr(more, name)]) for name in names})
+
+
+def replica_runs(blocks: Iterable[Block], n_replicas: int) -> Iterator[Iterator[Block]]:
+    """Per replica its numbered runs, from rows in order of replica and key, wherever ``blocks`` happen to be cut."""
+
+    def pieces() -> Iterator[tuple[int, Block]]:
+        for block in blocks:
+            replicas = block.key % n_replicas
+            yield from ((replica, block[replicas == replica]) for replica in np.unique(replicas).tolist())
+
+    def runs(own: Iterable[tuple[int, Block]], numbers: Iterator[int]) -> Iterator[Block]:
+        held = None
+        for _, piece in own:
+            held = held.followed_by(piece) if held else piece
+            while len(held) > RUN_ROWS:
+                yield replace(held[:RUN_ROWS], number=next(numbers))
+                held = held[RUN_ROWS:]
+        yield replace(held, number=next(numbers))
+
+    return (runs(own, count(replica, n_replicas)) for replica, own in groupby(pieces(), itemgetter(0)))
+
 
 class Sample(Protocol):
-    """Prepared training rows."""
+    """Prepared training rows. They are ``shared`` if they belong to a panel and not to one series."""
 
     days: np.ndarray
     n_rows: int
     n_up: int
     n_inputs: int
-    distributed: bool
+    shared: bool
 
     def total(self, work: Callable[[Block], Sums]) -> Sums:
         """The sum of ``work`` over all blocks. It returns an array or a list of arrays."""
 
+    def over_replicas(self, n_replicas: int, days: tuple[int, int], work: Callable[[Iterator[Block]], Sums]) -> Sums:
+        """The sum of ``work`` over the replicas. Each gets the runs of those rows within ``days`` that hash to it."""
+
     def draw(self, count: int, seed: int) -> np.ndarray:
         """The inputs of up to ``count`` random rows."""
 
+    def stratified_folds(self, n_folds: int) -> Callable[[Block], np.ndarray]:
+        """Tells the fold of a block's rows, when the rows of each label are cut into ``n_folds`` runs of days."""
+
 
 class LocalSample:
     """The sample of a task that already holds all of its rows."""
 
-    distributed = False
-
     def __init__(self, block: Block) -> None:
         self.block = block
         self.days = np.unique(block.day)
         self.n_rows, self.n_inputs = block.x.shape
         self.n_up = int(block.label.sum())
+        self.shared = block.key is not None
 
     def total(self, work: Callable[[Block], Sums]) -> Sums:
         return work(self.block)
 
+    def over_replicas(self, n_replicas: int, days: tuple[int, int], work: Callable[[Iterator[Block]], Sums]) -> Sums:
+        rows = self.block.between(*days)
+        if not self.shared:
+            return work(iter([rows]))
+        dealt = rows[np.lexsort((rows.key, rows.key % n_replicas))]
+        return reduce(add_sums, map(work, replica_runs([dealt], n_replicas)))
+
     def draw(self, count: int, seed: int) -> np.ndarray:
         return self.block.x[np.random.default_rng(seed).permutation(self.n_rows)[:count]]
+
+    def stratified_folds(self, n_folds: int) -> Callable[[Block], np.ndarray]:
+        cells = 2 * self.days.searchsorted(self.block.day) + self.block.label.astype(int)
+        return folds_by_day(self.days, np.bincount(cells, minlength=2 * len(self.days)).reshape(-1, 2), n_folds)
+
+
+def folds_by_day(days: np.ndarray, counts: np.ndarray, n_folds: int) -> Callable[[Block], np.ndarray]:
+    """:meth:`Sample.stratified_folds` from the ``counts`` of down and up rows on each day."""
+    folds = (counts.cumsum(axis=0) - counts) * n_folds // np.maximum(counts.sum(axis=0), 1)
+    return lambda block: folds[days.searchsorted(block.day), block.label.astype(int)]

@@ -29,6 +29,12 @@ class Trees:
     gain: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def bare(cls, count: int, cover: int) -> Trees:
+        """Trees that are nothing but their roots."""
+        roots, zeros = np.arange(count), np.zeros(count, int)
+        return cls(roots, 0, roots.repeat(2).reshape(-1, 2), zeros, zeros, zeros + cover, 1.0 * zeros, 1.0 * zeros)
+
     @classmethod
     def joined(cls, parts: Sequence[Trees]) -> Trees:
         offsets = np.cumsum([0, *(len(part.value) for part in parts)])

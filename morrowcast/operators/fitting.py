@@ -29,7 +29,7 @@ from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.learners.scores import SCORES
 from morrowcast.operators.groups import Chunk, as_block, columns_of, packed, per_pair
 from morrowcast.operators.search import plan_trials, run_trials
-from morrowcast.operators.splits import RANGE_COLUMNS, has_both_labels, tuning_folds
+from morrowcast.operators.splits import RANGE_COLUMNS, has_both_labels, is_development, tuning_folds
 from morrowcast.runtime import task_count
 from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.scratch import stored
@@ -133,9 +133,10 @@ class Fitter:
     def search(self, rows: DataFrame, lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
         """Tune the candidates on the development folds of each timeline; one row per trial and fold scored."""
         ranges = tuning_folds(self.settings.validation).table(lines)
+        development = rows.where(is_development(self.settings.validation))
 
         def score(pending: DataFrame) -> DataFrame:
-            return self.scores(rows, pending.join(ranges, [SERIES, "fold_no"]))
+            return self.scores(development, pending.join(ranges, [SERIES, "fold_no"]))
 
         return run_trials(lines, [SERIES], plan_trials(candidates, self.settings), score, self.settings)
 

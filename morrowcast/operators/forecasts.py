@@ -35,11 +35,11 @@ def _probability_columns(wide: DataFrame) -> list[str]:
     return [name for name in wide.columns if name.startswith(_PREFIX)]
 
 
-def to_long(wide: DataFrame) -> DataFrame:
+def to_long(wide: DataFrame, *others: str) -> DataFrame:
     """One row per day and candidate. Unlike ``unpivot``, ``stack`` keeps the partitioning of its input."""
     columns = _probability_columns(wide)
     pairs = ", ".join(f"'{name.removeprefix(_PREFIX)}', {name}" for name in columns)
-    return wide.selectExpr(*_DAY_COLUMNS, f"stack({len(columns)}, {pairs}) AS (candidate, proba)")
+    return wide.selectExpr(*_DAY_COLUMNS, *others, f"stack({len(columns)}, {pairs}) AS (candidate, proba)")
 
 
 def to_wide(long: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
@@ -49,14 +49,18 @@ def to_wide(long: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFram
     return long.groupBy(*SERIES_DAY).agg(*outcomes, *named(**columns))
 
 
+def complete_days(stored: DataFrame) -> DataFrame:
+    """The distinct days of stored predictions that have their outcomes and every probability."""
+    return stored.where(present(*OUTCOMES, *_probability_columns(stored))).dropDuplicates(SERIES_DAY)
+
+
 def scored_days(stored: DataFrame, min_per_label: int = 0) -> DataFrame:
     """The distinct, complete days of stored predictions in long form.
 
     Series with fewer than ``min_per_label`` days of either label are left out. The result is partitioned by series,
     so whatever is computed per series and candidate from here on needs no further shuffle.
     """
-    days = stored.where(present(*OUTCOMES, *_probability_columns(stored))).dropDuplicates(SERIES_DAY)
-    days = spread(days, SERIES)
+    days = spread(complete_days(stored), SERIES)
     if min_per_label:
         counts = ", ".join(f"count_if(label = {label}) OVER (PARTITION BY {SERIES})" for label in (0, 1))
         days = days.withColumn("rarer", F.expr(f"least({counts})")).where(f"rarer >= {min_per_label}")

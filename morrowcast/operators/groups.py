@@ -34,12 +34,22 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def as_lists(values: np.ndarray) -> pa.ListArray:
+    """The reverse of :func:`matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+
 def as_block(table: pa.Table, number: int = 0) -> Block:
     """Packed rows in a fixed order, by day and series, whatever order they arrived in."""
-    table = table.sort_by([(DAY, "ascending"), (SERIES, "ascending")])
+    return in_given_order(table.sort_by([(DAY, "ascending"), (SERIES, "ascending")]), number)
+
+
+def in_given_order(table: pa.Table, number: int = 0) -> Block:
+    """Packed rows as they stand, with their ``label`` and ``key`` if they have any."""
+    key = table["key"].to_numpy() if "key" in table.column_names else None
     labelled = "label" in table.column_names
     label = table["label"].to_numpy().astype(float) if labelled else np.full(table.num_rows, np.nan)
-    return Block(table[DAY].cast(pa.int32()).to_numpy(), label, matrix(table["x"]), number)
+    return Block(table[DAY].cast(pa.int32()).to_numpy(), label, matrix(table["x"]), number, key)
 
 
 def columns_of(table: pa.Table) -> dict[str, pa.ChunkedArray]:

@@ -100,19 +100,25 @@ def run_trials(
     """Run the trials for every row of ``searches``; one row per trial and fold scored comes back.
 
     ``score`` gets pending rows (the keys, a trial's fields and ``fold_no``) and returns them with a ``score``. Each
-    step scores all searches and trials at once, so the number of Spark jobs does not grow with either.
+    step scores all searches and trials at once, so the number of Spark jobs does not grow with either. The first step
+    takes everything that no pruning can spare: the first wave, and the first two folds of all others.
     """
     layout = "array<struct<candidate: string, trial_no: int, wave_no: int, params: string>>"
     planned = searches.select(*keys, F.inline(F.from_json(F.lit(json.dumps([t._asdict() for t in trials])), layout)))
     folds = list(range(settings.validation.tuning_folds))
-    log = None
+    certain = planned.withColumn("fold_no", F.explode(F.lit(folds))).where("wave_no = 0 OR fold_no < 2")
+    opening, log = materialize(score(certain)), None
+
+    def logged(scored: DataFrame) -> DataFrame:
+        added = scored.withColumn("pruned", F.lit(False))
+        both = added if log is None else log.unionByName(added, allowMissingColumns=True)
+        return materialize(_judged(both, keys, settings.tuning))
+
     for wave in sorted({trial.wave_no for trial in trials}):
-        running = planned.where(f"wave_no = {wave}")
-        for step in [folds[:2], *([fold] for fold in folds[2:])] if wave else [folds]:
-            scored = score(running.withColumn("fold_no", F.explode(F.lit(step)))).withColumn("pruned", F.lit(False))
-            log = scored if log is None else log.unionByName(scored, allowMissingColumns=True)
-            log = materialize(_judged(log, keys, settings.tuning))
-            running = log.where(f"wave_no = {wave} AND fold_no = {step[-1]} AND NOT pruned").select(planned.columns)
+        log = logged(opening.where(f"wave_no = {wave}"))
+        for fold in folds[2:] if wave else ():
+            running = log.where(f"wave_no = {wave} AND fold_no = {fold - 1} AND NOT pruned").select(planned.columns)
+            log = logged(score(running.withColumn("fold_no", F.lit(fold))))
     return log
 
 

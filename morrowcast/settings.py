@@ -9,9 +9,9 @@ from dataclasses import asdict, dataclass, field, is_dataclass, replace
 from datetime import date
 from typing import Any
 
-from morrowcast import __version__
 from morrowcast.columns import CALENDAR_FEATURES
 from morrowcast.learners.scores import SCORES
+from morrowcast.provenance import code_version
 
 
 def _require(holds: bool, message: str) -> None:
@@ -188,7 +188,7 @@ class Models:
     )
     network: ModelSpace = ModelSpace(
         {
-            "layers": (64, 32), "rate": 0.01, "dropout": 0.2, "batch_size": 64, "averaging_epochs": 10,
+            "layers": (64, 32), "rate": 0.01, "dropout": 0.2, "batch_size": 64, "replicas": 16,
             "max_epochs": 100, "patience": 10, "holdout_share": 0.1, "stop_on": "loss",
         },
         grid={"layers": ((32, 16), (64, 32), (128, 64)), "rate": (0.005, 0.01, 0.05)},
@@ -242,7 +242,7 @@ class Settings:
     def digest(self, *sections: str) -> str:
         """A digest of the named sections and the code version, to tell whether stored results are still current."""
         values = asdict(self)
-        text = json.dumps([__version__, {name: values[name] for name in sections}], sort_keys=True, default=str)
+        text = json.dumps([code_version(), {name: values[name] for name in sections}], sort_keys=True, default=str)
         return hashlib.sha256(text.encode()).hexdigest()
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -10,14 +11,19 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 
 from morrowcast.columns import FEATURES, MODELS
+from morrowcast.learners import sample as samples
+from morrowcast.learners.ensembles import Recipe
+from morrowcast.learners.model import Model
 from morrowcast.learners.network import fit_network
 from morrowcast.learners.preparation import fit_preparation
 from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.operators import mllib
 from morrowcast.operators.market import price_history
 from morrowcast.operators.panel import Layout, Panel, calendar_folds
-from morrowcast.operators.panel_fitting import fit_models, prepared_samples
+from morrowcast.operators.panel_cuts import BinnedFolds
+from morrowcast.operators.panel_fitting import fit_models, fit_shared, prepared_samples
 from morrowcast.operators.search import plan_trials, rank_trials, run_trials, sampled_points
+from morrowcast.operators.shared import Grove
 from morrowcast.operators.splits import refit_windows, single_holdout
 from morrowcast.plans import shared_models
 from morrowcast.queries.shared_models import pooled_logistic_walk_forward, pooled_winsor_bounds_approx
@@ -26,7 +32,7 @@ from tests import brute_force, made_up
 from tests.compare import assert_same, fit_and_predict
 
 # Cuts a small panel as finely as a huge one is cut: many partitions, blocks and levels of summing.
-FINE = Layout(partition_rows=250, block_rows=200, part_rows=200, fan_in=3, replayed_rounds=2, search_nodes=100)
+FINE = Layout(partition_rows=250, block_rows=200, part_rows=200, fan_in=3, replayed_rounds=2, grove_nodes=100)
 
 
 @pytest.fixture(scope="module")
@@ -92,22 +98,79 @@ def test_rolling_windows_of_a_panel_are_prepared_like_one_block(spark, rows, cen
         assert_same(*(pd.DataFrame(fitted.described(FEATURES)) for fitted in (sample.preparation, alone)))
 
 
+def fitted_whole(sample, candidate, params) -> Model:
+    (shared,) = fit_shared(sample.panel, [sample], candidate, params)
+    return shared.model if shared.nodes is None else replace(shared.model, estimator=Grove.of(shared.nodes.toArrow()))
+
+
+@pytest.fixture(scope="module")
+def uncut(spark, finely_cut, rows):
+    (sample,) = prepared_samples(Panel(made_up.table(spark, "feature_rows", rows), [finely_cut.fold]))
+    assert sample.panel.fits_a_task(sample.fold) and not finely_cut.panel.fits_a_task(finely_cut.fold)
+    return sample
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Gains an entry for every Spark pass that looks for cuts."""
+    made, cuts_for = [], BinnedFolds.cuts_for
+    monkeypatch.setattr(BinnedFolds, "cuts_for", lambda *arguments: made.append(1) or cuts_for(*arguments))
+    return made
+
+
+def nodes_of(model: Model) -> pd.DataFrame:
+    return pd.DataFrame(model.record(FEATURES)["nodes"][0].as_py())
+
+
+def grown_without_spark(sample, rows, candidate, params) -> Model:
+    train = brute_force.windows(rows)[0][0].sort_values("trade_date")
+    days, z = np.array(train.trade_date, "datetime64[D]").astype(int), train[list(FEATURES)].to_numpy()
+    block = Block(days, train.label.to_numpy(), sample.preparation.apply(z))
+    return Model(candidate, sample.preparation, *Recipe.of(candidate, sample, [params], 42).grown_on(block))
+
+
 @pytest.mark.parametrize(
     "candidate, changes",
-    [("forest", {"trees": 30, "depth": 5}), ("boosted", {"trees": 3, "row_share": 0.7, "column_share": 0.6, "l2": 5})],
+    [
+        ("forest", {"trees": 30, "depth": 5}),
+        ("forest", {"trees": 30, "depth": 25, "leaf_size": 1}),
+        ("boosted", {"trees": 3, "row_share": 0.7, "column_share": 0.6, "l2": 5}),
+    ],
 )
-def test_passes_over_many_blocks_grow_the_very_trees_of_one_task(spark, finely_cut, rows, candidate, changes):
-    frame = made_up.table(spark, "feature_rows", rows)
-    (whole,) = prepared_samples(Panel(frame, [finely_cut.fold]))
-    assert whole.panel.fits_a_task(whole.fold) and not finely_cut.panel.fits_a_task(finely_cut.fold)
+def test_passes_over_many_blocks_grow_the_very_trees_of_one_task(finely_cut, uncut, rows, passes, candidate, changes):
     params = DEFAULTS.models[candidate].params | changes
-    (in_task,), (in_passes,) = (fit_models(sample, candidate, [params]) for sample in (whole, finely_cut))
-    ours, theirs = (pd.DataFrame(model.record(FEATURES)["nodes"][0].as_py()) for model in (in_task, in_passes))
-    pd.testing.assert_frame_equal(ours.drop(columns="threshold"), theirs.drop(columns="threshold"), check_exact=True)
-    np.testing.assert_allclose(ours.threshold, theirs.threshold, atol=1e-12)
+    for sample in (uncut, finely_cut):
+        alone = grown_without_spark(sample, rows, candidate, params)
+        ours = nodes_of(fitted_whole(sample, candidate, params))
+        pd.testing.assert_frame_equal(ours, nodes_of(alone), check_exact=True)
+    trees = alone.estimator.trees
     if candidate == "boosted":
         assert set(ours.groupby("tree_no").leaf_value.count()) == {15}
-        assert list(ours.cover[ours.node_no == 0] / whole.n_rows) == pytest.approx([0.7] * 3, abs=0.04)
+        assert list(ours.cover[ours.node_no == 0] / uncut.n_rows) == pytest.approx([0.7] * 3, abs=0.04)
+        assert len(passes) == sum(trees.limited(trees.roots[[number]], 8).depth for number in range(3))
+    else:
+        too_large = sum(trees.cover[nodes].max() > FINE.part_rows for nodes, _ in trees.levels())
+        assert len(passes) == min(too_large, params["depth"])
+
+
+def test_the_network_does_not_depend_on_the_layout(finely_cut, uncut, rows):
+    params = DEFAULTS.models.network.params | {"rate": 0.1, "max_epochs": 5, "stop_on": "auc"}
+    in_passes, in_task = (fitted_whole(sample, "network", params) for sample in (finely_cut, uncut))
+    x, fewer_replicas = rows[list(FEATURES)].to_numpy(), fitted_whole(uncut, "network", params | {"replicas": 3})
+    np.testing.assert_allclose(in_passes.proba(x), in_task.proba(x), atol=1e-6)
+    np.testing.assert_allclose(in_passes.estimator.history, in_task.estimator.history, atol=1e-6)
+    assert np.abs(fewer_replicas.proba(x) - in_task.proba(x)).max() > 0.01
+
+
+def test_a_replica_meets_the_same_bounded_runs_wherever_its_rows_are_cut(monkeypatch):
+    monkeypatch.setattr(samples, "RUN_ROWS", 10)
+    keys = np.array(sorted(range(-40, 35), key=lambda key: key % 3))
+    rows = Block(keys, keys, keys[:, None], key=keys)
+    for size in (1, 7, 25, 75):
+        replicas = samples.replica_runs((rows[start : start + size] for start in range(0, 75, size)), 3)
+        found = [[(run.number, run.key.tolist()) for run in runs] for runs in replicas]
+        own = keys.reshape(3, 25).tolist()
+        assert found == [[(r + 3 * n, own[r][10 * n : 10 * n + 10]) for n in range(3)] for r in range(3)]
 
 
 def test_the_network_steps_at_its_stated_rate_on_one_block_and_on_many(finely_cut, rows):
@@ -126,7 +189,7 @@ def test_the_network_steps_at_its_stated_rate_on_one_block_and_on_many(finely_cu
 @pytest.mark.parametrize("candidate, rate", [("svm", None), ("network", 1.6), ("boosted", 0.2)])
 def test_a_finely_cut_panel_still_learns(finely_cut, rows, candidate, rate):
     later = rows[rows.trade_date >= made_up.TEST_START]
-    (model,) = fit_models(finely_cut, candidate, [made_up.SMALL_MODELS.models[candidate].params | {"rate": rate}])
+    model = fitted_whole(finely_cut, candidate, made_up.SMALL_MODELS.models[candidate].params | {"rate": rate})
     assert brute_force.auc(later.label, model.proba(later[list(FEATURES)].to_numpy())) > 0.7
 
 
