@@ -1,19 +1,19 @@
-"""Applying stored models to feature rows."""
+"""Applying stored models to feature rows, all inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, FEATURES, SERIES
+from morrowcast.functions.models import compiled, probability
 from morrowcast.functions.numeric import finite
-from morrowcast.learners.model import stored_models
 from morrowcast.operators.dedupe import latest
-from morrowcast.operators.groups import Chunk, columns_of, matrix, packed, per_pair
+from morrowcast.operators.groups import packed
 from morrowcast.operators.skew import ROWS_PER_PART, SALT, salt_hot_keys
+from morrowcast.runtime import spread
 from morrowcast.sources.tables import MODEL_PARAMETERS, require_columns
 
 
@@ -39,17 +39,9 @@ def score(
 
     ``models`` has at most one row per key, and each key has a bounded number of rows.
     """
-
-    def apply(group: pa.Table, matching: pa.Table) -> Iterator[Chunk]:
-        model = next(stored_models(matching, features), None)
-        proba = model.proba(matrix(group["x"])) if model else None
-        about = {name: matching[name][0].as_py() if matching.num_rows else None for name in describe}
-        yield {**columns_of(group), **about, "proba_up": proba}
-
-    types = dict(models.dtypes)
-    added = ", ".join([*(f"{name} {types[name]}" for name in describe), "proba_up double"])
-    carried = [name for name in rows.columns if name not in keys]
-    return per_pair(rows, parameters_of(models, *keys, *describe), keys, apply, added, carried)
+    ready = models.select(*keys, *describe, compiled(models.columns, features))
+    matched = spread(rows, *keys).join(ready, list(keys), "left")
+    return matched.select(*rows.columns, *describe, probability().alias("proba_up"))
 
 
 def score_by_model_id(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -40,6 +41,11 @@ def fit_and_predict(candidate: str, params: dict, train: pd.DataFrame, test: pd.
     return estimator.proba(preparation.apply(later))
 
 
+def runs_python(rows: DataFrame) -> bool:
+    """Whether the plan has a node that needs Python workers."""
+    return bool(re.search("Python|InArrow|InPandas", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def _as_arrow(rows: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     if isinstance(rows, pd.DataFrame):
         return pa.Table.from_pandas(rows, preserve_index=False)
