@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.tables import ContractError, require_columns
 from morrowcast.sources.workspace import Workspace
 
+# The feature table has one folder per calendar year.
+YEAR = "year"
+
 _FAILURES = {
     "invalid rows": "invalid_rows > 0",
     "repeated dates": "repeated_dates > 0",
@@ -41,13 +46,29 @@ def validate(
     return summary
 
 
-def read_features(workspace: Workspace) -> DataFrame:
-    """The stored feature table, once it has been checked against its contract."""
-    stored = workspace.table("features").read()
+def stored_features(workspace: Workspace, since: date | None = None, before: date | None = None) -> DataFrame:
+    """The stored feature table, or its days in a period. The folders of years outside the period are not opened."""
+    rows = workspace.table("features").read()
+    if since:
+        rows = rows.where((F.col(YEAR) >= since.year) & (F.col(DAY) >= since))
+    if before:
+        rows = rows.where((F.col(YEAR) <= (before - timedelta(days=1)).year) & (F.col(DAY) < before))
+    return rows.drop(YEAR)
+
+
+def read_features(workspace: Workspace, since: date | None = None, before: date | None = None) -> DataFrame:
+    """:func:`stored_features`, once they have been checked against their contract."""
+    stored = stored_features(workspace, since, before)
     enforce(feature_violations(stored, feature_columns(stored)), "The stored feature table")
     return stored
 
 
+def store_features(workspace: Workspace, rows: DataFrame) -> None:
+    """Replace the table ``features``. Rebalancing gives a small year one file and a large one many."""
+    by_year = rows.withColumn(YEAR, F.year(DAY)).hint("rebalance", YEAR).sortWithinPartitions(YEAR, SERIES, DAY)
+    workspace.table("features").replace(by_year, partition_by=[YEAR])
+
+
 def featurize(workspace: Workspace, prices: DataFrame, events: DataFrame) -> DataFrame:
     """Replace the table ``features`` and return it. Invalid and superseded input rows go to quarantine."""
     event_owner = [SERIES] if SERIES in events.columns else []
@@ -55,7 +76,7 @@ def featurize(workspace: Workspace, prices: DataFrame, events: DataFrame) -> Dat
     def store() -> DataFrame:
         dataset = materialize(build_dataset(price_history(prices), events))
         enforce(feature_violations(dataset), "The new feature table")
-        workspace.table("features").replace(dataset)
+        store_features(workspace, dataset)
         return read_features(workspace)
 
     def quarantine() -> None:

@@ -89,14 +89,14 @@ def reproduce(workspace: Workspace, landing_folder: str, settings: Settings = DE
         return dataset.featurize(own, *sound)
 
     def train(own: Workspace) -> DataFrame:
-        return training.train(own, featurized.workspace.table("features").read(), settings).predictions
+        return training.train(own, dataset.stored_features(featurized.workspace), settings).predictions
 
     def report(own: Workspace) -> DataFrame:
         return reporting.report(own, training.Trained.read(trained.workspace).predictions, settings)
 
     def explain(own: Workspace) -> DataFrame:
         tuned = training.Trained.read(trained.workspace).metrics
-        return explanation.explain(own, featurized.workspace.table("features").read(), settings, tuned)
+        return explanation.explain(own, dataset.stored_features(featurized.workspace), settings, tuned)
 
     deliveries = together(
         workspace.spark,

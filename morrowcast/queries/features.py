@@ -12,6 +12,7 @@ from morrowcast.operators.features import MACD_SLOW, with_indicators
 from morrowcast.operators.smoothing import Average, span_alpha, with_long_average
 from morrowcast.plans import dataset
 from morrowcast.runtime import spread
+from morrowcast.settings import DEFAULTS
 from morrowcast.sources.tables import read_table
 from morrowcast.sources.workspace import Workspace
 
@@ -26,6 +27,13 @@ def featurize_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.featurize(workspace, workspace.source("price_days"), workspace.source("event_timeline"))
 
 
+def out_of_sample_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-sample days of the training set, read from just their years' folders once all of it is stored."""
+    workspace = Workspace.scratch(spark, data_dir)
+    dataset.featurize(workspace, workspace.source("price_days"), workspace.source("event_timeline"))
+    return dataset.read_features(workspace, since=DEFAULTS.validation.test_start)
+
+
 def join_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading day with its world event, or neutral values, beside the supplier's own notes."""
     merged = market.with_events(_history(spark, data_dir), read_table(spark, data_dir, "event_timeline"))

@@ -16,6 +16,10 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def make(self) -> str:
         """Create the folder if need be. Returns its URI with mounts resolved, which means the same everywhere."""
         self._files.mkdirs(self._path)
@@ -35,7 +39,7 @@ class Folder:
 
     def has_any(self, prefix: str) -> bool:
         """Whether some name starts with ``prefix``. The listing ends at the first one."""
-        if not self._files.exists(self._path):
+        if not self.exists:
             return False
         listing = self._files.listStatusIterator(self._path)
         while listing.hasNext():
@@ -63,13 +67,11 @@ class Folder:
             raise FileExistsError(target.toString())
 
     def move(self, name: str, new_name: str) -> None:
-        """Give a file another name, under which it takes the place of an earlier edition."""
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        folder = self._files.resolvePath(self._path)
-        context = hadoop.FileContext.getFileContext(folder.toUri(), self._spark._jsc.hadoopConfiguration())
-        context.rename(self._path_type(folder, name), self._path_type(folder, new_name), options)
+        """Give a file or subfolder another name, which must be free."""
+        source, target = (self._path_type(self._path, part) for part in (name, new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Cannot move {source.toString()} to {target.toString()}")
 
 
 class OwnFolder(Folder):

@@ -1,4 +1,4 @@
-"""Output tables that a stopped or repeated job cannot damage, and plain folders for readers outside.
+"""Output tables that a stopped or repeated job cannot damage.
 
 Spark's plain ``overwrite`` deletes before it writes and its ``append`` repeats rows on a retry. Here every write goes
 to a new subfolder, and then one small note lists the subfolders that make up the table. Readers follow the newest
@@ -16,49 +16,14 @@ from pyspark.sql.types import StructType
 
 from morrowcast.operators.dedupe import latest
 from morrowcast.sources.folders import Folder, OwnFolder
+from morrowcast.sources.formats import load, writer
 
-_ISO_TIMES = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_FORMAT_OPTIONS = {"parquet": {}, "json": _ISO_TIMES, "csv": {"header": "true", "escape": '"', **_ISO_TIMES}}
 _WRITTEN_IN = "_written_in"
 
 # So many subfolders of equally many writes are compacted into one.
 FAN_IN = 8
 
 
-def _save(rows: DataFrame, path: str, file_format: str) -> None:
-    rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(path)
-
-
-def _load(spark: SparkSession, paths: list[str], file_format: str, schema: StructType | str) -> DataFrame:
-    rows = spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format]).schema(schema).load(paths)
-    return rows if paths else rows.limit(0)
-
-
-def export_files(rows: DataFrame, path: str, file_format: str) -> DataFrame:
-    """Write ``rows`` as the files ``part-00000`` and so on of a plain folder, and return them as read back.
-
-    The new files are complete before they take the places of the earlier ones, one by one. Surplus earlier files
-    become empty and nothing else in the folder is touched, so after a rerun any reader sees each row once.
-    """
-    spark = rows.sparkSession
-    folder, draft = Folder(spark, path), OwnFolder(spark, path, "_draft")
-    pattern, name_of = f"part-*.{file_format}", f"part-{{:05d}}.{file_format}".format
-    try:
-        _save(rows, f"{draft.path}/rows", file_format)
-        files = [f"rows/{name}" for name in draft.names(f"rows/{pattern}")]
-        if folder.has(name_of(len(files))):
-            _save(rows.limit(0), f"{draft.path}/none", file_format)
-            empty = draft.read(f"none/{draft.names(f'none/{pattern}')[0]}")
-            while folder.has(surplus := name_of(len(files))):
-                draft.create(surplus, empty)
-                files.append(surplus)
-        for number, name in enumerate(files):
-            folder.move(f"{draft.name}/{name}", name_of(number))
-    finally:
-        draft.remove()
-    return _load(spark, [path], file_format, rows.schema)
-
-
 class Table:
     """A Parquet, JSON Lines or CSV table.
 
@@ -110,10 +75,10 @@ class Table:
             return self._resolved(note, note["folders"]).drop(_WRITTEN_IN)
         return self._load(note["folders"], schema or StructType.fromJson(note["schema"]))
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as read back."""
+    def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table and return them as read back. A partitioned table can only be replaced."""
         if not self.has_written(tag):
-            self._commit({"folders": [self._write(rows)], "schema": rows.schema.jsonValue(), "tag": tag})
+            self._commit({"folders": [self._write(rows, partition_by)], "schema": rows.schema.jsonValue(), "tag": tag})
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -151,14 +116,14 @@ class Table:
         return {"schema": None, "tag": None, "keys": [], "arrival": [], "writes": [1] * len(note["folders"])} | note
 
     def _load(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        return _load(self.spark, [f"{self.path}/{name}" for name in folders], self._format, schema)
+        return load(self.spark, [f"{self.path}/{name}" for name in folders], self._format, schema)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         version = self.version + 1
         folder = OwnFolder(self.spark, self.path, f"v{version:08d}")
         if self._keep_versions is not None:
             self._last_listed[folder] = version
-        _save(rows, folder.path, self._format)
+        writer(rows, self._format).save(folder.path, partitionBy=list(partition_by) or None)
         return folder.name
 
     def _commit(self, note: dict) -> None:

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.runtime import scratch_folder, together
+from morrowcast.sources.exports import export_files
 from morrowcast.sources.folders import Folder
-from morrowcast.sources.store import Table, export_files
+from morrowcast.sources.store import Table
 from morrowcast.sources.tables import LAYOUTS, MODEL_LINEAGE, MODEL_PARAMETERS, ddl, read_table
 
 

@@ -1,16 +1,21 @@
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from morrowcast import settings
+from morrowcast.provenance import source_digest
 from morrowcast.runtime import materialize, scratch_folder, shared_folder
 from morrowcast.settings import DEFAULTS, TRAINING_SECTIONS
 from morrowcast.sources import store
+from morrowcast.sources.exports import export_files
+from morrowcast.sources.folders import Folder
 from morrowcast.sources.scratch import Scratch
-from morrowcast.sources.store import Table, export_files
+from morrowcast.sources.store import Table
 from morrowcast.sources.tables import ContractError, read_table
 from tests.compare import assert_same
 
@@ -83,7 +88,42 @@ def test_a_smaller_export_replaces_a_larger_one_and_spares_other_files(spark, tm
     (tmp_path / "_notes.txt").write_text("not ours")
     export_files(spark.range(9, numPartitions=3), str(tmp_path), file_format)
     assert ids(export_files(spark.range(2, numPartitions=1), str(tmp_path), file_format)) == [0, 1]
-    assert [path.name for path in tmp_path.glob("_*")] == ["_notes.txt"]
+    assert sorted(path.name for path in tmp_path.glob("_*")) == ["_SUCCESS", "_notes.txt"]
+
+
+@pytest.mark.parametrize("moves_allowed", range(4))
+def test_a_stopped_export_never_mixes_editions_and_moves_no_single_files(spark, tmp_path, monkeypatch, moves_allowed):
+    folder, move, moved = tmp_path / "export", Folder.move, []
+
+    def move_or_stop(self, *names):
+        if len(moved) == moves_allowed:
+            raise InterruptedError("stopped by the test")
+        moved.append(move(self, *names))
+
+    def visible():
+        return sorted(int(line) for file in folder.glob("*.csv") for line in file.read_text().split()[1:])
+
+    old, new = list(range(9)), list(range(100, 112))
+    export_files(spark.range(9, numPartitions=3), str(folder), "csv")
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
+        export_files(spark.range(100, 112, numPartitions=6), str(folder), "csv")
+    expected = [(old, True), (old, False), ([], False), (new, True)][moves_allowed]
+    assert (visible(), (folder / "_SUCCESS").exists()) == expected
+    export_files(spark.range(2), str(folder), "csv")
+    assert visible() == [0, 1] and [path.name for path in folder.glob("_*")] == ["_SUCCESS"]
+
+
+def test_an_edit_of_the_code_makes_stored_results_stale(tmp_path, monkeypatch):
+    def digest_with(name, text):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+        monkeypatch.setattr(settings, "code_version", lambda: source_digest(tmp_path))
+        return DEFAULTS.digest()
+
+    first = digest_with("learners/trees.py", "depth = 1")
+    assert digest_with("learners/notes.txt", "no code") == digest_with("llm/chat.py", "unrelated = 1") == first
+    assert digest_with("learners/trees.py", "depth = 2") != first
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
