@@ -110,23 +110,25 @@ def roc_points(scored: DataFrame, keys: Sequence[str] = SERIES_CANDIDATE) -> Dat
     return _score_counts(scored, keys).select(*keys, *named(threshold="proba", fpr=rate("n_down"), tpr=rate("n_up")))
 
 
-def unbounded_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact AUC of groups of any size, with ``n_up`` and ``n_down``.
+def merged_runs(runs: DataFrame, into: Sequence[str], order: str) -> DataFrame:
+    """Merge runs of probabilities, each summed up by ``n_up``, ``n_down`` and the pairs that it ranks rightly.
 
-    A run of probabilities is summed up by its up days, its down days and the pairs it ranks rightly. Neighbouring
-    runs merge by adding the pairs between them: first equal values into segments, then segments into the group.
+    Those ``wins`` grow by the pairs between a run and all runs that come before it in ``order``.
     """
+    lower = Window.partitionBy(*into).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = named(n_up="sum(n_up)", n_down="sum(n_down)", wins="sum(wins + double(n_up) * coalesce(lower, 0))")
+    merged = runs.withColumn("lower", F.sum("n_down").over(lower)).groupBy(*into).agg(*totals)
+    return merged.withColumn("auc", F.expr("try_divide(wins, double(n_up) * n_down)"))
 
-    def merge(runs: DataFrame, into: Sequence[str], order: str) -> DataFrame:
-        lower = Window.partitionBy(*into).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        totals = named(n_up="sum(n_up)", n_down="sum(n_down)", wins="sum(wins + double(n_up) * coalesce(lower, 0))")
-        return runs.withColumn("lower", F.sum("n_down").over(lower)).groupBy(*into).agg(*totals)
 
+def unbounded_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact AUC of groups of any size, with ``n_up`` and ``n_down``.
+
+    Equal probabilities form runs, which merge first into segments and then into the group.
+    """
     ties = _score_counts(scored, keys).withColumn("wins", F.expr("double(n_up) * n_down / 2"))
-    segments = merge(cut_segments(ties, keys, ["proba"]), [*keys, SEGMENT], "proba")
-    return merge(segments, keys, SEGMENT).selectExpr(
-        *keys, "n_up", "n_down", "try_divide(wins, double(n_up) * n_down) AS auc"
-    )
+    segments = merged_runs(cut_segments(ties, keys, ["proba"]), [*keys, SEGMENT], "proba")
+    return merged_runs(segments, keys, SEGMENT).drop("wins")
 
 
 def reliability(scored: DataFrame, bins: int = 10, keys: Sequence[str] = SERIES_CANDIDATE) -> DataFrame:

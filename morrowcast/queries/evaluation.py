@@ -120,6 +120,16 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def panel_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict for all series together, with intervals that resample whole dates."""
+    workspace = Workspace.scratch(spark, data_dir)
+    deltas = (F.when(~is_baseline(), F.col(name)).alias(name) for name in ("delta_low", "delta_high"))
+    return reporting.report_panel(workspace, workspace.source("forecasts")).select(
+        "candidate", "kind", F.col("n_days").alias("n_rows"), "auc", "auc_low", "auc_high", "best_baseline", *deltas,
+        "p_holm", "sharpe", "sharpe_gain_low", "sharpe_gain_high", "significant", "no_skill",
+    )
+
+
 def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five yes-or-no findings per model: significant, above chance, accurate, skilful and profitable."""
     full = report.evaluate(_scored(spark, data_dir, report.MIN_DAYS_PER_LABEL))
