@@ -13,6 +13,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
 
+# A cell that every CSV reader reads alike: wholly quoted or free of quotes, and without control characters but tabs.
+_PLAIN_CELL = r'(?:"(?:[^"\x00-\x08\x0a-\x1f]++|"")*+"|[^",\x00-\x08\x0a-\x1f]*+)'
+
 
 def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
@@ -29,6 +32,11 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def whole_number(text: Column) -> Column:
+    """Decimal digits with an optional sign that fit 64 bits, else null."""
+    return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("long"))
+
+
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value.
 
@@ -41,8 +49,8 @@ def is_json(text: Column) -> Column:
 
 
 def csv_header(body: Column) -> Column:
-    """The names on the first line, unquoted and trimmed."""
-    names = F.split(F.substring_index(body, "\n", 1), ",")
+    """The names on the first line, unquoted and trimmed. A byte order mark is no part of them."""
+    names = F.split(F.ltrim(F.substring_index(body, "\n", 1), F.lit("\ufeff")), ",")
     return F.transform(names, lambda name: trimmed(F.btrim(trimmed(name), F.lit('"'))))
 
 
@@ -52,6 +60,16 @@ def csv_records(body: Column) -> Column:
     return F.when(body.contains('"'), quote_aware).otherwise(F.split(body, "\n"))
 
 
+def is_plain_record(line: Column) -> Column:
+    """Whether a line is one whole record that leaves no room for interpretation."""
+    return line.rlike(rf"\A{_PLAIN_CELL}(?:,{_PLAIN_CELL})*+\r?\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the first line of a record leaves a quoted cell open."""
+    return line.rlike(rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z')
+
+
 def csv_cells(record: Column) -> Column:
     """The unquoted cells of one record, which may still end in the carriage return of a CRLF."""
 
