@@ -15,10 +15,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from morrowcast.columns import CHAMPION, MODELS
+from morrowcast.operators.features import training_rows
+from morrowcast.operators.market import price_history
+from morrowcast.operators.splits import is_development
 from morrowcast.plans import (
     dataset,
     experiments,
     explanation,
+    importing,
     ingestion,
     landing,
     monitoring,
@@ -27,11 +31,14 @@ from morrowcast.plans import (
     retraining,
     serving,
     shared_models,
+    shared_service,
+    track_record,
     training,
 )
 from morrowcast.runtime import build_session
 from morrowcast.settings import COMPACT_SEARCH, DEFAULTS, Settings
 from morrowcast.sources.deliveries import scan_files
+from morrowcast.sources.shared_registry import SharedRegistry
 from morrowcast.sources.tables import ContractError
 from morrowcast.sources.workspace import Workspace
 from morrowcast.streaming.drift import watch_drift
@@ -45,8 +52,22 @@ def _own_or_input(workspace: Workspace, own: str, given: str) -> DataFrame:
     return workspace.table(own).read() if workspace.table(own).exists else workspace.source(given)
 
 
-def _features(workspace: Workspace) -> DataFrame:
-    return _own_or_input(workspace, "features", "feature_rows")
+def _features(workspace: Workspace, **period: date) -> DataFrame:
+    """The stored features, of which only the years of a ``period`` are opened, else the whole input table."""
+    stored = workspace.table("features").exists
+    return dataset.stored_features(workspace, **period) if stored else workspace.source("feature_rows")
+
+
+def _market(workspace: Workspace, options: Namespace) -> list[DataFrame]:
+    """The imported prices and events if there are any, else those of the input."""
+    if workspace.table("imported/prices").exists:
+        return [workspace.table(f"imported/{name}").read() for name in ("prices", "events")]
+    return [workspace.prices(options.live), workspace.source("event_timeline")]
+
+
+def _shared_registry(workspace: Workspace, options: Namespace) -> SharedRegistry:
+    elsewhere = options.registry and SharedRegistry(workspace.spark, options.registry)
+    return elsewhere or shared_service.default_registry(workspace)
 
 
 def _predictions(workspace: Workspace) -> DataFrame:
@@ -74,14 +95,19 @@ def load(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     landing.load_events(workspace, options.folder)
 
 
+def import_csv(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Read prices and events from plain CSV paths; later commands build on them."""
+    importing.import_market(workspace, options.prices, options.events)
+
+
 def validate(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     """Check the raw prices and events."""
-    dataset.validate(workspace, workspace.prices(options.live), workspace.source("event_timeline"), settings)
+    dataset.validate(workspace, *_market(workspace, options), settings)
 
 
 def featurize(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     """Build and store the training set."""
-    dataset.featurize(workspace, workspace.prices(options.live), workspace.source("event_timeline"))
+    dataset.featurize(workspace, *_market(workspace, options))
 
 
 def train(workspace: Workspace, settings: Settings, options: Namespace) -> None:
@@ -137,7 +163,44 @@ def fit_shared(workspace: Workspace, settings: Settings, options: Namespace) ->
 
 def tune_shared(workspace: Workspace, settings: Settings, options: Namespace) -> None:
     """Search the settings of models for all series."""
-    shared_models.search(workspace, _features(workspace), options.models, settings)
+    development = _features(workspace, before=settings.validation.test_start)
+    shared_models.search(workspace, development, options.models, settings)
+
+
+def release_shared(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Walk the shared candidates forward and register one champion and challenger for all series."""
+    shared_service.release(workspace, _features(workspace), _shared_registry(workspace, options), settings)
+
+
+def score_shared(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Answer the table of scoring requests with the registered shared models."""
+    requests, registry = workspace.source("score_requests"), _shared_registry(workspace, options)
+    shared_service.answer_requests(workspace, requests, registry, options.live, settings)
+
+
+def predict_shared(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Forecast every series' next move with a registered shared model."""
+    shared_service.predict(workspace, _shared_registry(workspace, options), options.alias, options.live, settings)
+
+
+def explain_shared(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Explain models that fit-shared has saved on the out-of-sample days, against the development period."""
+    start, development = settings.validation.test_start, is_development(settings.validation)
+    rows = training_rows(_features(workspace, since=start)).where(~development)
+    background = training_rows(_features(workspace, before=start)).where(development)
+    models = [shared_models.load_shared_model(workspace, candidate) for candidate in options.models]
+    shared_service.explain(workspace, rows, background, models, settings)
+
+
+def report_panel(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Evaluate the stored predictions of all series together."""
+    reporting.report_panel(workspace, _predictions(workspace), settings)
+
+
+def settle(workspace: Workspace, settings: Settings, options: Namespace) -> None:
+    """Log the forecasts of the models in service, settle them against the next close and sum them up."""
+    history, events = price_history(workspace.prices()), workspace.source("event_timeline")
+    track_record.track(history, events, workspace.registry(), workspace.path("track_record"))
 
 
 def ingest(workspace: Workspace, settings: Settings, options: Namespace) -> None:
@@ -209,16 +272,23 @@ def _parser() -> ArgumentParser:
     landing_options.add_argument("target")
     for run in (verify, load):
         command(run).add_argument("folder")
-    predict_options = command(predict)
-    predict_options.add_argument("--alias", default=CHAMPION)
-    for own in (command(validate), command(featurize), predict_options, command(score)):
+    import_options = command(import_csv)
+    import_options.add_argument("prices")
+    import_options.add_argument("events")
+    predicting, shared_scoring = [command(predict), command(predict_shared)], command(score_shared)
+    for own in predicting:
+        own.add_argument("--alias", default=CHAMPION)
+    for own in (command(release_shared), shared_scoring, predicting[1]):
+        own.add_argument("--registry", help="folder of the shared registry, by default shared/registry under --work")
+    for own in (command(validate), command(featurize), *predicting, command(score), shared_scoring):
         own.add_argument("--snapshot", dest="live", action="store_false", help="ignore ingested days")
-    for run in (train, track, report, promote, curves, export):
+    for run in (train, track, report, report_panel, promote, curves, export, settle):
         command(run)
     command(release).add_argument("--run-no", type=int, help="number of a tracked run")
     command(explain).add_argument("--models", nargs="+", choices=MODELS)
     command(fit_shared).add_argument("model", choices=MODELS)
-    command(tune_shared).add_argument("models", nargs="+", choices=MODELS)
+    for run in (tune_shared, explain_shared):
+        command(run).add_argument("models", nargs="+", choices=MODELS)
     for run in (ingest, daily):
         command(run).add_argument("--end", type=date.fromisoformat, help="last day to ingest")
     command(monitor).add_argument("--fail-on-alert", action="store_true")
