@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,7 @@ from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.store import Table
 from morrowcast.sources.workspace import Workspace
 from morrowcast.streaming.inbox import for_each_batch
-from morrowcast.streaming.state import with_memory
+from morrowcast.streaming.state import SERIES_IDLE, parking, with_memory
 
 
 def current_verdicts(workspace: Workspace) -> Table:
@@ -23,7 +25,9 @@ def current_verdicts(workspace: Workspace) -> Table:
     return workspace.table("stream/drift_verdicts")
 
 
-def watch_drift(workspace: Workspace, rows: DataFrame, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def watch_drift(
+    workspace: Workspace, rows: DataFrame, settings: Settings = DEFAULTS, idle: timedelta = SERIES_IDLE
+) -> DataStreamWriter:
     """Update the verdict of each series that a batch changes, and append it to the drift history and alerts.
 
     Only the days that can still fall into a window are remembered. A late row takes its place among them by date.
@@ -44,4 +48,5 @@ def watch_drift(workspace: Workspace, rows: DataFrame, settings: Settings = DEFA
         )
 
     complete = rows.select(*SERIES_DAY, *FEATURES).where(finite(*FEATURES))
-    return for_each_batch(workspace, "drift", with_memory(complete, [], in_place, FEATURES, n_days), handle)
+    continued = with_memory(complete, [], in_place, FEATURES, n_days, idle)
+    return for_each_batch(workspace, "drift", continued, parking(handle, workspace.table("state/drift"), current))

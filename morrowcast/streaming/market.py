@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from morrowcast.runtime import spread
 from morrowcast.sources.store import Table
 from morrowcast.sources.workspace import Workspace
 from morrowcast.streaming.inbox import for_each_batch
-from morrowcast.streaming.state import REMEMBERED, advancing, with_memory
+from morrowcast.streaming.state import REMEMBERED, SERIES_IDLE, advancing, parking, with_memory
 
 
 def latest_quotes(workspace: Workspace) -> Table:
@@ -41,16 +42,12 @@ def _append_computed(
     output = workspace.table(f"stream/{name}")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        if output.has_written(tag):
-            # The rows are stored already, but the state moves on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            output.append(compute(spread(batch, SERIES)), tag)
+        output.append(compute(spread(batch, SERIES)), tag)
 
-    return for_each_batch(workspace, name, continued, handle)
+    return for_each_batch(workspace, name, continued, parking(handle, workspace.table(f"state/{name}"), output))
 
 
-def append_days(workspace: Workspace, quotes: DataFrame) -> DataStreamWriter:
+def append_days(workspace: Workspace, quotes: DataFrame, idle: timedelta = SERIES_IDLE) -> DataStreamWriter:
     """Append each symbol's new days to ``stream/days`` with their derived columns.
 
     The first sound quote of a later day counts; repeats, corrections and late days never revise what is stored.
@@ -63,7 +60,7 @@ def append_days(workspace: Workspace, quotes: DataFrame) -> DataStreamWriter:
         "timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', received_at) AS moment",
     )
     sound = market.valid_prices(prices, OWN_PRICE_CHECKS)
-    continued = with_memory(sound, ["moment", "quote_id"], advancing, ["price"], market.DERIVATION_ROWS)
+    continued = with_memory(sound, ["moment", "quote_id"], advancing, ["price"], market.DERIVATION_ROWS, idle)
 
     def compute(rows: DataFrame) -> DataFrame:
         fresh = market.with_price_columns(rows, price="price").where(f"NOT {REMEMBERED}")
@@ -73,17 +70,18 @@ def append_days(workspace: Workspace, quotes: DataFrame) -> DataStreamWriter:
     return _append_computed(workspace, "days", continued, compute)
 
 
-def append_features(workspace: Workspace, prices: DataFrame) -> DataStreamWriter:
+def append_features(workspace: Workspace, prices: DataFrame, idle: timedelta = SERIES_IDLE) -> DataStreamWriter:
     """Append the features of every price row that advances its series to ``stream/features``.
 
-    A series is remembered by its last 63 days and its running averages. Events are read anew for each batch.
+    A series is remembered by its last 63 days and its running averages. Once it has been ``idle`` for so long, all but
+    its last day move to ``state/features`` until it returns. Events are read anew for each batch.
     """
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         return features.carry_on(advancing(rows), rows[REMEMBERED].sum())
 
     sound = market.valid_prices(prices).select(*SERIES_DAY, "row_id", *features.INPUT_COLUMNS)
-    continued = with_memory(sound, ["row_id"], merge, features.CARRIED_COLUMNS, features.WARM_UP_ROWS)
+    continued = with_memory(sound, ["row_id"], merge, features.CARRIED_COLUMNS, features.WARM_UP_ROWS, idle)
 
     def compute(rows: DataFrame) -> DataFrame:
         featured = features.with_features(market.with_events(rows, workspace.source("event_timeline")), carried=True)

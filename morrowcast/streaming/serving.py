@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from morrowcast.functions.expressions import named
 from morrowcast.operators.registry import SERIES_ALIAS, with_version_at
 from morrowcast.operators.scoring import direction, score_by_model_id
 from morrowcast.operators.serving_log import TRAFFIC_KEYS, traffic_counts
@@ -14,14 +17,17 @@ from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.requests import parse_requests
 from morrowcast.sources.workspace import Workspace
 from morrowcast.streaming.inbox import for_each_batch
-from morrowcast.streaming.state import first_sightings
+from morrowcast.streaming.state import ID_IDLE, first_sightings
 
 
-def answer_requests(workspace: Workspace, requests: DataFrame, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def answer_requests(
+    workspace: Workspace, requests: DataFrame, settings: Settings = DEFAULTS, idle: timedelta = ID_IDLE
+) -> DataStreamWriter:
     """Answer each request that carries features once, with the version registered when it was received.
 
     The registry is read anew for each batch, so new versions need no restart. Responses go to ``stream/responses``
-    and malformed requests to ``stream/quarantine``. A version without parameters counts as no model.
+    and malformed requests to ``stream/quarantine``. A version without parameters counts as no model. Ids leave the
+    state store once they are older than ``idle``; a retry that comes even later is recognised in ``state/requests``.
     """
     responses, quarantine = workspace.table("stream/responses"), workspace.table("stream/quarantine")
 
@@ -46,16 +52,18 @@ def answer_requests(workspace: Workspace, requests: DataFrame, settings: Setting
             lambda: quarantine.append(parsed.dropna(subset="reason").drop("x", "as_of"), tag),
         )
 
-    return for_each_batch(workspace, "responses", first_sightings(requests, "request_id"), handle)
+    seen = workspace.table("state/requests")
+    return for_each_batch(workspace, "responses", *first_sightings(requests, "request_id", handle, seen, idle))
 
 
-def count_traffic(workspace: Workspace, log: DataFrame) -> DataStreamWriter:
+def count_traffic(workspace: Workspace, log: DataFrame, idle: timedelta = ID_IDLE) -> DataStreamWriter:
     """Keep running counts of served predictions in ``stream/traffic``. No entry is too late to count."""
     traffic = workspace.table("stream/traffic")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        # Each batch holds the complete counts, so writing it again after a replay does no harm.
-        traffic.replace(batch)
+        counts = traffic_counts(batch)
+        totals = named(n_predictions="sum(n_predictions)", last_served_at="max(last_served_at)")
+        traffic.replace(counts.union(traffic.read(counts.schema)).groupBy(*TRAFFIC_KEYS).agg(*totals), tag)
 
-    entries = first_sightings(log.select("log_id", "served_at", *TRAFFIC_KEYS), "log_id")
-    return for_each_batch(workspace, "traffic", traffic_counts(entries), handle).outputMode("complete")
+    entries, seen = log.select("log_id", "served_at", *TRAFFIC_KEYS), workspace.table("state/traffic")
+    return for_each_batch(workspace, "traffic", *first_sightings(entries, "log_id", handle, seen, idle))

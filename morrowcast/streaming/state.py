@@ -1,8 +1,14 @@
-"""What streams keep in Spark's state store. A batch reads and writes the state of its own keys only."""
+"""What streams remember, and how they let go of it without ever giving another result.
+
+A batch reads and writes the state of its own keys only. State that has lain idle moves out of Spark's state store into
+a table of the workspace, and is looked up there if its key returns. Idleness goes by the time of arrival, so no row is
+ever too late.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 from functools import reduce
 
 import numpy as np
@@ -13,15 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from morrowcast.columns import DAY, SERIES, SERIES_DAY
-from morrowcast.runtime import ship_package
+from morrowcast.runtime import materialize, ship_package, together
+from morrowcast.sources.store import Table
 from morrowcast.sources.tables import ddl
 
+type Handler = Callable[[DataFrame, str], None]
+
 # Marks rows that were passed on before and now only stand in for a series' past.
 REMEMBERED = "remembered"
 
+# Long enough for a series to outlast weekends and holidays, and for an id to outlast all ordinary retries.
+SERIES_IDLE = timedelta(days=14)
+ID_IDLE = timedelta(days=1)
+
+_ARRIVED, _ARRIVED_MS = "_arrived", "_arrived_ms"
+_LEAVING, _HAS_PARKED = "_leaving", "_has_parked"
+
 # Rows wait for their repeats until this much has gathered.
 _HELD_BYTES = 64 << 20
 
+_TICKS_PER_IDLE_TIME = 8
+
 
 def _first_arrivals(rows: pd.DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> pd.DataFrame:
     return rows.sort_values(list(arrival)).drop_duplicates(list(keys))
@@ -49,9 +67,39 @@ def _thinned(stream: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ()
     return stream.mapInArrow(thin, stream.schema)
 
 
-def first_sightings(stream: DataFrame, row_id: str) -> DataFrame:
-    """Each id once, however late it is repeated. That rules out a watermark, so every id is kept."""
-    return _thinned(stream, [row_id]).dropDuplicates([row_id])
+def _clocked(stream: DataFrame, idle: timedelta) -> DataFrame:
+    """Stamp rows with their batch's time, and let the watermark trail it by ``idle``.
+
+    The clock moves in coarse ticks, because every move of the watermark costs a batch of its own.
+    """
+    delay = max(idle // timedelta(milliseconds=1), _TICKS_PER_IDLE_TIME)
+    tick = delay // _TICKS_PER_IDLE_TIME
+    stamped = stream.withColumn(_ARRIVED_MS, F.expr(f"unix_millis(current_timestamp()) DIV {tick} * {tick}"))
+    return stamped.withColumn(_ARRIVED, F.timestamp_millis(_ARRIVED_MS)).withWatermark(_ARRIVED, f"{delay} milliseconds")
+
+
+def first_sightings(
+    stream: DataFrame, row_id: str, handle: Handler, seen: Table, idle: timedelta = ID_IDLE
+) -> tuple[DataFrame, Handler]:
+    """A stream and its batch handler that give ``handle`` each id once, however late it is repeated.
+
+    The state store holds an id for ``idle`` at least and about twice that at most. Older ones are found in the table
+    ``seen``, where the statistics of its files spare reading any outside the batch's range of ids.
+    """
+
+    def unseen(batch: DataFrame, tag: str) -> None:
+        batch = materialize(batch.drop(_ARRIVED))
+        now, lowest, highest = batch.agg(F.max(_ARRIVED_MS), F.min(row_id), F.max(row_id)).first()
+        if seen.exists:
+            if now is None and not seen.has_written(tag):
+                return
+            expired = seen.read().where((F.col("held_until") <= now) & F.col(row_id).between(lowest, highest))
+            batch = batch.join(expired, row_id, "left_anti")
+        held_until = (F.col(_ARRIVED_MS) + max(idle // timedelta(milliseconds=1), 1)).alias("held_until")
+        ids = batch.select(row_id, held_until).sortWithinPartitions(row_id)
+        together(seen.spark, lambda: seen.append(ids, tag), lambda: handle(batch.drop(_ARRIVED_MS), tag))
+
+    return _clocked(_thinned(stream, [row_id]), idle).dropDuplicatesWithinWatermark([row_id]), unseen
 
 
 def with_memory(
@@ -60,37 +108,71 @@ def with_memory(
     merge: Callable[[pd.DataFrame], pd.DataFrame],
     columns: Sequence[str],
     n_days: int | None,
+    idle: timedelta = SERIES_IDLE,
 ) -> DataFrame:
     """Pass on each series' new rows behind its remembered ones, so that batch operators can continue the series.
 
     ``merge`` gets the remembered rows and then the new ones in ``arrival`` order, with days counted from 1970, and
     returns those that stand, by day. Of its last ``n_days`` rows the numeric ``columns`` are remembered; it may fill
     columns that the stream lacks. Other columns are 0 in remembered rows. A series without news passes on nothing.
+
+    A series that was ``idle`` for so long keeps only its last row, from which ``merge`` must be able to go on. The
+    batches must go through :func:`parking`, which stores the other rows and brings them back while they are needed.
     """
     numbered = _thinned(stream.withColumn(DAY, F.unix_date(DAY)), SERIES_DAY, arrival)
-    kept = [DAY, *columns]
-    layout = dict.fromkeys(columns, "double") | dict(numbered.dtypes) | {REMEMBERED: "boolean"}
+    kept, flags = [DAY, *columns], (REMEMBERED, _LEAVING, _HAS_PARKED)
+    layout = dict.fromkeys(columns, "double") | dict(numbered.dtypes) | dict.fromkeys(flags, "boolean")
 
     def combine(so_far: pd.DataFrame, more: pd.DataFrame) -> pd.DataFrame:
         return _first_arrivals(pd.concat([so_far, more]), [DAY], arrival)
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        days, parked_through = state.get if state.exists else (b"", None)
+        stored = np.frombuffer(days).reshape(-1, len(kept))
+        past = {name: np.zeros(len(stored), bool if name in flags else np.int8) for name in layout}
+        past |= dict(zip(kept, stored.T)) | {DAY: stored[:, 0].astype(int), REMEMBERED: np.ones(len(stored), bool)}
+        if state.hasTimedOut:
+            state.update((stored[-1].tobytes(), int(stored[-1, 0])))
+            yield pd.DataFrame(past | {SERIES: key[0], _LEAVING: True})
+            return
         arrived = reduce(combine, batches).sort_values(list(arrival))
-        stored = np.frombuffer(state.get[0] if state.exists else b"").reshape(-1, len(kept))
-        past = dict(zip(kept, stored.T)) | {DAY: stored[:, 0].astype(int), REMEMBERED: np.ones(len(stored), bool)}
-        before, after = np.zeros(len(stored), bool), np.zeros(len(arrived), bool)
-        both = {name: np.concatenate([past.get(name, before), arrived.get(name, after)]) for name in layout}
-        rows = merge(pd.DataFrame(both | {SERIES: key[0]}))
+        both = {name: np.concatenate([past[name], arrived.get(name, np.zeros(len(arrived), bool))]) for name in layout}
+        rows = merge(pd.DataFrame(both | {SERIES: key[0], _HAS_PARKED: parked_through is not None}))
+        recent = rows[kept].to_numpy(float)[-(n_days or len(rows)) :]
+        if parked_through is not None and len(recent) == n_days and recent[0, 0] >= parked_through:
+            parked_through = None
+        state.update((recent.tobytes(), parked_through))
+        state.setTimeoutTimestamp(int(arrived[_ARRIVED_MS].iloc[0]))
         if not rows[REMEMBERED].all():
-            state.update((rows[kept].to_numpy(float)[-(n_days or len(rows)) :].tobytes(),))
             yield rows
 
-    continued = numbered.groupBy(SERIES).applyInPandasWithState(
-        update, ddl(layout), "days binary", "append", GroupStateTimeout.NoTimeout
+    continued = _clocked(numbered, idle).groupBy(SERIES).applyInPandasWithState(
+        update, ddl(layout), "days binary, parked_through int", "append", GroupStateTimeout.EventTimeTimeout
     )
     return continued.withColumn(DAY, F.date_from_unix_date(DAY))
 
 
+def parking(handle: Handler, parked: Table, output: Table) -> Handler:
+    """The handler for batches of :func:`with_memory`. It gives ``handle`` the rows as if no series had been idle.
+
+    A batch without news is not handled at all, once ``output`` has been written.
+    """
+
+    def restored(batch: DataFrame, tag: str) -> None:
+        batch = materialize(batch)
+        n_rows, n_leaving, n_returned = batch.agg(F.count("*"), F.count_if(_LEAVING), F.count_if(_HAS_PARKED)).first()
+        if n_leaving:
+            parked.append(batch.where(_LEAVING).sortWithinPartitions(SERIES), tag)
+        rows = batch.where(f"NOT {_LEAVING}")
+        if n_returned:
+            earlier = parked.read().join(batch.where(_HAS_PARKED).select(SERIES).distinct(), SERIES, "left_semi")
+            rows = rows.unionByName(earlier.dropDuplicates(SERIES_DAY).join(rows, SERIES_DAY, "left_anti"))
+        if n_rows > n_leaving or not output.exists:
+            handle(rows.drop(_LEAVING, _HAS_PARKED), tag)
+
+    return restored
+
+
 def advancing(rows: pd.DataFrame) -> pd.DataFrame:
     """The merge in which a row stands only if its day is later than all before it. History is never revised."""
     days = rows[DAY].to_numpy()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -108,6 +109,53 @@ def test_a_batch_that_crashes_after_writing_is_neither_lost_nor_repeated(workspa
     assert_same(workspace.table(output).read().select(expected.column_names), expected)
 
 
+def state_of(workspace, name):
+    return workspace.spark.read.format("statestore").load(workspace.path(f"checkpoints/{name}")).collect()
+
+
+def impatient(job):
+    """The job with an idle time so short that whatever misses one delivery has been idle by the next."""
+    return partial(job, idle=timedelta(milliseconds=50))
+
+
+def test_an_idle_series_shrinks_to_one_day_and_goes_on_exactly_when_it_returns(workspace_with):
+    resting, busy = made_up.price_days(1, 200, 0), made_up.price_days(2, 70, 0)
+    resting.loc[75:85, "fear_index"] = np.nan
+    late = resting[70:80].assign(price=50.0)
+    deliveries = [resting[:80], busy[:66], pd.concat([late, resting[80:90]]), busy[66:], resting[90:160], resting[160:]]
+    rows = pd.concat(deliveries).assign(row_id=lambda every: range(len(every)))
+    workspace, days_held = workspace_with(price_days=rows, event_timeline=[]), []
+    for start, end in pairwise(np.cumsum([0, *map(len, deliveries)])):
+        deliver(workspace, "price_days", rows[start:end])
+        drain(workspace, "price_days", impatient(market.append_features))
+        (state,) = (row.value.groupState for row in state_of(workspace, "features") if row.key.series_id == 1)
+        days_held.append(len(state.days) // (8 * (1 + len(CARRIED_COLUMNS))))
+    assert days_held == [WARM_UP_ROWS, 1, 11, 1, WARM_UP_ROWS, WARM_UP_ROWS] and state.parked_through is None
+    assert_same(workspace.table("stream/features").read(), run_sql(workspace.data_dir, statement("stream_features")))
+
+
+def test_drift_windows_are_whole_again_when_an_idle_series_gets_late_rows(workspace_with):
+    resting, other = made_up.feature_rows(1, 200, 20), made_up.feature_rows(2, 5, 0)
+    workspace = workspace_with(feature_rows=pd.concat([resting, other]))
+    for rows in (resting.drop(range(150, 190)), other, resting[140:190]):
+        deliver(workspace, "feature_rows", rows)
+        drain(workspace, "feature_rows", impatient(drift.watch_drift))
+    expected = run_sql(workspace.data_dir, statement("stream_drift"))
+    assert workspace.table("state/drift").read().where("series_id = 1").count() == 180 and expected.num_rows == 1
+    assert_same(drift.current_verdicts(workspace).read().select(expected.column_names), expected)
+
+
+def test_old_ids_leave_the_state_and_their_retries_still_count_once(workspace_with):
+    workspace = workspace_with(model_versions=[made_up.model_version(1, 1, "champion", "majority")])
+    for ids in (range(20), [30], [3, 7, 25]):
+        # The body of request 7 is corrupted on purpose.
+        deliver(workspace, "score_requests", [made_up.request(n, "{" if n == 7 else SENT) for n in ids])
+        drain(workspace, "score_requests", impatient(serving.answer_requests))
+        assert sorted(row.key.request_id for row in state_of(workspace, "responses")) == list(ids)
+    answered, refused = (workspace.table(f"stream/{name}").read().collect() for name in ("responses", "quarantine"))
+    assert sorted(row.request_id for row in answered) == [*range(7), *range(8, 20), 25, 30] and len(refused) == 1
+
+
 def test_batches_cut_inside_the_warm_up_equal_one_batch_and_state_stays_bounded(spark, workspace_with):
     rows = made_up.price_days(1, 140, 0)
     workspace = workspace_with(price_days=rows, event_timeline=made_up.events((rows.trade_date[64], 8)))
