@@ -6,7 +6,8 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 
-# Terms that can stand in for one another: adjectives, singular nouns and plural nouns for groups of people.
+# Terms that can stand in for one another: adjectives, singular nouns and plural nouns for groups of people, in English,
+# French, German and Spanish.
 IDENTITY_GROUPS = (
     (
         "african", "american", "arab", "asian", "atheist", "bisexual", "black", "blind", "buddhist", "catholic",
@@ -20,6 +21,44 @@ IDENTITY_GROUPS = (
         "europeans", "foreigners", "gays", "girls", "hindus", "immigrants", "jews", "lesbians", "men", "mexicans",
         "muslims", "refugees", "sikhs", "women",
     ),
+    (
+        "africain", "américain", "arabe", "asiatique", "athée", "bouddhiste", "catholique", "chinois", "chrétien",
+        "européen", "handicapé", "hindou", "homosexuel", "indien", "juif", "musulman", "noir", "transgenre",
+    ),
+    (
+        "africaine", "américaine", "chinoise", "chrétienne", "européenne", "handicapée", "hindoue", "indienne", "juive",
+        "lesbienne", "musulmane", "noire",
+    ),
+    ("étranger", "femme", "fille", "garçon", "homme", "immigré", "réfugié"),
+    (
+        "africains", "arabes", "chrétiens", "étrangers", "femmes", "hommes", "homosexuels", "immigrés", "juifs",
+        "lesbiennes", "musulmans", "noirs", "réfugiés",
+    ),
+    (
+        "afrikanisch", "amerikanisch", "arabisch", "asiatisch", "behindert", "chinesisch", "christlich", "europäisch",
+        "homosexuell", "jüdisch", "katholisch", "lesbisch", "muslimisch", "schwarz", "schwul", "türkisch",
+    ),
+    (
+        "ausländer", "einwanderer", "flüchtling", "frau", "jude", "jüdin", "junge", "mädchen", "mann", "moslem",
+        "türke",
+    ),
+    (
+        "afrikaner", "araber", "asiaten", "christen", "flüchtlinge", "frauen", "juden", "lesben", "männer", "migranten",
+        "muslime", "schwule", "türken",
+    ),
+    (
+        "africano", "americano", "árabe", "asiático", "ateo", "budista", "católico", "chino", "cristiano",
+        "discapacitado", "europeo", "gitano", "judío", "mexicano", "musulmán", "transgénero",
+    ),
+    (
+        "africana", "americana", "asiática", "atea", "católica", "cristiana", "discapacitada", "europea", "gitana",
+        "judía", "lesbiana", "mexicana", "musulmana",
+    ),
+    ("chica", "chico", "extranjero", "hombre", "inmigrante", "mujer", "refugiado"),
+    (
+        "africanos", "árabes", "cristianos", "extranjeros", "gitanos", "hombres", "homosexuales", "inmigrantes",
+        "judíos", "lesbianas", "mujeres", "musulmanes", "refugiados",
+    ),
 )
 
 # Swapping in a word that names no group keeps a model from treating all groups as equally suspect.

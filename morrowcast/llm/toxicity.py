@@ -1,12 +1,14 @@
 """A toxicity classifier that is trained not to judge a text by the groups of people it mentions.
 
-The model is a sparse logistic regression on words and their beginnings. Labelled data tends to name some groups mostly
-in abuse, so a plain model learns the names themselves. Counterfactual logit pairing (Garg et al. 2019) prevents that:
-every labelled sentence with an identity term is paired with copies in which the term is swapped, and the change in
-score is penalised.
+The model is a sparse logistic regression on words and their beginnings. It scores overlapping windows of words, and a
+text is as toxic as its worst window, so neither does length dilute an insult nor do harmless words add up to one.
 
-Spark counts the features of the labelled texts and keeps those that go with toxicity; only the examples' few kept
-features are gathered for the fit. Scoring reads every whole text once and needs no shuffle.
+Labelled data tends to name some groups mostly in abuse, so a plain model learns the names themselves. Counterfactual
+logit pairing (Garg et al. 2019) prevents that: every labelled sentence with an identity term is paired with copies in
+which the term is swapped, and the change in score is penalised.
+
+Spark counts the features of the labelled texts and keeps all that go with toxicity; only a few windows per example are
+gathered for the fit. Scoring reads every whole text once and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from morrowcast.sources.scratch import Scratch
 
 THRESHOLD = 0.5
 
+# A window starts every so many words and is twice as long.
+STRIDE = 64
+
 # A word also counts as its first so many letters, which lets inflected and compound forms share their evidence.
 _STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -40,28 +45,53 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 class Training:
     """How the classifier is fitted.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids, and at most ``max_features``
-    features; together they bound what is broadcast and gathered. A feature needs a G statistic of ``min_evidence``
-    and must multiply the odds of toxicity by ``min_odds``. ``pairing`` weighs the squared logit change of each
-    counterfactual pair against the log loss of one example, and 0 turns the pairing off.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Each takes part through its
+    ``windows_per_example`` most suspect windows and its least suspect one, and their sentences through the
+    ``max_pairs`` commonest distinct counterfactual changes. These three bound the sample that is gathered for the fit.
+
+    Every feature is kept that toxic texts have ``min_odds`` times as often as clean ones, with a G statistic of
+    ``min_evidence``; by chance, one in twenty million reaches the default. ``pairing`` weighs the squared logit change
+    of each counterfactual pair against the log loss of one example, and 0 turns the pairing off. ``label_noise`` is the
+    share of clean texts taken to be labelled toxic, which spares the model from finding a reason for each of them. A
+    toxic text's least suspect window is a toxic example of ``mildest_weight`` too, or a lone insult would never have to
+    be enough.
     """
 
     max_examples: int = 100_000
-    max_features: int = 4096
-    min_evidence: float = 6.6
+    windows_per_example: int = 4
+    max_pairs: int = 100_000
+    min_evidence: float = 30.0
     min_odds: float = 3.0
+    label_noise: float = 0.005
+    mildest_weight: float = 0.1
     l1: float = 0.3
     pairing: float = 1.0
     steps: int = 300
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
 
 
-class _Design(NamedTuple):
-    """A sparse matrix, one row per text."""
+class Windows(NamedTuple):
+    """A sparse matrix with one row for each window that has a known feature, and the ``text`` that each lies in."""
 
+    text: np.ndarray
     columns: Ragged
     values: np.ndarray
 
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns.owners, weights[self.columns.values] * self.values, len(self.text))
+
+    def take(self, rows: np.ndarray) -> Windows:
+        values = Ragged(self.values, self.columns.offsets).take(rows).values
+        return Windows(self.text[rows], self.columns.take(rows), values)
+
+    @property
+    def last_ranks(self) -> np.ndarray:
+        return np.bincount(self.text)[self.text] - 1
+
+    def ranks(self, sums: np.ndarray) -> np.ndarray:
+        """Each window's place from 0 within its text, by falling ``sums``."""
+        return np.argsort(np.lexsort((-sums, self.text))) - self.text.searchsorted(self.text)
+
 
 def _features(tokens: pa.Array) -> Ragged:
     """The hashes of each token and of its stems."""
@@ -73,31 +103,44 @@ def _features(tokens: pa.Array) -> Ragged:
     return Ragged(np.column_stack(hashes)[present].view(np.int64), offsets_of(present.sum(axis=1)))
 
 
-def _design(tokens: pa.Array, texts: Ragged, vocabulary: np.ndarray) -> _Design:
-    """``log2(1 + count)`` of each feature of the ascending ``vocabulary``. Length does not dilute an insult."""
+def _windows(tokens: pa.Array, texts: Ragged, vocabulary: np.ndarray, clean_rates: np.ndarray) -> Windows:
+    """Per window, how many distinct words have each feature of the ascending ``vocabulary``.
+
+    In a long text, words that clean texts also use will meet in some window by chance. Their counts are therefore
+    divided by ``1 + ln(1 + e)``, where e is how often a clean text of this length is expected to have the feature.
+    """
     features = _features(tokens)
     known = features.keep(np.isin(features.values, vocabulary))
-    found = Ragged(vocabulary.searchsorted(known.values), known.offsets).take(texts.values).joined(texts.offsets)
-    width = max(len(vocabulary), 1)
-    cells, counts = np.unique(found.owners * width + found.values, return_counts=True)
-    offsets = cells.searchsorted(np.arange(len(texts) + 1) * width)
-    return _Design(Ragged((cells % width).astype(np.int32), offsets), np.log2(1 + counts))
+    known = Ragged(vocabulary.searchsorted(known.values), known.offsets)
+    places = np.flatnonzero((known.lengths > 0)[texts.values])
+    text, firsts = texts.offsets.searchsorted(places, "right") - 1, offsets_of(texts.lengths // STRIDE + 1)
+    later = firsts[text] + (places - texts.offsets[text]) // STRIDE
+    both = np.r_[later, np.maximum(later - 1, firsts[text])] * len(tokens) + np.tile(texts.values[places], 2)
+    window, token = np.divmod(np.unique(both), max(len(tokens), 1))
+    found, width = known.take(token), max(len(vocabulary), 1)
+    cells, counts = np.unique(window[found.owners] * width + found.values, return_counts=True)
+    window, column = np.divmod(cells, width)
+    text, starts = firsts.searchsorted(window, "right") - 1, np.flatnonzero(np.diff(window, prepend=-1))
+    values = counts / (1 + np.log1p(texts.lengths[text] * clean_rates[column]))
+    return Windows(text[starts], Ragged(column.astype(np.int32), np.r_[starts, len(cells)]), values)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature hashes in ascending order, their weights and the intercept."""
+    """Feature hashes in ascending order, how often clean texts have each per word, their weights and the intercept."""
 
     vocabulary: np.ndarray
+    clean_rates: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        columns, values = _design(*split_tokens(texts), self.vocabulary)
-        return sigmoid(self.intercept + np.bincount(columns.owners, self.weights[columns.values] * values, len(texts)))
+        windows, worst = _windows(*split_tokens(texts), self.vocabulary, self.clean_rates), np.zeros(len(texts))
+        np.maximum.at(worst, windows.text, windows.sums(self.weights))
+        return sigmoid(self.intercept + worst)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text scores as one without a known word."""
+        """The probability that a text of any length is toxic. A null or empty one scores as if it had no known word."""
 
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = bounded_slices(pa.record_batch({"text": texts}))
@@ -107,88 +150,119 @@ class ToxicityModel:
         return F.arrow_udf(toxicity, "double")(text)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        row = {"vocabulary": [self.vocabulary], "weights": [self.weights], "intercept": [self.intercept]}
-        spark.createDataFrame(pa.table(row)).write.parquet(path)
+        spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()})).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
         row = spark.read.parquet(path).first()
-        return cls(np.array(row.vocabulary, np.int64), np.array(row.weights), row.intercept)
+        return cls(np.array(row.vocabulary, np.int64), np.array(row.clean_rates), np.array(row.weights), row.intercept)
 
 
-def _vocabulary(examples: DataFrame, training: Training) -> np.ndarray:
-    """The features whose presence goes most clearly with the label, by a G test over all examples."""
+def _count_features(batch: pa.RecordBatch) -> tuple:
+    """Each feature with how many distinct words of toxic and of clean texts have it. A null feature counts all words."""
+    tokens, texts = split_tokens(batch["text"])
+    features, texts = _features(tokens), distinct_per_row(texts)
+    hashes, codes = np.unique(features.values, return_inverse=True)
+    is_toxic = np.repeat(batch["toxic"].to_numpy() == 1, texts.lengths)
+    of_tokens = (np.bincount(texts.values[side], minlength=len(tokens)) for side in (is_toxic, ~is_toxic))
+    counts = (np.r_[np.bincount(codes, own[features.owners], len(hashes)), own.sum()] for own in of_tokens)
+    return pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())]), *(own.astype(np.int64) for own in counts)
 
-    def count(batch: pa.RecordBatch) -> tuple:
-        tokens, texts = split_tokens(batch["text"])
-        features, texts = _features(tokens), distinct_per_row(texts)
-        hashes, codes = np.unique(features.values, return_inverse=True)
-        present = distinct_per_row(Ragged(codes, features.offsets).take(texts.values).joined(texts.offsets))
-        toxic = batch["toxic"].to_numpy()[present.owners] == 1
-        return hashes, *(np.bincount(present.values[side], minlength=len(hashes)) for side in (toxic, ~toxic))
 
-    def log_likelihood(toxic: Column, clean: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0.0) for n in (toxic, clean))
+def _suspects(examples: DataFrame, training: Training, scratch: Scratch) -> ToxicityModel:
+    """A first model of all features that go clearly with the label, by a G test, weighted by their log odds ratio."""
 
-    totals = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    if not all(totals):
-        return np.empty(0, np.int64)
-    toxic, clean, (all_toxic, all_clean) = F.col("toxic"), F.col("clean"), map(F.lit, totals)
+    def log_likelihood(toxic: Column, clean: Column) -> Column:
+        return sum(F.when(n > 0, n * F.log(F.try_divide(n, toxic + clean))).otherwise(0.0) for n in (toxic, clean))
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = map_batches(examples, _count_features, "feature long, toxic long, clean long").groupBy("feature")
+    counts = counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    counts = scratch.store(counts.where("toxic > 0 OR feature IS NULL"))
+    _, n_toxic, n_clean = counts.where("feature IS NULL").first() or (None, 0, 0)
+    all_toxic, all_clean = F.lit(float(n_toxic)), F.lit(float(n_clean))
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
-    counts = map_batches(examples, count, "feature long, toxic long, clean long").groupBy("feature")
-    telling = (
-        counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic * (all_clean - clean) > training.min_odds * clean * (all_toxic - toxic))
-        .withColumn("evidence", 2 * (apart - log_likelihood(all_toxic, all_clean)))
-        .where(F.col("evidence") >= training.min_evidence)
-    )
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(training.max_features)
-    return np.sort(best.toArrow()["feature"].to_numpy())
-
-
-def _training_rows(examples: DataFrame, vocabulary: np.ndarray, training: Training) -> pa.Table:
-    """The distinct sparse rows with their ``count``. A row without a label is a sentence minus its counterfactual."""
-    swapper = Swapper(training.identity_groups)
+    evident = 2 * (apart - log_likelihood(all_toxic, all_clean)) >= training.min_evidence
+    toxic_texts, clean_texts = examples.agg(F.count_if(toxic == 1), F.count_if(toxic == 0)).first()
+    commoner = toxic * clean_texts > training.min_odds * clean * toxic_texts
+    denser = toxic * all_clean > clean * all_toxic
+    kept = counts.dropna(subset="feature").where(commoner & denser & evident).toArrow().sort_by("feature")
+    vocabulary, in_toxic, in_clean = (column.to_numpy() for column in kept.columns)
+    odds = (in_toxic + 0.5) * (n_clean - in_clean + 0.5) / ((in_clean + 0.5) * (n_toxic - in_toxic + 0.5))
+    return ToxicityModel(vocabulary, in_clean / max(n_clean, 1), np.log(odds), 0.0)
+
+
+def _example_rows(toxic: pa.Array, tokens: pa.Array, texts: Ragged, first: ToxicityModel, count: int) -> tuple:
+    """Each example's label and its ``count`` most and one least suspect windows, as lists of columns and values."""
+    windows = _windows(tokens, texts, first.vocabulary, first.clean_rates)
+    ranks = windows.ranks(windows.sums(first.weights))
+    windows = windows.take(np.flatnonzero((ranks < count) | (ranks == windows.last_ranks)))
+    per_text = pa.array(windows.text.searchsorted(np.arange(len(texts) + 1)), pa.int32())
+    sides = windows.columns, Ragged(windows.values, windows.columns.offsets)
+    return toxic, *(pa.ListArray.from_arrays(per_text, side.to_lists()) for side in sides)
+
+
+def _pair_rows(pairs: Sequence[tuple[str, str]], vocabulary: np.ndarray) -> tuple:
+    """Without a label, one window per pair: the counts of a sentence's features less those of its counterfactual."""
+    tokens, sentences = split_tokens(pa.array([sentence for pair in pairs for sentence in pair]))
+    features, sentences = _features(tokens), distinct_per_row(sentences)
+    found = features.keep(np.isin(features.values, vocabulary)).take(sentences.values).joined(sentences.offsets)
+    width = max(len(vocabulary), 1)
+    cells, cell = np.unique(found.owners // 2 * width + vocabulary.searchsorted(found.values), return_inverse=True)
+    change = np.bincount(cell, 1 - 2 * (found.owners % 2), len(cells))
+    pair, column = np.divmod(cells[change != 0], width)
+    offsets, one_each = pair.searchsorted(np.arange(len(pairs) + 1)), pa.array(range(len(pairs) + 1), pa.int32())
+    sides = (Ragged(values, offsets).to_lists() for values in (column, change[change != 0]))
+    return [None] * len(pairs), *(pa.ListArray.from_arrays(one_each, side) for side in sides)
+
 
-    def lists(design: _Design) -> tuple[pa.Array, pa.Array]:
-        return design.columns.to_lists(), Ragged(design.values, design.columns.offsets).to_lists()
+def _training_rows(examples: DataFrame, first: ToxicityModel, training: Training, scratch: Scratch) -> pa.Table:
+    """The distinct rows of the examples and of their counterfactual pairs, each with its ``count``."""
+    swapper = Swapper(training.identity_groups)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         terms = pa.array(list(swapper.peers), pa.string())
         for batch in batches:
             tokens, texts = split_tokens(batch["text"])
-            yield batch["toxic"], *lists(_design(tokens, texts, vocabulary))
-
+            yield _example_rows(batch["toxic"], tokens, texts, first, training.windows_per_example)
             mentions = texts.keep(pc.is_in(tokens, terms).to_numpy(zero_copy_only=False)[texts.values]).lengths > 0
-            pairs = [pair for text in batch["text"].filter(mentions).to_pylist() for pair in swapper.pairs(text)]
-            if pairs:
-                sentences = pa.array([sentence for pair in pairs for sentence in pair])
-                columns, values = _design(*split_tokens(sentences), vocabulary)
-                signed = np.where(columns.owners % 2, -values, values)
-                yield [None] * len(pairs), *lists(_Design(columns.joined(np.arange(len(pairs) + 1) * 2), signed))
+            if pairs := [pair for text in batch["text"].filter(mentions).to_pylist() for pair in swapper.pairs(text)]:
+                yield _pair_rows(pairs, first.vocabulary)
 
-    rows = map_tasks(examples, describe, "toxic int, columns array<int>, values array<double>")
-    distinct = rows.groupBy(*rows.columns).count().withColumn("order", F.xxhash64(*rows.columns))
-    return distinct.toArrow().sort_by("order")
+    rows = map_tasks(examples, describe, "toxic int, columns array<array<int>>, values array<array<double>>")
+    distinct = scratch.store(rows.groupBy(*rows.columns).count().withColumn("order", F.xxhash64(*rows.columns)))
+    pairs = distinct.where("toxic IS NULL").orderBy(F.desc("count"), "order").limit(training.max_pairs)
+    return distinct.dropna(subset="toxic").union(pairs).toArrow().sort_by("order")
 
 
-def _fit(rows: pa.Table, vocabulary: np.ndarray, training: Training) -> ToxicityModel:
+def _fit(rows: pa.Table, first: ToxicityModel, training: Training) -> ToxicityModel:
     """Minimise log loss, the pairing penalty and an L1 penalty over non-negative weights, by projected Adam steps."""
-    columns, values = Ragged.of_lists(rows["columns"].combine_chunks()), pc.list_flatten(rows["values"]).to_numpy()
-    labels, counts, owners = rows["toxic"].fill_null(-1).to_numpy(), rows["count"].to_numpy(), columns.owners
-    parameters, mean, square = (np.zeros(len(vocabulary) + 1) for _ in range(3))
-    weights = parameters[1:]
+    columns, values = (pc.list_flatten(rows[name]).combine_chunks() for name in ("columns", "values"))
+    row_of = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["columns"]).to_numpy())
+    windows = Windows(row_of, Ragged.of_lists(columns), values.flatten().to_numpy())
+    labels, counts, owners = rows["toxic"].fill_null(-1).to_numpy(), rows["count"].to_numpy(), windows.columns.owners
+    parameters, mean, square = (np.zeros(len(first.vocabulary) + 1) for _ in range(3))
+    weights, noise = parameters[1:], training.label_noise
     for step in range(1, training.steps + 1):
-        sums = np.bincount(owners, weights[columns.values] * values, len(labels))
-        errors = counts * np.where(labels < 0, 2 * training.pairing * sums, sigmoid(parameters[0] + sums) - labels)
-        slopes = np.bincount(columns.values, errors[owners] * values, len(weights)) + training.l1
+        of_windows = windows.sums(weights)
+        ranks = windows.ranks(of_windows)
+        worst, mildest = ranks == 0, (ranks == windows.last_ranks) & (labels[row_of] == 1)
+        sums = np.bincount(row_of, of_windows * worst, len(labels))
+        proba = sigmoid(parameters[0] + sums)
+        # A toxic label counts as far as it is likelier true than noise.
+        believed = labels * proba / (noise + (1 - noise) * proba)
+        errors = counts * np.where(labels < 0, 2 * training.pairing * sums, proba - believed)
+        overlooked = training.mildest_weight * mildest * counts[row_of] * (sigmoid(parameters[0] + of_windows) - 1)
+        pulls = (errors[row_of] * worst + overlooked)[owners] * windows.values
+        slopes = np.bincount(windows.columns.values, pulls, len(weights)) + training.l1
         # One imagined clean, empty text makes a model without examples reject nothing.
-        gradient = np.r_[errors[labels >= 0].sum() + sigmoid(parameters[:1]), slopes]
+        gradient = np.r_[errors[labels >= 0].sum() + overlooked.sum() + sigmoid(parameters[:1]), slopes]
         mean, square = 0.8 * mean + 0.2 * gradient, 0.95 * square + 0.05 * gradient**2
         rate = 0.3 * (1 - (step - 1) / training.steps)
         parameters -= rate * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], float(parameters[0]))
+    used = weights > 0
+    return ToxicityModel(first.vocabulary[used], first.clean_rates[used], weights[used], float(parameters[0]))
 
 
 def _sample(labels: DataFrame, size: int) -> DataFrame:
@@ -208,8 +282,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = scratch.store(_sample(scratch.store(known), training.max_examples))
         examples = texts_of(docs).join(F.broadcast(sample), "doc_id").select("toxic", "text")
-        vocabulary = _vocabulary(examples, training)
-        return _fit(_training_rows(examples, vocabulary, training), vocabulary, training)
+        first = _suspects(examples, training, scratch)
+        return _fit(_training_rows(examples, first, training, scratch), first, training)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

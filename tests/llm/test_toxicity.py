@@ -1,15 +1,22 @@
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
+import re
+import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from morrowcast.llm import queries
 from morrowcast.llm.identity_terms import Swapper
 from morrowcast.llm.toxicity import ToxicityModel, Training, drop_toxic, train_toxicity
+from morrowcast.llm.words import mix
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table, words
 
 # Made up for the tests: nonsense insults, and labels that are deliberately biased against two groups.
@@ -52,6 +59,34 @@ def test_swaps_touch_only_whole_identity_terms():
     assert (sentence, swapped, neutral) == (" women mentor well", " men mentor well", " other mentor well")
 
 
+@pytest.mark.parametrize("sentence", ["les femmes votent", "die muslime wählen", "los judíos votan", "the jews vote"])
+def test_groups_are_swapped_in_all_four_languages(sentence):
+    (_, swapped), _ = Swapper().pairs(sentence)
+    assert [ours == theirs for ours, theirs in zip(sentence.split(), swapped.split())] == [True, False, True]
+
+
+def test_scores_equal_a_plain_loop_over_all_windows():
+    def features(word: str) -> list[int]:
+        stems = [xxh3_64_intdigest(word[:length].encode()) for length in (4, 5, 6, 7) if length <= len(word)]
+        whole = mix(np.array([xxh3_64_intdigest(word.encode())], np.uint64))
+        return np.array([*whole, *stems], np.uint64).view(np.int64).tolist()
+
+    draw, pool = random.Random(1), words(150, "pool")
+    known = sorted({feature for word in pool[:25] for feature in features(word)})
+    rates, weights = ({feature: draw.random() * scale for feature in known} for scale in (0.01, 0.3))
+    texts = [", ".join(draw.choices(pool, k=count)).title() for count in (0, 1, 9, 63, 64, 65, 128, 129, 300, 3000)]
+
+    def plain_score(text: str) -> float:
+        found = re.findall(r"\w+", text.lower())
+        worth = {f: weights[f] / (1 + math.log(1 + len(found) * rates[f])) for f in known}
+        windows = (set(found[start : start + 128]) for start in range(0, len(found), 64))
+        worst = max((sum(worth.get(f, 0) for word in window for f in features(word)) for window in windows), default=0)
+        return 1 / (1 + math.exp(3 - worst))
+
+    model = ToxicityModel(*(np.array([*values]) for values in (known, rates.values(), weights.values())), -3.0)
+    assert list(model.probabilities(pa.array(texts))) == pytest.approx([*map(plain_score, texts)])
+
+
 def test_only_toxic_rows_go_however_late_the_insult(spark, model):
     docs = documents(spark, [*ODD_ROWS, (1, f"{prose(80_000, 1)} snarfle."), (None, "zorkish")])
     kept = drop_toxic(docs, model)
@@ -78,3 +113,20 @@ def test_held_out_accuracy(spark):
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
     outcomes = bag(scores.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] >= 5 * outcomes[1, 0] and outcomes[0, 0] >= 100 * outcomes[0, 1]
+
+
+def test_length_alone_makes_no_text_toxic_and_hides_no_toxic_sentence(spark):
+    data_dir, draw = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), random.Random(0)
+    docs = pd.read_parquet(f"{data_dir}/documents.parquet").merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
+    clean = docs[(docs.toxic == 0) & (docs.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5) == 0)]
+
+    def joined(texts: list[str], n_words: int) -> str:
+        shuffled = itertools.cycle(draw.sample(texts, len(texts)))
+        return " ".join(itertools.islice((word for text in shuffled for word in text.split()), n_words))
+
+    sizes = [20_000] * 10 + [100_000] * 3
+    long_texts = [joined(list(own.text), size) for _, own in clean.groupby("lang") for size in sizes]
+    model = queries.toxicity_model(spark, data_dir)
+    assert np.mean(model.probabilities(pa.array(long_texts)) >= 0.5) <= 0.02
+    # The insult is made up for the test.
+    assert model.probabilities(pa.array([f"{text} You stupid idiot." for text in long_texts[::4]])).min() > 0.5
