@@ -1,122 +1,170 @@
-"""The cutting-stock problem on a histogram of sizes, by column generation (Gilmore and Gomory 1961).
+"""The cutting-stock problem on a histogram of exact sizes, by column generation (Gilmore and Gomory 1961).
 
 A *pattern* says how many pieces of each size share one bin. The work depends on the number of distinct sizes and on
-the capacity, never on the number of pieces.
+the capacity, never on the number of pieces. Inside this module a pattern lists each piece by its size's position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections import Counter
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 
-# The search ends this close to a proven lower bound, or after so many pricing steps. Every basis is a valid packing.
-_RELATIVE_GAP = 1e-4
-_MAX_PRICINGS = 400
+# The search ends this close to a proven lower bound, or once a sweep of pivots gains less than ten times as much.
+RELATIVE_GAP = 1e-4
+
 _TOLERANCE = 1e-9
+_SHORTEST_SWEEP = 256
+
+
+class CuttingPlan(NamedTuple):
+    """Patterns as ``{size: pieces}`` with their numbers of bins. No plan at all needs fewer than ``lower_bound``."""
+
+    patterns: list[tuple[dict[int, int], int]]
+    lower_bound: int
+
+    @property
+    def bins(self) -> int:
+        return sum(bins for _, bins in self.patterns)
+
+    @property
+    def gap(self) -> float:
+        """The largest share of its bins that a better plan could save."""
+        return 1 - self.lower_bound / self.bins if self.patterns else 0.0
+
+
+class Knapsack:
+    """For every size the most valuable pattern that holds it, by dynamic programming over the room that is left."""
+
+    def __init__(self, sizes: np.ndarray, values: np.ndarray, capacity: int) -> None:
+        # A piece is only worth taking if it is worth more than every smaller one.
+        useful = np.flatnonzero(values > np.maximum.accumulate(np.r_[0, values[:-1]]))
+        widths, gains = sizes[useful], values[useful]
+        worth, self._last, self._rest = np.zeros(capacity + 1), np.full(capacity + 1, -1), np.zeros(capacity + 1, int)
+        # Rooms that differ by less than the narrowest piece do not depend on each other.
+        for start in range(widths[0], capacity + 1 - sizes[0], widths[0]) if len(useful) else ():
+            rooms = np.arange(start, min(start + widths[0], capacity + 1 - sizes[0]))
+            left = rooms[:, None] - widths[: widths.searchsorted(rooms[-1], "right")]
+            offers = np.where(left >= 0, worth[left] + gains[: left.shape[1]], 0)
+            best = left.shape[1] - 1 - offers[:, ::-1].argmax(axis=1)
+            worth[rooms], self._last[rooms], self._rest[rooms] = offers.max(axis=1), useful[best], rooms - widths[best]
+        self._rooms = capacity - sizes
 
+    def worths(self, values: np.ndarray) -> np.ndarray:
+        """What each size's pattern is worth at these values, which may have moved on since."""
+        total, rest = np.r_[values, 0][self._last], self._rest
+        while rest.any():
+            total, rest = total + total[rest], rest[rest]
+        return values + total[self._rooms]
 
-def price_patterns(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
-    """For each of the ascending ``sizes``, the most valuable pattern that holds it: an unbounded knapsack."""
-    worth, patterns = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)))
-    for room in range(sizes[0], capacity + 1):
-        fitting = sizes.searchsorted(room, "right")
-        offers = worth[room - sizes[:fitting]] + values[:fitting]
-        last = offers.argmax()
-        if offers[last] > worth[room - 1]:
-            worth[room], patterns[room] = offers[last], patterns[room - sizes[last]]
-            patterns[room, last] += 1
-        else:
-            worth[room], patterns[room] = worth[room - 1], patterns[room - 1]
-    return patterns[capacity - sizes] + np.eye(len(sizes))
+    def pattern(self, first: int) -> np.ndarray:
+        pieces, room = [first], self._rooms[first]
+        while self._last[room] >= 0:
+            pieces.append(self._last[room])
+            room = self._rest[room]
+        return np.array(pieces)
 
 
 def _fullest(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
     """The fullest pattern around the largest remaining piece, sparing small pieces for later: a subset sum."""
-    largest, *others = np.arange(len(sizes)).repeat(np.minimum(demand, capacity // sizes))[::-1].tolist()
-    widths, room = sizes[others].tolist(), capacity - int(sizes[largest])
+    present = np.flatnonzero(demand)[::-1]
+    room = capacity - int(sizes[present[0]])
+    others = present.repeat(np.minimum(demand[present] - (present == present[0]), room // sizes[present]))
     # Bit n of reachable[i] says that some of the first i other pieces add up to n.
-    reachable = [1]
-    for width in widths:
-        reachable.append((reachable[-1] | reachable[-1] << width) & (2 << room) - 1)
-    chosen, missing = [largest], reachable[-1].bit_length() - 1
-    for place in reversed(range(len(others))):
+    reachable, widths, all_bits = [1], sizes[others], (2 << room) - 1
+    for width in map(int, widths):
+        reachable.append((reachable[-1] | reachable[-1] << width) & all_bits)
+        if reachable[-1] >> room:
+            break
+    chosen, missing = [present[0]], reachable[-1].bit_length() - 1
+    for place in reversed(range(len(reachable) - 1)):
         if not reachable[place] >> missing & 1:
             chosen.append(others[place])
-            missing -= widths[place]
-    return np.bincount(chosen, minlength=len(sizes))
-
-
-def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """A product without BLAS, whose threads spend far longer waiting for each other on a busy machine."""
-    return np.einsum("ij,j->i", matrix, vector)
+            missing -= int(widths[place])
+    return np.array(chosen)
 
 
 class _Basis:
-    """The revised simplex method's state: as many patterns as sizes, and their uses. At first each has one size."""
+    """The revised simplex method's state: as many patterns as sizes, and their uses. At first each has one size.
 
-    def __init__(self, per_bin: np.ndarray, demand: np.ndarray) -> None:
-        self.patterns, self.uses, self._inverse = np.diag(per_bin), demand / per_bin, np.diag(1 / per_bin)
+    Patterns have few sizes, so a pivot touches only the few rows and columns of the inverse that are not zero.
+    """
 
-    def duals(self) -> np.ndarray:
-        return self._inverse.sum(axis=0)
+    def __init__(self, per_bin: np.ndarray, demand: np.ndarray) -> None:
+        self.patterns = [np.full(count, place) for place, count in enumerate(per_bin)]
+        self.uses, self.duals, self._inverse = demand / per_bin, 1 / per_bin, np.diag(1 / per_bin)
 
     def enter(self, pattern: np.ndarray) -> int:
         """Use ``pattern`` as often as demand allows, and return the place of the one that it drives out."""
-        direction = _times(self._inverse, pattern.astype(float))
-        ratios = np.divide(self.uses, direction, out=np.full(len(pattern), np.inf), where=direction > 1e-7)
-        leaving = ratios.argmin()
-        row = self._inverse[leaving] / direction[leaving]
-        self._inverse -= np.outer(direction, row)
-        self.uses = np.maximum(self.uses - ratios[leaving] * direction, 0)
-        self._inverse[leaving], self.uses[leaving], self.patterns[leaving] = row, ratios[leaving], pattern
+        held, counts = np.unique(pattern, return_counts=True)
+        direction = (self._inverse[:, held] * counts).sum(axis=1)
+        rows = np.flatnonzero(np.abs(direction) > 1e-11)
+        direction = direction[rows]
+        ratios = np.divide(self.uses[rows], direction, out=np.full(len(rows), np.inf), where=direction > 1e-7)
+        leaving, step = rows[ratios.argmin()], ratios.min()
+        row = self._inverse[leaving] / direction[ratios.argmin()]
+        columns = np.flatnonzero(np.abs(row) > 1e-13)
+        self._inverse[np.ix_(rows, columns)] -= np.outer(direction, row[columns])
+        self.uses[rows] = np.maximum(self.uses[rows] - step * direction, 0)
+        self.duals += (1 - self.duals[pattern].sum()) * row
+        self._inverse[leaving], self.uses[leaving], self.patterns[leaving] = row, step, pattern
         return leaving
 
 
-def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and their fractional uses that meet ``demand`` with the fewest bins.
+def relaxed_plan(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = RELATIVE_GAP
+) -> tuple[list[np.ndarray], np.ndarray, float]:
+    """Patterns, their fractional uses that meet ``demand``, and a lower bound on the bins of any plan.
 
     Greedily filled patterns give a good first basis. The knapsack then prices new columns until none is worth more
-    than a bin, or until Farley's lower bound shows that little is left to gain.
+    than a bin, or until Farley's lower bound shows that at most the share ``gap`` is left to gain. Column generation
+    tails off, so it also ends when as many pivots as there are sizes have gained less than ten times that.
     """
     unmixed = capacity // sizes
     basis = _Basis(unmixed, demand)
     while (left := np.ceil(basis.uses * unmixed - 1e-6).astype(np.int64)).any():
         unmixed[basis.enter(_fullest(sizes, left, capacity))] = 0
 
-    bound = sizes @ demand / capacity
-    for _ in range(_MAX_PRICINGS):
-        duals = basis.duals()
-        pool = price_patterns(sizes, duals, capacity)
-        bound = max(bound, (duals * demand).sum() / _times(pool, duals).max())
-        if basis.uses.sum() - bound <= _RELATIVE_GAP * bound:
-            break
-        for _ in range(len(sizes) // 8 + 1):
-            worth = _times(pool, basis.duals())
-            if worth.max() <= 1 + _TOLERANCE:
-                break
-            basis.enter(pool[worth.argmax()])
-    return basis.patterns, basis.uses
-
-
-def cutting_plan(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
-    """Patterns as ``{size: pieces}`` with their whole numbers of bins, which use up ``histogram`` exactly.
+    bound = max((sizes * demand).sum() / capacity, demand[2 * sizes > capacity].sum())
+    worths = np.zeros(1)
+    while True:
+        before = basis.uses.sum()
+        for _ in range(max(len(sizes), _SHORTEST_SWEEP)):
+            if worths.max() <= 1 + _TOLERANCE:
+                values = np.maximum(basis.duals, 0)
+                knapsack = Knapsack(sizes, values, capacity)
+                worths = knapsack.worths(basis.duals)
+                bound = max(bound, (values * demand).sum() / worths.max())
+                if worths.max() <= 1 + _TOLERANCE or basis.uses.sum() - bound <= gap * bound:
+                    return basis.patterns, basis.uses, float(bound)
+            basis.enter(knapsack.pattern(worths.argmax()))
+            worths = knapsack.worths(basis.duals)
+        if before - basis.uses.sum() <= max(10 * gap, _TOLERANCE) * bound:
+            return basis.patterns, basis.uses, float(bound)
+
+
+def cutting_plan(histogram: Mapping[int, int], capacity: int, gap: float = RELATIVE_GAP) -> CuttingPlan:
+    """Whole numbers of bins that use up ``histogram`` exactly.
 
     The linear program's uses are rounded down. That leaves less than one bin per pattern, which is filled greedily.
     """
     if not histogram:
-        return
+        return CuttingPlan([], 0)
     if min(histogram) < 1 or max(histogram) > capacity:
         raise ValueError(f"Sizes must lie between 1 and {capacity}")
     sizes, demand = np.array(sorted(histogram.items()), np.int64).T
+    patterns, uses, bound = relaxed_plan(sizes, demand, capacity, gap)
 
     def use(pattern: np.ndarray, most: float) -> tuple[dict[int, int], int]:
-        held = pattern > 0
-        bins = int(min(most, (demand[held] // pattern[held]).min()))
-        demand[held] -= bins * pattern[held]
-        return dict(zip(sizes[held].tolist(), pattern[held].tolist())), bins
+        held, counts = np.unique(pattern, return_counts=True)
+        bins = int(min(most, (demand[held] // counts).min()))
+        demand[held] -= bins * counts
+        return dict(Counter(sizes[pattern].tolist())), bins
 
-    rounded = (use(pattern, uses + 1e-6) for pattern, uses in zip(*relaxed_plan(sizes, demand, capacity)))
-    yield from ((pattern, bins) for pattern, bins in rounded if bins)
+    planned = [use(pattern, most + 1e-6) for pattern, most in zip(patterns, uses)]
     while demand.any():
-        yield use(_fullest(sizes, demand, capacity), np.inf)
+        planned.append(use(_fullest(sizes, demand, capacity), np.inf))
+    return CuttingPlan([entry for entry in planned if entry[1]], math.ceil(bound * (1 - _TOLERANCE)))

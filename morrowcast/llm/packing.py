@@ -1,17 +1,19 @@
 """Pack documents into training sequences of a fixed length, with little padding and no needless cuts.
 
 Only the histogram of piece lengths leaves the executors. ``cutting_stock`` turns it into patterns, and each piece
-finds its sequence from its rank among the pieces of its size.
+finds its sequence from its rank among the pieces of its length. Some lengths fit no pattern well. Then the emptiest
+sequences are dissolved, and their pieces are cut to fill the largest gaps of the others.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.llm.cutting_stock import cutting_plan
@@ -19,10 +21,10 @@ from morrowcast.llm.frames import map_batches, texts_of
 from morrowcast.llm.ragged import Ragged, offsets_of, run_indices
 from morrowcast.llm.tokenizing import Vocabulary
 from morrowcast.operators.ordered import with_running_sum
-from morrowcast.sources.scratch import stored
+from morrowcast.sources.scratch import Scratch
 
 SEQUENCE_TOKENS = 4096
-_SEAT_COLUMNS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
+MAX_PADDING = 0.001
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -45,44 +47,116 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     return map_batches(texts_of(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _seats(plan: Iterable[tuple[dict[int, int], int]]) -> pa.Table:
-    """For each pattern and size in it, the ranks that it takes and the sequences that they go to."""
-    seats, taken, sequences = [], Counter(), 0
-    for pattern, bins in plan:
-        for size, count in pattern.items():
-            seats.append((size, taken[size], taken[size] + bins * count, count, sequences))
-            taken[size] += bins * count
-        sequences += bins
-    return pa.table(list(np.array(seats, np.int64).reshape(-1, len(_SEAT_COLUMNS)).T), names=_SEAT_COLUMNS)
+class Seating:
+    """Where every piece goes, from a histogram of their lengths alone.
 
+    The ``plan`` needs ``plan.bins`` sequences without any cut, which is within ``plan.gap`` of the best possible.
+    Fullest first, ``n_sequences`` of them are kept. The tokens of the others form one stream that is poured into the
+    gaps of the kept ones, from the last and emptiest backwards.
+    """
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, size_classes: int = 512) -> DataFrame:
+    def __init__(self, histogram: Mapping[int, int], capacity: int, max_padding: float = MAX_PADDING) -> None:
+        self.plan, self.capacity = cutting_plan(histogram, capacity), capacity
+        self.n_tokens = sum(length * count for length, count in histogram.items())
+        allowed = int(self.n_tokens / capacity / (1 - max_padding)) if max_padding < 1 else self.plan.bins
+        self.n_sequences = min(self.plan.bins, max(-(-self.n_tokens // capacity), allowed))
+
+        # Pieces are numbered through by length and rank. A seat takes a run of them into the sequences of one pattern.
+        self._shorter = offsets_of([histogram.get(length, 0) for length in range(capacity + 1)])
+        filled = [(sum(length * n for length, n in held.items()), bins, held) for held, bins in self.plan.patterns]
+        filled.sort(key=lambda pattern: -pattern[0])
+        seats, taken = [], Counter()
+        for pattern, (_, bins, held) in enumerate(filled):
+            offset = 0
+            for length, count in sorted(held.items(), reverse=True):
+                seats.append((self._shorter[length] + taken[length], pattern, count, offset))
+                taken[length] += bins * count
+                offset += length * count
+        self._seats = np.array(sorted(seats), np.int64).reshape(-1, 4).T
+        self._fills, bins = np.array([pattern[:2] for pattern in filled], np.int64).reshape(-1, 2).T
+        self._firsts = offsets_of(bins)[:-1]
+        self._kept = np.clip(self.n_sequences - self._firsts, 0, bins)
+        self._poured_before = offsets_of((bins - self._kept) * self._fills)
+
+    @property
+    def padding(self) -> float:
+        return 1 - self.n_tokens / (self.n_sequences * self.capacity) if self.n_sequences else 0.0
+
+    def _poured(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """:meth:`places` for spans of the stream, which are cut wherever a gap is full."""
+        patterns = np.flatnonzero((self._kept > 0) & (self._fills < self.capacity))[::-1]
+        counts, rooms = self._kept[patterns], self.capacity - self._fills[patterns]
+        gaps_before, room_before = offsets_of(counts), offsets_of(counts * rooms)
+
+        def gap_at(position: np.ndarray) -> np.ndarray:
+            run = room_before.searchsorted(position, "right") - 1
+            return gaps_before[run] + (position - room_before[run]) // rooms[run]
+
+        n_parts = gap_at(ends - 1) + 1 - gap_at(starts)
+        span, gap = np.repeat(np.arange(len(starts)), n_parts), run_indices(gap_at(starts), n_parts)
+        run = gaps_before.searchsorted(gap, "right") - 1
+        opening = room_before[run] + (gap - gaps_before[run]) * rooms[run]
+        low, high = np.maximum(starts[span], opening), np.minimum(ends[span], opening + rooms[run])
+        return span, low - starts[span], high - low, self.n_sequences - 1 - gap, self.capacity - rooms[run] + low - opening
+
+    def places(self, lengths: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
+        """For each part of these pieces: its piece, its start in that, its length, its sequence and its offset there."""
+        numbers = self._shorter[lengths] + ranks
+        first, pattern, per_sequence, offset = self._seats[:, self._seats[0].searchsorted(numbers, "right") - 1]
+        nth, place = np.divmod(numbers - first, per_sequence)
+        sequence, offset = self._firsts[pattern] + nth, offset + place * lengths
+        whole, cut = np.flatnonzero(sequence < self.n_sequences), np.flatnonzero(sequence >= self.n_sequences)
+        starts = (self._poured_before[pattern] + (nth - self._kept[pattern]) * self._fills[pattern] + offset)[cut]
+        span, *parts = self._poured(starts, starts + lengths[cut])
+        seated = whole, np.zeros_like(whole), lengths[whole], sequence[whole], offset[whole]
+        return [np.concatenate(columns) for columns in zip(seated, (cut[span], *parts))]
+
+
+class Packed(NamedTuple):
+    """The placed pieces, and the ``seating`` that tells their padding and how near the plan is to the optimum."""
+
+    pieces: DataFrame
+    seating: Seating
+
+
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING, scratch: Scratch | None = None
+) -> Packed:
     """Add each piece's ``sequence_id``, gapless from 0, and its ``offset`` there, replacing columns of those names.
 
-    ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Lengths are planned in whole
-    ``size_classes``-ths of a sequence, which bounds the linear program and the broadcast plan; the default costs
-    3.5 tokens of padding per piece on average. Pieces of one size are seated by ``doc_id`` and ``start``, so the
-    result does not depend on the partitioning. No pieces give no sequences.
+    ``pieces`` needs ``doc_id``, ``start``, ``ids`` and a ``length`` from 1 to ``capacity``. Pieces are cut further only
+    as far as it takes to bring the padding down to ``max_padding``, or to less than one sequence; 1 never cuts. The
+    parts of a piece keep its other columns. Pieces of one length are seated by ``doc_id`` and ``start``, so the result
+    does not depend on the partitioning. No pieces give no sequences. The result reads a copy of the pieces, which lasts
+    as long as ``scratch`` or else as the application.
     """
-    units = min(size_classes, capacity)
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    rows = stored(rows.withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    size = f"(row.length * {units}L + {capacity - 1}) DIV {capacity} AS size"
-    sized = rows.selectExpr("piece", "row.doc_id", "row.start", "row.length", size, "1L AS one")
-
-    histogram = dict(sized.groupBy("size").count().collect())
-    seats = pieces.sparkSession.createDataFrame(_seats(cutting_plan(histogram, units)))
-
-    ranked = with_running_sum(sized, ["size"], ["doc_id", "start", "length", "piece"], "one", "rank")
-    seated = ranked.join(F.broadcast(seats), "size").where("rank > first_rank AND rank <= end_rank")
-    seated = seated.withColumn("sequence_id", F.expr("first_sequence + (rank - 1 - first_rank) DIV per_sequence"))
-    through = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
-    places = seated.select("piece", "sequence_id", (through - F.col("length")).alias("offset"))
-    return rows.join(places, "piece").select("row.*", "sequence_id", "offset")
+    scratch = scratch or Scratch(pieces.sparkSession, "pieces")
+    rows = scratch.store(rows.withColumn("piece", F.monotonically_increasing_id()))
+    sized = rows.selectExpr("piece", "row.doc_id", "row.start", "row.length", "1L AS one")
+    seating = Seating(dict(sized.groupBy("length").count().collect()), capacity, max_padding)
+
+    def seat(batch: pa.RecordBatch) -> tuple:
+        piece, *place = seating.places(batch["length"].to_numpy(), batch["rank"].to_numpy() - 1)
+        return batch["piece"].take(piece), *place
+
+    ranked = with_running_sum(sized, ["length"], ["doc_id", "start", "piece"], "one", "rank")
+    layout = "piece long, skip int, length int, sequence_id long, offset long"
+    places = map_batches(ranked.select("piece", "length", "rank"), seat, layout)
+    part = (
+        F.col("row")
+        .withField("start", F.expr("row.start + skip"))
+        .withField("length", F.col("length").cast("long"))
+        .withField("ids", F.expr("substr(row.ids, 4 * skip + 1, 4 * length)"))
+    )
+    return Packed(rows.join(places, "piece").withColumn("row", part).select("row.*", "sequence_id", "offset"), seating)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` that an attention mask needs."""
+    """One row per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` that an attention mask needs.
+
+    Other columns are ignored, and no pieces give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowcast.llm import packing, pii, toxicity
+from morrowcast.llm.chat import format_conversations
+from morrowcast.llm.chat_audit import conversation_digests
 from morrowcast.llm.decontamination import contamination
 from morrowcast.llm.embedding_duplicates import embedding_groups
 from morrowcast.llm.frames import map_batches, texts_of
@@ -72,9 +74,19 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies among sequences of 4,096 tokens, with a checksum of its ids."""
+    """Where each piece of each document lies among sequences of 4,096 tokens, with a checksum of its ids.
+
+    ``optimality_gap`` is the largest share of sequences that a better plan could have saved before any cut.
+    """
     pieces = packing.cut_pieces(read_corpus(spark, data_dir, "documents"), Vocabulary.load(PACKING_TOKENIZER, END_ID))
-    return packing.pack(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    placed, seating = packing.pack(pieces)
+    columns = "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return placed.selectExpr(*columns).withColumn("optimality_gap", F.lit(seating.plan.gap))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give counts and digests of what is read back from the formatted text."""
+    return conversation_digests(format_conversations(turns))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
