@@ -38,14 +38,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with marks such as ``<EMAIL>`` in place of personal data and ``n_chars`` to match."""
+    """Keep every row, with marks such as ``<EMAIL>`` in place of personal data and secrets, and ``n_chars`` to match."""
     return redact_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row: its token ``ids``, their checksum, its ``sequence_id`` and ``offset``."""
     pieces = cut_pieces(docs, Vocabulary.load(PACKING_TOKENIZER, END_ID))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return pack(pieces).pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
