@@ -1,4 +1,4 @@
-"""Find and redact personal data, in DataFrame functions alone and without a shuffle.
+"""Find and redact personal data and secrets, in DataFrame functions alone and without a shuffle.
 
 A regular expression proposes spans, a validator such as Luhn's or the mod-97 checksum confirms them, and words nearby
 raise or lower their score. The patterns are possessive and anchored at the start of a run, so a long run of letters or
@@ -98,6 +98,11 @@ def is_ip_address(match: Column) -> Column:
     return F.forall(F.split(match, "[.]"), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def is_key_like(match: Column) -> Column:
+    """Letters and digits mixed as only a generator mixes them, and no placeholder such as a row of x and 0."""
+    return match.rlike("[A-Za-z][0-9]|[0-9][A-Za-z]") & (F.size(F.array_distinct(F.split(match, ""))) >= 8)
+
+
 @dataclass(frozen=True)
 class Recogniser:
     """One kind of personal data. Every match of ``pattern`` must hold a character of the class ``needs``."""
@@ -140,12 +145,19 @@ RECOGNISERS = (
         ("social security", "ssn", "taxpayer"),
     ),
     Recogniser("routing", r"(?<![A-Za-z0-9])[0-9]{9}(?![A-Za-z0-9])", is_routing_number, 0.3, ("aba", "routing")),
+    Recogniser(
+        "secret",
+        r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{20})[A-Za-z0-9_+/-]++={0,2}+",
+        is_key_like,
+        0.4,
+        ("apikey", "auth", "bearer", "credential", "key", "passwd", "password", "secret", "token"),
+    ),
 )
 
 
 def _score(recogniser: Recogniser, context: Column) -> Column:
     def near(words: Sequence[str], change: float) -> Column:
-        pattern = rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b"
+        pattern = rf"(?iU)(?:\b|_)(?:{'|'.join(map(re.escape, words))})(?:\b|_)"
         return F.when(context.rlike(pattern), change).otherwise(0.0) if words else F.lit(0.0)
 
     score = recogniser.score + near(recogniser.context, CONTEXT_GAIN) - near(DOUBT_WORDS, DOUBT_LOSS)
@@ -219,7 +231,7 @@ def redact_documents(
 ) -> DataFrame:
     """Every row, with the personal data in its ``text`` replaced. Null texts stay null.
 
-    An ``n_chars`` column follows the texts that change; all else is returned as it came.
+    An ``n_chars`` column follows the texts that change; all else is returned as it came. No rows give no rows.
     """
     text = F.col("text")
     rows = docs.select(F.struct("*").alias("row"), redact(text, find_spans(text, recognisers, threshold)).alias("text"))

@@ -106,3 +106,15 @@ def test_an_iban_ends_before_a_following_code_or_amount(spark):
     banking = [recogniser for recogniser in RECOGNISERS if recogniser.kind == "iban"]
     found = redact_documents(table(spark, rows, "text string, expected string"), banking).collect()
     assert [row.text for row in found] == [row.expected for row in found]
+
+
+def test_a_random_key_is_a_secret_only_beside_a_telling_word(spark, data_dir):
+    # The key is made up.
+    key = "0f1e2d3c4b5a69788796a5b4c3d2e1f0a1b2c3d4"
+    redacted = [f'token = "{key}"', f"API_KEY={key.upper()}", f"version 2 password: {key}==", f"Bearer {key[:20]}"]
+    untouched = [f"commit {key}", f'token = "{"x0" * 20}"', "the key to internationalisation-and-localisation"]
+    found = redact_documents(documents(spark, enumerate(redacted + untouched))).orderBy("doc_id").collect()
+    marked = ['token = "<SECRET>"', "API_KEY=<SECRET>", "version 2 password: <SECRET>", "Bearer <SECRET>"]
+    assert [row.text for row in found] == marked + untouched
+    docs, has_token = spark.read.parquet(f"{data_dir}/documents.parquet"), F.col("text").rlike(r'(?i)token = "\w{20}')
+    assert docs.where(has_token).count() > 0 == redact_documents(docs.where(has_token)).where(has_token).count()
