@@ -132,7 +132,8 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     cut between turns, by many tasks, into parts of about that size; joined by ascending ``part`` they are its text.
 
     Turns go by number, unnumbered ones last, and ties by role and text. A null role or text is empty, a repeated row
-    is a repeated turn, and rows without ``conv_id`` form one conversation. Other columns are ignored.
+    is a repeated turn, and rows without ``conv_id`` form one conversation. Other columns are ignored, and no rows give
+    no rows.
     """
     framing = len("".join(template.marks).encode()) + 1
     turns = turns.selectExpr(

@@ -117,7 +117,8 @@ def contamination(
     That item's ``item_id``, ``coverage`` and ``tiles`` (token positions in both texts) are null for a clean document;
     ties go to the smallest id. ``benchmark`` has ``item_id`` and ``text``. Items with equal texts count once, and
     items that are null or shorter than ``min_match`` tokens match nothing. A null or empty document is clean. Each row
-    is judged by its own text, whether its id is null or repeated. Other columns are ignored.
+    is judged by its own text, whether its id is null or repeated. Other columns are ignored. No documents give no
+    rows, and no items leave all documents clean.
     """
     best = "min_by(struct(item_id, coverage, tiles), (-coverage, item_id IS NULL, item_id, tiles)) AS best"
     found = _overlaps(docs, benchmark, min_match, coverage).groupBy("key").agg(F.count("*").alias("n"), F.expr(best))

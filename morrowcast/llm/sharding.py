@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowcast.runtime import ship_package, task_count
-from morrowcast.sources.scratch import stored
+from morrowcast.sources.scratch import Scratch
 
 # A source is a run of at most 2 ** 20 consecutive rows of one partition.
 _SOURCE_BITS = 20
@@ -49,20 +49,21 @@ def matrix_row(source: int, source_sizes: np.ndarray, cell_sizes: np.ndarray, se
     return places
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, scratch: Scratch | None = None) -> DataFrame:
     """``rows`` with a ``shard`` from 0 and a gapless ``slot`` from 0 in it, replacing columns of those names.
 
     Shard sizes differ by at most one row, the larger ones first. No value is looked at, so nulls, repeated rows and
     heavy keys are rows like any other; with fewer rows than shards, the last shards are empty. The input is stored
     once, so a task that is run again deals the same rows in the same way. The same seed, input partitions and number
-    of shuffle partitions give the same result.
+    of shuffle partitions give the same result. The stored copy lasts as long as ``scratch`` or else as the application.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     spark = rows.sparkSession
     ship_package(spark)
     wrapped = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
-    numbered = stored(wrapped.withColumn("number", F.monotonically_increasing_id()), "unshuffled")
+    scratch = scratch or Scratch(spark, "unshuffled")
+    numbered = scratch.store(wrapped.withColumn("number", F.monotonically_increasing_id()))
     counted = numbered.groupBy(F.shiftright("number", _SOURCE_BITS).alias("source")).count().toArrow().sort_by("source")
     sources, source_sizes = (column.to_numpy() for column in counted.columns)
 

@@ -68,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased; the path from there to ``?``
     or ``#``. Both are empty for a null URL or one without ``://``. Every row is returned, repeated ones too, with all
-    its columns except earlier ones of the four new names.
+    its columns except earlier ones of the four new names. No pages give no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}, not {default!r}")

@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from morrowcast.llm import queries
 from morrowcast.llm.chat import Template, format_conversations
 from morrowcast.llm.chat_audit import conversation_digests
 from tests.llm.corpus import bag, prose, table, with_clashes
@@ -82,3 +84,16 @@ def test_other_templates(spark):
 
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(turns_table(spark, []))).count() == 0
+
+
+def test_the_digests_of_the_sample_are_those_of_its_turns(spark, data_dir):
+    spoken = defaultdict(list)
+    for row in pq.read_table(f"{data_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        spoken[row["conv_id"]].append((row["role"], row["text"] or ""))
+    expected = Counter()
+    for conv_id, turns in spoken.items():
+        said, learned = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (said, learned)]
+        expected[conv_id, len(turns), digests[0], len(learned), digests[1]] += 1
+    found = queries.chat_digests(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    assert bag(found.drop("formatted_chars"), "*") == expected

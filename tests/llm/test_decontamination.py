@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from morrowcast.llm import queries
 from morrowcast.llm.decontamination import contamination, drop_contaminated
 from morrowcast.llm.tiling import Windows, greedy_tiles
 from morrowcast.llm.words import mix
@@ -81,3 +83,14 @@ def test_reordered_and_restyled_leaks_go_and_odd_rows_stay(spark):
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
     assert contamination(documents(spark, []), benchmark(spark, [(1, prose(9, 0))])).count() == 0
+
+
+def test_the_query_flags_exactly_the_sample_documents_that_hold_an_item(spark, data_dir):
+    def plain(text: str) -> str:
+        return " ".join(re.findall(r"[^\W_]+", text.lower()))
+
+    items = [*map(plain, pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist())]
+    docs = {row["doc_id"]: plain(row["text"]) for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    expected = {doc_id: any(item in text for item in items) for doc_id, text in docs.items()}
+    found = dict(queries.benchmark_leaks(spark, data_dir).select("doc_id", "contaminated").collect())
+    assert found == expected and any(expected.values())

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,10 @@ def test_the_query_deals_all_documents(spark, data_dir):
     assert bag(dealt, "doc_id", "size") == Counter((row.doc_id, len(row.text.encode()) + 1) for row in docs.collect())
     assert bag(dealt, "shard") == Counter((place % 8,) for place in range(docs.count()))
     assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_the_query_carries_every_text_unchanged(spark, data_dir):
+    docs = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
+    texts = [(text or "").encode() for text in docs["text"]]
+    expected = Counter((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in zip(docs["doc_id"], texts))
+    assert bag(queries.shuffled_shards(spark, data_dir), "doc_id", "size", "text_crc32") == expected

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
+from urllib.parse import urlsplit
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,14 @@ def test_the_query_equals_its_sql_and_runs_no_python(spark, data_dir):
     verdicts = queries.url_verdicts(spark, data_dir)
     assert bag(verdicts, "*") == Counter(database.sql(queries.URL_VERDICTS_SQL).fetchall())
     assert not any(word in verdicts._jdf.queryExecution().toString() for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_the_query_judges_the_sample_as_a_plain_scan_of_its_rules_does(spark, data_dir):
+    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow"}
+    rules["com/de/"], expected = "block", Counter()
+    for page in pq.read_table(f"{data_dir}/pages.parquet", columns=["page_id", "url"]).to_pylist():
+        _, host, path, *_ = urlsplit(page["url"])
+        tails = [".".join(host.lower().split(".")[skipped:]) + path for skipped in range(host.count(".") + 1)]
+        rule = max((rule for rule in rules if any(tail.startswith(rule) for tail in tails)), key=len, default=None)
+        expected[page["page_id"], host.lower(), path, rule, rules.get(rule, "allow")] += 1
+    assert bag(queries.url_verdicts(spark, data_dir), "*") == expected
