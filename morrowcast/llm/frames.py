@@ -31,13 +31,13 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def bounded_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about ``BATCH_BYTES`` of strings, so that working memory does not follow the batch size."""
+def bounded_slices(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``size`` bytes of strings, so that working memory does not follow the batch size."""
     sizes = np.ones(batch.num_rows, np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    _, starts = np.unique((np.cumsum(sizes) - sizes) // BATCH_BYTES, return_index=True)
+    _, starts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)
     return (batch.slice(start, end - start) for start, end in pairwise([*starts.tolist(), batch.num_rows]))
 
 

@@ -2,144 +2,226 @@
 
 The leaves are paragraphs, the runs between line breaks. A section ends after a blank line, before a ``#`` heading, and
 after one paragraph in eight as chosen by its digest. Texts without any markup thus have sections too, and an inserted
-paragraph disturbs only its own. Each leaf also keeps a short hash per sentence, which narrows an edit down inside a
-long paragraph. Both functions work row by row and need no shuffle.
+paragraph disturbs only its own. These levels use SHA-256. Below them, short hashes of sentences and of *phrases*, about
+sixteen bytes cut by their content, narrow an edit down. A whole batch of texts is cut and compared at once.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh3_64_intdigest
 
+from morrowcast.llm.frames import bounded_slices
+from morrowcast.llm.ragged import Ragged, offsets_of, run_indices
+from morrowcast.llm.words import mix
 from morrowcast.runtime import ship_package
 
-_PARAGRAPHS_PER_SECTION = 8
+# Texts of so many bytes at a time keep the working arrays in the processor's cache.
+BYTES_AT_ONCE = 1 << 18
 
-_DIGESTS, _NUMBERS = pa.list_(pa.binary()), pa.list_(pa.int32())
+_PARAGRAPHS_PER_SECTION = 8
+_BYTES_PER_PHRASE = 16
+_ENDS_A_PHRASE = mix(np.arange(1, 2**16 + 1, dtype=np.uint64)) % _BYTES_PER_PHRASE == 0
+_RADIX = 0x9E3779B97F4A7C15
+_BREAK, _BLANK, _HEADING = b"\n #"
+
+# From the top down: each level's name, the name of its edges and the bytes of a digest.
+_LEVELS = (
+    ("sections", "section_edges", 32),
+    ("leaves", "leaf_edges", 32),
+    ("sentences", "sentence_edges", 8),
+    ("phrases", "phrase_edges", 4),
+)
 _TREE = pa.struct(
-    {
-        "root": pa.string(),
-        "sections": _DIGESTS,
-        "section_edges": _NUMBERS,
-        "leaves": _DIGESTS,
-        "leaf_edges": _NUMBERS,
-        "sentences": pa.list_(pa.int64()),
-        "sentence_edges": _NUMBERS,
-    }
+    [
+        ("root", pa.string()),
+        *((name, pa.list_(pa.binary())) for name, _, _ in _LEVELS),
+        *((edges, pa.list_(pa.int32())) for _, edges, _ in _LEVELS),
+    ]
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_EDITS = ("removed", "added", "removed_sentences", "added_sentences")
+_EDITS = [f"{side}{level}" for level in ("", "_sentences", "_phrases") for side in ("removed", "added")]
 _COMPARISON = pa.struct({"equal": pa.bool_(), "likeness": pa.float64(), **dict.fromkeys(_EDITS, _SPANS)})
 
 
-class _Tree(NamedTuple):
-    """The edges of a level count the nodes below it; those of sentences count code points, with one after each."""
-
-    root: str
-    sections: list[bytes]
-    section_edges: list[int]
-    leaves: list[bytes]
-    leaf_edges: list[int]
-    sentences: list[int]
-    sentence_edges: list[int]
+class _Level(NamedTuple):
+    """One level of many trees. Node i has the children from ``edges[i]`` up to ``edges[i + 1]``.
 
+    The children of a phrase are code points, with one after each sentence. ``firsts`` tells where each tree begins.
+    """
 
-def _sentences(paragraph: str) -> list[str]:
-    """Cut at each blank that follows a full stop, a question mark or an exclamation mark."""
-    return paragraph.replace(". ", ".\n").replace("? ", "?\n").replace("! ", "!\n").split("\n")
-
+    digests: np.ndarray
+    edges: np.ndarray
+    firsts: np.ndarray
+
+    def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = self.edges[nodes + 1] - self.edges[nodes]
+        return run_indices(self.edges[nodes], counts), counts
+
+
+def _sha256(mark: bytes, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A different ``mark`` on each level keeps a paragraph from posing as a section."""
+    whole = data.tobytes()
+    digests = (sha256(mark + whole[start:end]).digest() for start, end in zip(starts.tolist(), ends.tolist()))
+    return np.frombuffer(b"".join(digests), np.uint8).reshape(-1, 32)
+
+
+def _short_hashes(data: np.ndarray, phrases: np.ndarray, first_phrases: np.ndarray) -> Iterator[np.ndarray]:
+    """Polynomial hashes of the sentences and then of the phrases, from one product per byte."""
+    powers = np.cumprod(np.full(len(data), _RADIX, np.uint64))
+    sums = np.add.reduceat(powers * data, phrases)
+    back = powers[::-1][phrases] * np.uint64(pow(_RADIX, -len(data), 2**64))
+    lengths = np.diff(phrases, append=len(data)).astype(np.uint64)
+    yield mix(np.add.reduceat(sums, first_phrases) * back[first_phrases] + np.add.reduceat(lengths, first_phrases))
+    yield mix(sums * back + lengths).astype(np.uint32)
+
+
+def _unmatched(old: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
+    """Which keys of each side find no partner, when each of the other side can be used once, the earliest first."""
+    if not len(old) or not len(new):
+        return [np.ones(len(old), bool), np.ones(len(new), bool)]
+    keys = np.concatenate([old, new])
+    # Each key carries its position in its lowest bits, so that a plain sort is a stable one.
+    bits = np.uint64(len(keys).bit_length())
+    keys, order = np.divmod(np.sort(keys << bits | np.arange(len(keys), dtype=np.uint64)), np.uint64(1) << bits)
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    n_new = np.add.reduceat(order >= len(old), starts, dtype=np.int64)
+    n_old = np.diff(starts, append=len(keys)) - n_new
+    paired, lonely = np.minimum(n_old, n_new), np.ones(len(keys), bool)
+    both = np.flatnonzero(paired)
+    lonely[order[run_indices(np.r_[starts[both], starts[both] + n_old[both]], np.tile(paired[both], 2))]] = False
+    return np.split(lonely, [len(old)])
+
+
+class Forest(NamedTuple):
+    """The trees of some texts: their roots, and their levels from sections down to phrases."""
+
+    roots: pa.Array
+    levels: Sequence[_Level]
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> Forest:
+        ended = Ragged.of_bytes(pc.binary_join_element_wise(texts.fill_null("").cast(pa.string()), "", "\n"))
+        data, lines = ended.values, np.r_[0, np.flatnonzero(ended.values == _BREAK) + 1]
+        leaves, first_leaves = _sha256(b"\0", data, lines[:-1], lines[1:] - 1), lines.searchsorted(ended.offsets)
+        closes = (leaves[:, 0] % _PARAGRAPHS_PER_SECTION == 0) | (np.maximum.reduceat(data, lines[:-1]) <= _BLANK)
+        closes[:-1] |= data[lines[1:-1]] == _HEADING
+        section_edges = np.union1d(np.flatnonzero(closes) + 1, first_leaves)
+        sections = _sha256(b"\1", leaves, 32 * section_edges[:-1], 32 * section_edges[1:])
+        firsts = section_edges.searchsorted(first_leaves)
+        roots = _sha256(b"\2", sections, 32 * firsts[:-1], 32 * firsts[1:])
+
+        # A sentence also ends at a blank after a full stop, a question mark or an exclamation mark.
+        data, stops = data.copy(), np.flatnonzero((data == ord(".")) | (data == ord("?")) | (data == ord("!"))) + 1
+        data[stops[data[stops] == _BLANK]] = _BREAK
+        sentences, continued = np.r_[0, np.flatnonzero(data == _BREAK) + 1], np.flatnonzero(data & 0xC0 == 0x80)
+        begins = np.r_[True, _ENDS_A_PHRASE.take(np.roll(data, 1).astype(np.uint16) << 8 | data)]
+        begins[continued], begins[sentences[1:] - 1], begins[sentences] = False, False, True
+        phrases = np.flatnonzero(begins)
+        sentence_edges, code_points = phrases.searchsorted(sentences), phrases - continued.searchsorted(phrases)
+        short = (own[:, None].view(np.uint8) for own in _short_hashes(data, phrases[:-1], sentence_edges[:-1]))
+
+        levels, all_edges = [], (section_edges, sentences.searchsorted(lines), sentence_edges, code_points)
+        for digests, edges in zip((sections, leaves, *short), all_edges):
+            levels.append(_Level(digests, edges, firsts))
+            firsts = edges[firsts]
+        return cls(pa.array([root.tobytes().hex() for root in roots]), levels)
+
+    @classmethod
+    def of_column(cls, trees: pa.StructArray) -> Forest:
+        """The reverse of :meth:`to_column`. A null tree has no nodes."""
+        fields, levels = dict(zip(trees.type.names, trees.flatten())), []
+        for name, edges_name, size in _LEVELS:
+            edges, counts = Ragged.of_lists(fields[edges_name]), pc.list_value_length(fields[name]).fill_null(0)
+            widths = np.delete(np.diff(edges.values, prepend=0), edges.offsets[:-1][edges.lengths > 0])
+            digests = Ragged.of_bytes(fields[name].flatten()).values.reshape(-1, size)
+            levels.append(_Level(digests, offsets_of(widths), offsets_of(counts.to_numpy())))
+        return cls(fields["root"], levels)
+
+    def to_column(self) -> pa.StructArray:
+        """One struct per tree, whose edges count from 0 within it."""
+        digests, edges = [], []
+        for level in self.levels:
+            each = Ragged(level.digests.ravel(), np.arange(len(level.digests) + 1) * level.digests.shape[1])
+            digests.append(Ragged(each.to_binary().cast(pa.binary()), level.firsts).to_lists())
+            counts, starts = np.diff(level.firsts) + 1, level.firsts[:-1]
+            own = level.edges[run_indices(starts, counts)] - level.edges[starts].repeat(counts)
+            edges.append(Ragged(own.astype(np.int32), offsets_of(counts)).to_lists())
+        return pa.StructArray.from_arrays([self.roots, *digests, *edges], fields=list(_TREE))
+
+
+class Difference:
+    """What the trees ``old_rows`` of one forest and ``new_rows`` of another lack of each other, pair by pair.
+
+    It descends level by level, and only into branches that the other tree lacks.
+    """
 
-def _grow(text: str) -> _Tree:
-    # A different first byte on each level keeps a paragraph from posing as a section.
-    paragraphs = text.split("\n")
-    leaves = [sha256(b"\0" + paragraph.encode()).digest() for paragraph in paragraphs]
-    cuts = [
-        place
-        for place, (leaf, (paragraph, following)) in enumerate(zip(leaves, pairwise(paragraphs)), 1)
-        if leaf[0] % _PARAGRAPHS_PER_SECTION == 0 or not paragraph.strip() or following.startswith("#")
-    ]
-    edges = [0, *cuts, len(leaves)]
-    sections = [sha256(b"\1" + b"".join(leaves[start:end])).digest() for start, end in pairwise(edges)]
-    root = sha256(b"\2" + b"".join(sections)).hexdigest()
-    of_leaves = [*map(_sentences, paragraphs)]
-    sentences = [*chain.from_iterable(of_leaves)]
-    hashes = [xxh3_64_intdigest(sentence.encode()) - (1 << 63) for sentence in sentences]
-    sentence_edges = [0, *accumulate(len(sentence) + 1 for sentence in sentences)]
-    return _Tree(root, sections, edges, leaves, [0, *accumulate(map(len, of_leaves))], hashes, sentence_edges)
-
-
-def _surplus(digests: Sequence, nodes: Iterable[int], partners: Counter) -> Iterator[int]:
-    """The ``nodes`` whose digests find no partner, when each partner can be used once."""
-    for node in nodes:
-        if partners.get(digests[node]):
-            partners[digests[node]] -= 1
-        else:
-            yield node
-
-
-def _unmatched(
-    old: Sequence, old_nodes: Sequence[int], new: Sequence, new_nodes: Sequence[int]
-) -> tuple[list[int], list[int]]:
-    """Of some nodes on one level of both trees, those that the other side lacks."""
-    in_old, in_new = Counter(old[node] for node in old_nodes), Counter(new[node] for node in new_nodes)
-    return [*_surplus(old, old_nodes, in_new)], [*_surplus(new, new_nodes, in_old)]
-
-
-def _children(edges: Sequence[int], nodes: Iterable[int]) -> list[int]:
-    return [child for node in nodes for child in range(edges[node], edges[node + 1])]
-
-
-def _spans(tree: _Tree, sentences: Iterable[int]) -> list[tuple[int, int]]:
-    spans: list[tuple[int, int]] = []
-    for sentence in sentences:
-        start, end = tree.sentence_edges[sentence], tree.sentence_edges[sentence + 1] - 1
-        spans.append((spans.pop()[0] if spans and spans[-1][1] + 1 == start else start, end))
-    return spans
-
-
-def _compare(old: _Tree, new: _Tree) -> tuple | None:
-    """Descend level by level, and only into branches that the other tree lacks."""
-    if old.root is None or new.root is None:
-        return None
-    if old.root == new.root:
-        return True, 1.0, [], [], [], []
-    gone, come = _unmatched(old.sections, range(len(old.sections)), new.sections, range(len(new.sections)))
-    gone, come = _children(old.section_edges, gone), _children(new.section_edges, come)
-    gone, come = _unmatched(old.leaves, gone, new.leaves, come)
-    gone, come = _children(old.leaf_edges, gone), _children(new.leaf_edges, come)
-    paragraphs = _spans(old, gone), _spans(new, come)
-    gone, come = _unmatched(old.sentences, gone, new.sentences, come)
-    removed, added = _spans(old, gone), _spans(new, come)
-    changed = sum(end - start + 1 for start, end in removed + added)
-    return False, 1 - changed / (old.sentence_edges[-1] + new.sentence_edges[-1]), *paragraphs, removed, added
-
-
-def _trees(column: pa.StructArray, rows_at_once: int = 256) -> Iterator[_Tree]:
-    for start in range(0, len(column), rows_at_once):
-        yield from map(_Tree, *(field.to_pylist() for field in column.slice(start, rows_at_once).flatten()))
+    def __init__(self, old: Forest, old_rows: np.ndarray, new: Forest, new_rows: np.ndarray) -> None:
+        self._sides = (old, old_rows), (new, new_rows)
+        self._n_pairs, self._lonely, searched = len(old_rows), [], []
+        for forest, rows in self._sides:
+            firsts = forest.levels[0].firsts
+            counts = firsts[rows + 1] - firsts[rows]
+            searched.append((run_indices(firsts[rows], counts), np.arange(len(rows)).repeat(counts)))
+        salts = mix(np.arange(1, self._n_pairs + 1, dtype=np.uint64))
+        for levels, below in pairwise([*zip(old.levels, new.levels), None]):
+            keys = (_leading_bits(level.digests)[nodes] + salts[pairs] for level, (nodes, pairs) in zip(levels, searched))
+            self._lonely.append([(nodes[own], pairs[own]) for (nodes, pairs), own in zip(searched, _unmatched(*keys))])
+            if below:
+                found = ((*level.children(nodes), pairs) for level, (nodes, pairs) in zip(levels, self._lonely[-1]))
+                searched = [(children, pairs.repeat(counts)) for children, counts, pairs in found]
+
+    def likeness(self) -> np.ndarray:
+        """The share of both texts that lies in phrases which the other has too."""
+        changed = total = 0
+        for (forest, rows), (nodes, pairs) in zip(self._sides, self._lonely[-1]):
+            _, edges, firsts = forest.levels[-1]
+            changed += np.bincount(pairs, edges[nodes + 1] - edges[nodes], self._n_pairs).astype(float)
+            total += edges[firsts[rows + 1]] - edges[firsts[rows]]
+        return 1 - changed / total
+
+    def spans(self) -> Iterator[pa.Array]:
+        """From paragraphs down, for the old and the new text: the merged code point spans that the other lacks."""
+        for depth in range(1, len(_LEVELS)):
+            for (forest, rows), (nodes, pairs) in zip(self._sides, self._lonely[depth]):
+                opens = (np.diff(nodes, prepend=-2) != 1) | (np.diff(pairs, prepend=-1) != 0)
+                origins = forest.levels[depth].firsts[rows[pairs[opens]]]
+                bounds = np.stack([origins, nodes[opens], nodes[np.roll(opens, -1)] + 1])
+                for level in forest.levels[depth:]:
+                    bounds = level.edges[bounds]
+                spans = pa.StructArray.from_arrays([*(bounds[1:] - bounds[0] - [[0], [1]])], ["start", "end"])
+                yield Ragged(spans, pairs[opens].searchsorted(np.arange(self._n_pairs + 1))).to_lists().cast(_SPANS)
+
+
+def _leading_bits(digests: np.ndarray) -> np.ndarray:
+    return digests.view(f"u{min(digests.shape[1], 8)}")[:, 0]
 
 
 def _grow_all(texts: pa.Array) -> pa.Array:
-    return pa.array((tuple(_grow(text.as_py() or "")) for text in texts), _TREE, size=len(texts))
+    parts = bounded_slices(pa.record_batch({"text": texts}), BYTES_AT_ONCE)
+    return pa.concat_arrays([pa.array([], _TREE), *(Forest.of_texts(part["text"]).to_column() for part in parts)])
 
 
 def _compare_all(old: pa.Array, new: pa.Array) -> pa.Array:
-    return pa.array(list(map(_compare, _trees(old), _trees(new))), _COMPARISON)
+    before, after, rows = Forest.of_column(old), Forest.of_column(new), np.arange(len(old))
+    difference, equal = Difference(before, rows, after, rows), pc.equal(before.roots, after.roots)
+    fields = [equal, pa.array(difference.likeness()), *difference.spans()]
+    return pa.StructArray.from_arrays(fields, fields=list(_COMPARISON), mask=equal.is_null())
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The tree of each whole text; a null text counts as empty. Its field ``root`` is the hex fingerprint.
+    """The tree of each whole text, however long; a null text counts as empty. Its field ``root`` is the hex fingerprint.
 
-    Store the trees, and later versions can be compared with them without the old texts.
+    Store the trees, and later versions can be compared with them without the old texts. No rows give no rows.
     """
     ship_package(SparkSession.active())
     return F.arrow_udf(_grow_all, from_arrow_type(_TREE))(text)
@@ -149,9 +231,9 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     """A struct of ``equal``, ``likeness`` and the places of the edits; null if either tree is.
 
     ``removed`` and ``added`` are the code point spans, in the old and the new text, of paragraphs that the other
-    lacks. ``removed_sentences`` and ``added_sentences`` narrow them down, and ``likeness`` is the share of both texts
-    outside those, from 0 to 1. Paragraphs or sentences that only moved leave it at 1, although the roots differ; a
-    repeated one needs a partner for each of its copies.
+    lacks. The fields for ``_sentences`` and ``_phrases`` narrow them down, and ``likeness`` is the share of both texts
+    outside the latter, from 0 to 1. Parts that only moved leave it at 1, although the roots differ; a repeated one
+    needs a partner for each of its copies.
     """
     ship_package(SparkSession.active())
     return F.arrow_udf(_compare_all, from_arrow_type(_COMPARISON))(old, new)

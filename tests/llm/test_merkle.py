@@ -2,14 +2,49 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from morrowcast.llm.merkle import compare_trees, merkle_tree
+from morrowcast.llm.merkle import Forest, compare_trees, merkle_tree
+from morrowcast.llm.revisions import compare_revisions
+from morrowcast.llm.words import mix
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
+ENDS_A_PHRASE = (mix(np.arange(1, 2**16 + 1, dtype=np.uint64)) % 16 == 0).tolist()
+
+
+def phrases(text: str) -> Counter:
+    found = []
+    for sentence in re.split(r"\n|(?<=[.?!]) ", text):
+        found.append("")
+        last_two = b"\n"
+        for character in sentence:
+            if found[-1] and ENDS_A_PHRASE[int.from_bytes(last_two)]:
+                found.append("")
+            found[-1] += character
+            last_two = (last_two + character.encode())[-2:]
+        found[-1] += "\n"
+    return Counter(found)
+
+
+def plain_likeness(old: str, new: str) -> float:
+    return 2 * sum(map(len, (phrases(old) & phrases(new)).elements())) / (len(old) + len(new) + 2)
+
+
+def plain_root(text: str) -> str:
+    lines, sections = text.split("\n"), [b""]
+    for line, following in zip(lines, [*lines[1:], None]):
+        sections[-1] += (leaf := sha256(b"\0" + line.encode()).digest())
+        if following is not None and (leaf[0] % 8 == 0 or max(line, default="") <= " " or following.startswith("#")):
+            sections.append(b"")
+    return sha256(b"\2" + b"".join(sha256(b"\1" + section).digest() for section in sections)).hexdigest()
+
 
 def compared(spark, pairs):
     rows = table(spark, pairs, "old string, new string")
@@ -39,13 +74,13 @@ def test_an_insertion_changes_only_its_own_section(spark):
     assert len(old) > 20 and len(old - new) <= 1
 
 
-def test_likeness_equals_comparing_bags_of_paragraphs(spark):
+def test_likeness_of_reordered_paragraphs_equals_comparing_bags_of_phrases(spark):
     draw, lines = random.Random(0), ["", "# Title", *(prose(number, number) for number in range(1, 12))]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(0, 25))) for _ in range(200)]
     for row in compared(spark, [*zip(texts, texts[1:]), (texts[5], texts[5]), (None, ""), ("a\nb", "b\na")]).collect():
         old, new = row.old or "", row.new or ""
-        shared = sum(len(line) + 1 for line in (Counter(old.split("\n")) & Counter(new.split("\n"))).elements())
-        assert row.equal == (old == new) and row.likeness == pytest.approx(2 * shared / (len(old) + len(new) + 2))
+        assert row.equal == (old == new) and row.likeness == pytest.approx(plain_likeness(old, new))
+    assert Forest.of_texts(pa.array(texts)).roots.to_pylist() == [*map(plain_root, texts)]
 
 
 def test_an_edit_inside_one_long_paragraph_is_narrowed_to_its_sentence(spark):
@@ -58,13 +93,33 @@ def test_an_edit_inside_one_long_paragraph_is_narrowed_to_its_sentence(spark):
     assert not row.equal and 0.98 < row.likeness < 1
 
 
-def test_likeness_equals_comparing_bags_of_sentences(spark):
+def test_likeness_of_reordered_sentences_equals_comparing_bags_of_phrases(spark):
     draw, parts = random.Random(1), ["\n", "\n\n", ". ", "? ", "!", " ", *(prose(2, number) for number in range(4))]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(200)]
     for row in compared(spark, [*zip(texts, texts[1:]), ("a. b", "a.\nb")]).collect():
-        old, new = (Counter(re.split(r"\n|(?<=[.?!]) ", text)) for text in (row.old, row.new))
-        shared = sum(len(sentence) + 1 for sentence in (old & new).elements())
-        assert row.likeness == pytest.approx(2 * shared / (len(row.old) + len(row.new) + 2))
+        assert row.likeness == pytest.approx(plain_likeness(row.old, row.new))
+
+
+def test_an_edit_inside_one_sentence_is_narrowed_to_its_phrases(spark):
+    old = prose(60, "one sentence")
+    row = compared(spark, [(old, f"{old[:200]}NEW{old[200:]}")]).first()
+    ((start, end),) = row.added_phrases
+    assert row.added_sentences == [(0, len(row.new))] and "NEW" in row.new[start:end] and row.likeness > 0.7
+
+
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "alone")], [*((n * 7 % 300, prose(n, n)) for n in range(300)), *ODD_ROWS, *ODD_ROWS[5:], (2**63 - 1, "z")]]
+)
+def test_revisions_are_compared_with_their_originals_and_with_the_next_text(spark, rows):
+    ordered = [(doc_id, text or "") for doc_id, text in rows]
+    ordered.sort(key=lambda row: (2**64 if row[0] is None else row[0], zlib.crc32(row[1].encode())))
+    expected = Counter()
+    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        edited = text[: len(text) // 2] + following[:9]
+        nearness = (round(plain_likeness(text, other), 9) for other in (edited, following))
+        expected[doc_id, len(text), sha256(edited.encode()).hexdigest(), *map(plain_root, (text, edited)), *nearness] += 1
+    found = compare_revisions(documents(spark, rows), F.expr("left(text, n_chars DIV 2) || left(next_text, 9)"))
+    assert Counter((*row[:5], round(row[5], 9), round(row[6], 9)) for row in found.collect()) == expected
 
 
 def test_a_missing_tree_and_an_empty_table(spark):
