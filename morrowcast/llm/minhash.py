@@ -78,15 +78,17 @@ class MinHash:
             hashes = mix(hashes) + banded[:, :, row]
         return Ragged(hashes.view(np.int64).ravel(), np.arange(len(sets) + 1) * self.bands)
 
-    def joining_links(self, sets: Ragged, groups: np.ndarray) -> list[tuple[int, int]]:
+    def joining_links(
+        self, sets: Ragged, weights: np.ndarray, sizes: np.ndarray, groups: np.ndarray
+    ) -> list[tuple[int, int]]:
         """Pairs of linked rows that join all ``groups`` that any link between these sets joins; fewer than rows.
 
-        Every row outside the largest group is the hub of one star. Shingles that no other row has are left out
-        first, which rules out most rows and spokes without a comparison.
+        Each element of ``sets`` stands for ``weights`` shingles. Every row outside the largest group is the hub of one
+        star. Elements that no other row has are left out first, which rules out most rows without a comparison.
         """
-        _, codes, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-        shared = Ragged(codes, sets.offsets).keep(holders[codes] > 1)
-        sizes, reach, groups = sets.lengths, shared.lengths, groups.copy()
+        _, firsts, codes, holders = np.unique(sets.values, return_index=True, return_inverse=True, return_counts=True)
+        shared, weights = Ragged(codes, sets.offsets).keep(holders[codes] > 1), weights[firsts]
+        reach, groups = np.diff(offsets_of(weights[shared.values])[shared.offsets]), groups.copy()
         waiting = self.linked(reach, sizes, sizes.min())
         names, counts = np.unique(groups, return_counts=True)
         links = []
@@ -94,8 +96,8 @@ class MinHash:
             waiting[hub] = False
             possible = self.linked(np.minimum(reach, reach[hub]), sizes, sizes[hub])
             spokes = np.flatnonzero(waiting & possible & (groups != groups[hub]))
-            in_hub = np.zeros(len(holders), bool)
-            in_hub[shared[hub]] = True
+            in_hub = np.zeros_like(weights)
+            in_hub[shared[hub]] = weights[shared[hub]]
             theirs = shared.take(spokes)
             overlaps = np.diff(offsets_of(in_hub[theirs.values])[theirs.offsets])
             for spoke in spokes[self.linked(overlaps, sizes[spokes], sizes[hub])]:

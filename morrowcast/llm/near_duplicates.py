@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets collapse into one *node*, named by their smallest id.
 2. Each bucket's members are compared with its hub alone, so a bucket of m nodes costs m - 1 comparisons.
 3. A star can miss a link between two spokes. Stars whose spokes still lie in different components are therefore
-   settled exactly, in blocks of bounded size that return only links which join components.
+   settled exactly by ``spoke_links``, in blocks of bounded size that return only links which join components.
 
 Every link is confirmed on the full sets. Groups of any size are only ever pre-aggregated, or joined as stored tables
 whose heavy keys adaptive execution splits.
@@ -21,13 +21,11 @@ from morrowcast.llm.components import connected_components
 from morrowcast.llm.frames import broadcast_if_few, map_batches, texts_of
 from morrowcast.llm.minhash import MinHash
 from morrowcast.llm.ragged import Ragged
+from morrowcast.llm.spoke_links import links_between_spokes
 from morrowcast.sources.scratch import Scratch, stored
 
 BLOCK_SHINGLES = 1 << 18
 
-# Beyond so many blocks in one star, counting shingles to thin it out is cheaper than letting the blocks meet.
-_CROWDED_BLOCKS = 8
-
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> tuple:
@@ -70,62 +68,6 @@ def _confirmed(edges: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
     return paired.where(minhash.linked(overlap, F.col("size"), F.col("hub_size"))).select("hub", "node")
 
 
-def _unsettled(spokes: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """The spokes of stars that span several components, with how many blocks their star needs.
-
-    In a star of more than one block, the spokes in the hub's component fill ``n_joined`` blocks of their own.
-    """
-    spokes = scratch.store(spokes.select("hub", "node", "size", "component", "joined"))
-    blocks = f"ceil(sum(IF({{}}, size, 0)) / {block_shingles})".format
-    stars = spokes.groupBy("hub").agg(
-        F.expr("min(component) < max(component) AS divided"),
-        F.expr("min(size) AS smallest"),
-        F.expr(f"{blocks('NOT joined')} AS n_apart"),
-        F.expr(f"IF(sum(size) > {block_shingles}, {blocks('joined')}, 0) AS n_joined"),
-    )
-    return scratch.store(spokes.join(scratch.store(stars.where("divided")), "hub"))
-
-
-def _loners(spokes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The spokes with too many shingles of their own to be linked even to the smallest set of their star.
-
-    One pass over their shingles thus empties the stars that a common passage fills with unrelated texts.
-    """
-    suspects = sets.join(spokes, "node", "left_semi")
-    holders = suspects.selectExpr("set_id", "explode(shingles) AS shingle").groupBy("shingle")
-    own = holders.agg(F.expr("min(set_id) AS set_id"), F.expr("count(*) AS n")).where("n = 1").groupBy("set_id").count()
-    bounds = suspects.join(own, "set_id", "left").groupBy("node").agg(F.expr("max(size - coalesce(count, 0)) AS reach"))
-    return spokes.join(bounds, "node").where(~minhash.linked(F.col("reach"), F.col("size"), F.col("smallest")))
-
-
-def _tiles(spokes: DataFrame) -> DataFrame:
-    """Send every spoke to each pair of blocks in which it could gain a link. Two joined blocks never need to meet."""
-    block = "IF(joined AND n_joined > 0, n_apart + pmod(xxhash64(node), n_joined), pmod(xxhash64(node), n_apart))"
-    met = "explode(sequence(0, n_apart + IF(block < n_apart, n_joined, 0) - 1)) AS met"
-    meetings = spokes.withColumn("block", F.expr(block)).selectExpr("hub", "node", "component", "block", met)
-    return meetings.selectExpr("hub", "node", "component", "least(block, met) AS a", "greatest(block, met) AS b")
-
-
-def _links_between_spokes(
-    edges: DataFrame, sets: DataFrame, components: DataFrame, minhash: MinHash, block_shingles: int, scratch: Scratch
-) -> DataFrame:
-    def settle(tile: pa.Table) -> pa.Table:
-        pairs = minhash.joining_links(Ragged.of_lists(tile["shingles"].combine_chunks()), tile["component"].to_numpy())
-        ends = tile["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
-        return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
-
-    placed = sets.join(components, "node", "left").selectExpr("node", "size", "coalesce(component, node) AS component")
-    spokes = edges.join(components.toDF("hub", "hub_component"), "hub", "left").join(placed, "node")
-    spokes = spokes.withColumn("joined", F.expr("component = coalesce(hub_component, hub)"))
-    spokes = _unsettled(spokes, block_shingles, scratch)
-    crowded = spokes.where(F.col("n_apart") > _CROWDED_BLOCKS)
-    if not crowded.isEmpty():
-        others = spokes.join(_loners(crowded, sets, minhash), ["node", "hub", "size"], "left_anti")
-        spokes = _unsettled(others, block_shingles, scratch)
-    tiles = _tiles(spokes).join(sets.select("node", "shingles"), "node")
-    return scratch.store(tiles.groupBy("hub", "a", "b").applyInArrow(settle, "one long, other long").distinct())
-
-
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -147,8 +89,8 @@ def near_duplicate_groups(
         sets = scratch.store(_full_sets(texts, edges.selectExpr("explode(array(hub, node)) AS node"), minhash))
         components = connected_components(copies.union(_confirmed(edges, sets, minhash)), scratch)
 
-        missed = _links_between_spokes(edges, sets, components, minhash, block_shingles, scratch)
-        if not missed.isEmpty():
+        missed = links_between_spokes(edges, sets, components, minhash, block_shingles, scratch)
+        if missed is not None:
             components = connected_components(components.union(missed), scratch)
         groups = sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
