@@ -25,8 +25,9 @@ from morrowcast.llm.ragged import Ragged, offsets_of, run_indices
 from morrowcast.llm.words import mix
 from morrowcast.runtime import ship_package
 
-# Texts of so many bytes at a time keep the working arrays in the processor's cache.
+# So many bytes of text, or pairs of trees, at a time keep the working arrays in the processor's cache.
 BYTES_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 128
 
 _PARAGRAPHS_PER_SECTION = 8
 _BYTES_PER_PHRASE = 16
@@ -174,7 +175,7 @@ class Difference:
             searched.append((run_indices(firsts[rows], counts), np.arange(len(rows)).repeat(counts)))
         salts = mix(np.arange(1, self._n_pairs + 1, dtype=np.uint64))
         for levels, below in pairwise([*zip(old.levels, new.levels), None]):
-            keys = (_leading_bits(level.digests)[nodes] + salts[pairs] for level, (nodes, pairs) in zip(levels, searched))
+            keys = (_leading_bits(own.digests)[nodes] + salts[pairs] for own, (nodes, pairs) in zip(levels, searched))
             self._lonely.append([(nodes[own], pairs[own]) for (nodes, pairs), own in zip(searched, _unmatched(*keys))])
             if below:
                 found = ((*level.children(nodes), pairs) for level, (nodes, pairs) in zip(levels, self._lonely[-1]))
@@ -211,15 +212,20 @@ def _grow_all(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.array([], _TREE), *(Forest.of_texts(part["text"]).to_column() for part in parts)])
 
 
-def _compare_all(old: pa.Array, new: pa.Array) -> pa.Array:
+def _compare(old: pa.Array, new: pa.Array) -> pa.Array:
     before, after, rows = Forest.of_column(old), Forest.of_column(new), np.arange(len(old))
     difference, equal = Difference(before, rows, after, rows), pc.equal(before.roots, after.roots)
     fields = [equal, pa.array(difference.likeness()), *difference.spans()]
     return pa.StructArray.from_arrays(fields, fields=list(_COMPARISON), mask=equal.is_null())
 
 
+def _compare_all(old: pa.Array, new: pa.Array) -> pa.Array:
+    parts = (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(old), _PAIRS_AT_ONCE))
+    return pa.concat_arrays([pa.array([], _COMPARISON), *(_compare(old[part], new[part]) for part in parts)])
+
+
 def merkle_tree(text: Column | str) -> Column:
-    """The tree of each whole text, however long; a null text counts as empty. Its field ``root`` is the hex fingerprint.
+    """The tree of each whole text, however long; a null text counts as empty. Its ``root`` is the hex fingerprint.
 
     Store the trees, and later versions can be compared with them without the old texts. No rows give no rows.
     """

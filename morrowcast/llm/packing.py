@@ -97,10 +97,11 @@ class Seating:
         run = gaps_before.searchsorted(gap, "right") - 1
         opening = room_before[run] + (gap - gaps_before[run]) * rooms[run]
         low, high = np.maximum(starts[span], opening), np.minimum(ends[span], opening + rooms[run])
-        return span, low - starts[span], high - low, self.n_sequences - 1 - gap, self.capacity - rooms[run] + low - opening
+        offset = self.capacity - rooms[run] + low - opening
+        return span, low - starts[span], high - low, self.n_sequences - 1 - gap, offset
 
     def places(self, lengths: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
-        """For each part of these pieces: its piece, its start in that, its length, its sequence and its offset there."""
+        """For each part of these pieces: its piece, its start in that, its length, its sequence and its offset."""
         numbers = self._shorter[lengths] + ranks
         first, pattern, per_sequence, offset = self._seats[:, self._seats[0].searchsorted(numbers, "right") - 1]
         nth, place = np.divmod(numbers - first, per_sequence)

@@ -21,15 +21,16 @@ _COMPARED = (
 
 
 def _in_ranges(texts: DataFrame) -> DataFrame:
-    """The rows with their ``place`` in the order of ids, cut into equal ranges at places that exist.
+    """The rows with their ``place`` in the order of ids, cut into ranges at places that are drawn by their hash.
 
     A hash of the text orders, and spreads, the rows of one id. Each range's first row also joins the range before as a
     ``visitor``, so that every row finds its successor at home. A few ids per task are collected.
     """
     place = "coalesce(cast(doc_id AS decimal(20)), 1e19BD) * 1e10BD + crc32(text)"
     placed, n_ranges = texts.withColumn("place", F.expr(place)), _RANGES_PER_TASK * task_count(texts.sparkSession)
-    drawn = placed.select("place").orderBy(F.xxhash64("place")).limit(n_ranges)
-    starts = sorted({start or 0 for (start,) in drawn.union(placed.agg(F.min("place"))).collect()})
+    drawn = f"collect_set(IF(pmod(xxhash64(place), {1 + texts.count() // n_ranges}) = 0, place, NULL))"
+    lowest, others = placed.selectExpr("min(place)", drawn).first()
+    starts = sorted({lowest or 0, *others})
     firsts = F.expr(f"array({', '.join(f'{int(start)}BD' for start in starts)})")
 
     def bisect(low: Column, stride: Column) -> Column:

@@ -159,7 +159,7 @@ class ToxicityModel:
 
 
 def _count_features(batch: pa.RecordBatch) -> tuple:
-    """Each feature with how many distinct words of toxic and of clean texts have it. A null feature counts all words."""
+    """Each feature with how many distinct words of toxic and of clean texts have it. A null one counts all words."""
     tokens, texts = split_tokens(batch["text"])
     features, texts = _features(tokens), distinct_per_row(texts)
     hashes, codes = np.unique(features.values, return_inverse=True)

@@ -108,7 +108,8 @@ def test_an_edit_inside_one_sentence_is_narrowed_to_its_phrases(spark):
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [(1, "alone")], [*((n * 7 % 300, prose(n, n)) for n in range(300)), *ODD_ROWS, *ODD_ROWS[5:], (2**63 - 1, "z")]]
+    "rows",
+    [[], [(1, "alone")], [*((n * 7 % 300, prose(n, n)) for n in range(300)), *ODD_ROWS * 2, (2**63 - 1, "z")]],
 )
 def test_revisions_are_compared_with_their_originals_and_with_the_next_text(spark, rows):
     ordered = [(doc_id, text or "") for doc_id, text in rows]
@@ -117,7 +118,8 @@ def test_revisions_are_compared_with_their_originals_and_with_the_next_text(spar
     for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
         edited = text[: len(text) // 2] + following[:9]
         nearness = (round(plain_likeness(text, other), 9) for other in (edited, following))
-        expected[doc_id, len(text), sha256(edited.encode()).hexdigest(), *map(plain_root, (text, edited)), *nearness] += 1
+        digests = sha256(edited.encode()).hexdigest(), plain_root(text), plain_root(edited)
+        expected[doc_id, len(text), *digests, *nearness] += 1
     found = compare_revisions(documents(spark, rows), F.expr("left(text, n_chars DIV 2) || left(next_text, 9)"))
     assert Counter((*row[:5], round(row[5], 9), round(row[6], 9)) for row in found.collect()) == expected
 
