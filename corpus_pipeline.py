@@ -38,7 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with marks such as ``<EMAIL>`` in place of personal data and secrets, and ``n_chars`` to match."""
+    """Keep every row, with marks such as ``<EMAIL>`` for personal data and secrets, and ``n_chars`` to match."""
     return redact_documents(docs)
 
 

@@ -12,7 +12,6 @@ import numpy as np
 
 from morrowcast.learners.linear import sigmoid
 from morrowcast.learners.sample import Block
-from morrowcast.learners.trees import Trees
 
 BINS = 32
 MAX_BLOCK_ROWS = 1 << 18

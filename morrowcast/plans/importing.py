@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morrowcast.columns import DAY, SERIES, SERIES_DAY
@@ -12,6 +12,7 @@ from morrowcast.functions.expressions import text_array
 from morrowcast.functions.text import whole_number
 from morrowcast.operators.contracts import EVENT_CHECKS, PRICE_CHECKS, not_null, passes, record_violations
 from morrowcast.operators.market import with_events
+from morrowcast.operators.ordered import with_running_sum
 from morrowcast.operators.skew import join_skewed
 from morrowcast.runtime import materialize, together
 from morrowcast.sources.csv_files import SPLIT_BYTES, CsvFiles, list_files
@@ -40,8 +41,8 @@ def _checked_files(spark: SparkSession, path: str, required: Sequence[str], spli
 
 def _numbered(records: DataFrame, files: CsvFiles, name: str) -> DataFrame:
     """Add an id that follows the order of the files' paths and then of the records in each."""
-    ranked = files.headers().select("path", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("path")).alias("n"))
-    return records.join(ranked, "path").withColumn(name, F.expr("shiftleft(bigint(n - 1), 40) + record_no")).drop("n")
+    ranked = with_running_sum(files.headers().selectExpr("path", "1 AS one"), [], ["path"], "one", "n").drop("one")
+    return records.join(ranked, "path").withColumn(name, F.expr("shiftleft(n - 1, 40) + record_no")).drop("n")
 
 
 def _price_records(spark: SparkSession, path: str, default_series: int) -> DataFrame:

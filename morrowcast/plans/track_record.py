@@ -54,7 +54,9 @@ def update_log(log: Table, history: DataFrame, events: DataFrame, versions: Data
 
 def summarize(log: DataFrame) -> DataFrame:
     """Per series and alias: how many forecasts are settled and pending, and how good the settled ones were."""
-    counts = named(n_settled="count(label)", n_pending="count_if(label IS NULL)", n_versions="count(DISTINCT version_no)")
+    counts = named(
+        n_settled="count(label)", n_pending="count_if(label IS NULL)", n_versions="count(DISTINCT version_no)"
+    )
     means = named(up_share="avg(label)", mean_proba="avg(proba)")
     settled = score_metrics(log.dropna(subset="label"), SERIES_ALIAS, *means)
     figures = settled.select(*SERIES_ALIAS, "up_share", "mean_proba", "accuracy", "auc", "brier")

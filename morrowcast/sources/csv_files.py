@@ -38,7 +38,8 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _placed(scan: DataFrame, value: Column) -> DataFrame:
     """A ``value`` of each line with its ``path``, and the ``split`` and ``place`` that order it within the file."""
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return scan.select(*named(path=path, split="_metadata.file_block_start", place="monotonically_increasing_id()"), value)
+    position = named(path=path, split="_metadata.file_block_start", place="monotonically_increasing_id()")
+    return scan.select(*position, value)
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -71,7 +72,8 @@ def _joined_records(spark: SparkSession, paths: Sequence[str], places: Sequence[
     lines = _lines(spark, paths).withColumns(
         {"opens": ends_inside_quotes(line), "stays": ends_inside_quotes(F.concat(F.lit('"'), line))}
     )
-    lines = with_running_sum(lines.selectExpr("*", "int(opens > stays) AS flip"), ["path"], _FILE_ORDER, "flip", "flips")
+    lines = lines.withColumns(formulas(flip="int(opens > stays)"))
+    lines = with_running_sum(lines, ["path"], _FILE_ORDER, "flip", "flips")
     decided = formulas(decided="IF(opens = stays, struct(split, place, flips + int(opens) AS parity), NULL)")
     lines = with_running_max(lines.withColumns(decided), ["path"], _FILE_ORDER, "decided", "last")
     lines = lines.withColumns(formulas(ends="1 - (flips + coalesce(last.parity, 0)) % 2"))
@@ -119,7 +121,8 @@ class CsvFiles:
 
         alike = defaultdict(list)
         for path, header, plain in [] if self._large is None else self._large.where(wanted).collect():
-            alike[plain, len(header), tuple(header.index(name) if name in header else -1 for name in names)].append(path)
+            places = tuple(header.index(name) if name in header else -1 for name in names)
+            alike[plain, len(header), places].append(path)
         for (plain, width, places), paths in alike.items():
             read = partial(_plain_records, width=width) if plain else _joined_records
             parts.append(read(self._spark, paths, places=places))

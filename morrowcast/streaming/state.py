@@ -75,7 +75,8 @@ def _clocked(stream: DataFrame, idle: timedelta) -> DataFrame:
     delay = max(idle // timedelta(milliseconds=1), _TICKS_PER_IDLE_TIME)
     tick = delay // _TICKS_PER_IDLE_TIME
     stamped = stream.withColumn(_ARRIVED_MS, F.expr(f"unix_millis(current_timestamp()) DIV {tick} * {tick}"))
-    return stamped.withColumn(_ARRIVED, F.timestamp_millis(_ARRIVED_MS)).withWatermark(_ARRIVED, f"{delay} milliseconds")
+    stamped = stamped.withColumn(_ARRIVED, F.timestamp_millis(_ARRIVED_MS))
+    return stamped.withWatermark(_ARRIVED, f"{delay} milliseconds")
 
 
 def first_sightings(

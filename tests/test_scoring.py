@@ -53,16 +53,19 @@ def test_the_track_record_grows_settles_and_never_revises(spark, tmp_path):
 
     def tracked(n_days, versions):
         history = price_history(made_up.table(spark, "price_days", prices[:n_days]))
-        (summary,) = track_record.track(history, events, made_up.table(spark, "model_versions", versions), tmp_path).collect()
+        registry = made_up.table(spark, "model_versions", versions)
+        (summary,) = track_record.track(history, events, registry, str(tmp_path)).collect()
         log = Table(spark, f"{tmp_path}/log").read().orderBy("trade_date")
         return summary, [(days.index(row.trade_date), row.version_no, row.proba, row.label) for row in log.collect()]
 
     up = [int(move > 0) for move in prices.price_return[1:]]
-    first = [version(2, 64, time.max), version(3, 66, time.min), version(1, 66, time.max), version(4, 0, time.min, model_alias=None)]
+    first = [version(2, 64, time.max), version(3, 66, time.min), version(1, 66, time.max)]
+    first.append(version(4, 0, time.min, model_alias=None))
     assert tracked(67, first)[1] == [(64, 2, 0.2, up[64]), (65, 2, 0.2, up[65]), (66, 3, 0.3, None)]
 
     backdated = [*first, version(9, 64, time.min)]
     summary, log = tracked(69, backdated)
-    assert log == [(64, 2, 0.2, up[64]), (65, 2, 0.2, up[65]), (66, 3, 0.3, up[66]), (67, 9, 0.9, up[67]), (68, 9, 0.9, None)]
+    assert log[:3] == [(64, 2, 0.2, up[64]), (65, 2, 0.2, up[65]), (66, 3, 0.3, up[66])]
+    assert log[3:] == [(67, 9, 0.9, up[67]), (68, 9, 0.9, None)]
     assert summary[:7] == (1, "champion", 4, 1, 3, np.mean(up[64:68]), pytest.approx(0.4))
     assert tracked(69, backdated) == (summary, log)
