@@ -2,20 +2,24 @@
 
 A *pattern* says how many pieces of each size share one bin. The work depends on the number of distinct sizes and on
 the capacity, never on the number of pieces. Inside this module a pattern lists each piece by its size's position.
+
+A pivot costs the square of the number of sizes. With many sizes, the pieces are therefore divided among several linear
+programs, in such a way that pieces which fit well together stay together.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-# The search ends this close to a proven lower bound, or once a sweep of pivots gains less than ten times as much.
-RELATIVE_GAP = 1e-4
+# A search ends this close to a proven lower bound, or once a whole sweep of pivots gains less than this.
+RELATIVE_GAP = 1e-3
 
+_SIZES_PER_PROGRAM = 512
 _TOLERANCE = 1e-9
 _SHORTEST_SWEEP = 256
 
@@ -88,10 +92,7 @@ def _fullest(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray
 
 
 class _Basis:
-    """The revised simplex method's state: as many patterns as sizes, and their uses. At first each has one size.
-
-    Patterns have few sizes, so a pivot touches only the few rows and columns of the inverse that are not zero.
-    """
+    """The revised simplex method's state: as many patterns as sizes, and their uses. At first each has one size."""
 
     def __init__(self, per_bin: np.ndarray, demand: np.ndarray) -> None:
         self.patterns = [np.full(count, place) for place, count in enumerate(per_bin)]
@@ -106,14 +107,18 @@ class _Basis:
         ratios = np.divide(self.uses[rows], direction, out=np.full(len(rows), np.inf), where=direction > 1e-7)
         leaving, step = rows[ratios.argmin()], ratios.min()
         row = self._inverse[leaving] / direction[ratios.argmin()]
-        columns = np.flatnonzero(np.abs(row) > 1e-13)
-        self._inverse[np.ix_(rows, columns)] -= np.outer(direction, row[columns])
+        self._inverse[rows] -= np.outer(direction, row)
         self.uses[rows] = np.maximum(self.uses[rows] - step * direction, 0)
         self.duals += (1 - self.duals[pattern].sum()) * row
         self._inverse[leaving], self.uses[leaving], self.patterns[leaving] = row, step, pattern
         return leaving
 
 
+def _plain_bound(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> float:
+    """The bins must hold all pieces, and no two pieces of more than half a bin can share one."""
+    return max((sizes * demand).sum() / capacity, demand[2 * sizes > capacity].sum())
+
+
 def relaxed_plan(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = RELATIVE_GAP
 ) -> tuple[list[np.ndarray], np.ndarray, float]:
@@ -121,15 +126,14 @@ def relaxed_plan(
 
     Greedily filled patterns give a good first basis. The knapsack then prices new columns until none is worth more
     than a bin, or until Farley's lower bound shows that at most the share ``gap`` is left to gain. Column generation
-    tails off, so it also ends when as many pivots as there are sizes have gained less than ten times that.
+    tails off, so it also ends when as many pivots as there are sizes have gained less than that.
     """
     unmixed = capacity // sizes
     basis = _Basis(unmixed, demand)
     while (left := np.ceil(basis.uses * unmixed - 1e-6).astype(np.int64)).any():
         unmixed[basis.enter(_fullest(sizes, left, capacity))] = 0
 
-    bound = max((sizes * demand).sum() / capacity, demand[2 * sizes > capacity].sum())
-    worths = np.zeros(1)
+    bound, worths = _plain_bound(sizes, demand, capacity), np.zeros(1)
     while True:
         before = basis.uses.sum()
         for _ in range(max(len(sizes), _SHORTEST_SWEEP)):
@@ -142,29 +146,50 @@ def relaxed_plan(
                     return basis.patterns, basis.uses, float(bound)
             basis.enter(knapsack.pattern(worths.argmax()))
             worths = knapsack.worths(basis.duals)
-        if before - basis.uses.sum() <= max(10 * gap, _TOLERANCE) * bound:
+        if before - basis.uses.sum() <= max(gap, _TOLERANCE) * bound:
             return basis.patterns, basis.uses, float(bound)
 
 
+def _take(pattern: np.ndarray, demand: np.ndarray, most: float = np.inf) -> tuple[np.ndarray, int]:
+    """Use a pattern for as many whole bins as ``most`` and ``demand`` allow, and lower the demand by them."""
+    held, counts = np.unique(pattern, return_counts=True)
+    bins = int(min(most, (demand[held] // counts).min()))
+    demand[held] -= bins * counts
+    return pattern, bins
+
+
+def _filled_greedily(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
+    left = demand.copy()
+    while left.any():
+        yield _take(_fullest(sizes, left, capacity), left)
+
+
+def _programs(greedy: list[tuple[np.ndarray, int]], n_sizes: int) -> np.ndarray:
+    """The demand of each linear program. The greedy patterns are dealt out in turn, so all get their share of waste."""
+    entries = sum(len(set(pattern.tolist())) for pattern, _ in greedy)
+    demands = np.zeros((1 if n_sizes <= _SIZES_PER_PROGRAM else -(-entries // _SIZES_PER_PROGRAM), n_sizes), np.int64)
+    for number, (pattern, bins) in enumerate(greedy):
+        np.add.at(demands[number % len(demands)], pattern, bins)
+    return demands[demands.any(axis=1)]
+
+
 def cutting_plan(histogram: Mapping[int, int], capacity: int, gap: float = RELATIVE_GAP) -> CuttingPlan:
     """Whole numbers of bins that use up ``histogram`` exactly.
 
-    The linear program's uses are rounded down. That leaves less than one bin per pattern, which is filled greedily.
+    The linear programs' uses are rounded down. That leaves less than one bin per pattern, which is filled greedily.
     """
     if not histogram:
         return CuttingPlan([], 0)
     if min(histogram) < 1 or max(histogram) > capacity:
         raise ValueError(f"Sizes must lie between 1 and {capacity}")
     sizes, demand = np.array(sorted(histogram.items()), np.int64).T
-    patterns, uses, bound = relaxed_plan(sizes, demand, capacity, gap)
-
-    def use(pattern: np.ndarray, most: float) -> tuple[dict[int, int], int]:
-        held, counts = np.unique(pattern, return_counts=True)
-        bins = int(min(most, (demand[held] // counts).min()))
-        demand[held] -= bins * counts
-        return dict(Counter(sizes[pattern].tolist())), bins
-
-    planned = [use(pattern, most + 1e-6) for pattern, most in zip(patterns, uses)]
-    while demand.any():
-        planned.append(use(_fullest(sizes, demand, capacity), np.inf))
-    return CuttingPlan([entry for entry in planned if entry[1]], math.ceil(bound * (1 - _TOLERANCE)))
+    programs, left = _programs([*_filled_greedily(sizes, demand, capacity)], len(sizes)), demand.copy()
+    planned, bound = [], _plain_bound(sizes, demand, capacity)
+    for share in programs:
+        own = np.flatnonzero(share)
+        patterns, uses, own_bound = relaxed_plan(sizes[own], share[own], capacity, gap)
+        planned += (_take(own[pattern], left, most + 1e-6) for pattern, most in zip(patterns, uses) if most > 1 - 1e-6)
+        bound = own_bound if len(programs) == 1 else bound
+    planned += _filled_greedily(sizes, left, capacity)
+    named = [(dict(Counter(sizes[pattern].tolist())), bins) for pattern, bins in planned if bins]
+    return CuttingPlan(named, math.ceil(bound * (1 - _TOLERANCE)))
