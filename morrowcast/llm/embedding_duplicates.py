@@ -24,6 +24,7 @@ from morrowcast.llm import vectors
 from morrowcast.llm.components import connected_components, join_roots
 from morrowcast.llm.frames import map_batches
 from morrowcast.llm.ragged import Ragged, offsets_of, run_indices
+from morrowcast.operators.groups import as_lists
 from morrowcast.sources.scratch import Scratch
 
 # So many rows and columns give a matrix of bounds that stays in the processor's cache.
@@ -136,7 +137,7 @@ def _fitted(distinct: DataFrame, width: int, threshold: float) -> tuple[Comparis
 
     def directions(batch: pa.RecordBatch) -> tuple:
         units = _unit(vectors.as_matrix(batch["vector"]))
-        return np.ones(len(units), np.int64), Ragged(units.ravel(), np.arange(len(units) + 1) * width).to_lists()
+        return np.ones(len(units), np.int64), as_lists(units)
 
     units = map_batches(distinct.select("vector"), directions, "weight long, vector array<double>")
     count, sums = vectors.component_sums(units, width)
@@ -174,7 +175,7 @@ def _tiles(distinct: DataFrame, comparison: Comparison, n_blocks: int) -> tuple[
         return Ragged(pa.StructArray.from_arrays(fields, ["tile", "side"]), offsets_of(counts)).to_lists()
 
     tiles = F.arrow_udf(meetings, "array<struct<tile: int, side: tinyint>>")("lead")
-    return placed.withColumn("tiles", tiles).select(*placed.columns, F.inline("tiles")), int(tiles_before[-1])
+    return placed.withColumn("tiles", tiles).select(*placed.columns, F.inline_outer("tiles")), int(tiles_before[-1])
 
 
 def embedding_groups(

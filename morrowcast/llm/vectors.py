@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from morrowcast.llm.frames import map_tasks
 from morrowcast.operators.skew import join_skewed
-from morrowcast.runtime import ship_package
+from morrowcast.runtime import materialize, ship_package
 from morrowcast.sources.scratch import Scratch
 
 # A block of a tile holds about so many components.
@@ -39,7 +39,8 @@ def vectors_of(rows: DataFrame, *others: str) -> tuple[DataFrame, int]:
 
     A vector with a null or non-finite component becomes null. Shorter vectors are filled up with zeros.
     """
-    finite = "forall(embedding, value -> abs(double(value)) < double('inf'))"
+    # NaN counts as the largest number, and a search that finds nothing among nulls gives null.
+    finite = "coalesce(array_max(embedding), 0) < double('inf') AND NOT array_contains(embedding, float('-inf'))"
     chosen = rows.selectExpr("bigint(vec_id) AS vec_id", *others, f"IF({finite}, embedding, NULL) AS vector")
     width = rows.selectExpr("max(array_size(embedding))").first()[0] or 1
     zero = f"cast(0 AS {chosen.schema['vector'].dataType.elementType.simpleString()})"
@@ -60,13 +61,13 @@ def distinct_vectors(vectors: DataFrame, scratch: Scratch) -> DataFrame:
 
     Copies are counted before the shuffle, so one vector may fill any share of the table.
     """
-    groups = vectors.dropna(subset="vector").groupBy("vector")
-    return scratch.store(groups.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).select("*", _digest()))
+    groups = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    return scratch.store(groups.select("*", _digest())).dropna(subset="vector")
 
 
 def for_each_copy(vectors: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
     """Each row's ``vec_id`` with the ``results`` of its ``digest``. Large groups of copies are salted."""
-    members = vectors.select("vec_id", _digest())
+    members = materialize(vectors.select("vec_id", _digest()))
     return join_skewed(members, results, ["digest"], "vec_id", how).drop("digest")
 
 

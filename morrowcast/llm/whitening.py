@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from morrowcast.functions.expressions import once
 from morrowcast.llm import vectors
 from morrowcast.llm.frames import map_batches
-from morrowcast.llm.ragged import Ragged
+from morrowcast.operators.groups import as_lists
 from morrowcast.sources.scratch import Scratch
 
 # Below this share of the largest variance, a direction holds nothing but rounding noise.
@@ -108,16 +108,15 @@ def whiten(
     """
     spark = embeddings.sparkSession
     usable, width = vectors.vectors_of(embeddings)
-    points = usable.dropna(subset="vector").withColumn("vector", grid.of("vector"))
+    points = usable.withColumn("vector", grid.of("vector"))
     with Scratch(spark, "whitening") as interim:
         weight = F.col("copies") if count_copies else F.expr("1L")
         distinct = vectors.distinct_vectors(points, interim).withColumn("weight", weight)
         model = Whitening.fit(distinct, width, components)
 
         def project(batch: pa.RecordBatch) -> tuple:
-            values = model.apply(vectors.as_matrix(batch["vector"]))
-            whitened = Ragged(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
-            return batch["digest"], batch["weight"], whitened.to_lists(), batch["deviation"]
+            whitened = as_lists(model.apply(vectors.as_matrix(batch["vector"])))
+            return batch["digest"], batch["weight"], whitened, batch["deviation"]
 
         measured = distinct.select("digest", "weight", "vector", model.deviation("vector").alias("deviation"))
         schema = f"digest {dict(distinct.dtypes)['digest']}, weight long, whitened array<double>, deviation {_WIDE}"
