@@ -1,9 +1,9 @@
 """A feed-forward network with ReLU layers, dropout and early stopping.
 
 One series is trained by plain mini-batch gradient descent. A panel's rows are dealt by their hash to a stated number of
-``replicas``. Each descends through its rows for an epoch, and the mean of their updates is applied with Nesterov
-momentum (Chen and Huo 2016). A mean of R updates gets only an R-th as far as plain descent, which a momentum of
-1 - 1 / R makes up for. The model depends on the settings and the rows alone, never on how these are laid out.
+``replicas``. Each descends through its rows for an epoch, and their updates are averaged. A mean of R updates gets only
+an R-th as far as plain descent. So it is stretched for as long as that lowers the training loss, and Nesterov momentum
+makes up for the rest (Chen and Huo 2016). The model depends on the settings and the rows alone, never on their layout.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 
 from morrowcast.learners.linear import Estimator, log_loss_sum, sigmoid
-from morrowcast.learners.sample import Block, Sample
+from morrowcast.learners.sample import Block, Sample, add_sums
 from morrowcast.learners.scores import auc
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
@@ -96,6 +96,10 @@ class _Plan:
                 first, n_holdout = start, int(counts.sum())
         return cls((days[0], first - 1), (first, last), sample.n_rows - n_holdout, n_holdout, n_replicas)
 
+    def full_stretch(self, batch_size: int) -> float:
+        """How many times as far plain descent gets in an epoch as the mean of the replicas."""
+        return min(self.n_replicas, max(self.n_train / batch_size, 1))
+
 
 @dataclass
 class _Training:
@@ -105,6 +109,7 @@ class _Training:
     widths: tuple[int, ...]
     seed: int
     plan: _Plan
+    stretch: float
     weights: np.ndarray
     ahead: np.ndarray
     best_weights: np.ndarray
@@ -120,7 +125,8 @@ class _Training:
         for depth, (weights, _) in enumerate(as_layers(flat, widths)):
             gain = 2 if depth < len(params["layers"]) else 1
             weights[:] = random.normal(0, np.sqrt(gain / len(weights)), weights.shape)
-        return cls(params, widths, seed, plan, flat, flat.astype(_SINGLE), flat)
+        stretch = plan.full_stretch(params["batch_size"])
+        return cls(params, widths, seed, plan, stretch, flat, flat.astype(_SINGLE), flat)
 
     @property
     def finished(self) -> bool:
@@ -143,11 +149,21 @@ class _Training:
             log_odds[batch] = descend(layers, shuffled.x[batch], label, survivors, step)
         return log_loss_sum(shuffled.label, log_odds)
 
-    def update(self, summed_change: np.ndarray) -> None:
+    @property
+    def stretches(self) -> np.ndarray:
+        """The stretch so far and its halves down to 1. It never grows again."""
+        return np.maximum(self.stretch / 2.0 ** np.arange(np.ceil(np.log2(self.stretch)) + 1), 1)
+
+    def losses_along(self, change: np.ndarray, rows: Block) -> np.ndarray:
+        """The summed loss after each of the :attr:`stretches` of a change."""
+        reached = (as_layers((self.ahead + far * change).astype(_SINGLE), self.widths) for far in self.stretches)
+        return np.array([log_loss_sum(rows.label, Network(layers).margin(rows.x).astype(float)) for layers in reached])
+
+    def update(self, change: np.ndarray) -> None:
         """The momentum builds up over the epochs, or the large first updates would carry the weights far too far."""
-        epochs, n_replicas = len(self.history), self.plan.n_replicas
-        before, self.weights = self.weights, self.ahead + summed_change / n_replicas
-        momentum = min(1 - 1 / n_replicas, epochs / (epochs + 2))
+        epochs, before = len(self.history), self.weights
+        self.weights = self.ahead + self.stretch * change
+        momentum = min(1 - self.stretch / self.plan.full_stretch(self.params["batch_size"]), epochs / (epochs + 2))
         self.ahead = (self.weights + momentum * (self.weights - before)).astype(_SINGLE)
 
     def assess(self, held: Block) -> list[float]:
@@ -179,15 +195,23 @@ def _assessed(running: Sequence[_Training], runs: Iterator[Block]) -> np.ndarray
     return sum(np.array([training.assess(run) for training in running]) for run in runs)
 
 
+def _tried(moves: Sequence[tuple[_Training, np.ndarray]], runs: Iterator[Block]) -> list[np.ndarray]:
+    singles = (run.with_x(run.x.astype(_SINGLE)) for run in runs)
+    return reduce(add_sums, ([training.losses_along(change, rows) for training, change in moves] for rows in singles))
+
+
 def _epoch(sample: Sample, plan: _Plan, running: Sequence[_Training]) -> None:
-    changes = sample.over_replicas(plan.n_replicas, plan.trained, partial(_descended, running))
-    for training, change in zip(running, changes):
-        training.update(change[:-1])
-    verdicts = np.zeros((len(running), 3))
-    if plan.n_holdout:
-        verdicts = sample.over_replicas(plan.n_replicas, plan.held, partial(_assessed, running))
-    for training, change, verdict in zip(running, changes, verdicts):
-        training.record(change[-1], *verdict)
+    summed = partial(sample.over_replicas, plan.n_replicas)
+    totals = summed(plan.trained, partial(_descended, running))
+    moves = [(training, total[:-1] / plan.n_replicas) for training, total in zip(running, totals)]
+    if stretched := [move for move in moves if move[0].stretch > 1]:
+        for (training, _), losses in zip(stretched, summed(plan.trained, partial(_tried, stretched))):
+            training.stretch = training.stretches[np.nan_to_num(losses, nan=np.inf).argmin()]
+    for training, change in moves:
+        training.update(change)
+    verdicts = summed(plan.held, partial(_assessed, running)) if plan.n_holdout else np.zeros((len(running), 3))
+    for training, total, verdict in zip(running, totals, verdicts):
+        training.record(total[-1], *verdict)
 
 
 def fit_network(sample: Sample, settings: Sequence[Mapping], seed: int) -> list[Network]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,11 +12,10 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowcast.columns import DAY, FEATURES, SERIES_DAY
-from morrowcast.functions.expressions import named
+from morrowcast.columns import FEATURES, SERIES_DAY
 from morrowcast.learners.preparation import Preparation
 from morrowcast.operators.features import with_features
-from morrowcast.operators.panel import Fold, Panel, calendar_folds
+from morrowcast.operators.panel import Panel, calendar_folds, whole_calendar
 from morrowcast.operators.panel_fitting import prepared_samples
 from morrowcast.operators.splits import Splits
 from morrowcast.runtime import together
@@ -52,11 +50,7 @@ class InputPreparer(Estimator):
         self._settings, self._features = settings, features
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        span = named(
-            first=f"min(unix_date({DAY}))", last=f"max(unix_date({DAY}))", n="count(*)", ups="count_if(label = 1)"
-        )
-        first, last, n_rows, n_up = dataset.agg(*span).first()
-        everything = Fold(0, np.array([first, last]), n_rows, n_up, (first, last), n_rows)
+        everything = whole_calendar(dataset)
         preparation = prepared_samples(Panel(dataset, [everything], self._settings, self._features))[0].preparation
         names = [f"input_{self._features[number]}" for number in preparation.kept]
         columns = ", ".join(
