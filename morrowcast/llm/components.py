@@ -51,11 +51,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every linked node but those smallest ones.
 
     ``links`` has two never-null long columns. Each pass contracts the links inside every task and then lets every
-    link jump over its smaller end, so the passes grow with the logarithm of the longest chain. Links are dealt by
-    their larger end, which spreads even a component with most of the nodes over all tasks. The jump joins two stored
-    tables, so adaptive execution splits its heavy keys.
+    link jump over its smaller end, so the passes grow with the logarithm of the longest chain. Links are first
+    contracted where they lie, which leaves a hub one link per task, and are then dealt by their larger end. That
+    spreads even a component with most of the nodes over all tasks. The jump joins two stored tables, so adaptive
+    execution splits its heavy keys.
     """
-    links = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").where("node > parent")
+    links = map_tasks(links.toDF("a", "b").where("a != b"), _contract, "node long, parent long")
     while True:
         stars = map_tasks(links.repartition("node").sortWithinPartitions("node"), _contract, "node long, parent long")
         nodes = scratch.store(stars.groupBy("node").agg(F.collect_set("parent").alias("parents")))
