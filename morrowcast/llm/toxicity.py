@@ -13,6 +13,7 @@ gathered for the fit. Scoring reads every whole text once and needs no shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -49,18 +50,18 @@ class Training:
     ``windows_per_example`` most suspect windows and its least suspect one, and their sentences through the
     ``max_pairs`` commonest distinct counterfactual changes. These three bound the sample that is gathered for the fit.
 
-    Every feature is kept that toxic texts have ``min_odds`` times as often as clean ones, with a G statistic of
-    ``min_evidence``; by chance, one in twenty million reaches the default. ``pairing`` weighs the squared logit change
-    of each counterfactual pair against the log loss of one example, and 0 turns the pairing off. ``label_noise`` is the
-    share of clean texts taken to be labelled toxic, which spares the model from finding a reason for each of them. A
-    toxic text's least suspect window is a toxic example of ``mildest_weight`` too, or a lone insult would never have to
-    be enough.
+    Every feature is kept that toxic texts have ``min_odds`` times as often as clean ones, and so clearly that at most
+    about ``chance_features`` of all those tested would by chance. ``pairing`` weighs the squared logit change of each
+    counterfactual pair against the log loss of one example, and 0 turns the pairing off. ``label_noise`` is the share
+    of clean texts taken to be labelled toxic, which spares the model from finding a reason for each of them. A toxic
+    text's least suspect window is a toxic example of ``mildest_weight`` too, or a lone insult would never have to be
+    enough.
     """
 
     max_examples: int = 100_000
     windows_per_example: int = 4
     max_pairs: int = 100_000
-    min_evidence: float = 30.0
+    chance_features: float = 0.05
     min_odds: float = 3.0
     label_noise: float = 0.005
     mildest_weight: float = 0.1
@@ -182,7 +183,8 @@ def _suspects(examples: DataFrame, training: Training, scratch: Scratch) -> Toxi
     _, n_toxic, n_clean = counts.where("feature IS NULL").first() or (None, 0, 0)
     all_toxic, all_clean = F.lit(float(n_toxic)), F.lit(float(n_clean))
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
-    evident = 2 * (apart - log_likelihood(all_toxic, all_clean)) >= training.min_evidence
+    least_ratio = max(counts.count(), 1) / training.chance_features
+    evident = apart - log_likelihood(all_toxic, all_clean) >= math.log(least_ratio)
     toxic_texts, clean_texts = examples.agg(F.count_if(toxic == 1), F.count_if(toxic == 0)).first()
     commoner = toxic * clean_texts > training.min_odds * clean * toxic_texts
     denser = toxic * all_clean > clean * all_toxic
