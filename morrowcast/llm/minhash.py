@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,6 +12,14 @@ import pyarrow as pa
 from morrowcast.llm.ragged import Ragged, offsets_of, run_indices
 from morrowcast.llm.words import distinct_per_row, gram_hashes, mix, word_hashes
 
+# A block's sets are folded into at most so many columns and cells, and so many of their pairs are bounded at once.
+_FOLDED_COLUMNS = 512
+_FOLDED_CELLS = 1 << 23
+_BOUNDS_AT_ONCE = 1 << 20
+
+# Far more than the relative rounding error of a single-precision sum over the folded columns.
+_SLACK = 1e-3
+
 
 @cache
 def _probe_order(bins: int) -> np.ndarray:
@@ -21,6 +30,19 @@ def _probe_order(bins: int) -> np.ndarray:
     return (attempts * bins + np.arange(bins)[:, None]).astype(np.min_scalar_type(bins * bins))
 
 
+def _folded(sets: Ragged, weights: np.ndarray) -> np.ndarray:
+    """A short vector per set, such that the inner product of two is at least the weight of their common elements.
+
+    The elements are dealt to the columns in turn, from the commonest on, and a cell is the root of its set's weight
+    there. In a column two sets share at most the smaller weight, which is at most the geometric mean of both.
+    """
+    holders = np.bincount(sets.values, minlength=len(weights))
+    width = max(min(_FOLDED_COLUMNS, _FOLDED_CELLS // len(sets), np.count_nonzero(holders)), 1)
+    columns = np.argsort(np.argsort(-holders)) % width
+    cells = np.bincount(sets.owners * width + columns[sets.values], weights[sets.values], len(sets) * width)
+    return np.sqrt(cells, dtype=np.float32).reshape(-1, width)
+
+
 @dataclass(frozen=True)
 class MinHash:
     """What counts as a near duplicate, and how finely to look for one.
@@ -78,30 +100,47 @@ class MinHash:
             hashes = mix(hashes) + banded[:, :, row]
         return Ragged(hashes.view(np.int64).ravel(), np.arange(len(sets) + 1) * self.bands)
 
+    def _possible_stars(
+        self, sets: Ragged, weights: np.ndarray, sizes: np.ndarray, n_hubs: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the first ``n_hubs`` rows with the later rows that a bound on their overlap does not rule out."""
+        folded, step = _folded(sets, weights), 1 + _BOUNDS_AT_ONCE // len(sets)
+        needed = (sizes * (self.percent / (100 + self.percent) * (1 - _SLACK))).astype(np.float32)
+        for first in range(0, n_hubs, step):
+            hubs = slice(first, min(first + step, n_hubs))
+            spare = folded[hubs] @ folded[first:].T
+            spare -= needed[first:]
+            possible = np.triu(spare >= needed[hubs, None], 1)
+            for hub in np.flatnonzero(possible.any(axis=1)):
+                yield first + hub, first + np.flatnonzero(possible[hub])
+
     def joining_links(
         self, sets: Ragged, weights: np.ndarray, sizes: np.ndarray, groups: np.ndarray
     ) -> list[tuple[int, int]]:
         """Pairs of linked rows that join all ``groups`` that any link between these sets joins; fewer than rows.
 
         Each element of ``sets`` stands for ``weights`` shingles. Every row outside the largest group is the hub of one
-        star. Elements that no other row has are left out first, which rules out most rows without a comparison.
+        star. Elements that no other row has are left out first, which rules out most rows without a comparison. A
+        matrix product then bounds the remaining overlaps, and only pairs that it leaves open are compared in full.
         """
         _, firsts, codes, holders = np.unique(sets.values, return_index=True, return_inverse=True, return_counts=True)
         shared, weights = Ragged(codes, sets.offsets).keep(holders[codes] > 1), weights[firsts]
-        reach, groups = np.diff(offsets_of(weights[shared.values])[shared.offsets]), groups.copy()
-        waiting = self.linked(reach, sizes, sizes.min())
-        names, counts = np.unique(groups, return_counts=True)
-        links = []
-        for hub in np.flatnonzero(waiting & (groups != names[counts.argmax()])):
-            waiting[hub] = False
-            possible = self.linked(np.minimum(reach, reach[hub]), sizes, sizes[hub])
-            spokes = np.flatnonzero(waiting & possible & (groups != groups[hub]))
-            in_hub = np.zeros_like(weights)
+        reach = np.diff(offsets_of(weights[shared.values])[shared.offsets])
+        rows = np.flatnonzero(self.linked(reach, sizes, sizes.min()))
+        names, counts = np.unique(groups[rows], return_counts=True)
+        if len(names) < 2:
+            return []
+        rows = rows[np.argsort(groups[rows] == names[counts.argmax()], kind="stable")]
+        shared, sizes, groups = shared.take(rows), sizes[rows], groups[rows]
+        links, in_hub = [], np.zeros_like(weights)
+        for hub, spokes in self._possible_stars(shared, weights, sizes, len(rows) - counts.max()):
+            spokes = spokes[groups[spokes] != groups[hub]]
             in_hub[shared[hub]] = weights[shared[hub]]
             theirs = shared.take(spokes)
             overlaps = np.diff(offsets_of(in_hub[theirs.values])[theirs.offsets])
+            in_hub[shared[hub]] = 0
             for spoke in spokes[self.linked(overlaps, sizes[spokes], sizes[hub])]:
                 if groups[spoke] != groups[hub]:
                     groups[groups == groups[spoke]] = groups[hub]
-                    links.append((hub, spoke))
+                    links.append((rows[hub], rows[spoke]))
         return links
