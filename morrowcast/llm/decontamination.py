@@ -3,7 +3,8 @@
 A *seed* is a run of ``min_match`` tokens. Documents and items are joined on shared seeds, pairs with enough of them
 to reach the threshold are tiled (see ``tiling``), and a document is contaminated if its tiles cover enough of an item.
 Every step before the tiling discards only pairs that provably fall short. Tokens are runs of letters and digits,
-without case, so changes of punctuation and layout hide nothing.
+without case, so changes of punctuation and layout hide nothing. Items that are mostly one template are compared with a
+document together (see ``item_forms``).
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from morrowcast.functions.expressions import named
 from morrowcast.llm.frames import broadcast_if_few, map_batches
-from morrowcast.llm.ragged import run_indices
+from morrowcast.llm.item_forms import Forms
+from morrowcast.llm.ragged import Ragged, run_indices
 from morrowcast.llm.tiling import Windows, greedy_tiles
 from morrowcast.llm.words import distinct_per_row, gram_hashes, token_hashes
 from morrowcast.sources.scratch import Scratch, stored
@@ -33,29 +36,52 @@ _KEY = "key struct<doc_id: long, text_hash: long>"
 _TILES = "tiles array<struct<item_start: int, text_start: int, length: int>>"
 
 
-def _item_seeds(items: DataFrame, min_match: int, coverage: float, scratch: Scratch) -> DataFrame:
-    """Per ``item`` and ``seed``: the tokens that it can ``cover``, and how many a document's seeds ``need`` to.
+def _tokens(lists: pa.ListArray) -> Ragged:
+    signed = Ragged.of_lists(lists)
+    return Ragged(signed.values.view(np.uint64), signed.offsets)
 
-    An item's template seeds would pair it with countless documents. Unless they reach the threshold by themselves,
-    they are left out, and every document is given credit for them.
-    """
 
-    def seeds_of(batch: pa.RecordBatch) -> tuple:
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct text as the hashes of its ``tokens``, with its smallest ``item_id`` and a number as ``item``."""
+
+    def tokenize(batch: pa.RecordBatch) -> tuple:
         tokens = token_hashes(batch["text"])
-        seeds = gram_hashes(tokens, min_match)
+        return batch["item_id"], tokens.lengths, Ragged(tokens.values.view(np.int64), tokens.offsets).to_lists()
+
+    texts = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.expr("min(bigint(item_id)) AS item_id"))
+    items = map_batches(texts, tokenize, "item_id long, n_tokens long, tokens array<long>")
+    return items.withColumn("item", F.monotonically_increasing_id())
+
+
+def _seeds(items: DataFrame, min_match: int, coverage: float) -> DataFrame:
+    """Every ``seed`` of each ``item`` with its ``start``, and the tokens that tiles ``need`` to cover."""
+
+    def seeds_of(batch: pa.RecordBatch) -> tuple:
+        seeds = gram_hashes(_tokens(batch["tokens"]), min_match)
         owners, starts = seeds.owners, run_indices(np.zeros(len(seeds), np.int64), seeds.lengths)
-        return batch["item"].take(owners), tokens.lengths[owners], starts, seeds.values.view(np.int64)
+        need = batch["n_tokens"].to_numpy() * coverage - 1e-9
+        return batch["item"].take(owners), need[owners], starts, seeds.values.view(np.int64)
+
+    layout = "item long, need double, start long, seed long"
+    return map_batches(items.select("item", "n_tokens", "tokens"), seeds_of, layout)
 
-    seeds = scratch.store(map_batches(items, seeds_of, "item long, n_tokens long, start long, seed long"))
+
+def _with_templates(seeds: DataFrame, min_match: int, scratch: Scratch) -> DataFrame:
+    """Marks the ``template`` seeds, which would pair an item with countless documents and are not joined.
+
+    Every document is given credit for them instead. That lowers the ``need``, to nothing if they suffice by themselves.
+    """
     common = seeds.groupBy("seed").count().where(F.col("count") > _TEMPLATE_ITEMS)
     marked = seeds.join(scratch.store(common), "seed", "left").withColumn("template", F.col("count").isNotNull())
     following = F.lead("start").over(Window.partitionBy("item").orderBy("template", "start"))
-    marked = marked.withColumn("own", F.when(F.col("template"), F.least(following - F.col("start"), F.lit(min_match))))
-    wanted, credit = F.col("n_tokens") * coverage - 1e-9, F.sum("own").over(Window.partitionBy("item"))
-    marked = marked.withColumns({"wanted": wanted, "credit": F.when(credit < wanted, credit)})
-    return marked.where("NOT template OR credit IS NULL").groupBy("item", "seed").agg(
-        (F.count("*") * min_match).alias("cover"), F.expr("min(wanted - coalesce(credit, 0)) AS need")
-    )
+    own = F.when(F.col("template"), F.least(following - F.col("start"), F.lit(min_match))).otherwise(0)
+    credit = F.sum("own").over(Window.partitionBy("item"))
+    return marked.withColumn("own", own).withColumn("need", F.col("need") - credit).drop("count", "own")
+
+
+def _covers(seeds: DataFrame, min_match: int) -> DataFrame:
+    """Per ``item`` and ``seed``: the tokens that it can ``cover``, and how many a document's seeds ``need`` to."""
+    return seeds.groupBy("item", "seed").agg(*named(cover=f"count(*) * {min_match}", need="min(need)"))
 
 
 def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
@@ -78,22 +104,42 @@ def _candidates(texts: DataFrame, seeds: DataFrame, min_match: int) -> DataFrame
         return batch["key"].take(likely.owners), likely.values.view(np.int64)
 
     pairs = map_batches(texts, likely_seeds, f"{_KEY}, seed long").join(seeds, "seed").groupBy("key", "item")
-    return pairs.agg(F.expr("sum(cover) >= min(need) AS enough")).where("enough").select("key", "item")
+    hopeful = pairs.agg(F.expr("sum(cover) >= min(need) AS enough")).where("enough")
+    return hopeful.selectExpr("key", "item", "1L AS n_items")
 
 
 def _tiled(texts: DataFrame, items: DataFrame, candidates: DataFrame, min_match: int) -> DataFrame:
+    """The ``candidates`` with their ``tiles`` and the number of tokens ``covered``."""
+    carried = "item", "item_id", "n_tokens", "n_items"
+
     def tile(batch: pa.RecordBatch) -> tuple:
         owners, offered = batch["items"].value_parent_indices().to_numpy(), batch["items"].flatten()
-        documents, tests = [*map(Windows, token_hashes(batch["text"]))], token_hashes(offered.field("text"))
+        documents, tests = [*map(Windows, token_hashes(batch["text"]))], _tokens(offered.field("tokens"))
         tiles = [greedy_tiles(Windows(test), documents[owner], min_match) for owner, test in zip(owners, tests)]
-        return batch["key"].take(owners), offered.field("item_id"), tests.lengths, [[*map(tuple, t)] for t in tiles]
+        return batch["key"].take(owners), *map(offered.field, carried), [[*map(tuple, t)] for t in tiles]
 
     # A document meets its items in bundles, so that its text is neither copied per item nor faced with all at once.
     place = F.row_number().over(Window.partitionBy("key").orderBy("item"))
     bundles = candidates.join(items, "item").withColumn("bundle", F.floor(place / _ITEMS_PER_ROW))
-    bundles = bundles.groupBy("key", "bundle").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    bundles = bundles.groupBy("key", "bundle").agg(F.collect_list(F.struct(*carried, "tokens")).alias("items"))
     suspects = texts.join(broadcast_if_few(candidates.select("key")), "key", "left_semi").dropDuplicates(["key"])
-    return map_batches(suspects.join(bundles, "key"), tile, f"{_KEY}, item_id long, item_tokens long, {_TILES}")
+    layout = ", ".join([_KEY, *(f"{name} long" for name in carried), _TILES])
+    tiled = map_batches(suspects.join(bundles, "key"), tile, layout)
+    return tiled.withColumn("covered", F.expr("aggregate(tiles.length, 0, (a, b) -> a + b)"))
+
+
+def _pairs(texts: DataFrame, items: DataFrame, min_match: int, coverage: float, scratch: Scratch) -> DataFrame:
+    """The stored pairs of ``key`` and ``item`` to tile, each with the ``n_items`` that it stands for."""
+    seeds = scratch.store(_with_templates(scratch.store(_seeds(items, min_match, coverage)), min_match, scratch))
+    covers, sufficient = _covers(seeds.where("NOT template"), min_match), seeds.where("template AND need <= 0")
+    if sufficient.isEmpty():
+        return scratch.store(_candidates(texts, scratch.store(covers), min_match))
+    forms = Forms.of(items, sufficient, min_match, scratch)
+    covers = covers.union(_covers(_seeds(forms.items, min_match, coverage), min_match))
+    candidates = scratch.store(_candidates(texts, scratch.store(covers), min_match))
+    with_items, with_forms = candidates.where("item >= 0"), candidates.where("item < 0")
+    tiled_forms = scratch.store(_tiled(texts, forms.items, with_forms, min_match).select("key", "item", "covered"))
+    return scratch.store(with_items.union(forms.stand_ins(tiled_forms, with_items, coverage)))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, coverage: float) -> DataFrame:
@@ -101,11 +147,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, coverage: f
         raise ValueError("min_match must be positive, and coverage above 0 and at most 1")
     texts = docs.selectExpr(_ROW_KEY, "text")
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.expr("min(bigint(item_id)) AS item_id"))
-        items = scratch.store(items.withColumn("item", F.monotonically_increasing_id()))
-        seeds = scratch.store(_item_seeds(items, min_match, coverage, scratch))
-        tiled = _tiled(texts, items, scratch.store(_candidates(texts, seeds, min_match)), min_match)
-        covered = tiled.withColumn("coverage", F.expr("aggregate(tiles.length, 0, (a, b) -> a + b) / item_tokens"))
+        items = scratch.store(_items(benchmark))
+        tiled = _tiled(texts, items, _pairs(texts, items, min_match, coverage, scratch), min_match)
+        covered = tiled.withColumn("coverage", F.expr("covered / n_tokens"))
         return stored(covered.where(F.col("coverage") >= coverage), "benchmark-overlaps")
 
 
@@ -120,8 +164,8 @@ def contamination(
     is judged by its own text, whether its id is null or repeated. Other columns are ignored. No documents give no
     rows, and no items leave all documents clean.
     """
-    best = "min_by(struct(item_id, coverage, tiles), (-coverage, item_id IS NULL, item_id, tiles)) AS best"
-    found = _overlaps(docs, benchmark, min_match, coverage).groupBy("key").agg(F.count("*").alias("n"), F.expr(best))
+    best = "min_by(struct(item_id, coverage, tiles), (-coverage, item_id IS NULL, item_id, tiles))"
+    found = _overlaps(docs, benchmark, min_match, coverage).groupBy("key").agg(*named(n="sum(n_items)", best=best))
     judged = docs.selectExpr(_ROW_KEY).join(stored(found, "contaminated"), "key", "left")
     return judged.selectExpr("key.doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "best.*")
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from morrowcast.llm import queries
+from morrowcast.llm import decontamination, queries
 from morrowcast.llm.decontamination import contamination, drop_contaminated
 from morrowcast.llm.tiling import Windows, greedy_tiles
 from morrowcast.llm.words import mix
@@ -65,6 +65,32 @@ def test_the_joins_lose_no_pair_that_tiling_everything_finds(spark, coverage):
     assert bag(judged, "doc_id", "contaminated", "n_items", "item_id", "coverage") == expected
 
 
+def test_items_that_are_mostly_template_are_tiled_together_and_all_counted(spark, monkeypatch):
+    opening, closing = prose(8, "opening"), prose(6, "closing")
+    questions = [prose(6 + n % 14, f"question {n}") for n in range(56)]
+    items = [f"{opening} {question} {closing}" for question in questions]
+    texts = [f"{closing} {prose(3, f'd{n}')} {opening}" for n in range(20)]
+    texts += [opening, closing, questions[3], items[0], items[13], f"{items[0]} {items[14]}", prose(20, "clean")]
+    texts += [f"{opening} {prose(2, 'aside')} {' '.join(items[n].split()[5:17])} {closing}" for n in (0, 14, 27)]
+    tiled, n_pairs = decontamination._tiled, []
+
+    def counted(texts, items, candidates, min_match):
+        n_pairs.append(candidates.count())
+        return tiled(texts, items, candidates, min_match)
+
+    monkeypatch.setattr(decontamination, "_tiled", counted)
+    judged = contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).collect()
+    assert len(judged) == len(texts) and sum(n_pairs) < 3 * len(texts) < sum(row.n_items for row in judged) / 5
+    for row in judged:
+        hits = []
+        for item_id, ours in enumerate(re.findall(r"\w+", item) for item in items):
+            tiles = plain_tiles(ours, re.findall(r"\w+", texts[row.doc_id]), 4)
+            if (share := sum(length for *_, length in tiles) / len(ours)) >= 0.5:
+                hits.append((-share, item_id, tiles))
+        assert row.n_items == len(hits) and row.contaminated == bool(hits)
+        assert not hits or (-row.coverage, row.item_id, [*map(tuple, row.tiles)]) == min(hits)
+
+
 def test_reordered_and_restyled_leaks_go_and_odd_rows_stay(spark):
     first, second, third = (prose(6, part) for part in "abc")
     item = f"{first} {second} {third}"
