@@ -23,6 +23,7 @@ from morrowcast.runtime import task_count
 from morrowcast.sources.scratch import Scratch
 
 _NO_SCORE = np.iinfo(np.int64).min
+_OUT_OF_REACH = np.iinfo(np.int64).max
 
 # So many anchors and rows give a matrix of scores that stays in the processor's cache.
 _ANCHORS_AT_ONCE = 32
@@ -80,45 +81,47 @@ class _Tile:
         return (slice(start, start + _ANCHORS_AT_ONCE) for start in range(0, len(self.anchor_ids), _ANCHORS_AT_ONCE))
 
     def best(
-        self, anchors: slice, rows: np.ndarray, count: int, eligible: Callable[[np.ndarray, np.ndarray], np.ndarray]
+        self, anchors: slice, rows: np.ndarray, same_label: bool, count: int, lowest: np.ndarray, highest: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` highest scores among ``rows`` and their ids. ``eligible(scores, rows)`` blanks out others."""
-        values, ids = [], []
+        """Per anchor and window, the ``count`` highest scores of other ``rows`` and their ids; spare places score less.
+
+        A row must beat a window's last winner to enter it, so after the first few, almost no row is ranked at all.
+        """
+        values = (lowest - 1).repeat(count, -1)
+        ids = np.zeros_like(values)
         for some in np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
             unbroken = slice(some[0], some[-1] + 1) if some[-1] - some[0] < len(some) else some
             scores = self._system.inner_products(self._anchor_residues[:, anchors], self._row_residues[:, unbroken])
-            found, places = _highest(eligible(scores, some), count)
-            values.append(found)
-            ids.append(self.row_ids[some[places]])
-        found, places = _highest(np.concatenate(values, -1), count)
-        return found, np.take_along_axis(np.concatenate(ids, -1), places, -1)
+            hopeful = np.flatnonzero((scores > values[:, :, -1:].min(axis=1)).any(axis=0))
+            some, scores = some[hopeful], scores[:, None, hopeful].astype(np.int64)
+            related = self.row_labels[some] == self.anchor_labels[anchors, None, None]
+            eligible = (related == same_label) & (self.row_ids[some] != self.anchor_ids[anchors, None, None])
+            entering = eligible & (scores > values[:, :, -1:]) & (scores <= highest)
+            if len(entrants := np.flatnonzero(entering.any(axis=(0, 1)))):
+                offered = np.where(entering[:, :, entrants], scores[:, :, entrants], _NO_SCORE)
+                values, places = _highest(np.concatenate([values, offered], -1), count)
+                offered_ids = np.broadcast_to(self.row_ids[some[entrants]], offered.shape)
+                ids = np.take_along_axis(np.concatenate([ids, offered_ids], -1), places, -1)
+        return values, ids
 
 
 def _positives_in(tile: _Tile, batch: slice, mining: Mining) -> list[np.ndarray]:
-    ids, labels = tile.anchor_ids[batch, None], tile.anchor_labels[batch, None]
-
-    def eligible(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.where((tile.row_labels[rows] == labels) & (tile.row_ids[rows] != ids), scores, _NO_SCORE)
-
+    ids, labels = tile.anchor_ids[batch, None, None], tile.anchor_labels[batch]
     related = np.flatnonzero((tile.row_labels >= labels.min()) & (tile.row_labels <= labels.max()))
     if not len(related):
         return [related] * 3
-    scores, positives = tile.best(batch, related, mining.positives, eligible)
-    return [column[scores != _NO_SCORE] for column in np.broadcast_arrays(ids, positives, scores)]
+    lowest, highest = np.full_like(ids, _NO_SCORE + 1), np.full_like(ids, _OUT_OF_REACH)
+    scores, positives = tile.best(batch, related, True, mining.positives, lowest, highest)
+    return [column[scores >= lowest] for column in np.broadcast_arrays(ids, positives, scores)]
 
 
 def _negatives_in(tile: _Tile, batch: slice, mining: Mining) -> list[np.ndarray]:
-    ids, labels = tile.anchor_ids[batch, None, None], tile.anchor_labels[batch, None]
+    ids = tile.anchor_ids[batch, None, None]
     positives, ceilings = (as_matrix(tile.anchors[name][batch])[:, :, None] for name in ("positives", "ceilings"))
     lowest, highest = mining.window(ceilings)
-
-    def eligible(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        scores[tile.row_labels[rows] == labels] = _NO_SCORE
-        return np.where(scores[:, None] <= highest, scores[:, None], _NO_SCORE)
-
-    scores, negatives = tile.best(batch, np.arange(len(tile.row_ids)), mining.negatives, eligible)
-    inside = (ceilings != _NO_SCORE) & (scores >= lowest)
-    return [column[inside] for column in np.broadcast_arrays(ids, positives, negatives, ceilings, scores)]
+    lowest[(ceilings == _NO_SCORE) | (lowest > highest)] = _OUT_OF_REACH
+    scores, negatives = tile.best(batch, np.arange(len(tile.row_ids)), False, mining.negatives, lowest, highest)
+    return [column[scores >= lowest] for column in np.broadcast_arrays(ids, positives, negatives, ceilings, scores)]
 
 
 @dataclass(frozen=True)

@@ -48,25 +48,38 @@ class ResidueSystem:
 
         With M the product of the primes, the result is the sum of ``digit * M / prime`` less a multiple of M. It lies
         within M / 4 of zero, so rounding the sum of ``digit / prime`` gives that multiple, sign included, and the sum
-        may wrap around 64 bits on its way (the explicit Chinese remainder theorem of Bernstein and Sorenson 2007).
+        may wrap around on its way (the explicit Chinese remainder theorem of Bernstein and Sorenson 2007). The result
+        has 32 bits if M / 4 fits into them, and else 64.
         """
         modulus, shape = math.prod(self.primes), (left.shape[1], right.shape[1])
-        total, turns = np.zeros(shape, np.int64), np.zeros(shape, np.float32)
+        whole = np.int32 if modulus < 2**33 else np.int64
+        total, turns = np.zeros(shape, whole), np.zeros(shape, np.float32)
         for prime, ours, theirs in zip(self.primes, left, right):
             cofactor = modulus // prime
-            scaled, digits = _reduced(ours * pow(cofactor, -1, prime), prime), np.zeros(shape, np.float32)
-            for start in range(0, ours.shape[1], _TERMS_AT_ONCE):
-                terms = slice(start, start + _TERMS_AT_ONCE)
-                digits = _reduced(digits + scaled[:, terms] @ theirs[:, terms].T, prime)
-            total += digits.astype(np.int64) * _wrapped(cofactor)
-            turns += digits * (1 / prime)
-        return total - np.rint(turns).astype(np.int64) * _wrapped(modulus)
+            digits = _product(_reduced(ours * pow(cofactor, -1, prime), prime), theirs, prime)
+            total += _times(digits, cofactor, whole)
+            turns += np.multiply(digits, 1 / prime, out=digits)
+        total -= _times(np.rint(turns, out=turns), modulus, whole)
+        return total
 
 
 def _reduced(values: np.ndarray, prime: int) -> np.ndarray:
-    values -= prime * np.rint(values * (1 / prime))
+    multiples = values * (1 / prime)
+    values -= np.multiply(np.rint(multiples, out=multiples), prime, out=multiples)
     return values
 
 
-def _wrapped(number: int) -> np.int64:
-    return np.int64((number + 2**63) % 2**64 - 2**63)
+def _product(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:
+    """The inner products modulo ``prime``, reduced again before any sum can outgrow single precision."""
+    digits = _reduced(left[:, :_TERMS_AT_ONCE] @ right[:, :_TERMS_AT_ONCE].T, prime)
+    for start in range(_TERMS_AT_ONCE, left.shape[1], _TERMS_AT_ONCE):
+        terms = slice(start, start + _TERMS_AT_ONCE)
+        digits = _reduced(digits + left[:, terms] @ right[:, terms].T, prime)
+    return digits
+
+
+def _times(values: np.ndarray, factor: int, whole: type) -> np.ndarray:
+    """Whole numbers times a factor of any size, wrapping around in the type ``whole``."""
+    products = values.astype(whole)
+    products *= np.uint64(factor % 2**64).astype(whole)
+    return products
