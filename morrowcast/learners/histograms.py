@@ -41,6 +41,25 @@ def _rounded(values: np.ndarray) -> np.ndarray:
     return np.rint(values * _GRADIENT_STEPS) / _GRADIENT_STEPS
 
 
+def uniform_draws(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """For each salt, a number in [0, 1) per row."""
+    return (scramble(keys ^ salts[:, None]) >> 11) / 2.0**53
+
+
+def derivatives(label: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's gradient, packed with its count, and the loss's second derivative."""
+    proba = sigmoid(log_odds)
+    return _rounded(label - proba) + _ONE_ROW, _rounded(proba * (1 - proba))
+
+
+def unpacked(packed: np.ndarray) -> np.ndarray:
+    """The counts and the gradient sums in a block's sums of packed gradients."""
+    sums = np.empty((2, *packed.shape))
+    np.rint(packed * (1 / _ONE_ROW), out=sums[0])
+    np.subtract(packed, sums[0] * _ONE_ROW, out=sums[1])
+    return sums
+
+
 class BinnedRows:
     """A block's rows and where they stand in a batch of growing trees. An *entry* is one row in one tree."""
 
@@ -57,21 +76,12 @@ class BinnedRows:
         key = scramble(bins @ scramble(np.arange(1, edges.shape[1] + 1)) + block.day.astype(np.uint64))
         return cls(bins, block.label.astype(np.uint8), key)
 
-    def unplanted(self) -> BinnedRows:
-        """The same rows and log-odds, to plant trees in without keeping their entries here."""
-        rows = BinnedRows(self.bins, self.label, self.key)
-        rows.log_odds = self.log_odds
-        return rows
-
-    def _uniform(self, salts: np.ndarray) -> np.ndarray:
-        return (scramble(self.key ^ salts[:, None]) >> 11) / 2.0**53
-
     def start_boosting(self, n_settings: int, log_odds: float) -> None:
         self.log_odds = np.full((n_settings, len(self.label)), log_odds)
 
     def bootstrap(self, salts: np.ndarray) -> np.ndarray:
         """How often the tree of each salt draws each row: a Poisson number of times."""
-        return _POISSON_CDF.searchsorted(self._uniform(salts))
+        return _POISSON_CDF.searchsorted(uniform_draws(self.key, salts))
 
     def plant(self, node: np.ndarray, row: np.ndarray) -> None:
         """Start a forest's trees or subtrees with these entries."""
@@ -84,10 +94,10 @@ class BinnedRows:
 
     def plant_boosted(self, salt: np.ndarray, settings: np.ndarray, shares: np.ndarray, columns: np.ndarray) -> None:
         """One tree per setting on the residuals of its share of the rows. Splits choose among ``columns``."""
-        self._node, self._row = np.nonzero(self._uniform(salt) < shares[:, None])
-        proba = sigmoid(self.log_odds[settings[self._node], self._row])
-        self._weight, self._offered = _rounded(self.label[self._row] - proba) + _ONE_ROW, self.bins[:, columns].copy()
-        self._curvature = self._node * len(self.label) + self._row, _rounded(proba * (1 - proba))
+        self._node, self._row = np.nonzero(uniform_draws(self.key, salt) < shares[:, None])
+        self._weight, curvature = derivatives(self.label[self._row], self.log_odds[settings[self._node], self._row])
+        self._offered = self.bins[:, columns].copy()
+        self._curvature = self._node * len(self.label) + self._row, curvature
 
     def descend(self, column: np.ndarray, cut: np.ndarray, left_child: np.ndarray) -> None:
         """Move the entries of each node of the level to its children. Those of a node with child -2 are done."""
@@ -96,13 +106,8 @@ class BinnedRows:
         going = np.flatnonzero(node >= 0)
         self._node, self._row, self._weight = node.take(going), self._row.take(going), self._weight.take(going)
 
-    def histograms(
-        self, level_size: int, nodes: np.ndarray, columns: np.ndarray | None = None, curved: bool = False
-    ) -> np.ndarray:
-        """For ``nodes`` of the level, the count and gradient sum in or below each bin of all or their ``columns``.
-
-        If ``curved``, the sum of the loss's second derivative follows. That needs a batch of one boosted tree.
-        """
+    def histograms(self, level_size: int, nodes: np.ndarray, columns: np.ndarray | None = None) -> np.ndarray:
+        """For ``nodes`` of the level, the count and gradient sum in or below each bin of all or their ``columns``."""
         slots = np.full(level_size, -1)
         slots[nodes] = np.arange(len(nodes))
         slot, row, weight = slots.take(self._node), self._row, self._weight
@@ -116,16 +121,8 @@ class BinnedRows:
         shape = (len(nodes), bins.shape[1], BINS)
         cells = np.arange(0, math.prod(shape), BINS).reshape(shape[:2]).take(slot, axis=0)
         cells += bins
-
-        def summed(values: np.ndarray) -> np.ndarray:
-            return np.bincount(cells.ravel(), values.repeat(shape[1]), math.prod(shape)).reshape(shape).cumsum(axis=2)
-
-        packed, sums = summed(weight), np.empty((2 + curved, *shape))
-        np.rint(packed * (1 / _ONE_ROW), out=sums[0])
-        np.subtract(packed, sums[0] * _ONE_ROW, out=sums[1])
-        if curved:
-            sums[2] = summed(np.bincount(*self._curvature).take(row))
-        return sums
+        packed = np.bincount(cells.ravel(), weight.repeat(shape[1]), math.prod(shape))
+        return unpacked(packed.reshape(shape).cumsum(axis=2))
 
     def curvatures(self, leaves: np.ndarray, n_nodes: int) -> np.ndarray:
         """The loss's second derivative summed over the drawn rows of each leaf, given the ``leaves`` of all rows."""

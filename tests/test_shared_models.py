@@ -19,8 +19,9 @@ from morrowcast.learners.preparation import fit_preparation
 from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.operators import mllib
 from morrowcast.operators.market import price_history
-from morrowcast.operators.panel import Layout, Panel, calendar_folds
-from morrowcast.operators.panel_cuts import BinnedFolds
+from morrowcast.operators.panel import Layout, Panel, calendar_folds, unpickled
+from morrowcast.operators.panel_boosting import boost_in_passes
+from morrowcast.operators.panel_cuts import BinnedFolds, TreeFit
 from morrowcast.operators.panel_fitting import fit_models, fit_shared, prepared_samples
 from morrowcast.operators.search import plan_trials, rank_trials, run_trials, sampled_points
 from morrowcast.operators.shared import Grove
@@ -112,9 +113,9 @@ def uncut(spark, finely_cut, rows):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """Gains an entry for every Spark pass that looks for cuts."""
+    """Gains the stored blocks of every Spark pass that looks for cuts."""
     made, cuts_for = [], BinnedFolds.cuts_for
-    monkeypatch.setattr(BinnedFolds, "cuts_for", lambda *arguments: made.append(1) or cuts_for(*arguments))
+    monkeypatch.setattr(BinnedFolds, "cuts_for", lambda *arguments: made.append(arguments[0]) or cuts_for(*arguments))
     return made
 
 
@@ -153,6 +154,18 @@ def test_passes_over_many_blocks_grow_the_very_trees_of_one_task(finely_cut, unc
         assert len(passes) == min(too_large, params["depth"])
 
 
+def test_trials_of_any_size_share_passes_and_finished_ones_are_no_longer_stored(finely_cut, rows, passes):
+    changes = {"trees": 1, "leaves": 300, "depth": 12, "leaf_size": 1}, {"trees": 9, "depth": 2, "row_share": 0.6}
+    settings = [DEFAULTS.models.boosted.params | change for change in changes]
+    ((wide, long),) = boost_in_passes(finely_cut.panel, [TreeFit.of(finely_cut, "boosted", settings)])
+    for params, ensemble in zip(settings, (wide, long)):
+        ours = nodes_of(Model("boosted", finely_cut.preparation, ensemble))
+        alone = nodes_of(grown_without_spark(finely_cut, rows, "boosted", params))
+        pd.testing.assert_frame_equal(ours, alone, check_exact=True)
+    assert len(wide.trees.value) > 256 and len(passes) == 9 * 2
+    assert {tuple(block.log_odds) for _, block in unpickled(passes[-1].blocks.toArrow().to_batches())} == {(1,)}
+
+
 def test_the_network_does_not_depend_on_the_layout(finely_cut, uncut, rows):
     params = DEFAULTS.models.network.params | {"rate": 0.1, "max_epochs": 5, "stop_on": "auc"}
     in_passes, in_task = (fitted_whole(sample, "network", params) for sample in (finely_cut, uncut))
