@@ -45,7 +45,7 @@ class Forms(NamedTuple):
         return cls(scratch.store(forms), scratch.store(outlined.selectExpr("item", "form", place)))
 
     def stand_ins(self, tiled: DataFrame, candidates: DataFrame, coverage: float) -> DataFrame:
-        """Per ``key`` and form, the best-covered ``item`` and the ``n_items`` that reach ``coverage`` by the form alone.
+        """Per ``key`` and form, the best-covered ``item`` and the ``n_items`` that the form alone covers enough.
 
         ``tiled`` has the tokens ``covered`` of each form. A document's own ``candidates`` are tiled one by one, so
         they are neither counted nor chosen here.
