@@ -1,4 +1,7 @@
-"""Auditing files against their recorded SHA-256 digests. Only digests are shuffled, never contents."""
+"""Auditing files against their recorded SHA-256 digests.
+
+Files are rows of :func:`morrowcast.sources.raw_files.digested`. Only digests are shuffled, never contents.
+"""
 
 from __future__ import annotations
 
@@ -25,7 +28,7 @@ def judge_deliveries(files: DataFrame, manifest: DataFrame, series: DataFrame) -
     keys = [SERIES, "dataset"]
     found = (
         files.where(F.col("path").endswith(".csv"))
-        .select(SERIES, "path", dataset_of(F.col("content")).alias("dataset"), F.sha2("content", 256).alias("digest"))
+        .select(SERIES, "path", dataset_of(F.col("head")).alias("dataset"), F.col("sha256").alias("digest"))
         .groupBy(*keys)
         .agg(*named(n_files="count(*)", sha256="IF(count(*) = 1, max(digest), NULL)", path="max(path)"))
     )
@@ -45,7 +48,7 @@ def judge_deliveries(files: DataFrame, manifest: DataFrame, series: DataFrame) -
 
 def audit(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per series of the manifest: whether some file of it has each recorded digest, null where none is recorded."""
-    sizes = named(digest="sha2(content, 256)", files="1L", bytes="bigint(octet_length(content))")
+    sizes = named(digest="sha256", files="1L", bytes="length")
     claims = manifest.select(SERIES, *named(digest="recorded", **{name: f"dataset = '{name}'" for name in SIGNATURES}))
     digests = (
         files.select(SERIES, *sizes)

@@ -24,6 +24,7 @@ from morrowcast.runtime import together
 from morrowcast.settings import DEFAULTS, Settings
 from morrowcast.sources.deliveries import scan_files
 from morrowcast.sources.folders import Folder
+from morrowcast.sources.raw_files import digested
 from morrowcast.sources.tables import EVENT_VALUES
 from morrowcast.sources.workspace import Workspace
 
@@ -53,10 +54,8 @@ def _stage(workspace: Workspace, work: Callable[[Workspace], DataFrame], *depend
 
 
 def _file_digests(workspace: Workspace, folder: str) -> DataFrame:
-    files = scan_files(workspace.spark, folder)
-    return files.select(
-        SERIES, F.substring_index("path", "/", -1).alias("name"), F.sha2("content", 256).alias("sha256")
-    )
+    files = digested(scan_files(workspace.spark, folder))
+    return files.select(SERIES, F.substring_index("path", "/", -1).alias("name"), "sha256")
 
 
 def _raw_tables(loaded: Workspace) -> tuple[DataFrame, DataFrame]:
