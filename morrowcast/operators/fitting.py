@@ -27,7 +27,7 @@ from morrowcast.learners.model import LEARNERS, Learner, Model
 from morrowcast.learners.preparation import Preparation, fit_preparation
 from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.learners.scores import SCORES
-from morrowcast.operators.groups import Chunk, as_block, columns_of, packed, per_pair
+from morrowcast.operators.groups import Chunk, as_block, columns_of, packed, per_pair, placed
 from morrowcast.operators.search import plan_trials, run_trials
 from morrowcast.operators.splits import RANGE_COLUMNS, has_both_labels, is_development, tuning_folds
 from morrowcast.runtime import task_count
@@ -98,19 +98,19 @@ class Fitter:
                 yield fit | self._prepare(days[fit["train_start"] : fit["train_end"]]).described(self.features)
 
         added = "feature string, clip_low double, clip_high double, center double, divisor double"
-        return self._run(rows, fits, step, added)
+        return self._run(self._days(rows), fits, step, added)
 
     def scores(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
         """Per fit, the ``score`` on its test rows, as named by ``Validation.scoring``."""
-        return self._run(rows, fits, self._scores, _ADDED["scores"])
+        return self._run(self._days(rows), fits, self._scores, _ADDED["scores"])
 
     def predictions(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
         """Per fit, one row for each test day with its ``label`` and ``proba``."""
-        return self._run(rows, fits, self._predictions, _ADDED["predictions"], without=["params"])
+        return self._run(self._days(rows), fits, self._predictions, _ADDED["predictions"], without=["params"])
 
     def models(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
         """Per fit, the model in the layout of the registry, with ``n_train`` and a network's training ``epochs``."""
-        return self._run(rows, fits, self._models, _ADDED["models"])
+        return self._run(self._days(rows), fits, self._models, _ADDED["models"])
 
     def several(self, rows: DataFrame, **fits: DataFrame) -> list[DataFrame]:
         """The stored ``scores``, ``predictions`` and ``models`` of these fits, for one shuffle of the rows."""
@@ -124,21 +124,26 @@ class Fitter:
 
         marked = (table.withColumn(_KIND, F.lit(kind)) for kind, table in fits.items())
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
-        results = stored(self._run(rows, merged, step, ", ".join(_ADDED[kind] for kind in fits)), "fits")
+        results = stored(self._run(self._days(rows), merged, step, ", ".join(_ADDED[kind] for kind in fits)), "fits")
         return [
             results.where(F.col(_KIND) == kind).select(*table.drop(*RANGE_COLUMNS).columns, *added[kind])
             for kind, table in fits.items()
         ]
 
     def search(self, rows: DataFrame, lines: DataFrame, candidates: Sequence[str]) -> DataFrame:
-        """Tune the candidates on the development folds of each timeline; one row per trial and fold scored."""
+        """Tune the candidates on the development folds of each timeline; one row per trial and fold scored.
+
+        The development days are shuffled once. Each step of the search then sends only its pending fits to them.
+        """
         ranges = tuning_folds(self.settings.validation).table(lines)
         development = rows.where(is_development(self.settings.validation))
+        with placed(self._days(development), [SERIES, _LANE], self.tasks_per_core) as days:
 
-        def score(pending: DataFrame) -> DataFrame:
-            return self.scores(development, pending.join(ranges, [SERIES, "fold_no"]))
+            def score(pending: DataFrame) -> DataFrame:
+                fits = pending.join(ranges, [SERIES, "fold_no"])
+                return self._run(days, fits, self._scores, _ADDED["scores"], is_placed=True)
 
-        return run_trials(lines, [SERIES], plan_trials(candidates, self.settings), score, self.settings)
+            return run_trials(lines, [SERIES], plan_trials(candidates, self.settings), score, self.settings)
 
     def learning_curves(self, rows: DataFrame, lines: DataFrame) -> DataFrame:
         """Training and test scores over the development folds, for growing shares of the history.
@@ -221,21 +226,26 @@ class Fitter:
                     for number, fit in alike:
                         yield number, fit, Model(candidate, preparation, estimator)
 
+    def _days(self, rows: DataFrame) -> DataFrame:
+        """The packed rows, once for each lane."""
+        return packed(rows, self.features, "label").withColumn(_LANE, F.expr(f"explode(sequence(0, {self.lanes - 1}))"))
+
     def _run(
         self,
-        rows: DataFrame,
+        days: DataFrame,
         fits: DataFrame,
         step: Callable[[pa.Table, Block], Iterator[Chunk]],
         added: str,
         without: Sequence[str] = (),
+        is_placed: bool = False,
     ) -> DataFrame:
         given = fits.columns
         shared_work = [name for name in ("train_start", "train_end", "candidate") if name in given]
         assigned = fits.withColumn(_LANE, F.expr(f"int(pmod(xxhash64({', '.join(shared_work)}), {self.lanes}))"))
-        days = packed(rows, self.features, "label").withColumn(_LANE, F.expr(f"explode(sequence(0, {self.lanes - 1}))"))
         carried = [name for name in given if name not in (SERIES, *RANGE_COLUMNS, *without)]
 
         def apply(table: pa.Table, series_days: pa.Table) -> Iterator[Chunk]:
             return step(table, as_block(series_days))
 
-        return per_pair(assigned, days, [SERIES, _LANE], apply, added, carried, self.tasks_per_core).drop(_LANE)
+        results = per_pair(assigned, days, [SERIES, _LANE], apply, added, carried, self.tasks_per_core, is_placed)
+        return results.drop(_LANE)

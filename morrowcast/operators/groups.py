@@ -6,11 +6,13 @@ are repeated. The group's keys are added to every output row, and NaN comes back
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,6 +109,21 @@ def per_group(
     return spread(rows, *keys).groupBy(*keys).applyInArrow(apply, output)
 
 
+@contextmanager
+def placed(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> Iterator[DataFrame]:
+    """``rows`` shuffled once and kept on the executors' disks, to be the right side of many a :func:`per_pair`.
+
+    What a lost executor held is computed again from ``rows``.
+    """
+    kept = spread(rows, *keys, tasks_per_core=tasks_per_core).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on the partitioning of a cached table only once that is computed.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def per_pair(
     left: DataFrame,
     right: DataFrame,
@@ -115,10 +132,12 @@ def per_pair(
     added: str,
     carried: Sequence[str] = (),
     tasks_per_core: int = 1,
+    is_placed: bool = False,
 ) -> DataFrame:
     """Run ``step`` on each group of ``left`` with the matching, possibly empty, group of ``right``.
 
-    Unlike a join, this sends a large right row, such as a model, once per group and not once per left row.
+    Unlike a join, this sends a large right row, such as a model, once per group and not once per left row. If
+    ``right`` ``is_placed`` by the same keys and tasks, only ``left`` is shuffled.
     """
     ship_package(left.sparkSession)
     output = _output(left, [*keys, *carried], added)
@@ -128,6 +147,7 @@ def per_pair(
         return as_table(_keyed(keys, key, step(ours, theirs)) if ours.num_rows else [], schema)
 
     # Renaming to the same names gives the right side columns of its own when both sides stem from one table.
-    sides = (left, right.toDF(*right.columns))
-    ours, theirs = (spread(side, *keys, tasks_per_core=tasks_per_core).groupBy(*keys) for side in sides)
-    return ours.cogroup(theirs).applyInArrow(apply, output)
+    renamed = right.toDF(*right.columns)
+    ours = spread(left, *keys, tasks_per_core=tasks_per_core)
+    theirs = renamed if is_placed else spread(renamed, *keys, tasks_per_core=tasks_per_core)
+    return ours.groupBy(*keys).cogroup(theirs.groupBy(*keys)).applyInArrow(apply, output)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from morrowcast.columns import BASELINES, CANDIDATES, FEATURES, MODELS
 from morrowcast.learners.model import Naive
 from morrowcast.operators.fitting import Fitter
-from morrowcast.operators.groups import packed
+from morrowcast.operators.groups import packed, per_pair, placed
 from morrowcast.operators.scoring import score
 from morrowcast.operators.splits import refit_windows, single_holdout, timelines
 from morrowcast.plans import training
@@ -164,6 +164,21 @@ def test_a_learner_of_ones_own_sees_only_the_training_rows(spark):
     ]
 
 
+def test_placed_rows_meet_their_groups_without_being_shuffled_again(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS series_id", "id AS value")
+    asking = spark.range(5, 12).toDF("series_id")
+
+    def total(_, theirs):
+        yield {"total": sum(theirs["value"].to_pylist())}
+
+    with placed(rows, ["series_id"], 3) as kept:
+        totals = per_pair(asking, kept, ["series_id"], total, "total bigint", tasks_per_core=3, is_placed=True)
+        above_the_cache, _ = totals._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")
+        assert above_the_cache.count("Exchange") == 1
+        assert dict(totals.collect()) == {n: sum(range(n, 1000, 10)) if n < 10 else 0 for n in range(5, 12)}
+    assert not kept.storageLevel.useDisk
+
+
 def test_training_stores_everything_and_tunes_on_the_past_only(workspace_with):
     rows = pd.concat(
         [made_up.feature_rows(1, 420, 100), made_up.feature_rows(2, 8, 30), made_up.feature_rows(3, 90, 0)]
