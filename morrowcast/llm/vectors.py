@@ -37,12 +37,12 @@ class FixedPoint:
 def vectors_of(rows: DataFrame, *others: str) -> tuple[DataFrame, int]:
     """Just ``vec_id``, the ``others`` and the ``embedding`` as ``vector``, and the vectors' common width.
 
-    A vector with a null or non-finite component becomes null. Shorter vectors are filled up with zeros.
+    A vector with a null or non-finite component becomes null. The others are filled up with zeros to the longest.
     """
     # NaN counts as the largest number, and a search that finds nothing among nulls gives null.
     finite = "coalesce(array_max(embedding), 0) < double('inf') AND NOT array_contains(embedding, float('-inf'))"
     chosen = rows.selectExpr("bigint(vec_id) AS vec_id", *others, f"IF({finite}, embedding, NULL) AS vector")
-    width = rows.selectExpr("max(array_size(embedding))").first()[0] or 1
+    width = chosen.selectExpr("max(array_size(vector))").first()[0] or 1
     zero = f"cast(0 AS {chosen.schema['vector'].dataType.elementType.simpleString()})"
     return chosen.withColumn("vector", F.expr(f"vector || array_repeat({zero}, {width} - array_size(vector))")), width
 

@@ -18,7 +18,7 @@ from morrowcast.llm import queries
 from morrowcast.llm.embedding_duplicates import Comparison, embedding_groups
 from morrowcast.llm.hard_negatives import Mining, mine_hard_negatives
 from morrowcast.llm.residues import ResidueSystem
-from morrowcast.llm.vectors import FixedPoint
+from morrowcast.llm.vectors import FixedPoint, vectors_of
 from morrowcast.llm.whitening import whiten
 from tests.llm.corpus import bag, smallest_reachable, table, with_clashes
 
@@ -212,6 +212,12 @@ def test_the_whitening_query_equals_a_plain_fit(spark, data_dir):
     assert_equal_up_to_signs(found.whitened.to_numpy().reshape(-1, 8), whitened)
 
 
+def test_a_long_unusable_vector_does_not_widen_the_others(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [3.0], 0), (3, [math.nan] * 50_000, 0), (4, [None] * 50_000, 0)]
+    vectors, width = vectors_of(embeddings(spark, rows))
+    assert width == 2 and dict(vectors.collect()) == {1: [1.0, 2.0], 2: [3.0, 0.0], 3: None, 4: None}
+
+
 def test_no_embeddings_give_no_rows(spark, tmp_path):
     nothing = embeddings(spark, [])
     nothing.write.parquet(f"{tmp_path}/embeddings.parquet")
