@@ -17,7 +17,7 @@ from morrowcast.learners.model import Model
 from morrowcast.learners.network import fit_network
 from morrowcast.learners.preparation import fit_preparation
 from morrowcast.learners.sample import Block, LocalSample
-from morrowcast.operators import mllib
+from morrowcast.operators import mllib, panel_trees
 from morrowcast.operators.market import price_history
 from morrowcast.operators.panel import Layout, Panel, calendar_folds, unpickled
 from morrowcast.operators.panel_boosting import boost_in_passes
@@ -154,6 +154,16 @@ def test_passes_over_many_blocks_grow_the_very_trees_of_one_task(finely_cut, unc
         assert len(passes) == min(too_large, params["depth"])
 
 
+def test_a_large_forest_is_finished_in_waves_whose_shuffles_are_let_go(finely_cut, rows, monkeypatch):
+    steps, finish = [], panel_trees.finish_forest
+    monkeypatch.setattr(panel_trees, "finish_forest", lambda fit, wave: steps.append(len(wave)) or finish(fit, wave))
+    monkeypatch.setattr(panel_trees, "release_unused", lambda _: steps.append("released"))
+    params = {"trees": 100, "depth": 4, "leaf_size": 20}
+    ours, alone = fitted_whole(finely_cut, "forest", params), grown_without_spark(finely_cut, rows, "forest", params)
+    pd.testing.assert_frame_equal(nodes_of(ours), nodes_of(alone), check_exact=True)
+    assert steps == [3, "released", 1, "released"]
+
+
 def test_trials_of_any_size_share_passes_and_finished_ones_are_no_longer_stored(finely_cut, rows, passes):
     changes = {"trees": 1, "leaves": 300, "depth": 12, "leaf_size": 1}, {"trees": 9, "depth": 2, "row_share": 0.6}
     settings = [DEFAULTS.models.boosted.params | change for change in changes]
