@@ -176,6 +176,18 @@ def test_trials_of_any_size_share_passes_and_finished_ones_are_no_longer_stored(
     assert {tuple(block.log_odds) for _, block in unpickled(passes[-1].blocks.toArrow().to_batches())} == {(1,)}
 
 
+def test_trials_on_a_fold_whose_bins_fit_a_task_need_no_passes(finely_cut, uncut, rows, passes):
+    changes = {"trees": 4, "leaves": 40, "leaf_size": 2}, {"trees": 9, "row_share": 0.6, "column_share": 0.55}
+    settings = [DEFAULTS.models.boosted.params | change for change in changes]
+    fit = TreeFit.of(finely_cut, "boosted", settings)
+    scores = panel_trees.tree_aucs(finely_cut.panel, [fit])
+    assert not passes and scores == panel_trees.tree_aucs(uncut.panel, [TreeFit.of(uncut, "boosted", settings)])
+    for params, ensemble in zip(settings, *panel_trees.boost(finely_cut.panel, [fit]), strict=True):
+        ours = nodes_of(Model("boosted", finely_cut.preparation, ensemble))
+        alone = nodes_of(grown_without_spark(finely_cut, rows, "boosted", params))
+        pd.testing.assert_frame_equal(ours, alone, check_exact=True)
+
+
 def test_the_network_does_not_depend_on_the_layout(finely_cut, uncut, rows):
     params = DEFAULTS.models.network.params | {"rate": 0.1, "max_epochs": 5, "stop_on": "auc"}
     in_passes, in_task = (fitted_whole(sample, "network", params) for sample in (finely_cut, uncut))
