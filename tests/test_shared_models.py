@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +20,7 @@ from morrowcast.learners.preparation import fit_preparation
 from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.operators import mllib, panel_trees
 from morrowcast.operators.market import price_history
-from morrowcast.operators.panel import Layout, Panel, calendar_folds, unpickled
+from morrowcast.operators.panel import Layout, Panel, calendar_folds, unpickled, whole_calendar
 from morrowcast.operators.panel_boosting import boost_in_passes
 from morrowcast.operators.panel_cuts import BinnedFolds, TreeFit
 from morrowcast.operators.panel_fitting import fit_models, fit_shared, prepared_samples
@@ -99,6 +100,15 @@ def test_rolling_windows_of_a_panel_are_prepared_like_one_block(spark, rows, cen
         assert_same(*(pd.DataFrame(fitted.described(FEATURES)) for fitted in (sample.preparation, alone)))
 
 
+def test_a_pass_holds_a_block_and_not_its_whole_partition(spark):
+    day, features = "date_from_unix_date(int(id % 100)) AS trade_date", (f"rand(1) AS {name}" for name in FEATURES)
+    frame = spark.range(120_000).selectExpr("id DIV 100 AS series_id", day, "double(id % 2) AS label", *features)
+    panel = Panel(frame, [whole_calendar(frame)], layout=Layout(min_partitions=1, block_rows=5000))
+    half = 60_000 * 8 * len(FEATURES)
+    totals = panel.total(lambda block: np.array([len(block), pa.total_allocated_bytes() > half]))
+    assert totals.tolist() == [120_000, 0]
+
+
 def fitted_whole(sample, candidate, params) -> Model:
     (shared,) = fit_shared(sample.panel, [sample], candidate, params)
     return shared.model if shared.nodes is None else replace(shared.model, estimator=Grove.of(shared.nodes.toArrow()))
