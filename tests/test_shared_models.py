@@ -20,7 +20,7 @@ from morrowcast.learners.preparation import fit_preparation
 from morrowcast.learners.sample import Block, LocalSample
 from morrowcast.operators import mllib, panel_trees
 from morrowcast.operators.market import price_history
-from morrowcast.operators.panel import Layout, Panel, calendar_folds, unpickled, whole_calendar
+from morrowcast.operators.panel import Layout, Panel, PanelSample, calendar_folds, unpickled, whole_calendar
 from morrowcast.operators.panel_boosting import boost_in_passes
 from morrowcast.operators.panel_cuts import BinnedFolds, TreeFit
 from morrowcast.operators.panel_fitting import fit_models, fit_shared, prepared_samples
@@ -207,6 +207,14 @@ def test_the_network_does_not_depend_on_the_layout(finely_cut, uncut, rows):
     assert np.abs(fewer_replicas.proba(x) - in_task.proba(x)).max() > 0.01
 
 
+def test_a_network_reads_and_prepares_its_rows_once_for_all_epochs(uncut, monkeypatch):
+    reads, dealt_to = [], Panel.dealt_to
+    monkeypatch.setattr(Panel, "dealt_to", lambda *arguments: reads.append(arguments) or dealt_to(*arguments))
+    sample = PanelSample(uncut.panel, uncut.fold, uncut.preparation)
+    (network,) = fit_network(sample, [DEFAULTS.models.network.params | {"max_epochs": 2}], 42)
+    assert len(network.history) == 2 and len(reads) == len(["trained", "held out"])
+
+
 def test_a_replica_meets_the_same_bounded_runs_wherever_its_rows_are_cut(monkeypatch):
     monkeypatch.setattr(samples, "RUN_ROWS", 10)
     keys = np.array(sorted(range(-40, 35), key=lambda key: key % 3))
