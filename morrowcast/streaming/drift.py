@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -35,8 +35,9 @@ def watch_drift(
     rules, current = settings.monitoring, current_verdicts(workspace)
     n_days = rules.reference_rows and max(rules.current_rows + rules.reference_rows, rules.min_rows)
 
-    def in_place(days: pd.DataFrame) -> pd.DataFrame:
-        return days.drop_duplicates(DAY).sort_values(DAY).tail(n_days or len(days))
+    def in_place(days: np.ndarray) -> np.ndarray:
+        _, firsts = np.unique(days[DAY], return_index=True)
+        return days.take(firsts[-(n_days or len(days)) :])
 
     def handle(batch: DataFrame, tag: str) -> None:
         tests = compare_windows(drift_windows(batch, rules), monitored(rules), rules)

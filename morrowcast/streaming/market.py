@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,8 +78,9 @@ def append_features(workspace: Workspace, prices: DataFrame, idle: timedelta = S
     its last day move to ``state/features`` until it returns. Events are read anew for each batch.
     """
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        return features.carry_on(advancing(rows), rows[REMEMBERED].sum())
+    def merge(rows: np.ndarray) -> np.ndarray:
+        days = features.carry_on(pd.DataFrame(advancing(rows)), rows[REMEMBERED].sum())
+        return np.rec.fromarrays([days[name] for name in rows.dtype.names], rows.dtype)
 
     sound = market.valid_prices(prices).select(*SERIES_DAY, "row_id", *features.INPUT_COLUMNS)
     continued = with_memory(sound, ["row_id"], merge, features.CARRIED_COLUMNS, features.WARM_UP_ROWS, idle)

@@ -7,16 +7,20 @@ ever too late.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from morrowcast.columns import DAY, SERIES, SERIES_DAY
 from morrowcast.runtime import materialize, ship_package, together
@@ -40,31 +44,81 @@ _HELD_BYTES = 64 << 20
 
 _TICKS_PER_IDLE_TIME = 8
 
+# Spark bounds what a stateful step sends at once by its rows alone, so a row has to stay small.
+_BUNDLE_BYTES = 4096
 
-def _first_arrivals(rows: pd.DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> pd.DataFrame:
-    return rows.sort_values(list(arrival)).drop_duplicates(list(keys))
 
-
-def _thinned(stream: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ()) -> DataFrame:
+def _thin(batches: Iterator[pa.RecordBatch], keys: Sequence[str], arrival: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Drop a partition's repeats of a key where they are read. Stateful operators would send a flood to one task."""
+
+    def firsts(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(gathered)
+        in_order = rows.select([*keys, *arrival]).to_pandas().sort_values(list(arrival))
+        return rows.take(in_order.drop_duplicates(list(keys)).index.to_numpy())
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(rows.nbytes for rows in held) > _HELD_BYTES:
+            held = [firsts(held)]
+            if held[0].nbytes > _HELD_BYTES / 2:
+                yield held.pop()
+    if held:
+        yield firsts(held)
+
+
+def _thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     ship_package(stream.sparkSession)
+    return stream.mapInArrow(partial(_thin, keys=keys, arrival=()), stream.schema)
 
-    def firsts(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(batches)
-        return rows.take(_first_arrivals(rows.select([*keys, *arrival]).to_pandas(), keys, arrival).index.to_numpy())
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(rows.nbytes for rows in held) > _HELD_BYTES:
-                held = [firsts(held)]
-                if held[0].nbytes > _HELD_BYTES / 2:
-                    yield held.pop()
-        if held:
-            yield firsts(held)
+class _Bundles:
+    """Carries a series' numeric rows as the bytes of NumPy records.
 
-    return stream.mapInArrow(thin, stream.schema)
+    Around a stateful step, Spark converts every column for every key, which costs far more than the step itself.
+    In a record, a missing fraction is NaN. A missing whole number is the largest one, and has a flag beside it.
+    """
+
+    def __init__(self, schema: pa.Schema) -> None:
+        types = {field.name: field.type.to_pandas_dtype() for field in schema if field.name != SERIES}
+        self._schema = schema
+        self._flags = {name: f"_no_{name}" for name, kind in types.items() if np.issubdtype(kind, np.integer)}
+        self.record = np.dtype([*types.items(), *((flag, bool) for flag in self._flags.values())])
+
+    def of(self, records: np.ndarray) -> list[bytes]:
+        data, size = records.tobytes(), max(_BUNDLE_BYTES // self.record.itemsize, 1) * self.record.itemsize
+        return [data[start : start + size] for start in range(0, len(data), size)]
+
+    def records(self, bundles: Iterable[bytes]) -> np.ndarray:
+        return np.frombuffer(bytearray().join(bundles), self.record)
+
+    def pack(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The ``bundle`` rows of each series. Columns that ``rows`` lack are 0."""
+        records = np.zeros(len(rows), self.record)
+        for name in set(rows.column_names) - {SERIES}:
+            values = rows[name]
+            if name in self._flags:
+                records[self._flags[name]] = values.is_null().to_numpy(zero_copy_only=False)
+                values = values.fill_null(np.iinfo(self.record[name]).max)
+            records[name] = values.to_numpy(zero_copy_only=False)
+        series = pc.dictionary_encode(rows[SERIES], null_encoding="encode")
+        numbers = series.indices.to_numpy()
+        ends = np.bincount(numbers).cumsum()
+        bundles = [self.of(own) for own in np.split(records.take(numbers.argsort(kind="stable")), ends[:-1])]
+        owners = series.dictionary.take(np.arange(len(bundles)).repeat(list(map(len, bundles))))
+        return pa.record_batch({SERIES: owners, "bundle": pa.array(chain.from_iterable(bundles), pa.binary())})
+
+    def unpack(self, bundled: pa.RecordBatch) -> pa.RecordBatch:
+        records = self.records(bundled["bundle"].to_pylist())
+        sizes = pc.binary_length(bundled["bundle"]).to_numpy() // self.record.itemsize
+
+        def column(name: str) -> pa.Array:
+            if name == SERIES:
+                return bundled[SERIES].take(np.arange(len(sizes)).repeat(sizes))
+            missing = records[self._flags[name]].copy() if name in self._flags else None
+            return pa.array(records[name].copy(), mask=missing, from_pandas=True)
+
+        return pa.record_batch({name: column(name) for name in self._schema.names})
 
 
 def _clocked(stream: DataFrame, idle: timedelta) -> DataFrame:
@@ -106,51 +160,66 @@ def first_sightings(
 def with_memory(
     stream: DataFrame,
     arrival: Sequence[str],
-    merge: Callable[[pd.DataFrame], pd.DataFrame],
+    merge: Callable[[np.ndarray], np.ndarray],
     columns: Sequence[str],
     n_days: int | None,
     idle: timedelta = SERIES_IDLE,
 ) -> DataFrame:
     """Pass on each series' new rows behind its remembered ones, so that batch operators can continue the series.
 
-    ``merge`` gets the remembered rows and then the new ones in ``arrival`` order, with days counted from 1970, and
-    returns those that stand, by day. Of its last ``n_days`` rows the numeric ``columns`` are remembered; it may fill
-    columns that the stream lacks. Other columns are 0 in remembered rows. A series without news passes on nothing.
+    ``merge`` gets NumPy records: the remembered rows and then the first new one of each day in ``arrival`` order, with
+    days counted from 1970. It returns those that stand, by day. Of its last ``n_days`` rows the numeric ``columns`` are
+    remembered; it may fill columns that the stream lacks. Other columns are 0 in remembered rows. A series without news
+    passes on nothing.
 
     A series that was ``idle`` for so long keeps only its last row, from which ``merge`` must be able to go on. The
     batches must go through :func:`parking`, which stores the other rows and brings them back while they are needed.
     """
-    numbered = _thinned(stream.withColumn(DAY, F.unix_date(DAY)), SERIES_DAY, arrival)
-    kept, flags = [DAY, *columns], (REMEMBERED, _LEAVING, _HAS_PARKED)
-    layout = dict.fromkeys(columns, "double") | dict(numbered.dtypes) | dict.fromkeys(flags, "boolean")
+    ship_package(stream.sparkSession)
+    numbered, kept = stream.withColumn(DAY, F.unix_date(DAY)), [DAY, *columns]
+    flags = dict.fromkeys((REMEMBERED, _LEAVING, _HAS_PARKED), "boolean")
+    layout = dict.fromkeys(columns, "double") | dict(numbered.dtypes) | flags
+    bundles = _Bundles(to_arrow_schema(StructType.fromDDL(ddl(layout))))
+    bundled, in_state = ddl({SERIES: layout[SERIES], "bundle": "binary"}), np.dtype([(name, float) for name in kept])
 
-    def combine(so_far: pd.DataFrame, more: pd.DataFrame) -> pd.DataFrame:
-        return _first_arrivals(pd.concat([so_far, more]), [DAY], arrival)
+    def first_arrivals(rows: np.ndarray) -> np.ndarray:
+        order = np.lexsort([rows[name] for name in reversed(arrival)]) if arrival else np.arange(len(rows))
+        _, firsts = np.unique(rows[DAY].take(order), return_index=True)
+        return rows.take(order.take(np.sort(firsts)))
+
+    def passed_on(key: tuple, rows: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({SERIES: key[0], "bundle": bundles.of(rows)})
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         days, parked_through = state.get if state.exists else (b"", None)
-        stored = np.frombuffer(days).reshape(-1, len(kept))
-        past = {name: np.zeros(len(stored), bool if name in flags else np.int8) for name in layout}
-        past |= dict(zip(kept, stored.T)) | {DAY: stored[:, 0].astype(int), REMEMBERED: np.ones(len(stored), bool)}
+        stored = np.frombuffer(days, in_state)
+        past = np.zeros(len(stored), bundles.record)
+        past[kept], past[REMEMBERED] = stored, True
         if state.hasTimedOut:
-            state.update((stored[-1].tobytes(), int(stored[-1, 0])))
-            yield pd.DataFrame(past | {SERIES: key[0], _LEAVING: True})
+            state.update((stored[-1:].tobytes(), int(past[DAY][-1])))
+            past[_LEAVING] = True
+            yield passed_on(key, past)
             return
-        arrived = reduce(combine, batches).sort_values(list(arrival))
-        both = {name: np.concatenate([past[name], arrived.get(name, np.zeros(len(arrived), bool))]) for name in layout}
-        rows = merge(pd.DataFrame(both | {SERIES: key[0], _HAS_PARKED: parked_through is not None}))
-        recent = rows[kept].to_numpy(float)[-(n_days or len(rows)) :]
-        if parked_through is not None and len(recent) == n_days and recent[0, 0] >= parked_through:
+        arrived = b""
+        for batch in batches:
+            arrived = first_arrivals(bundles.records([arrived, *batch["bundle"]])).tobytes()
+        both = bundles.records([past.tobytes(), arrived])
+        both[_HAS_PARKED] = parked_through is not None
+        rows = merge(both)
+        recent = rows[-(n_days or len(rows)) :][kept].astype(in_state)
+        if parked_through is not None and len(recent) == n_days and recent[DAY][0] >= parked_through:
             parked_through = None
         state.update((recent.tobytes(), parked_through))
-        state.setTimeoutTimestamp(int(arrived[_ARRIVED_MS].iloc[0]))
+        state.setTimeoutTimestamp(int(batch[_ARRIVED_MS].iat[0]))
         if not rows[REMEMBERED].all():
-            yield rows
+            yield passed_on(key, rows)
 
-    continued = _clocked(numbered, idle).groupBy(SERIES).applyInPandasWithState(
-        update, ddl(layout), "days binary, parked_through int", "append", GroupStateTimeout.EventTimeTimeout
+    sent = numbered.mapInArrow(lambda batches: map(bundles.pack, _thin(batches, SERIES_DAY, arrival)), bundled)
+    continued = _clocked(sent, idle).groupBy(SERIES).applyInPandasWithState(
+        update, bundled, "days binary, parked_through int", "append", GroupStateTimeout.EventTimeTimeout
     )
-    return continued.withColumn(DAY, F.date_from_unix_date(DAY))
+    rows = continued.mapInArrow(lambda batches: map(bundles.unpack, batches), ddl(layout))
+    return rows.withColumn(DAY, F.date_from_unix_date(DAY))
 
 
 def parking(handle: Handler, parked: Table, output: Table) -> Handler:
@@ -174,7 +243,7 @@ def parking(handle: Handler, parked: Table, output: Table) -> Handler:
     return restored
 
 
-def advancing(rows: pd.DataFrame) -> pd.DataFrame:
+def advancing(rows: np.ndarray) -> np.ndarray:
     """The merge in which a row stands only if its day is later than all before it. History is never revised."""
-    days = rows[DAY].to_numpy()
-    return rows[np.append(True, days[1:] > np.maximum.accumulate(days)[:-1])]
+    days = rows[DAY]
+    return rows.compress(np.append(True, days[1:] > np.maximum.accumulate(days)[:-1]))

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +16,7 @@ from morrowcast.columns import FEATURES
 from morrowcast.operators.features import CARRIED_COLUMNS, WARM_UP_ROWS
 from morrowcast.queries.sql import statement
 from morrowcast.sources.store import Table
-from morrowcast.streaming import drift, market, serving
+from morrowcast.streaming import drift, market, serving, state
 from morrowcast.streaming.inbox import read_inbox
 from tests import made_up
 from tests.compare import assert_same, run_sql
@@ -210,3 +211,13 @@ def test_a_version_registered_while_running_is_taken_up(spark, workspace_with):
     responses = workspace.table("stream/responses").read().select("request_id", "version_no", "proba_up")
     assert sorted(responses.collect()) == [(1, 1, 0.25), (4, 1, 0.25), (5, 5, 1.0)]
     assert [row.request_id for row in workspace.table("stream/quarantine").read().collect()] == [2]
+
+
+def test_rows_pass_the_stateful_step_in_few_small_bundles_that_lose_nothing():
+    columns = {"series_id": ["b", None, "b", "a"], "id": [2**63 - 1, 1, None, 3], "price": [0.1, None, np.inf, 2.0]}
+    rows = pa.record_batch({name: values * 200 for name, values in columns.items()} | {"n": list(range(800))})
+    bundles = state._Bundles(rows.schema)
+    sent = bundles.pack(rows)
+    assert len(sent) < 10 and max(map(len, sent["bundle"].to_pylist())) <= 4096
+    assert bundles.unpack(sent).sort_by("n").equals(rows)
+    assert bundles.unpack(bundles.pack(rows[:0])).equals(rows[:0])
