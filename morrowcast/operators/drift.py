@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from morrowcast.functions.expressions import formulas, named, text_array
 from morrowcast.functions.rolling import rows_from_end
 from morrowcast.functions.tails import chi_squared_tail, kolmogorov_smirnov_tail
 from morrowcast.operators.dedupe import latest
-from morrowcast.operators.groups import packed
+from morrowcast.operators.groups import Chunk, packed, per_group
 from morrowcast.runtime import ship_package, spread
 from morrowcast.settings import Monitoring
 
@@ -25,6 +28,11 @@ _SMALLEST_SCALE = 0.001
 
 WINDOW_COLUMNS = ["current_start", "current_end", "reference_rows"]
 
+_TEST_STATISTICS = (
+    "feature_no int, n_values int, n_unseen bigint, reference_mean double, current_mean double, largest_gap bigint, "
+    "statistic double, z_squared double, chi_squared double"
+)
+
 
 def drift_windows(rows: DataFrame, rules: Monitoring = Monitoring(), features: Sequence[str] = FEATURES) -> DataFrame:
     """The current and reference days (``is_current``) of each series that is long enough, with features as ``x``."""
@@ -99,6 +107,47 @@ def _distribution_gaps(windows: DataFrame, columns: Mapping[str, str], current_r
     )
 
 
+def _series_statistics(current_rows: int, days: pa.Table) -> Iterator[Chunk]:
+    """The test statistics of every column of one series. Null counts as the lowest value."""
+    window, cells = days.select(WINDOW_COLUMNS).slice(0, 1).to_pylist()[0], days["values"].combine_chunks().flatten()
+    reference_rows, pairs = window["reference_rows"], window["reference_rows"] * current_rows
+    value, present = (own.to_numpy(zero_copy_only=False).reshape(len(days), -1).T for own in (cells, cells.is_valid()))
+    order = np.lexsort((value, present)) if cells.null_count else value.argsort()
+    value, present = (np.take_along_axis(own, order, axis=1) for own in (value, present))
+
+    # From here on, the distinct values of all columns stand in one row.
+    equal = (value[:, 1:] == value[:, :-1]) | np.isnan(value[:, 1:]) & np.isnan(value[:, :-1])
+    firsts = np.flatnonzero(np.insert(~equal | (present[:, 1:] != present[:, :-1]), 0, True, axis=1))
+    new = np.add.reduceat(days["is_current"].to_numpy().take(order).ravel(), firsts, dtype=int)
+    old, column = np.diff(firsts, append=value.size) - new, firsts // len(days)
+    starts, lead = column.searchsorted(np.arange(len(value))), (old * current_rows - new * reference_rows).cumsum()
+    largest_gap = np.maximum.reduceat(np.abs(lead - np.append(0, lead)[starts][column]), starts)
+    p, q, total = old / reference_rows, new / current_rows, partial(np.add.reduceat, indices=starts)
+    value, absent = np.where(present, value, 0).take(firsts), ~present.any(axis=1)
+    yield window | {
+        "feature_no": np.arange(len(starts)),
+        "n_values": total(present.take(firsts), dtype=int),
+        "n_unseen": total(old == 0, dtype=int),
+        "reference_mean": pa.array(total(p * value), mask=absent),
+        "current_mean": pa.array(total(q * value), mask=absent),
+        "largest_gap": largest_gap,
+        "statistic": largest_gap / pairs,
+        "z_squared": total((p - q) * (p - q) / (old + new)) * pairs,
+        "chi_squared": total((p - q) * (p - q) / np.where(old > 0, p, np.inf)) * current_rows,
+    }
+
+
+def _test_statistics(windows: DataFrame, columns: Mapping[str, str], current_rows: int) -> DataFrame:
+    """:func:`_distribution_gaps` without the distances, and without a row for every day and column.
+
+    Tests leave the JVM for their p-values anyway, so each series' days are sorted as one matrix.
+    """
+    values = f"CAST(array({', '.join(columns.values())}) AS array<double>) AS values"
+    days = windows.selectExpr(SERIES, *WINDOW_COLUMNS, "is_current", values)
+    found = per_group(days, [SERIES], partial(_series_statistics, current_rows), _TEST_STATISTICS, WINDOW_COLUMNS)
+    return found.withColumns(formulas(wasserstein="double(NULL)", jensen_shannon="double(NULL)"))
+
+
 def compare_windows(windows: DataFrame, columns: Mapping[str, str], rules: Monitoring = Monitoring()) -> DataFrame:
     """One row per series and column with its ``method`` and whether it ``drifted``; both null if it has no values.
 
@@ -112,7 +161,8 @@ def compare_windows(windows: DataFrame, columns: Mapping[str, str], rules: Monit
         WHEN n_values > {rules.few_values} THEN IF({tested}, 'kolmogorov_smirnov', 'wasserstein')
         WHEN NOT {tested} THEN 'jensen_shannon'
         WHEN n_values = 1 THEN 'constant' WHEN n_values = 2 THEN 'z_test' ELSE 'chi_squared' END"""
-    gaps = _distribution_gaps(windows, columns, rules.current_rows).withColumn("method", F.expr(method))
+    statistics = _test_statistics if rules.method == "test" else _distribution_gaps
+    gaps = statistics(windows, columns, rules.current_rows).withColumn("method", F.expr(method))
     gap = F.expr("IF(method = 'kolmogorov_smirnov', largest_gap, NULL)")
     p_value = (
         F.when(F.expr("method = 'constant'"), 1.0)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -96,3 +97,15 @@ def test_latency_quantiles_are_within_their_rank_error(spark, workspace_with):
     )
     assert quiet == (2, 1, -0.5, -0.5, -0.5) and busy.n_predictions == 30_000
     assert [(latencies <= value).mean() for value in busy[2:]] == pytest.approx([0.5, 0.95, 0.99], abs=0.0005)
+
+
+def test_windows_are_tested_without_a_row_per_day_and_feature(spark):
+    rows = pd.concat([made_up.feature_rows(1, 150, 70), made_up.feature_rows(2, 300, 20)])
+    windows = drift.drift_windows(made_up.table(spark, "feature_rows", rows))
+    columns = {
+        "plain": "x[0]", "tied": "rint(2 * x[0])", "flag": "sign(x[1])", "few": "sign(x[1]) + sign(x[2])",
+        "constant": "1D", "absent": "double(NULL)", "gappy": "IF(x[1] > 0, x[0], NULL)",
+    }
+    tests = drift.compare_windows(windows, columns)
+    assert "Generate" not in tests._jdf.queryExecution().executedPlan().toString()
+    assert_same(tests, drift.compare_windows(windows, columns, replace(DEFAULTS.monitoring, method="auto")))
