@@ -14,11 +14,13 @@ from pyspark.ml.classification import LogisticRegression
 from morrowcast.columns import FEATURES, MODELS
 from morrowcast.learners import sample as samples
 from morrowcast.learners.ensembles import Recipe
+from morrowcast.learners.histograms import BinnedRows
 from morrowcast.learners.model import Model
 from morrowcast.learners.network import fit_network
 from morrowcast.learners.preparation import fit_preparation
 from morrowcast.learners.sample import Block, LocalSample
-from morrowcast.operators import mllib, panel_trees
+from morrowcast.learners.trees import Trees
+from morrowcast.operators import mllib, panel_forests, panel_trees
 from morrowcast.operators.market import price_history
 from morrowcast.operators.panel import Layout, Panel, PanelSample, calendar_folds, unpickled, whole_calendar
 from morrowcast.operators.panel_boosting import boost_in_passes
@@ -164,6 +166,19 @@ def test_passes_over_many_blocks_grow_the_very_trees_of_one_task(finely_cut, unc
         assert len(passes) == min(too_large, params["depth"])
 
 
+@pytest.mark.parametrize("n_inputs, size", [(1, 2), (2, 2), (3, 4), (20, 14), (27, 20)])
+def test_a_drawn_row_travels_to_its_stump_with_three_bins_in_two_bytes(n_inputs, size):
+    random, salts = np.random.default_rng(0), np.arange(1, 3, dtype=np.uint64)
+    bins, label = random.integers(0, 32, (300, n_inputs), np.uint8), random.integers(0, 2, 300, np.uint8)
+    block = BinnedRows(bins, label, np.arange(300, dtype=np.uint64))
+    crown = panel_forests.Crown.of(Trees.bare(2, 300), salts, 0, 5, Layout())
+    _, parcels = crown.entries(block, panel_forests._packed(block))
+    for parcel, copies in zip(parcels, block.bootstrap(salts), strict=True):
+        fields, _ = panel_forests._fields([parcel], n_inputs)
+        np.testing.assert_array_equal(fields, np.column_stack([2 * copies + label, bins])[copies > 0])
+        assert len(parcel) == size * len(fields)
+
+
 def test_a_large_forest_is_finished_in_waves_whose_shuffles_are_let_go(finely_cut, rows, monkeypatch):
     steps, finish = [], panel_trees.finish_forest
     monkeypatch.setattr(panel_trees, "finish_forest", lambda fit, wave: steps.append(len(wave)) or finish(fit, wave))
