@@ -3,12 +3,14 @@
 Only the histogram of piece lengths leaves the executors. ``cutting_stock`` turns it into patterns, and each piece
 finds its sequence from its rank among the pieces of its length. Some lengths fit no pattern well. Then the emptiest
 sequences are dissolved, and their pieces are cut to fill the largest gaps of the others.
+
+The token ids outweigh the texts. They are written once and stay where they are; only lengths and ranks are shuffled.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +23,16 @@ from morrowcast.llm.frames import map_batches, texts_of
 from morrowcast.llm.ragged import Ragged, offsets_of, run_indices
 from morrowcast.llm.tokenizing import Vocabulary
 from morrowcast.operators.ordered import with_running_sum
+from morrowcast.runtime import ship_package
+from morrowcast.sources.raw_files import arrow_finds, read_parquet_file
 from morrowcast.sources.scratch import Scratch
 
 SEQUENCE_TOKENS = 4096
 MAX_PADDING = 0.001
 
+_RANKS_PER_FILE = 1 << 18
+_PLACE = ("skip", "length", "sequence_id", "offset")
+
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize each row and cut it only where it exceeds ``capacity``: into full pieces and one remainder.
@@ -120,6 +127,26 @@ class Packed(NamedTuple):
     seating: Seating
 
 
+def _stored_ranks(ranks: DataFrame, n_pieces: int, scratch: Scratch) -> Callable[[np.ndarray], np.ndarray]:
+    """What a task calls to get the ``rank`` of each ``piece``.
+
+    The ranks lie in files of bounded size, in order of piece. A task scans runs of consecutive pieces, so it needs few
+    of these files, and it holds one at a time.
+    """
+    ordered = ranks.repartitionByRange(1 + n_pieces // _RANKS_PER_FILE, "piece").sortWithinPartitions("piece")
+    index = scratch.store(ordered).groupBy("_metadata.file_path").agg(F.min("piece").alias("first"))
+    files, firsts = index.toArrow().sort_by("first").to_pydict().values()
+
+    def ranks_of(pieces: np.ndarray) -> np.ndarray:
+        found, homes = np.empty_like(pieces), np.searchsorted(firsts, pieces, "right") - 1
+        for home in np.unique(homes):
+            held, own = read_parquet_file(files[home]), homes == home
+            found[own] = held["rank"].to_numpy()[held["piece"].to_numpy().searchsorted(pieces[own])]
+        return found
+
+    return ranks_of
+
+
 def pack(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING, scratch: Scratch | None = None
 ) -> Packed:
@@ -129,28 +156,35 @@ def pack(
     as far as it takes to bring the padding down to ``max_padding``, or to less than one sequence; 1 never cuts. The
     parts of a piece keep its other columns. Pieces of one length are seated by ``doc_id`` and ``start``, so the result
     does not depend on the partitioning. No pieces give no sequences. The result reads a copy of the pieces, which lasts
-    as long as ``scratch`` or else as the application.
+    as long as ``scratch`` or else as the application. If Arrow cannot read that folder, the ids are shuffled once.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     scratch = scratch or Scratch(pieces.sparkSession, "pieces")
     rows = scratch.store(rows.withColumn("piece", F.monotonically_increasing_id()))
     sized = rows.selectExpr("piece", "row.doc_id", "row.start", "row.length", "1L AS one")
-    seating = Seating(dict(sized.groupBy("length").count().collect()), capacity, max_padding)
-
-    def seat(batch: pa.RecordBatch) -> tuple:
-        piece, *place = seating.places(batch["length"].to_numpy(), batch["rank"].to_numpy() - 1)
-        return batch["piece"].take(piece), *place
-
-    ranked = with_running_sum(sized, ["length"], ["doc_id", "start", "piece"], "one", "rank")
-    layout = "piece long, skip int, length int, sequence_id long, offset long"
-    places = map_batches(ranked.select("piece", "length", "rank"), seat, layout)
+    histogram = dict(sized.groupBy("length").count().collect())
+    seating = Seating(histogram, capacity, max_padding)
+    ranks = with_running_sum(sized, ["length"], ["doc_id", "start", "piece"], "one", "rank").select("piece", "rank")
+    if all(map(arrow_finds, rows.inputFiles()[:1])):
+        key, ranks_of = "piece", _stored_ranks(ranks, sum(histogram.values()), scratch)
+    else:
+        rows, key, ranks_of = rows.join(ranks, "piece"), "rank", np.asarray
+
+    def seat(lengths: pa.Array, keys: pa.Array) -> pa.Array:
+        piece, *place = seating.places(lengths.to_numpy(), ranks_of(keys.to_numpy()) - 1)
+        parts = pa.StructArray.from_arrays([column.astype(np.int64) for column in place], _PLACE)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(piece)), parts.take(piece.argsort(kind="stable")))
+
+    ship_package(pieces.sparkSession)
+    places = F.arrow_udf(seat, f"array<struct<{', '.join(f'{name}: long' for name in _PLACE)}>>")("row.length", key)
     part = (
         F.col("row")
         .withField("start", F.expr("row.start + skip"))
-        .withField("length", F.col("length").cast("long"))
+        .withField("length", F.col("length"))
         .withField("ids", F.expr("substr(row.ids, 4 * skip + 1, 4 * length)"))
     )
-    return Packed(rows.join(places, "piece").withColumn("row", part).select("row.*", "sequence_id", "offset"), seating)
+    placed = rows.select("row", F.inline(places)).withColumn("row", part)
+    return Packed(placed.select("row.*", "sequence_id", "offset"), seating)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
