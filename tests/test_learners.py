@@ -12,6 +12,7 @@ from morrowcast.learners.linear import Estimator, log_loss_sum
 from morrowcast.learners.model import LEARNERS
 from morrowcast.learners.preparation import select_features
 from morrowcast.learners.sample import Block, LocalSample
+from morrowcast.learners.trees import Trees
 from morrowcast.settings import DEFAULTS, Preprocessing
 from tests import brute_force
 
@@ -143,3 +144,25 @@ def test_a_boosted_tree_takes_the_best_cuts_and_newton_leaves():
         check(trees.children[node, 1], inside & ~left)
 
     check(0, np.ones(400, bool))
+
+
+@pytest.mark.parametrize("candidate", ["forest", "boosted"])
+def test_small_trees_route_each_row_once_however_many_variants_it_has(monkeypatch, candidate):
+    train, random = rows(400), np.random.default_rng(0)
+    (model,) = fit(candidate, train.with_x(train.x * [1, 1, 1, 1, 0]))
+    z = np.vstack([train.x, rows(400, 1).x])
+    columns = random.permuted(np.repeat(z.T[:, None], 10, axis=1), axis=2)
+    expected = list(Estimator.margins_replacing(model, z, columns))
+    moves, step = [], Trees.step
+    monkeypatch.setattr(Trees, "step", lambda *arguments: moves.append((moved := step(*arguments)).size) or moved)
+    np.testing.assert_allclose(list(model.margins_replacing(z, columns)), expected, rtol=0, atol=1e-14)
+    assert sum(moves) <= len(z) * len(model.trees.roots) * model.trees.depth
+
+
+@pytest.mark.parametrize("leaf_size, odd_value", [(1, 0.0), (20, np.nan), (20, -np.inf)])
+def test_large_trees_and_odd_inputs_give_the_margins_of_replaced_rows_too(leaf_size, odd_value):
+    (model,), z = fit("forest", rows(600), {"trees": 5, "depth": 20, "leaf_size": leaf_size}), rows(50, 1).x
+    z[::7, 0] = odd_value
+    columns = np.random.default_rng(0).permuted(np.repeat(z.T[:, None], 4, axis=1), axis=2)
+    expected = list(Estimator.margins_replacing(model, z, columns))
+    np.testing.assert_allclose(list(model.margins_replacing(z, columns)), expected, rtol=0, atol=1e-14)
