@@ -45,3 +45,9 @@ def test_stages_keep_their_columns_even_without_rows(spark, folder):
     docs = documents(spark, [])
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1]) and not any(r.count() for r in results)
+
+
+def test_the_last_stage_hands_on_its_token_ids_without_a_shuffle_or_a_broadcast(spark, folder):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, PLANTED), folder)
+    assert sorted(row.doc_id for row in pieces.collect() if len(row.ids) == 4 * row.doc_tokens) == [1, 2, 3, 4, 5]
+    assert "Exchange" not in pieces._jdf.queryExecution().executedPlan().toString()
