@@ -166,3 +166,14 @@ def test_large_trees_and_odd_inputs_give_the_margins_of_replaced_rows_too(leaf_s
     columns = np.random.default_rng(0).permuted(np.repeat(z.T[:, None], 4, axis=1), axis=2)
     expected = list(Estimator.margins_replacing(model, z, columns))
     np.testing.assert_allclose(list(model.margins_replacing(z, columns)), expected, rtol=0, atol=1e-14)
+
+
+def test_networks_that_differ_only_in_their_rate_share_their_steps(monkeypatch):
+    steps, descend = [], network.descend
+    monkeypatch.setattr(network, "descend", lambda *arguments: steps.append(1) or descend(*arguments))
+    block, changes = rows(200), [{"rate": rate, "max_epochs": epochs} for rate, epochs in [(0.01, 4), (0.2, 2), (1, 3)]]
+    together = fit("network", block, *changes)
+    assert len(steps) == 4 * 3
+    for change, ours in zip(changes, together):
+        (alone,) = fit("network", block, change)
+        assert ours.history == alone.history and (ours.margin(block.x) == alone.margin(block.x)).all()
